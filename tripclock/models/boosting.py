@@ -23,8 +23,17 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.models import blocks
 from tripclock.models.binning import Bins
+from tripclock.models.blocks import (
+    GRADIENT_STEPS,
+    add_measures,
+    bucket_value,
+    encode,
+    measure,
+    pack,
+    subtract,
+    unpack,
+)
 from tripclock.models.feature_sets import FeatureSet
 from tripclock.operators.quantiles import column_quantiles
 from tripclock.operators.tasks import merge_summaries
@@ -100,10 +109,10 @@ class BoostedTrees:
 
         @F.arrow_udf("array<double>")
         def boosted_trees(*columns: pa.Array) -> pa.Array:
-            codes = blocks.encode(columns, *tables)
+            codes = encode(columns, *tables)
             negated = [np.full(codes.shape[1], -start)]
             for trees in stages:
-                negated.append(blocks.subtract(codes, negated[-1], trees))
+                negated.append(subtract(codes, negated[-1], trees))
             offsets = np.arange(codes.shape[1] + 1, dtype=np.int32) * len(stages)
             return pa.ListArray.from_arrays(offsets, -np.column_stack(negated[1:]).ravel())
 
@@ -157,7 +166,7 @@ class BoostedTrees:
         for tree, rows, sums in zip(self.growing, by_bin[::2], by_bin[1::2], strict=True):
             for split, gain in _best_splits(rows, sums, self.bins):
                 tree.splits.append(split)
-                tree.gains.append(gain * (self.limit / blocks.GRADIENT_STEPS) ** 2)
+                tree.gains.append(gain * (self.limit / GRADIENT_STEPS) ** 2)
 
         self.spread = max(threshold if huber else residuals.mean_size(), _SMALLEST_SPREAD)
         self.limit = max(threshold if huber else residuals.size_quantile(1.0), _SMALLEST_SPREAD)
@@ -211,10 +220,10 @@ def _encoded(rows: DataFrame, ensembles: Sequence[BoostedTrees]) -> RDD:
     packed = (
         rows.select(*first.bins.inputs(), F.col(TARGET).cast("double"))
         .repartition(tasks)
-        .mapInArrow(lambda batches: blocks.pack(batches, *tables), "codes binary, target binary")
+        .mapInArrow(lambda batches: pack(batches, *tables), "codes binary, target binary")
     )
     shared_folder(spark)
-    encoded = packed.rdd.map(lambda row: blocks.unpack(row, starts))
+    encoded = packed.rdd.map(lambda row: unpack(row, starts))
     encoded.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
     return encoded
 
@@ -222,14 +231,14 @@ def _encoded(rows: DataFrame, ensembles: Sequence[BoostedTrees]) -> RDD:
 def _refreshed(state: RDD, new_trees: Sequence[list]) -> RDD:
     def refresh(block: tuple) -> tuple:
         codes, residuals = block
-        return codes, [blocks.subtract(codes, *pair) for pair in zip(residuals, new_trees)]
+        return codes, [subtract(codes, *pair) for pair in zip(residuals, new_trees)]
 
     return state.map(refresh).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _measure(state: RDD, sizes: Sequence[int], orders: dict[int, dict]) -> list[list[np.ndarray]]:
-    measured = state.map(lambda block: blocks.measure(block, sizes, orders))
-    return merge_summaries(measured, blocks.add_measures)
+    measured = state.map(lambda block: measure(block, sizes, orders))
+    return merge_summaries(measured, add_measures)
 
 
 def _best_splits(rows: np.ndarray, sums: np.ndarray, bins: Bins) -> Iterator[tuple[tuple, float]]:
@@ -263,7 +272,7 @@ class _Residuals:
         zero = by_leaf.shape[1] // 2
         buckets = np.arange(-zero, zero + 1)
         self._by_leaf, self._spread = by_leaf, spread
-        self._values = blocks.bucket_value(buckets, spread)
+        self._values = bucket_value(buckets, spread)
         self._by_size = np.bincount(np.abs(buckets), by_leaf.sum(axis=0))
 
     def mean_size(self) -> float:
@@ -274,7 +283,7 @@ class _Residuals:
         running = self._by_size.cumsum()
         bucket = np.searchsorted(running, q * running[-1])
         beyond = (running[bucket] - q * running[-1]) / self._by_size[bucket]
-        return float(blocks.bucket_value(max(bucket + 0.5 - beyond, 0), self._spread))
+        return float(bucket_value(max(bucket + 0.5 - beyond, 0), self._spread))
 
     def leaf_steps(self, threshold: float) -> np.ndarray:
         """Per leaf: the median residual plus the mean deviation from it, clipped at a threshold."""

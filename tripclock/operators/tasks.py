@@ -13,7 +13,10 @@ _MERGE_FAN_IN = 64
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code along with the tasks that use it, so executors need no installation."""
+    """Send a module's code along with the tasks that use it, so executors need no installation.
+
+    Tasks must refer to the module's functions and classes directly, not to the module itself.
+    """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
