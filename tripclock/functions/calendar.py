@@ -1,6 +1,8 @@
 """Calendar expressions over local clock times. None depends on the session's time zone."""
 
 import operator
+from collections import defaultdict
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column
@@ -63,41 +65,33 @@ def utc_now() -> Column:
 
 
 def is_holiday(time: Column) -> Column:
-    """Whether a US federal holiday is observed on that day.
-
-    A fixed date on a Saturday is observed on the Friday before, on a Sunday on the Monday after.
-    """
-    day = F.to_date(time)
-    weekday = F.weekday(day)
-    month_day = _month_day(day)
-    floating = [
-        _from_year(day, since, month_day.between(month * 100 + first, month * 100 + first + 6))
-        & (weekday == on)
-        for month, first, on, since in FLOATING_HOLIDAYS.values()
-    ]
-    fixed = [
-        (weekday <= FRIDAY) & _is_fixed_holiday(day),
-        (weekday == FRIDAY) & _is_fixed_holiday(F.date_add(day, 1)),
-        (weekday == MONDAY) & _is_fixed_holiday(F.date_sub(day, 1)),
-    ]
-    return reduce(operator.or_, floating + fixed)
-
-
-def _is_fixed_holiday(day: Column) -> Column:
-    month_day = _month_day(day)
+    """Whether a US federal holiday is observed on that day."""
+    day = _day_code(F.month(time), F.dayofmonth(time), F.weekday(time))
     matches = [
-        _from_year(day, since, month_day == month * 100 + date)
-        for month, date, since in FIXED_HOLIDAYS.values()
+        day.isin(*codes) if since is None else day.isin(*codes) & (F.year(time) >= since)
+        for since, codes in _observed_days().items()
     ]
     return reduce(operator.or_, matches)
 
 
-def _month_day(day: Column) -> Column:
-    return F.month(day) * 100 + F.dayofmonth(day)
-
+def _observed_days() -> dict[int | None, list[int]]:
+    """Per first year, every combination of month, day and weekday on which a holiday falls.
 
-def _from_year(day: Column, since: int | None, condition: Column) -> Column:
-    return condition if since is None else condition & (F.year(day) >= since)
+    A fixed date on a Saturday is observed on the Friday before, on a Sunday on the Monday after.
+    """
+    codes = defaultdict(list)
+    for month, earliest, weekday, since in FLOATING_HOLIDAYS.values():
+        codes[since] += [_day_code(month, earliest + later, weekday) for later in range(7)]
+    for month, day, since in FIXED_HOLIDAYS.values():
+        shifts = [(-1, FRIDAY), (1, MONDAY), *((0, weekday) for weekday in range(FRIDAY + 1))]
+        for shift, weekday in shifts:
+            observed = date(2001, month, day) + timedelta(days=shift)
+            codes[since].append(_day_code(observed.month, observed.day, weekday))
+    return codes
+
+
+def _day_code(month, day, weekday):
+    return month * 1000 + day * 10 + weekday
 
 
 def _name_at(names: tuple[str, ...], position: Column) -> Column:

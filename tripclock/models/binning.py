@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -47,6 +48,19 @@ class Bins:
     def sizes(self) -> list[int]:
         return [len(entries) + 1 for entries in (*self.edges.values(), *self.levels.values())]
 
+    @cached_property
+    def candidates(self) -> tuple[list[list[int]], np.ndarray]:
+        """One possible split per bin, and where its range starts among the bins of all features.
+
+        A numeric feature sends all its bins up to that one to the right, a text feature only that.
+        """
+        splits = [
+            [feature, 0 if feature < len(self.edges) else last, last]
+            for feature, size in enumerate(self.sizes)
+            for last in range(size)
+        ]
+        return splits, np.array([at - last + first for at, (_, first, last) in enumerate(splits)])
+
     @property
     def tables(self) -> tuple[list, list]:
         """The edges and levels as ``blocks.encode`` takes them."""

@@ -6,6 +6,7 @@ right if its code lies in that range.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -58,11 +59,10 @@ def pack(batches: Iterable[pa.RecordBatch], edges: Sequence, levels: Sequence) -
         yield block(waiting)
 
 
-def unpack(packed: Sequence[bytes], starts: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
-    """A packed block's codes, and its residuals under each of several constant predictions."""
+def unpack(packed: Sequence[bytes], start: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A packed block's codes, and a list with its residuals under a constant prediction."""
     target = np.frombuffer(packed[1], np.float64)
-    codes = np.frombuffer(packed[0], np.uint8).reshape(-1, len(target))
-    return codes, target - np.array(starts)[:, None]
+    return np.frombuffer(packed[0], np.uint8).reshape(-1, len(target)), [target - start]
 
 
 def descend(codes: np.ndarray, splits: Sequence[Sequence[int]]) -> np.ndarray:
@@ -100,24 +100,32 @@ def count_residuals(codes: np.ndarray, residuals: np.ndarray, splits, spread: fl
 
 def sum_gradients(
     codes: np.ndarray, residuals: np.ndarray, growing: Sequence, bins: Sequence[int], limit: float
-) -> Iterator[np.ndarray]:
-    """Per growing tree, two arrays by feature bin and leaf: rows, then summed clipped gradients."""
-    weights = np.rint(np.clip(residuals / limit, -1, 1) * (GRADIENT_STEPS - 1)) + _ROW_MARK
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows, and their summed clipped gradients, per leaf of the growing trees and feature bin."""
+    weights = np.rint(np.clip(residuals / limit, -1, 1) * GRADIENT_STEPS) + _ROW_MARK
+    per_tree = [np.empty((0, sum(bins)))]
     for splits in growing:
         leaves = len(splits) + 1
         cells = codes * np.uint16(leaves) + descend(codes, splits)
-        packed = np.concatenate([np.bincount(c, weights, n * leaves) for c, n in zip(cells, bins)])
-        rows = np.rint(packed / _ROW_MARK)
-        yield rows.astype(np.uint16).reshape(-1, leaves)
-        yield (packed - rows * _ROW_MARK).astype(np.int32).reshape(-1, leaves)
+        totals = [np.bincount(cell, weights, size * leaves) for cell, size in zip(cells, bins)]
+        per_tree.append(np.concatenate(totals).reshape(-1, leaves).T)
+    packed = np.concatenate(per_tree)
+    rows = np.rint(packed / _ROW_MARK)
+    return rows.astype(np.uint16, order="C"), (packed - rows * _ROW_MARK).astype(np.int32, order="C")
 
 
-def measure(block: tuple, bins: Sequence[int], orders: dict[int, dict]) -> list[list[np.ndarray]]:
-    """Per ensemble with an order, the histograms of one block that its next step needs."""
+def refresh(block: tuple, new_trees: Sequence[list]) -> tuple:
+    """The block with each ensemble's residuals brought up to date. At first they all share one."""
+    codes, stored = block
+    return codes, [subtract(codes, *pair) for pair in zip(cycle(stored), new_trees)]
+
+
+def measure(block: tuple, bins: Sequence[int], orders: Sequence[dict]) -> list[list[np.ndarray]]:
+    """Per ensemble, the histograms of one block that its next step needs."""
     codes, stored = block
     found = []
-    for ensemble, order in orders.items():
-        residuals = subtract(codes, stored[ensemble], order["new_trees"])
+    for earlier, order in zip(cycle(stored), orders):
+        residuals = subtract(codes, earlier, order["new_trees"])
         by_leaf = count_residuals(codes, residuals, order["full_grown"], order["spread"])
         by_bin = sum_gradients(codes, residuals, order["growing"], bins, order["limit"])
         found.append([by_leaf.astype(np.uint16), *by_bin])

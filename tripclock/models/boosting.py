@@ -13,8 +13,12 @@ come from the residuals of all the trees before it.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
+from itertools import islice
 from typing import Any
 
 import numpy as np
@@ -25,27 +29,29 @@ from pyspark.sql import functions as F
 
 from tripclock.models.binning import Bins
 from tripclock.models.blocks import (
+    BLOCK_ROWS,
     GRADIENT_STEPS,
     add_measures,
     bucket_value,
     encode,
     measure,
     pack,
+    refresh,
     subtract,
     unpack,
 )
 from tripclock.models.feature_sets import FeatureSet
 from tripclock.operators.quantiles import column_quantiles
-from tripclock.operators.tasks import merge_summaries
+from tripclock.operators.tasks import concurrently, merge_summaries
 from tripclock.schema import TARGET
 from tripclock.session import shared_folder
 from tripclock.settings import HUBER, BoostingSettings
 
-_NO_SPLIT = (0, 1, 0)
+_NO_SPLIT = [0, 1, 0]
 _SMALLEST_SPREAD = 1e-9
 
-_PASSES_PER_REFRESH = 10
-_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 8_192, 4_000_000
+_TREES_PER_REFRESH = 10
+_MOST_TASK_ROWS = 4_000_000
 
 
 @dataclass
@@ -151,10 +157,9 @@ class BoostedTrees:
             "limit": self.limit,
         }
 
-    def advance(self, measured: Sequence[np.ndarray]) -> None:
+    def advance(self, by_leaf: np.ndarray, rows: np.ndarray, sums: np.ndarray) -> None:
         """Take in one pass: finish the full-grown tree, deepen the others and start the next."""
-        by_leaf, *by_bin = (array.astype(np.int64, copy=False) for array in measured)
-        residuals = _Residuals(by_leaf, self.spread)
+        residuals = _Residuals(by_leaf.astype(np.int64, copy=False), self.spread)
         huber = self.settings.loss == HUBER
         threshold = residuals.size_quantile(self.settings.huber_quantile) if huber else np.inf
 
@@ -163,8 +168,9 @@ class BoostedTrees:
             steps = residuals.leaf_steps(threshold)
             finished.values = (steps * self.settings.learning_rate).tolist()
             self.trees.append(self.growing.pop(0))
-        for tree, rows, sums in zip(self.growing, by_bin[::2], by_bin[1::2], strict=True):
-            for split, gain in _best_splits(rows, sums, self.bins):
+        per_leaf = _best_splits(rows, sums, self.bins)
+        for tree in self.growing:
+            for split, gain in islice(per_leaf, len(tree.splits) + 1):
                 tree.splits.append(split)
                 tree.gains.append(gain * (self.limit / GRADIENT_STEPS) ** 2)
 
@@ -184,85 +190,82 @@ def grow(
     stop_after: int | None = None,
     after_pass: Callable[[], None] = lambda: None,
 ) -> None:
-    """Grow ensembles with the same bins until all are finished or have ``stop_after`` trees.
+    """Grow ensembles begun on the same rows until all are finished or have ``stop_after`` trees.
 
-    The encoded rows are checkpointed once. Residuals are cached beside them and brought up to date
-    every few passes; a lost partition is rebuilt from the checkpoint and the trees.
+    The encoded rows are checkpointed once. Ensembles of the same shape take the same number of
+    passes and share them; those of different shapes grow side by side.
     """
-
-    def goes_on(ensemble: BoostedTrees) -> bool:
-        return not ensemble.is_finished and (stop_after is None or len(ensemble.trees) < stop_after)
-
-    state = _encoded(rows, ensembles)
-    applied, sizes, passes = [0] * len(ensembles), ensembles[0].bins.sizes, 0
+    teams = defaultdict(list)
+    for ensemble in ensembles:
+        settings = ensemble.settings
+        teams[settings.max_depth, settings.trees, settings.overlap_trees].append(ensemble)
+    encoded = _encoded(rows, ensembles[0])
     try:
-        while active := [i for i, ensemble in enumerate(ensembles) if goes_on(ensemble)]:
-            passes, previous = passes + 1, state
-            if passes % _PASSES_PER_REFRESH == 0:
-                state = _refreshed(state, [e.plain_trees(n) for e, n in zip(ensembles, applied)])
-                applied = [len(ensemble.trees) for ensemble in ensembles]
-            orders = {i: ensembles[i].next_order(applied[i]) for i in active}
-            for i, measured in zip(active, _measure(state, sizes, orders)):
-                ensembles[i].advance(measured)
-            if previous is not state:
-                previous.unpersist()
-            after_pass()
+        steps = {k: partial(_grow_team, encoded, t, stop_after, after_pass) for k, t in teams.items()}
+        concurrently(rows.sparkSession, steps)
     finally:
-        state.unpersist()
+        encoded.unpersist()
 
 
-def _encoded(rows: DataFrame, ensembles: Sequence[BoostedTrees]) -> RDD:
+def _encoded(rows: DataFrame, ensemble: BoostedTrees) -> RDD:
     """The rows as an RDD of blocks. Hundreds of passes over it need no query planning."""
-    spark, first = rows.sparkSession, ensembles[0]
-    tables, starts = first.bins.tables, [ensemble.start for ensemble in ensembles]
-    busy_cores = min(spark.sparkContext.defaultParallelism, -(-first.fit_rows // _FEWEST_TASK_ROWS))
-    tasks = max(busy_cores, -(-first.fit_rows // _MOST_TASK_ROWS))
+    spark, tables, start = rows.sparkSession, ensemble.bins.tables, ensemble.start
+    worth_a_core = math.ceil(ensemble.fit_rows / BLOCK_ROWS)
+    fit_in_memory = math.ceil(ensemble.fit_rows / _MOST_TASK_ROWS)
+    tasks = max(min(spark.sparkContext.defaultParallelism, worth_a_core), fit_in_memory, 2)
     packed = (
-        rows.select(*first.bins.inputs(), F.col(TARGET).cast("double"))
+        rows.select(*ensemble.bins.inputs(), F.col(TARGET).cast("double"))
         .repartition(tasks)
         .mapInArrow(lambda batches: pack(batches, *tables), "codes binary, target binary")
     )
     shared_folder(spark)
-    encoded = packed.rdd.map(lambda row: unpack(row, starts))
-    encoded.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    encoded = packed.rdd.map(lambda row: unpack(row, start)).persist(StorageLevel.MEMORY_AND_DISK)
+    encoded.checkpoint()
+    encoded.count()
     return encoded
 
 
-def _refreshed(state: RDD, new_trees: Sequence[list]) -> RDD:
-    def refresh(block: tuple) -> tuple:
-        codes, residuals = block
-        return codes, [subtract(codes, *pair) for pair in zip(residuals, new_trees)]
-
-    return state.map(refresh).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _measure(state: RDD, sizes: Sequence[int], orders: dict[int, dict]) -> list[list[np.ndarray]]:
-    measured = state.map(lambda block: measure(block, sizes, orders))
-    return merge_summaries(measured, add_measures)
+def _grow_team(
+    encoded: RDD, team: Sequence[BoostedTrees], stop_after: int | None, after_pass: Callable
+) -> None:
+    """Residuals are cached beside the rows, and brought up to date every few trees.
 
+    A partition lost with its executor is rebuilt from the checkpoint and the trees.
+    """
+    leader, state, applied = team[0], encoded, 0
+    sizes, in_use = leader.bins.sizes, []
+    try:
+        while not leader.is_finished and (stop_after is None or len(leader.trees) < stop_after):
+            if len(leader.trees) - applied >= _TREES_PER_REFRESH:
+                new_trees = [ensemble.plain_trees(applied) for ensemble in team]
+                state, applied = state.map(partial(refresh, new_trees=new_trees)), len(leader.trees)
+                in_use.append(state.persist(StorageLevel.MEMORY_AND_DISK))
+            orders = [ensemble.next_order(applied) for ensemble in team]
+            per_block = state.map(partial(measure, bins=sizes, orders=orders))
+            for ensemble, measured in zip(team, merge_summaries(per_block, add_measures)):
+                ensemble.advance(*measured)
+            if len(in_use) > 1:
+                in_use.pop(0).unpersist()
+            after_pass()
+    finally:
+        for cached in in_use:
+            cached.unpersist()
 
-def _best_splits(rows: np.ndarray, sums: np.ndarray, bins: Bins) -> Iterator[tuple[tuple, float]]:
-    """Per leaf, the split that most reduces the gradients' squared error, and by how much.
 
-    A numeric feature sends the bins up to some bin to the right, a text feature one single level.
-    """
-    sizes = bins.sizes
-    feature = np.repeat(np.arange(len(sizes)), sizes)
-    cell, offset = np.arange(len(feature)), np.cumsum([0, *sizes])[feature]
-    first = np.where(feature < len(bins.edges), offset, cell)
+def _best_splits(rows: np.ndarray, sums: np.ndarray, bins: Bins) -> Iterator[tuple[list, float]]:
+    """Per leaf, the split that most reduces the gradients' squared error, and by how much."""
+    splits, first_bin = bins.candidates
 
     def right_and_total(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        running = histogram.cumsum(axis=0)
-        right = running - (running - histogram)[first]
-        return right.astype(np.float64), running[sizes[0] - 1].astype(np.float64)
+        running = histogram.cumsum(axis=1, dtype=np.int64)
+        right = running - (running - histogram).take(first_bin, axis=1)
+        return right.astype(np.float64), running[:, [bins.sizes[0] - 1]].astype(np.float64)
 
     (right_rows, all_rows), (right_sum, all_sum) = right_and_total(rows), right_and_total(sums)
-    weight = right_rows * (all_rows - right_rows) * all_rows
     excess = right_sum * all_rows - all_sum * right_rows
-    gains = np.divide(excess * excess, weight, out=np.zeros_like(weight), where=weight > 0)
-    for best, gain in zip(gains.argmax(axis=0), gains.max(axis=0).tolist()):
-        split = int(feature[best]), int(first[best] - offset[best]), int(best - offset[best])
-        yield (split if gain > 0 else _NO_SPLIT), gain
+    gains = excess * excess / np.maximum(right_rows * (all_rows - right_rows) * all_rows, 1)
+    for best, gain in zip(gains.argmax(axis=1).tolist(), gains.max(axis=1).tolist()):
+        yield (splits[best] if gain > 0 else _NO_SPLIT), gain
 
 
 class _Residuals:

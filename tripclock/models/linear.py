@@ -28,9 +28,8 @@ EFFECTS_SCHEMA = "feature string, level string, coefficient double"
 
 _MOST_SMALL_LEVELS = 1000
 
-# Features that never vary within a cell, such as the traffic flags, could take any coefficient.
-# This trace of weight on the variation between cells gives them the one that also suits new routes.
-_TIE_BREAK = 1e-9
+# A difference from a mean below this share of the mean is the mean's own rounding error.
+_ROUNDING_ERROR = 1e-9
 
 # Relative variance below which a combination of columns counts as constant.
 _NEGLIGIBLE = 1e-11
@@ -56,14 +55,20 @@ class LinearModel:
         cell, measured = list(features.many_levels), [*names, TARGET]
         design = rows.select(*cell, *terms, TARGET).toDF(*cell, *measured)
 
-        overall = pairwise_moments(design, measured)
-        if not overall.weights.any():
+        means = {name: f"mean_{name}" for name in measured}
+        averages = (F.avg(name).alias(mean) for name, mean in means.items())
+        cells = checkpointed(design.groupBy(*cell).agg(F.count("*").alias("rows"), *averages))
+        between = pairwise_moments(cells, list(means.values()), weight="rows")
+        if not between.weights.any():
             raise ValueError("There is no row to fit the model on")
-        means = (F.avg(name).alias(name) for name in measured)
-        cells = checkpointed(design.groupBy(*cell).agg(F.count("*").alias("rows"), *means))
-        solved = _solve(overall, pairwise_moments(cells, measured, weight="rows"))
+        deviations = (
+            f"if(abs({name} - {mean}) > {_ROUNDING_ERROR} * abs({mean}), {name} - {mean}, 0) {name}"
+            for name, mean in means.items()
+        )
+        centred = Lookup.of(cells, cell).attach(design).selectExpr(*deviations)
+        solved = _solve(pairwise_moments(centred, measured), between)
 
-        intercept = float(overall.means.diagonal() @ np.append(-solved, 1))
+        intercept = float(between.means.diagonal() @ np.append(-solved, 1))
         explained = _weighted_sum(intercept, dict(zip(names, solved.tolist())))
         leftovers = cells.select(*cell, (F.col(TARGET) - explained).alias("coefficient"))
         slopes, small = np.split(solved, [len(features.numeric)])
@@ -71,7 +76,7 @@ class LinearModel:
         small_effects = small_frame(rows.sparkSession, listed, EFFECTS_SCHEMA)
         return cls(
             features,
-            int(overall.weights[0, 0]),
+            int(between.weights[0, 0]),
             intercept,
             dict(zip(features.numeric, slopes.tolist())),
             checkpointed(union_all([small_effects, *_share_out(leftovers, cell)])),
@@ -106,23 +111,23 @@ def _small_levels(rows: DataFrame, features: FeatureSet) -> list[tuple[str, str]
     return sorted(map(tuple, found))
 
 
-def _solve(overall: Moments, between_cells: Moments) -> np.ndarray:
-    """The coefficients of all columns but the last, the target. Constant columns get 0."""
-    spread = np.sqrt(overall.products.diagonal())
-    varying = (overall.lows < overall.highs).diagonal() & (0 < spread) & (spread < np.inf)
-    used = np.flatnonzero(varying[:-1])
-    pairs, scale = np.ix_(used, used), spread[used]
-
-    # Uncorrelated combinations of the columns, each with variance 1. Redundant ones, such as the
-    # sum of one category's indicators, drop out here.
-    variance, directions = np.linalg.eigh(overall.products[pairs] / np.outer(scale, scale))
-    kept = variance > _NEGLIGIBLE
-    basis = directions[:, kept] / np.outer(scale, np.sqrt(variance[kept]))
+def _solve(within: Moments, between: Moments) -> np.ndarray:
+    """The coefficients of all columns but the last, which is the target.
 
-    within = overall.products - (1 - _TIE_BREAK) * between_cells.products
-    normal_matrix, towards_target = basis.T @ within[pairs] @ basis, basis.T @ within[used, -1]
-    solved = np.zeros(len(spread) - 1)
-    solved[used] = basis @ np.linalg.lstsq(normal_matrix, towards_target, rcond=_NEGLIGIBLE)[0]
+    The variation within cells decides the fit. A column that has none, such as a traffic flag,
+    could take any coefficient; it gets the one that best explains the differences between cells,
+    because that one also serves routes never seen. Constant columns get 0.
+    """
+    solved = np.zeros(len(within.products) - 1)
+    undecided = np.ones(len(solved), bool)
+    for moments in (within, between):
+        spread = np.sqrt(moments.products.diagonal())
+        varying = (moments.lows < moments.highs).diagonal() & (0 < spread) & (spread < np.inf)
+        used, known = np.flatnonzero(undecided & varying[:-1]), np.flatnonzero(~undecided)
+        products = moments.products[used] / spread[used, None]
+        remaining = products[:, -1] - products[:, known] @ solved[known]
+        scaled = np.linalg.lstsq(products[:, used] / spread[used], remaining, rcond=_NEGLIGIBLE)[0]
+        solved[used], undecided[used] = scaled / spread[used], False
     return solved
 
 

@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tripclock.models.tracking import STOPPED, Run, Tracker
 from tripclock.operators.cleaning import with_trip_key
 from tripclock.operators.joins import Lookup
 from tripclock.operators.metrics import METRICS, regression_metrics
+from tripclock.operators.tasks import concurrently
 from tripclock.schema import BOOSTED_MODEL, LINEAR_MODEL, TARGET
 from tripclock.settings import BoostingSettings, Settings
 from tripclock.sources.tables import Workspace
@@ -72,6 +74,10 @@ class Trainer:
     def train(self, kind: str, data: TrainingSet) -> Trained:
         return {LINEAR_MODEL: self.linear, BOOSTED_MODEL: self.boosted}[kind](data)
 
+    def train_each(self, kinds: Sequence[str], data: TrainingSet) -> dict[str, Trained]:
+        steps = {kind: partial(self.train, kind, data) for kind in kinds}
+        return concurrently(self.workspace.spark, steps)
+
     def linear(self, data: TrainingSet) -> Trained:
         features = data.preparation.features
         with self._tracker().recording() as tracker:

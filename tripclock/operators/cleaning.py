@@ -75,9 +75,12 @@ def derive_features(
     Features are derived before clipping, so a pickup outside the city keeps its own zone. Those
     that need ``zones`` or an ``outside`` table are null without it. Other columns pass through.
     """
-    trips = add_calendar_features(processed.drop("dropoff_datetime"))
-    trips = add_interaction_features(add_location_features(trips))
-    trips = clip_and_encode(attach_outside(zones.flag(trips) if zones else trips, outside))
+    # Tables keyed by time alone are joined first: if that takes a shuffle, the rows are still narrow.
+    by_time = [lookup for lookup in outside if lookup.keys == ["pickup_datetime"]]
+    by_place = [lookup for lookup in outside if lookup.keys != ["pickup_datetime"]]
+    trips = attach_outside(processed.drop("dropoff_datetime"), by_time)
+    trips = add_interaction_features(add_location_features(add_calendar_features(trips)))
+    trips = clip_and_encode(attach_outside(zones.flag(trips) if zones else trips, by_place))
     others = {
         name: kind
         for name, kind in trips.dtypes

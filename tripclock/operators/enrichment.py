@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripclock.functions.numbers import finite
 from tripclock.functions.parsing import to_clock_time, to_double
 from tripclock.operators.frames import checkpointed
-from tripclock.operators.joins import Lookup, as_of_lookup, first_per_key
+from tripclock.operators.joins import Lookup, as_of_join, first_per_key
 from tripclock.schema import OUTSIDE_FEATURES
 
 # The columns by which an outside table may be keyed, with their types.
@@ -39,7 +39,7 @@ def prepare_outside(
     typed = [_typed(name, found[name], wanted[name]).alias(name) for name in keys + values]
     order = F.col("line_no") if "line_no" in found else F.struct(*values)
     unique = first_per_key(table.select(*typed, order.alias("_order")), keys, "_order")
-    return Lookup.of(unique.drop("_order"), keys, within=table.select(*keys, *values))
+    return Lookup.of(checkpointed(unique.drop("_order")), keys)
 
 
 def prepare_all(tables: Iterable[DataFrame | None]) -> list[Lookup]:
@@ -80,12 +80,9 @@ def attach_latest_reading(trips: DataFrame, weather: DataFrame | None) -> DataFr
     if not prepared:
         return trips
     readings = prepared.table.withColumnRenamed("pickup_datetime", "reading_time")
-    pickup = F.col("pickup_datetime")
-    fraction = F.make_dt_interval(secs=F.extract(F.lit("SECOND"), pickup) % 1)
-    timed = trips.withColumn("_second", pickup - fraction)
-    latest = checkpointed(as_of_lookup(timed, "_second", readings, "reading_time"))
-    attached = Lookup.of(latest, ["_second"]).attach(timed).drop("_second")
-    return attached.withColumn("age_seconds", (pickup - F.col("reading_time")).cast("bigint"))
+    age = (F.col("pickup_datetime") - F.col("reading_time")).cast("bigint")
+    attached = as_of_join(trips, "pickup_datetime", readings, "reading_time")
+    return attached.withColumn("age_seconds", age)
 
 
 def _typed(name: str, found: str, wanted: str) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripclock.functions.numbers import finite, nan_as_null
+from tripclock.operators.tasks import concurrently
 from tripclock.session import shared_folder
 
 
@@ -49,8 +50,9 @@ def stack(frames: Mapping[str, DataFrame], label: str = "dataset") -> DataFrame:
 def stack_each(
     frames: Mapping[str, DataFrame], step: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Apply one step to each named frame, and stack the results."""
-    return stack({name: step(frame) for name, frame in frames.items()})
+    """Apply one step to all the named frames side by side, and stack the results."""
+    spark = next(iter(frames.values())).sparkSession
+    return stack(concurrently(spark, {name: partial(step, rows) for name, rows in frames.items()}))
 
 
 def melt(
@@ -71,6 +73,10 @@ def small_frame(
     return spark.createDataFrame(table, schema).coalesce(1)
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the passes made inside the block. Lost partitions are recomputed."""

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripclock.functions.hashing import fingerprint
+from tripclock.operators.frames import shuffle_partitions, union_all
 
 BROADCAST_LIMIT = "spark.tripclock.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -20,6 +21,8 @@ _HOT_SHARE = 0.002
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 10
 
+_SLOT_SECONDS = 600
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -57,15 +60,18 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Count keys in a small sample. It guides the layout only; no result depends on it."""
         probe = rows.select(fingerprint(keys).alias("key")).sample(_PROBE_FRACTION, seed=0)
-        hits = probe.groupBy("key").count()
-        floor = F.greatest(hits.agg(F.sum("count") * _HOT_SHARE).scalar(), F.lit(_MIN_PROBE_HITS))
-        hot = hits.where(F.col("count") >= floor).collect()
-        ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(list(keys), sorted(row.key for row in hot), ways)
-
-    def scatter(self, rows: DataFrame, by: Column) -> DataFrame:
-        """Give each row of a hot key one salt, chosen by ``by``."""
-        salt = F.pmod(F.hash(by), F.lit(self.ways))
+        hits = probe.rollup("key").count().orderBy(F.desc("count"))
+        top = dict(hits.take(int(1 / _HOT_SHARE) + 1))
+        fewest = max(top.pop(None, 0) * _HOT_SHARE, _MIN_PROBE_HITS)
+        hot = [key for key, count in top.items() if count >= fewest]
+        return cls(list(keys), sorted(hot), shuffle_partitions(rows))
+
+    def scatter(self, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Give each row of a hot key one salt, chosen by a column or else by the row's partition.
+
+        The partition also separates identical rows, which no hash of their values would.
+        """
+        salt = F.pmod(F.hash(by) if by else F.spark_partition_id(), F.lit(self.ways))
         return rows.withColumn(SALT, F.when(self._is_hot(), salt).otherwise(0))
 
     def replicate(self, partners: DataFrame) -> DataFrame:
@@ -105,10 +111,8 @@ class Lookup:
         hot = HotKeys.find(rows, self.keys)
         if not hot.fingerprints:
             return join_null_safe(rows, self.table, self.keys, "left")
-        # Salting by source partition also separates identical rows, which no hash of them would.
-        scattered = hot.scatter(rows, by=F.spark_partition_id())
-        joined = join_null_safe(scattered, hot.replicate(self.table), [*self.keys, SALT], "left")
-        return joined.drop(SALT)
+        sides = hot.scatter(rows), hot.replicate(self.table)
+        return join_null_safe(*sides, [*self.keys, SALT], "left").drop(SALT)
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
@@ -126,33 +130,38 @@ def _one_per_key(frame: DataFrame, keys: Sequence[str], pick, order: Column | st
     return frame.groupBy(*keys).agg(pick(others, order).alias("_row")).select(*keys, "_row.*")
 
 
-def as_of_lookup(rows: DataFrame, second: str, readings: DataFrame, reading_time: str) -> DataFrame:
-    """For each distinct value of ``rows[second]``, the latest reading at or before it.
+def as_of_join(rows: DataFrame, time: str, readings: DataFrame, reading_time: str) -> DataFrame:
+    """Add to each row the columns of the latest reading at or before its time, however old.
 
-    Both time columns hold whole seconds, and ``readings`` has one row per time. The timeline is
-    walked one day at a time, which is at most 2 * 86,400 entries however many rows share a second.
-    Each day starts from the last reading of earlier days, found in a table of one row per day.
+    ``readings`` has one row per time. Rows and readings are sorted together within ten-minute
+    slots, and a crowded slot is salted. Each slot opens with the last reading of all earlier ones,
+    found in a table of one row per slot: 52,560 for a year, whatever the number of rows.
     """
-    reading = F.col("_reading")
-    timeline = (
-        readings.select(F.col(reading_time).alias(second), F.struct("*").alias("_reading"))
-        .unionByName(rows.select(second).distinct(), allowMissingColumns=True)
-        .where(F.isnotnull(second))
-        .withColumn("_day", F.to_date(second))
+    at, reading = F.col("_time"), F.col("_reading")
+    slot = F.floor((at - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint") / _SLOT_SECONDS)
+    asking = rows.withColumn("_time", F.col(time)).withColumn("_slot", slot)
+    known = (
+        readings.select(F.col(reading_time).alias("_time"), F.struct("*").alias("_reading"))
+        .where(F.isnotnull(at))
+        .withColumn("_slot", slot)
     )
-    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+
+    earlier_slots = Window.orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        timeline.groupBy("_day")
-        .agg(F.max_by(reading, reading[reading_time]).alias("_closing"))
-        .select("_day", F.last("_closing", ignorenulls=True).over(earlier_days).alias("_reading"))
+        union_all([known, asking.select("_slot").distinct()])
+        .groupBy("_slot")
+        .agg(F.max_by(reading, at).alias("_closing"))
+        .select("_slot", F.last("_closing", ignorenulls=True).over(earlier_slots).alias("_reading"))
         .where(F.isnotnull(reading))
     )
-    # Openings have no time and sort first; a reading sorts before a row of the same second.
-    so_far = Window.partitionBy("_day").orderBy(second, F.isnull(reading))
+
+    # Openings have no time and sort first; a reading sorts before a row of the same time.
+    hot = HotKeys.find(asking, ["_slot"])
+    so_far = Window.partitionBy("_slot", SALT).orderBy(at, F.isnull(reading))
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        timeline.unionByName(openings, allowMissingColumns=True)
+        union_all([hot.scatter(asking), hot.replicate(union_all([known, openings]))])
         .withColumn("_latest", F.last(reading, ignorenulls=True).over(so_far))
         .where(F.isnull(reading))
-        .select(second, "_latest.*")
+        .select(*rows.columns, "_latest.*")
     )

@@ -34,5 +34,6 @@ def regression_metrics(
 
 def metrics_line() -> Column:
     """The three measures as ``MAE=1.234 | RMSE=2.346 | R2=0.876``; a null shows as ``nan``."""
-    shown = [F.when(F.isnull(m), "nan").otherwise(F.format_string("%.3f", m)) for m in METRICS]
+    # format_number goes by the exact binary value, as Python does; "%.3f" in Spark does not.
+    shown = [F.expr(f"coalesce(format_number({name}, '0.000'), 'nan')") for name in METRICS]
     return F.format_string("MAE=%s | RMSE=%s | R2=%s", *shown)

@@ -13,12 +13,14 @@ import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripclock.functions.numbers import coarsen
+from tripclock.operators.frames import checkpointed
 from tripclock.operators.joins import join_null_safe
 
 # Significant bits of the bucket keys. There are at most 2**21 coarse buckets (512 per doubling),
@@ -131,10 +133,14 @@ def grouped_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     count_as: str = "value_count",
+    means: Mapping[str, Column | str] | None = None,
 ) -> DataFrame:
-    """One row per group that has values: its keys, its size and the named exact quantiles."""
+    """One row per group that has values: its keys, its size and the named exact quantiles.
+
+    ``means`` names columns to average over the same rows, in the same scan.
+    """
     positions = {name: (lambda n, q=q: (n - 1) * float(q)) for name, q in quantiles.items()}
-    return grouped_order_statistics(frame, keys, value, positions, count_as)
+    return grouped_order_statistics(frame, keys, value, positions, count_as, means)
 
 
 def grouped_order_statistics(
@@ -143,50 +149,59 @@ def grouped_order_statistics(
     value: str,
     positions: Mapping[str, Callable[[Column], Column]],
     count_as: str = "value_count",
+    means: Mapping[str, Column | str] | None = None,
+    window_rows: int = 2**21,
 ) -> DataFrame:
     """Per group, the values at sorted positions that depend on the group's size.
 
-    Works for any number of groups of any size. Equal values are counted before the shuffle. Then
-    three running sums go down from coarse buckets over fine ones to single values, each within one
-    bucket of the level above, so no window ever spans more than a few million rows.
+    Works for any number of groups of any size. Equal values are counted before the shuffle, and a
+    running sum over a group's distinct values then gives their ranks. If a group has more than
+    ``window_rows`` of them, the sum runs over its coarse buckets instead, then over the fine
+    buckets of those that hold a wanted rank, and only then over values.
     """
-    counts = (
-        frame.select(*keys, F.col(value).cast("double").alias("_value"))
+    averaged = dict(means or {})
+    parts = {f"_{f.__name__}_{n}": f(c) for n, c in averaged.items() for f in (F.sum, F.count)}
+    counts = checkpointed(
+        frame.withColumn("_value", F.col(value).cast("double"))
         .where(F.abs("_value") < math.inf)
         .groupBy(*keys, "_value")
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_fine", coarsen(F.col("_value"), _FINE_BITS))
-        .withColumn("_coarse", coarsen(F.col("_fine"), _COARSE_BITS))
+        .agg(F.count("*").alias("_rows"), *(part.alias(name) for name, part in parts.items()))
     )
-    size, rows, before = F.col(count_as), F.col("_rows"), F.col("_before")
-    wanted = {name: position(size) for name, position in positions.items()}
+    levels = ["_value"]
+    if counts.groupBy(*keys).count().where(F.col("count") > window_rows).count():
+        levels = ["_coarse", "_fine", "_value"]
+        counts = counts.withColumn("_fine", coarsen(F.col("_value"), _FINE_BITS))
+        counts = counts.withColumn("_coarse", coarsen(F.col("_fine"), _COARSE_BITS))
+
+    rows, before, group = F.col("_rows"), F.col("_before"), Window.partitionBy(*keys)
+    wanted = {name: position(F.col(count_as)) for name, position in positions.items()}
     holds = {
-        (name, side): (before <= side(position)) & (side(position) < before + rows)
+        name: [side(position).between(before, before + rows - 1) for side in (F.floor, F.ceil)]
         for name, position in wanted.items()
-        for side in (F.floor, F.ceil)
+    }
+    per_group = {count_as: F.sum(rows).over(group), "_before": F.lit(0)} | {
+        name: F.try_divide(F.sum(f"_sum_{name}").over(group), F.sum(f"_count_{name}").over(group))
+        for name in averaged
     }
 
-    def totals(*levels: str) -> DataFrame:
-        return counts.groupBy(*keys, *levels).agg(F.sum(rows).alias("_rows"))
-
-    def choose(buckets: DataFrame, parent: list[str], level: str) -> DataFrame:
-        running = Window.partitionBy(*parent).orderBy(level)
-        running = running.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        placed = buckets.withColumn("_before", before + F.sum(rows).over(running) - rows)
-        return placed.where(reduce(operator.or_, holds.values()))
-
-    parent = list(keys)
-    whole_groups = {count_as: F.sum(rows).over(Window.partitionBy(*keys)), "_before": F.lit(0)}
-    chosen = choose(totals("_coarse").withColumns(whole_groups), parent, "_coarse")
-    for above, level, buckets in (
-        ("_coarse", "_fine", totals("_coarse", "_fine")),
-        ("_fine", "_value", counts),
-    ):
-        parent = [*parent, above]
-        chosen = choose(join_null_safe(buckets, chosen.drop("_rows"), parent), parent, level)
+    chosen = None
+    for depth, level in enumerate(levels):
+        parent, buckets = [*keys, *levels[:depth]], counts
+        if level != "_value":
+            totals = (F.sum(name).alias(name) for name in ("_rows", *parts))
+            buckets = counts.groupBy(*parent, level).agg(*totals)
+        if chosen is None:
+            buckets = buckets.withColumns(per_group)
+        else:
+            buckets = join_null_safe(buckets, chosen.select(*parent, *per_group), parent)
+        so_far = Window.partitionBy(*parent).orderBy(level)
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        placed = buckets.withColumn("_before", before + F.sum(rows).over(so_far) - rows)
+        chosen = placed.where(reduce(operator.or_, chain(*holds.values())))
 
     def interpolated(name: str) -> Column:
-        low, high = (F.max(F.when(holds[name, side], F.col("_value"))) for side in (F.floor, F.ceil))
+        low, high = (F.max(F.when(held, F.col("_value"))) for held in holds[name])
         return (low + (high - low) * (wanted[name] % 1)).alias(name)
 
-    return chosen.groupBy(*keys, count_as).agg(*map(interpolated, wanted))
+    carried = [F.max(name).alias(name) for name in averaged]
+    return chosen.groupBy(*keys, count_as).agg(*map(interpolated, wanted), *carried)

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.operators.frames import checkpointed, small_frame
+from tripclock.operators.frames import checkpointed, shuffle_partitions, small_frame
 
 COPY_NO = "copy_no"
 
@@ -38,17 +38,16 @@ def number_in_order(frame: DataFrame, order: Sequence[str], name: str) -> DataFr
 def number_copies(frame: DataFrame, per_task: int = 50_000) -> DataFrame:
     """The same rows, with ``copy_no`` telling identical ones apart as 1, 2, 3 and so on.
 
-    Copies collapse to one counted row before the shuffle. A row with more than ``per_task``
-    copies is expanded again in pieces, spread over the cluster.
+    Copies collapse to one counted row before the shuffle, and the result reads from a checkpoint of
+    those. A row with more than ``per_task`` copies is expanded in pieces, spread over the cluster.
     """
-    counted = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
+    counted = checkpointed(frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies")))
     copies, first = F.col("_copies"), F.col("_first")
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordinary = counted.where(copies <= per_task).withColumn("_first", F.lit(1))
-    hot = (
-        counted.where(copies > per_task)
-        .withColumn("_first", F.explode_outer(F.sequence(F.lit(1), copies, F.lit(per_task))))
-        .repartition(partitions, first, *frame.columns)
-    )
+    pieces = counted.where(copies <= per_task).withColumn("_first", F.lit(1))
+    hot = counted.where(copies > per_task)
+    if hot.count():
+        starts = hot.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(per_task))))
+        spread = starts.repartition(shuffle_partitions(frame), first, *frame.columns)
+        pieces = pieces.unionByName(checkpointed(spread))
     numbers = F.sequence(first, F.least(first + (per_task - 1), copies))
-    return ordinary.unionByName(hot).select(*frame.columns, F.explode(numbers).alias(COPY_NO))
+    return pieces.select(*frame.columns, F.explode(numbers).alias(COPY_NO))

@@ -56,7 +56,7 @@ def split_holdout(frame: DataFrame, key: str, share: float, seed: int) -> DataFr
     other columns they have. The result reads from a checkpoint, so further passes are cheap.
     """
     draw = F.col("_draw")
-    drawn = checkpointed(number_copies(frame).withColumn("_draw", uniform(key, COPY_NO, seed=seed)))
+    drawn = number_copies(frame).withColumn("_draw", uniform(key, COPY_NO, seed=seed))
 
     def wanted(draws: Distribution) -> int:
         return math.ceil(Fraction(str(share)) * draws.count)

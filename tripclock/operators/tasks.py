@@ -1,12 +1,15 @@
-"""Running NumPy code inside Spark tasks, and merging what the tasks find."""
+"""Running NumPy code inside tasks, merging what they find, and overlapping independent jobs."""
 
 import math
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import RDD, cloudpickle
+from pyspark import RDD, cloudpickle, inheritable_thread_target
+from pyspark.sql import SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 _MERGE_FAN_IN = 64
@@ -24,3 +27,15 @@ def merge_summaries(summaries: RDD, merge: Callable[[T, T], T]) -> T:
     """Merge fixed-size partition summaries in a tree, so no process receives more than a few."""
     depth = math.ceil(math.log(max(summaries.getNumPartitions(), 2), _MERGE_FAN_IN))
     return summaries.reduce(merge) if depth == 1 else summaries.treeReduce(merge, depth)
+
+
+def concurrently(spark: SparkSession, steps: Mapping[K, Callable[[], T]]) -> dict[K, T]:
+    """Run independent steps side by side, so that one's jobs use the cores another leaves idle.
+
+    Returns once all have ended, and raises the first error if any failed.
+    """
+    if len(steps) < 2:
+        return {key: step() for key, step in steps.items()}
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps.values()]
+    return {key: future.result() for key, future in zip(steps, started)}

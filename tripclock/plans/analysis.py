@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.functions.calendar import is_rush_hour, year_month
+from tripclock.functions.geo import route
 from tripclock.functions.numbers import varies
 from tripclock.operators.cleaning import clip_and_encode
 from tripclock.operators.enrichment import enrich, mark_matches
@@ -42,13 +43,12 @@ def route_duration_profile(
     trips = processed_trips(spark, data_dir)
     routed = add_zones(trips.dropna(subset=[*COORDINATES, TARGET]))
     quantiles = {"median_seconds": 0.5, "p90_seconds": 0.9}
-    durations = grouped_quantiles(routed, ["route_zone"], TARGET, quantiles, "trips")
-    routes = routed.groupBy("route_zone", "pickup_zone", "dropoff_zone").agg(
-        F.avg("haversine_distance").alias("avg_distance_km")
-    )
+    means = {"avg_distance_km": "haversine_distance"}
+    ends = ["pickup_zone", "dropoff_zone"]
+    routes = grouped_quantiles(routed, ends, TARGET, quantiles, "trips", means)
     flagged = BusyZones(find_busy_zones(trips, settings.busy_zone_quantile)).flag(routes)
-    described = flagged.select("route_zone", "avg_distance_km", "high_traffic_route")
-    return durations.join(described, "route_zone")
+    name = route(*ends).alias("route_zone")
+    return flagged.select(name, "trips", *quantiles, *means, "high_traffic_route")
 
 
 def rush_hour_slowdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +76,8 @@ def duration_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = processed_trips(spark, data_dir).select("pickup_datetime", TARGET).dropna(subset=TARGET)
     enriched = add_calendar_features(enrich(trips, read_optional(spark, data_dir, "weather")))
     rows = conform(enriched, keys | {TARGET: "double", "precipitation": "double"}).fillna(UNKNOWN)
-    medians = grouped_quantiles(rows, list(keys), TARGET, {"median_seconds": 0.5}, "trips")
-    rain = rows.groupBy(*keys).agg(F.avg("precipitation").alias("avg_precipitation"))
-    return medians.join(rain, list(keys))
+    means = {"avg_precipitation": "precipitation"}
+    return grouped_quantiles(rows, list(keys), TARGET, {"median_seconds": 0.5}, "trips", means)
 
 
 def external_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:

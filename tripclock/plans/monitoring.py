@@ -63,14 +63,11 @@ def residuals_by_segment(
     known = _entries(spark, data_dir).dropna(subset=["absolute_error"])
     rush_hour = indicator(is_rush_hour("pickup_datetime"))
     segmented = BusyZones(busy).flag(add_zones(known)).withColumn("rush_hour", rush_hour)
-    means = segmented.groupBy(*keys).agg(
-        F.count("*").alias("pairs"),
-        F.avg(F.col("actual_seconds") - F.col("predicted_seconds")).alias("mean_residual"),
-        F.avg("absolute_error").alias("mae"),
-    )
+    residual = F.col("actual_seconds") - F.col("predicted_seconds")
+    means = {"mean_residual": residual, "mae": "absolute_error"}
     quantiles = {"p50_error": 0.5, "p90_error": 0.9}
-    spread = grouped_quantiles(segmented, keys, "absolute_error", quantiles)
-    return means.join(spread.select(*keys, *quantiles), keys)
+    figures = grouped_quantiles(segmented, keys, "absolute_error", quantiles, "pairs", means)
+    return figures.select(*keys, "pairs", *means, *quantiles)
 
 
 def attach_actual_durations(

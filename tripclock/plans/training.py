@@ -6,6 +6,7 @@ training data's content and the settings. The scoring jobs of that application f
 
 import hashlib
 from dataclasses import astuple, replace
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from tripclock.operators.encoding import count_levels
 from tripclock.operators.enrichment import prepare_all
 from tripclock.operators.frames import small_frame
 from tripclock.operators.sampling import SUBSET
+from tripclock.operators.tasks import concurrently
 from tripclock.operators.versions import content_version
 from tripclock.schema import BOOSTED_MODEL, LINEAR_MODEL, SERVED_MODELS, TARGET
 from tripclock.settings import DEFAULTS, HUBER, SQUARED, Settings
@@ -127,11 +129,14 @@ def compare_feature_sets(
 ) -> DataFrame:
     """Train both model kinds on each feature set, and compare them on the one shared holdout."""
     trainer, trips = _trainer(spark, data_dir, out_dir, settings), processed_trips(spark, data_dir)
-    results = {}
-    for features in FEATURE_SETS.values():
+
+    def train_both(features: FeatureSet) -> dict[str, Trained]:
         outside = prepare_all(read_outside(spark, data_dir)) if features is EXTERNAL else ()
         data = TrainingSet.build(trips, features, settings, outside)
-        results |= {(kind, features.name): trainer.train(kind, data) for kind in SERVED_MODELS}
+        return trainer.train_each(SERVED_MODELS, data)
+
+    sets = concurrently(spark, {name: partial(train_both, f) for name, f in FEATURE_SETS.items()})
+    results = {(kind, name): both[kind] for name, both in sets.items() for kind in both}
     best = min(results, key=lambda key: (results[key].curve[-1].mae, key))
     rows = [
         (*key, trained.model.regressor.fit_rows, *astuple(trained.curve[-1])[1:], key == best)
@@ -175,8 +180,7 @@ def saved_models(
     store = ModelStore(trainer.workspace)
     if missing := [name for name in names if not store.has(name)]:
         data = TrainingSet.build(processed_trips(spark, data_dir), CLEANED, settings)
-        for name in missing:
-            trainer.train(name, data)
+        trainer.train_each(missing, data)
     return store
 
 

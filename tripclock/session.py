@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. Leave ``master`` unset under ``spark-submit``.
@@ -25,6 +27,16 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def keep_code_compilable(spark: SparkSession) -> None:
+    """Have Spark split generated methods that the JVM would refuse to compile, unless configured.
+
+    Parsing a line or deriving all features fuses into one method of over 8,000 bytes, which HotSpot
+    only interprets. This is the one session setting that jobs leave changed; it affects no result.
+    """
+    if spark.conf.get(_METHOD_LIMIT, None) is None:
+        spark.conf.set(_METHOD_LIMIT, "8000")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for ``checkpoint()``.
 

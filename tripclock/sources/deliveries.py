@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from tripclock.functions.parsing import csv_field, split_csv, to_type
+from tripclock.operators.frames import shuffle_partitions
 from tripclock.operators.joins import Lookup
 from tripclock.schema import TRIP
 from tripclock.sources.tables import Table
@@ -82,9 +83,9 @@ def parse_deliveries(deliveries: DataFrame, block_bytes: int = BLOCK_BYTES) -> D
     """
     # A file is inflated by one task. The blocks of large ones are then spread for parsing.
     large = F.coalesce(F.octet_length("file_bytes"), F.lit(0)) > block_bytes
-    partitions = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    small_files, large_files = (unpack(deliveries.where(c), True, block_bytes) for c in (~large, large))
-    blocks = small_files.unionByName(large_files.repartition(partitions, "file_id", "first_line_no"))
+    of_small, of_large = (unpack(deliveries.where(c), True, block_bytes) for c in (~large, large))
+    spread = of_large.repartition(shuffle_partitions(deliveries), "file_id", "first_line_no")
+    blocks = of_small.unionByName(spread)
 
     names, text, fields = F.col("names"), F.col("line_text"), F.col("fields")
     places = F.array(*((F.array_position(names, name) - 1).cast("int") for name in TRIP.names))

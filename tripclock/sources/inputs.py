@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.operators.features import process_trips
+from tripclock.session import keep_code_compilable
 from tripclock.sources.files import Folder, escape_glob
 
 STREAM_PORTION = "spark.tripclock.maxBytesPerTrigger"
@@ -13,6 +14,7 @@ OUTSIDE_TABLES = ("weather", "traffic")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    keep_code_compilable(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

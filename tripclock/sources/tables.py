@@ -3,7 +3,7 @@
 Every write goes to a new numbered sub-folder and ends by putting a small manifest there. Readers
 ignore sub-folders without one, so a job that is stopped half way leaves the table as it was.
 Earlier contents are never deleted or changed; expiring them is left to the storage's retention
-rules. A table has one writer at a time.
+rules. Different batches may be appended at the same time; other writes to a table may not overlap.
 """
 
 from __future__ import annotations

@@ -61,7 +61,7 @@ def stream_match_actuals(
     predictions = _open_predictions(stream_table(spark, data_dir, "prediction_log"))
     trips = monitoring.finished_trips(stream_table(spark, data_dir, "trips_train")).dropDuplicates()
     pairs = (
-        hot.scatter(predictions, by=F.col("prediction_id"))
+        hot.scatter(predictions, by="prediction_id")
         .join(hot.replicate(trips.withColumnRenamed(TARGET, "actual_seconds")), [*keys, SALT])
         .select(
             "prediction_id",
