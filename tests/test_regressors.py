@@ -126,7 +126,7 @@ def assert_least_squares(scored, features):
     numbers = ((numbers - numbers.mean()) / numbers.std()).fillna(0)
     design = np.hstack([numbers, pd.get_dummies(scored[features.categorical], dtype=float)])
     target = scored[TARGET].to_numpy()
-    least = ((design @ np.linalg.lstsq(design, target, rcond=1e-10)[0] - target) ** 2).mean()
+    least = ((design @ np.linalg.lstsq(design, target, rcond=1e-13)[0] - target) ** 2).mean()
     assert ((scored.predicted - target) ** 2).mean() == pytest.approx(least, abs=1e-6 * target.var())
 
 
@@ -136,7 +136,7 @@ def test_linear_fit_reaches_the_least_squared_error(spark, awkward_dir, features
     data = TrainingSet.build(processed_trips(spark, awkward_dir), features, DEFAULTS, outside)
     model = LinearModel.fit(data.fit, features)
     assert_least_squares(model.predict(data.fit, "predicted").toPandas(), features)
-    assert np.isfinite(predictions(model, data.holdout)).all()
+    assert 0 < np.median(predictions(model, data.holdout)) < 3600
 
 
 def test_unseen_levels_add_nothing_to_a_linear_prediction(spark, toy):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tripclock.functions.numbers import clip
 from tripclock.models.feature_sets import FeatureSet
+from tripclock.operators.cleaning import fit_medians
 from tripclock.operators.encoding import attach_level_values, count_levels
 from tripclock.operators.frames import checkpointed, small_frame, union_all
 from tripclock.operators.joins import Lookup, fits_broadcast
@@ -68,9 +69,11 @@ class LinearModel:
         centred = Lookup.of(cells, cell).attach(design).selectExpr(*deviations)
         solved = _solve(pairwise_moments(centred, measured), between)
 
-        intercept = float(between.means.diagonal() @ np.append(-solved, 1))
-        explained = _weighted_sum(intercept, dict(zip(names, solved.tolist())))
-        leftovers = cells.select(*cell, (F.col(TARGET) - explained).alias("coefficient"))
+        # The intercept is all that an unseen level gets, so it is the typical cell's remainder.
+        remainder = _weighted_sum(0.0, dict(zip(means.values(), [*(-solved).tolist(), 1.0])))
+        remainders = cells.select(*cell, remainder.alias("remainder"))
+        intercept = fit_medians(remainders, ["remainder"])["remainder"]
+        leftovers = remainders.withColumn("coefficient", F.col("remainder") - intercept)
         slopes, small = np.split(solved, [len(features.numeric)])
         listed = [(*level, value) for level, value in zip(small_levels, small.tolist())]
         small_effects = small_frame(rows.sparkSession, listed, EFFECTS_SCHEMA)
