@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from tripclock.operators.features import DATE_PARTS
 from tripclock.operators.frames import cached, require_columns
 from tripclock.operators.joins import Lookup
 from tripclock.operators.sampling import FIT, HOLDOUT, SUBSET, split_holdout
+from tripclock.operators.tasks import concurrently
 from tripclock.operators.zones import BusyZones, find_busy_zones
 from tripclock.schema import CLEANED_FEATURES, COORDINATES, TARGET
 from tripclock.settings import Settings
@@ -132,9 +134,14 @@ class TrainingSet:
         zones = BusyZones(find_busy_zones(processed, settings.busy_zone_quantile))
         derived = derive_features(keyed, zones, outside)
         with cached(derived.select("id", TRIP_KEY, TARGET, *features.columns)) as unfilled:
-            medians = fit_medians(unfilled, features.numeric)
-            preparation = Preparation(features, medians, zones)
-            return cls.from_prepared(fill_features(unfilled, medians), preparation, settings)
+            # The cache is loaded first, or the two steps would race to compute the same partitions.
+            unfilled.count()
+            steps = {
+                "medians": partial(fit_medians, unfilled, features.numeric),
+                "split": partial(split_usable, unfilled, features.columns, settings),
+            }
+            medians, rows = concurrently(processed.sparkSession, steps).values()
+        return cls(Preparation(features, medians, zones), fill_features(rows, medians))
 
     @classmethod
     def from_prepared(

@@ -107,11 +107,9 @@ def fill_features(trips: DataFrame, medians: Mapping[str, float | None]) -> Data
     return fill_missing(trips, {**medians, **dict.fromkeys(text_names(ALL_FEATURES), UNKNOWN)})
 
 
-def cleaned_columns(
-    processed: DataFrame, columns: Iterable[str], zones: BusyZones | None = None
-) -> DataFrame:
-    """Some columns of the cleaned training table, fitting only the medians that they need."""
-    derived = derive_features(processed, zones).select(*columns)
+def cleaned_columns(processed: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Cleaned training columns that need no zones or outside table; fits only their own medians."""
+    derived = derive_features(processed).select(*columns)
     numeric = [name for name in numeric_names(ALL_FEATURES) if name in derived.columns]
     return fill_features(derived, fit_medians(derived, numeric))
 

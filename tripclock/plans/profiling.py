@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from tripclock.functions.calendar import year_month
 from tripclock.operators import profiling, sketches
-from tripclock.operators.cleaning import cleaned_columns, numeric_names
+from tripclock.operators.cleaning import (
+    cleaned_columns,
+    derive_features,
+    fill_features,
+    fit_medians,
+    numeric_names,
+)
 from tripclock.operators.features import add_zones, process_trips
-from tripclock.operators.frames import finite_only, melt, stack, stack_each
+from tripclock.operators.frames import cached, finite_only, melt, stack, stack_each
 from tripclock.operators.quantiles import grouped_quantiles
 from tripclock.operators.sampling import sample_rows
 from tripclock.operators.zones import BusyZones, find_busy_zones
@@ -102,8 +108,10 @@ def correlation_matrix(
     """Pearson's correlation of every two of the numeric cleaned features and the duration."""
     processed = processed_trips(spark, data_dir)
     zones = BusyZones(find_busy_zones(processed, settings.busy_zone_quantile))
-    names = [*numeric_names(CLEANED_FEATURES), TARGET]
-    return profiling.correlations(cleaned_columns(processed, names, zones), names)
+    numeric = numeric_names(CLEANED_FEATURES)
+    with cached(derive_features(processed, zones).select(*numeric, TARGET)) as unfilled:
+        cleaned = fill_features(unfilled, fit_medians(unfilled, numeric))
+        return profiling.correlations(cleaned, cleaned.columns)
 
 
 def map_point_sample(

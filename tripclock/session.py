@@ -8,22 +8,27 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
+_DEFAULT_OPTIONS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark drops a checkpoint once no DataFrame reads from it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs run many short queries; these lower the fixed cost of each.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. Leave ``master`` unset under ``spark-submit``.
 
-    No result depends on these settings, so any other session works too.
+    No result depends on its settings, so any other session works too.
     """
-    builder = SparkSession.builder.appName("tripclock").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.skewJoin.enabled": "true",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(options or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("tripclock")
+    builder = builder.config(map=_DEFAULT_OPTIONS | (options or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
