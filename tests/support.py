@@ -129,7 +129,7 @@ def assert_same_rows(actual, expected):
     wanted = sorted(expected, key=_order) if isinstance(expected, list) else rows_of(expected)
     for got, want in zip(found, wanted):
         assert list(got) == list(want)
-        differing = {name: (got[name], want[name]) for name in got if not _same(got[name], want[name])}
+        differing = {n: (got[n], want[n]) for n in got if not _same(got[n], want[n])}
         assert not differing, f"{differing} in {got}"
     assert len(found) == len(wanted)
 

@@ -61,7 +61,8 @@ def test_distinct_counts(spark, data_dir, trips):
 
 def test_distinct_counts_ignore_repetition(spark, medium_dir, tables):
     twice = tables.copy(medium_dir, "trips_train", "trips_train").dir
-    assert_same_rows(*(profiling.approx_level_counts(spark, d).drop("trips") for d in (medium_dir, twice)))
+    estimates = (profiling.approx_level_counts(spark, folder) for folder in (medium_dir, twice))
+    assert_same_rows(*(found.drop("trips") for found in estimates))
 
 
 def test_frequent_routes(spark, data_dir, trips):
@@ -77,7 +78,8 @@ def test_frequent_routes(spark, data_dir, trips):
 
 def test_frequent_values_among_more_than_the_sketches_hold(spark):
     value = "CAST(CASE WHEN id % 1000 < 3 THEN id % 1000 ELSE id + 1000 END AS string) AS value"
-    found = frequent_values(spark.range(0, 10**6, numPartitions=3).selectExpr(value), "value", 0.001)
+    values = spark.range(0, 10**6, numPartitions=3).selectExpr(value)
+    found = frequent_values(values, "value", share=0.001)
     rows = rows_of(found)
     assert [row["value"] for row in rows] == ["0", "1", "2"]
     assert all(1000 <= row["estimate"] <= 1250 for row in rows)
@@ -94,7 +96,8 @@ def test_median_intervals_agree_with_resampling(spark, data_dir):
         assert row["low_seconds"] <= row["median_seconds"] <= row["high_seconds"]
         resampled = np.median(chance.integers(0, n, (1000, n)), axis=1)
         slack = 0.2 * math.sqrt(n) + 1
-        for name, place in zip(("low_seconds", "high_seconds"), np.quantile(resampled, [0.025, 0.975])):
+        places = np.quantile(resampled, [0.025, 0.975])
+        for name, place in zip(("low_seconds", "high_seconds"), places):
             lowest, highest = max(int(place - slack), 0), min(math.ceil(place + slack), n - 1)
             assert values[lowest] <= row[name] <= values[highest]
     assert not groups
@@ -118,7 +121,7 @@ def test_map_points_are_both_ends_of_real_trips(spark, data_dir, trips):
     for kind, ends in points.groupby("point_kind"):
         assert sorted(ends.sample_no) == list(range(1, 1001))
         real = trips[["id", f"{kind}_latitude", f"{kind}_longitude", f"{kind}_datetime"]]
-        real = real.drop_duplicates().set_axis(["id", "latitude", "longitude", "point_time"], axis=1)
+        real = real.drop_duplicates().set_axis(points.columns[2:], axis=1)
         assert len(ends.merge(real)) == 1000
     months = points[points.point_kind == "pickup"].point_time, trips.pickup_datetime
     drawn, overall = (times.dt.month.value_counts(normalize=True) for times in months)

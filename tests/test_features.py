@@ -8,12 +8,13 @@ from pandas.tseries.holiday import USFederalHolidayCalendar
 
 from tests.support import INF, NAN, frame_of, rows_of, trip, trips_frame
 from tripclock.operators import enrichment, features
-from tripclock.operators.cleaning import Cleaner, derive_features
+from tripclock.operators.cleaning import derive_features
 from tripclock.operators.zones import find_busy_zones
 from tripclock.plans.features import request_features, weather_enrichment
 from tripclock.plans.tables import build_cleaned_trips, build_processed_trips
 from tripclock.schema import CLEANED_FEATURES, TARGET
 from tripclock.sources.cleaning_state import CleaningState
+from tripclock.sources.inputs import processed_trips
 
 
 def derived(spark, *trips):
@@ -60,7 +61,8 @@ def test_zones_follow_binary_half_to_even_rounding(spark):
     latitudes = [step / 200 for step in range(-36_000, 36_001)]
     latitudes += [chance.uniform(-90, 90) for _ in range(2000)] + [-0.0, -0.004, 12345678.9, 3e12]
     trips = trips_frame(spark, *(trip(pickup_latitude=value) for value in latitudes))
-    for latitude, zone in features.add_zones(trips).select("pickup_latitude", "pickup_zone").collect():
+    zoned = features.add_zones(trips).select("pickup_latitude", "pickup_zone")
+    for latitude, zone in zoned.collect():
         cell = math.copysign(round(latitude * 100) / 100, latitude)
         assert zone == f"{cell!r}_-73.99"
 
@@ -143,8 +145,8 @@ def test_cleaning_without_outside_tables_saves_its_state_and_versions(spark, tab
     assert workspace.table("cleaned_test").note("version")
 
     saved = CleaningState(workspace).cleaner()
-    again = saved.apply(features.process_trips(spark.read.parquet(f"{tables.dir}/trips_test.parquet")))
-    assert rows_of(again.select(*CLEANED_FEATURES)) == [{name: late[name] for name in CLEANED_FEATURES}]
+    (again,) = rows_of(saved.apply(processed_trips(spark, tables.dir, "test")))
+    assert all(again[name] == late[name] for name in CLEANED_FEATURES)
 
 
 def test_processing_writes_reports_and_refuses_incomplete_input(spark, tables, workspace):
@@ -169,7 +171,7 @@ def test_zones_that_were_never_saved_flag_nothing(spark, small_dir, workspace):
     assert built.count() > 0
     assert built.where("high_traffic_route = 1").count() == 0
     with pytest.warns(UserWarning):
-        assert Cleaner(CleaningState(workspace).zones()).zones.zones.isEmpty()
+        assert CleaningState(workspace).zones().zones.isEmpty()
 
 
 def test_equally_busy_zones_all_stay(spark):

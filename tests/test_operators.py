@@ -41,14 +41,15 @@ def hard_samples():
 
 def test_column_quantiles_are_exact(spark):
     samples = hard_samples() | {"empty": np.array([])}
-    padded = [[*values.tolist(), NAN, INF, *[None] * (5001 - len(values))] for values in samples.values()]
+    padded = [[*v.tolist(), NAN, INF, *[None] * (5001 - len(v))] for v in samples.values()]
     schema = ", ".join(f"`{name}` double" for name in samples)
     found = column_quantiles(spread_frame(spark, zip(*padded), schema), list(samples), QUANTILES)
     assert found.pop("empty").quantile(0.5) is None
     for name, column in found.items():
         assert column.count == len(samples[name])
         for q in (0, *QUANTILES, 1):
-            assert column.quantile(q) == pytest.approx(np.quantile(samples[name], q), rel=1e-15, abs=0)
+            exact = np.quantile(samples[name], q)
+            assert column.quantile(q) == pytest.approx(exact, rel=1e-15, abs=0)
     with pytest.raises(ValueError, match="not among those computed"):
         column_quantiles(spark.range(10**6, 10**6 + 99), ["id"], [])["id"].quantile(0.5)
 
@@ -61,7 +62,7 @@ def test_grouped_quantiles_are_exact(spark, window_rows):
     samples["single"] = np.array([3.0, 3.0])
     positions = {f"q{i}": (lambda n, q=q: (n - 1) * q) for i, q in enumerate(QUANTILES)}
     frame = spread_frame(spark, rows, "key string, x double, y double")
-    found = grouped_order_statistics(frame, ["key"], "x", positions, "n", {"mean": "y"}, window_rows)
+    found = grouped_order_statistics(frame, ["key"], "x", positions, "n", {"m": "y"}, window_rows)
     assert {row.key: list(row[1:]) for row in found.collect()} == {
         key: pytest.approx([len(values), *np.quantile(values, QUANTILES), 2], rel=1e-15, abs=0)
         for key, values in samples.items()
@@ -178,7 +179,8 @@ def test_holdout_stays_exact_when_draws_collide(spark):
 
 def test_content_version_sees_every_change_but_no_layout(spark):
     def version(rows, partitions=1):
-        return content_version(spread_frame(spark, rows, "a string, b string, x double", partitions))
+        frame = spread_frame(spark, rows, "a string, b string, x double", partitions)
+        return content_version(frame)
 
     first, second = ("p", None, None), ("q", "r", 0.0)
     variants = [

@@ -78,7 +78,8 @@ def test_trees_grown_one_by_one_match_the_plain_algorithm(spark, toy, loss):
 def test_overlapping_trees_fit_as_well_as_the_plain_algorithm(spark, toy):
     settings, frame = BoostingSettings(trees=100, max_depth=3), spark.createDataFrame(toy)
     ensemble = fit_trees(frame, settings)
-    errors = [abs(p - toy[TARGET]).mean() for p in (predictions(ensemble, frame), plain_boosting(toy, settings))]
+    both = predictions(ensemble, frame), plain_boosting(toy, settings)
+    errors = [abs(predicted - toy[TARGET]).mean() for predicted in both]
     assert errors[0] == pytest.approx(errors[1], rel=0.02)
     assert {tree.depth for tree in ensemble.trees} == {3}
 
@@ -121,13 +122,19 @@ def test_degenerate_training_rows(spark, toy):
             assert predictions(model, frame) == pytest.approx(rows[TARGET].to_numpy())
 
 
+def test_no_feature_set_holds_the_id_a_time_or_the_duration():
+    for features in (PROCESSED, CLEANED, EXTERNAL):
+        assert not {"id", "pickup_datetime", "dropoff_datetime", TARGET} & set(features.columns)
+
+
 def assert_least_squares(scored, features):
     numbers = scored[list(features.numeric)].astype(float)
     numbers = ((numbers - numbers.mean()) / numbers.std()).fillna(0)
     design = np.hstack([numbers, pd.get_dummies(scored[features.categorical], dtype=float)])
     target = scored[TARGET].to_numpy()
     least = ((design @ np.linalg.lstsq(design, target, rcond=1e-13)[0] - target) ** 2).mean()
-    assert ((scored.predicted - target) ** 2).mean() == pytest.approx(least, abs=1e-6 * target.var())
+    reached = ((scored.predicted - target) ** 2).mean()
+    assert reached == pytest.approx(least, abs=1e-6 * target.var())
 
 
 @pytest.mark.parametrize("features", [PROCESSED, CLEANED, EXTERNAL], ids=lambda f: f.name)

@@ -26,10 +26,11 @@ from tests.support import (
     trip,
 )
 from tripclock.plans import ingest
-from tripclock.schema import COORDINATES, REQUEST_COLUMNS, SERVED_MODELS, TRIP
+from tripclock.schema import COORDINATES, REQUEST_COLUMNS, SERVED_MODELS, TRIP, UNFINISHED_TRIP
 from tripclock.sources import requests
-from tripclock.sources.deliveries import parse_deliveries, read_deliveries
+from tripclock.sources.deliveries import parse_deliveries
 from tripclock.sources.feed import parse_lines
+from tripclock.sources.inputs import read_trips
 
 HEADER = ",".join(TRIP.names)
 
@@ -37,7 +38,8 @@ NUMBERS = [
     *["2", " 2 ", "+2", "-0", "2.", "2.0", ".5", "1.5", "20e-1", "1E2", "0e99999999999", "007"],
     *["2147483648", "9223372036854775807", "9223372036854775807.0", "-9223372036854775808"],
     *["9223372036854775808", "1.00000000000000000000000000001", "1e999", "1e-999", "1e19"],
-    *["", " ", ".", "-", "e5", "two", "NaN", "-inf", "12d", "0x10", "1_0", "\t2", "2\n", "２", "1,5"],
+    *["", " ", ".", "-", "e5", "two", "NaN", "-inf", "12d", "0x10", "1_0", "1,5"],
+    *["\t2", "2\n", "２"],
 ]
 TIMES = [
     *["2021-02-28 23:59:59", "2020-02-29 00:00:00", "2021-03-14 02:30:00", "0001-01-01 00:00:00"],
@@ -169,7 +171,7 @@ def test_unreadable_files_and_lines_are_set_aside(spark, tables, workspace):
 
     reasons = ["absent", "empty", *["bad_archive"] * 2, *["member_count"] * 2, "bad_text"]
     assert column_of(workspace.table("rejected_files").read(), "reason") == reasons
-    quarantined = workspace.table("quarantined_lines").read().select("line_no", "reason", "line_text")
+    quarantined = workspace.table("quarantined_lines").read()["line_no", "reason", "line_text"]
     assert sorted(quarantined.collect()) == [
         (3, "bad_time", faulty[1]),
         (4, "field_count", "a,b"),
@@ -192,10 +194,18 @@ def test_a_large_file_is_parsed_in_blocks_by_several_tasks(spark):
     assert_same_rows(parsed.select("file_id", "line_no", *TRIP.names), list(plain_load(files)))
 
 
-def test_files_on_disk_can_be_read_as_deliveries(spark, tmp_path):
-    (tmp_path / "train.zip").write_bytes(zipped({"train.csv": f"{HEADER}\n{csv_line()}"}))
-    parsed = parse_deliveries(read_deliveries(spark, str(tmp_path)))
-    assert rows_of(parsed.select(*TRIP.names)) == [trip()]
+def test_trip_tables_may_be_a_zip_and_a_csv_file(spark, tmp_path):
+    members = {"train.csv": f"{HEADER}\n{csv_line()}"}
+    (tmp_path / "trips_train.zip").write_bytes(zipped(members))
+    unfinished = {name: trip()[name] for name in UNFINISHED_TRIP.names}
+    lines = [",".join(map(str, fields)) for fields in (unfinished, unfinished.values())]
+    (tmp_path / "trips_test.csv").write_text("\r\n".join(lines))
+    read = read_trips(spark, str(tmp_path))
+    assert (rows_of(read["train"]), rows_of(read["test"])) == ([trip()], [unfinished])
+
+    (tmp_path / "trips_train.zip").write_bytes(zipped(members | {"other.csv": ""}))
+    with pytest.raises(ValueError, match="trips_train.zip: member_count"):
+        read_trips(spark, str(tmp_path))
 
 
 def test_staging_never_overwrites(spark, tables, workspace):
@@ -215,7 +225,7 @@ def test_staging_never_overwrites(spark, tables, workspace):
 
 def test_a_feed_may_be_applied_in_any_portions(spark, small_dir, tmp_path, workspace):
     lines = read_arrow(small_dir, "trip_lines").to_pylist()
-    lines += [{"line_id": 10**9 + n, "line_text": csv_line(id="new", vendor_id=n)} for n in range(3)]
+    lines += [{"line_id": 10**9 + n, "line_text": csv_line(vendor_id=n)} for n in range(3)]
     whole = Tables(tmp_path / "whole").copy(small_dir, "trips_train").add("trip_lines", lines)
     for n, portion in enumerate([lines[1::3], lines[2::3], lines[0::3], lines[1::3]]):
         part = Tables(tmp_path / str(n)).copy(small_dir, "trips_train").add("trip_lines", portion)
@@ -232,9 +242,10 @@ def test_export_reads_back_exactly_and_supersedes_the_last(spark, tables, worksp
     texts = ["".join(chance.choices(letters, k=chance.randint(1, 4))) for _ in range(3000)]
     rows = [trip(id=a, store_and_fwd_flag=b) for a, b in zip(texts, ["id", "null", *texts])]
     rows += [trip(trip_duration=value) for value in (0.1 + 0.2, 5e-324, 2e23, -1.7e308)]
-    rows += [trip(pickup_datetime=datetime(year, 3, 14, 2, 30, 0, 1200)) for year in (5, 1582, 2021)]
+    rows += [trip(pickup_datetime=datetime(y, 3, 14, 2, 30, 0, 1200)) for y in (5, 1582, 2021)]
     tables.add("trips_train", rows)
-    tables.add("trips_test", [trip(pickup_latitude=NAN, pickup_longitude=INF, store_and_fwd_flag="")])
+    hollow = trip(pickup_latitude=NAN, pickup_longitude=INF, store_and_fwd_flag="")
+    tables.add("trips_test", [hollow])
     for _ in range(2):
         back = ingest.export_trips_csv(spark, tables.dir, workspace.path)
     train = back.where("dataset = 'train'").drop("dataset")
@@ -250,7 +261,8 @@ def test_dataset_versions_are_stored(spark, small_dir, workspace):
     assert ingest.stored_version(workspace, "weather") is None
     versions = rows_of(ingest.dataset_versions(spark, small_dir, workspace.path))
     for row in versions:
-        assert (row["row_count"], row["column_count"]) == read_arrow(small_dir, row["dataset"]).shape
+        shape = row["row_count"], row["column_count"]
+        assert shape == read_arrow(small_dir, row["dataset"]).shape
         assert ingest.stored_version(workspace, row["dataset"]) == row["version"]
     assert len({row["version"] for row in versions}) == 4
 
@@ -267,7 +279,8 @@ def plain_request(body):
     if not isinstance(members, dict):
         return ["body"], values
     texts = {name: str(value) for name, value in members.items()}
-    values |= {n: plain_value(n, texts.get(n)) for n in ("vendor_id", "passenger_count", *COORDINATES)}
+    for name in ("vendor_id", "passenger_count", *COORDINATES):
+        values[name] = plain_value(name, texts.get(name))
     if values["passenger_count"] not in range(10):
         values["passenger_count"] = None
     iso = r"(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?)(Z|[+-]\d\d(:?\d\d)?)?"
@@ -294,7 +307,8 @@ def test_requests_are_judged_like_a_strict_json_reader(spark):
     chance = random.Random(4)
     for _ in range(1500):
         at = chance.randrange(len(good))
-        bodies.append(good[:at] + chance.choice(['', *'{}[]",:\\ 0e.\n/']) + good[at + chance.randrange(2) :])
+        typo = chance.choice(["", *'{}[]",:\\ 0e.\n/'])
+        bodies.append(good[:at] + typo + good[at + chance.randrange(2) :])
 
     rows = ({"request_id": n, "body": body} for n, body in enumerate(bodies))
     validated = rows_of(requests.validate(frame_of(spark, "trip_requests", rows)))

@@ -4,11 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, assert_same_rows, read_arrow, run_sql, trip
-from tripclock.models.serving import answer_requests
-from tripclock.models.store import ModelStore
-from tripclock.plans import training
+from tripclock.plans import scoring, training
 from tripclock.plans.ingest_sql import VALIDATE_REQUESTS
-from tripclock.schema import SERVED_MODELS
 from tripclock.settings import BoostingSettings, Settings
 from tripclock.sources.inputs import STREAM_PORTION, read_table
 from tripclock.sources.requests import valid_requests
@@ -29,7 +26,11 @@ STREAMS = {
     requests.stream_request_outcomes: (requests_sql.HOURLY_REQUESTS, "trip_requests"),
     predictions.stream_batch_summary: (predictions_sql.RUNNING_BATCH_SUMMARY, "prediction_log"),
     predictions.stream_drift_alerts: (predictions_sql.DRIFT_ALERTS, "prediction_log"),
-    predictions.stream_match_actuals: (predictions_sql.MATCHED_ACTUALS, "prediction_log", "trips_train"),
+    predictions.stream_match_actuals: (
+        predictions_sql.MATCHED_ACTUALS,
+        "prediction_log",
+        "trips_train",
+    ),
 }
 
 
@@ -80,9 +81,9 @@ def test_each_valid_request_is_answered_once(spark, awkward_dir, workspace, run_
         job(spark, awkward_dir, workspace.path, Settings(boosting=BoostingSettings(trees=3)))
 
     served = run_in_portions(requests.serve_request_stream, "trip_requests")
-    models = {name: ModelStore(workspace).load(name) for name in SERVED_MODELS}
-    at_once = answer_requests(valid_requests(read_table(spark, awkward_dir, "trip_requests")), models)
-    assert_same_rows(served.select(at_once.columns), at_once)
+    asked = valid_requests(read_table(spark, awkward_dir, "trip_requests"))
+    for in_batch in (asked, scoring.score_requests(spark, awkward_dir, workspace.path)):
+        assert_same_rows(served.select(in_batch.columns), in_batch)
     outcomes = served.select("batch_label", "actual_seconds", "absolute_error").distinct()
     assert outcomes.collect() == [("live", None, None)]
     invalid = f"SELECT request_id, errors FROM ({VALIDATE_REQUESTS}) WHERE NOT is_valid"

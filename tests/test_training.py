@@ -73,7 +73,7 @@ def test_runs_are_recorded_with_their_data_version(spark, medium_dir, served):
 
 def test_scores_follow_distance_and_equal_those_of_training(spark, medium_dir, served):
     workspace, results = served
-    scores = scoring.score_test_trips(spark, medium_dir, workspace.path).toPandas().drop(columns="id")
+    scores = scoring.score_test_trips(spark, medium_dir, workspace.path).drop("id").toPandas()
     assert len(scores) == read_table(spark, medium_dir, "trips_test").count()
     assert np.isfinite(scores).all(axis=None)
     agreement = scores.rank().corr().haversine_distance
@@ -132,7 +132,7 @@ def test_scoring_without_saved_models_fails_clearly(spark, small_dir, out_dir):
         scoring.score_test_trips(spark, small_dir, out_dir)
 
 
-@pytest.mark.parametrize("durations", [[None, math.inf], [600.0]], ids=["none usable", "only holdout"])
+@pytest.mark.parametrize("durations", [[None, math.inf], [600.0]], ids=["unusable", "held out"])
 def test_training_without_fit_rows_fails_clearly(spark, tables, workspace, durations):
     tables.add("trips_train", [trip(trip_duration=seconds) for seconds in durations])
     for job in (training.train_linear_model, training.train_processed_boosted):

@@ -5,8 +5,10 @@ binary tree in level order: ``splits[node]`` is (feature, first code, last code)
 right if its code lies in that range.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import cycle
+from functools import reduce
+from itertools import cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -98,20 +100,39 @@ def count_residuals(codes: np.ndarray, residuals: np.ndarray, splits, spread: fl
     return np.bincount(cell, minlength=(len(splits) + 1) * _BUCKETS).reshape(-1, _BUCKETS)
 
 
+def bundle_features(bins: Sequence[int]) -> list[list[int]]:
+    """Groups of features whose bins combine into one byte, so that one count serves a group."""
+    bundles = []
+    for feature in sorted(range(len(bins)), key=lambda f: -bins[f]):
+        fitting = [b for b in bundles if math.prod(bins[f] for f in (*b, feature)) <= 256]
+        if fitting:
+            fitting[-1].append(feature)
+        else:
+            bundles.append([feature])
+    return bundles
+
+
 def sum_gradients(
     codes: np.ndarray, residuals: np.ndarray, growing: Sequence, bins: Sequence[int], limit: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Rows, and their summed clipped gradients, per leaf of the growing trees and feature bin."""
     weights = np.rint(np.clip(residuals / limit, -1, 1) * GRADIENT_STEPS) + _ROW_MARK
-    per_tree = [np.empty((0, sum(bins)))]
-    for splits in growing:
-        leaves = len(splits) + 1
-        cells = codes * np.uint16(leaves) + descend(codes, splits)
-        totals = [np.bincount(cell, weights, size * leaves) for cell, size in zip(cells, bins)]
-        per_tree.append(np.concatenate(totals).reshape(-1, leaves).T)
-    packed = np.concatenate(per_tree)
+    starts = np.cumsum([0, *(len(splits) + 1 for splits in growing)])
+    places = [descend(codes, splits) * np.uint16(256) for splits in growing]
+    per_feature = {}
+    for bundle in bundle_features(bins):
+        shape = [bins[feature] for feature in bundle]
+        joint = reduce(lambda code, f: code * bins[f] + codes[f], bundle[1:], codes[bundle[0]])
+        totals = np.empty((starts[-1], 256))
+        for place, (start, end) in zip(places, pairwise(starts)):
+            counted = np.bincount(place + joint, weights, (end - start) * 256)
+            totals[start:end] = counted.reshape(-1, 256)
+        totals = totals[:, : math.prod(shape)].reshape(-1, *shape)
+        for axis, feature in enumerate(bundle, 1):
+            per_feature[feature] = np.einsum(totals, range(totals.ndim), [0, axis])
+    packed = np.hstack([per_feature[feature] for feature in range(len(bins))])
     rows = np.rint(packed / _ROW_MARK)
-    return rows.astype(np.uint16, order="C"), (packed - rows * _ROW_MARK).astype(np.int32, order="C")
+    return rows.astype(np.uint16), (packed - rows * _ROW_MARK).astype(np.int32)
 
 
 def refresh(block: tuple, new_trees: Sequence[list]) -> tuple:

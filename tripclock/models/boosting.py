@@ -201,7 +201,8 @@ def grow(
         teams[settings.max_depth, settings.trees, settings.overlap_trees].append(ensemble)
     encoded = _encoded(rows, ensembles[0])
     try:
-        steps = {k: partial(_grow_team, encoded, t, stop_after, after_pass) for k, t in teams.items()}
+        grow_team = partial(_grow_team, encoded, stop_after=stop_after, after_pass=after_pass)
+        steps = {shape: partial(grow_team, team) for shape, team in teams.items()}
         concurrently(rows.sparkSession, steps)
     finally:
         encoded.unpersist()

@@ -21,7 +21,7 @@ from tripclock.models.feature_sets import FeatureSet
 from tripclock.operators.cleaning import fit_medians
 from tripclock.operators.encoding import attach_level_values, count_levels
 from tripclock.operators.frames import checkpointed, small_frame, union_all
-from tripclock.operators.joins import Lookup, fits_broadcast
+from tripclock.operators.joins import Lookup
 from tripclock.operators.moments import Moments, pairwise_moments
 from tripclock.schema import TARGET, UNKNOWN
 
@@ -88,8 +88,7 @@ class LinearModel:
     def predict(self, features: DataFrame, column: str) -> DataFrame:
         """Add the prediction, which is always finite. A level never seen adds nothing."""
         targets = {name: f"_effect_{name}" for name in self.features.categorical}
-        small = fits_broadcast(self.effects)
-        joined = attach_level_values(features, self.effects, "coefficient", targets, small)
+        joined = attach_level_values(features, self.effects, "coefficient", targets)
         total = _weighted_sum(self.intercept, self.slopes | dict.fromkeys(targets.values(), 1.0))
         finite_total = clip(total, -sys.float_info.max, sys.float_info.max)
         return joined.withColumn(column, finite_total).drop(*targets.values())

@@ -95,6 +95,9 @@ class ModelStore:
         preparation = Preparation(features, saved["fill_values"], zones)
         return DurationModel(preparation, regressor, saved["origin"])
 
+    def load_served(self) -> dict[str, DurationModel]:
+        return {name: self.load(name) for name in SERVED_MODELS}
+
 
 def score(
     trips: DataFrame,

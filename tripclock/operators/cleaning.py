@@ -4,7 +4,8 @@ All that cleaning learns from data (the busy zones and the fill medians) is fitt
 training trips. A trip's features therefore never depend on the rows it happens to arrive with.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cache
 
@@ -19,10 +20,10 @@ from tripclock.operators.features import (
     add_interaction_features,
     add_location_features,
 )
-from tripclock.operators.frames import conform
+from tripclock.operators.frames import cached, conform
 from tripclock.operators.joins import Lookup
 from tripclock.operators.quantiles import column_quantiles
-from tripclock.operators.zones import BusyZones
+from tripclock.operators.zones import BusyZones, find_busy_zones
 from tripclock.schema import (
     CITY_LATITUDE,
     CITY_LONGITUDE,
@@ -58,13 +59,14 @@ def text_names(features: Mapping[str, str]) -> list[str]:
 
 
 def with_trip_key(processed: DataFrame) -> DataFrame:
-    return processed.withColumn(TRIP_KEY, fingerprint(n for n in TRIP.names if n in processed.columns))
+    raw_columns = [name for name in TRIP.names if name in processed.columns]
+    return processed.withColumn(TRIP_KEY, fingerprint(raw_columns))
 
 
 def clip_and_encode(trips: DataFrame) -> DataFrame:
     """Move impossible feature values to their bounds, and turn the flag into 1 (Y) or 0."""
     present = set(trips.columns)
-    return trips.withColumns({name: value for name, value in _corrections().items() if name in present})
+    return trips.withColumns({n: value for n, value in _corrections().items() if n in present})
 
 
 def derive_features(
@@ -75,7 +77,7 @@ def derive_features(
     Features are derived before clipping, so a pickup outside the city keeps its own zone. Those
     that need ``zones`` or an ``outside`` table are null without it. Other columns pass through.
     """
-    # Tables keyed by time alone are joined first: if that takes a shuffle, the rows are still narrow.
+    # Tables keyed by time alone come first: if their join shuffles, the rows are still narrow.
     by_time = [lookup for lookup in outside if lookup.keys == ["pickup_datetime"]]
     by_place = [lookup for lookup in outside if lookup.keys != ["pickup_datetime"]]
     trips = attach_outside(processed.drop("dropoff_datetime"), by_time)
@@ -109,9 +111,22 @@ def fill_features(trips: DataFrame, medians: Mapping[str, float | None]) -> Data
 
 def cleaned_columns(processed: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Cleaned training columns that need no zones or outside table; fits only their own medians."""
-    derived = derive_features(processed).select(*columns)
-    numeric = [name for name in numeric_names(ALL_FEATURES) if name in derived.columns]
-    return fill_features(derived, fit_medians(derived, numeric))
+    return _filled_from_itself(derive_features(processed).select(*columns))
+
+
+@contextmanager
+def cleaned_training_trips(
+    processed: DataFrame, columns: Sequence[str], zone_quantile: float
+) -> Iterator[DataFrame]:
+    """Any cleaned training columns, fitted without being saved and cached for the block."""
+    zones = BusyZones(find_busy_zones(processed, zone_quantile))
+    with cached(derive_features(processed, zones).select(*columns)) as unfilled:
+        yield _filled_from_itself(unfilled)
+
+
+def _filled_from_itself(unfilled: DataFrame) -> DataFrame:
+    numeric = [name for name in numeric_names(ALL_FEATURES) if name in unfilled.columns]
+    return fill_features(unfilled, fit_medians(unfilled, numeric))
 
 
 @dataclass(frozen=True)

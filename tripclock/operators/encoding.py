@@ -79,20 +79,21 @@ def fit_vocabulary(frame: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def attach_level_values(
-    frame: DataFrame, levels: DataFrame, value: str, targets: Mapping[str, str], small: bool
+    frame: DataFrame, levels: DataFrame, value: str, targets: Mapping[str, str]
 ) -> DataFrame:
     """Look up ``levels[value]`` for each feature's level; ``targets`` names the new columns."""
+    all_small = fits_broadcast(levels)
     for feature, target in targets.items():
         own = levels.where(F.col("feature") == feature)
         table = own.select(F.col("level").alias(feature), F.col(value).alias(target))
-        frame = Lookup(table, [feature], small).attach(frame)
+        frame = Lookup(table, [feature], all_small or fits_broadcast(table)).attach(frame)
     return frame
 
 
 def one_hot(frame: DataFrame, features: Sequence[str], vocabulary: DataFrame) -> DataFrame:
     """Add the indicator vector as ``width`` and ``active_positions``; unseen levels set nothing."""
     targets = {name: f"_position_{name}" for name in features}
-    placed = attach_level_values(frame, vocabulary, "position", targets, fits_broadcast(vocabulary))
+    placed = attach_level_values(frame, vocabulary, "position", targets)
     active = F.sort_array(F.array_compact(F.array(*targets.values())))
     return placed.select(
         *frame.columns, F.lit(vocabulary.count()).alias("width"), active.alias("active_positions")
@@ -100,7 +101,7 @@ def one_hot(frame: DataFrame, features: Sequence[str], vocabulary: DataFrame) ->
 
 
 def unseen_levels(frame: DataFrame, features: Sequence[str], known: DataFrame) -> DataFrame:
-    """Per feature, how many of the frame's rows and levels are missing from the ``known`` levels."""
+    """Per feature, how many of the frame's rows and levels are not among the ``known`` levels."""
     seen = known.select("feature", "level", F.lit(True).alias("seen"))
     unseen = F.isnull("seen")
     totals = (

@@ -1,6 +1,6 @@
 """Attaching outside tables, such as weather and traffic, to trips."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ OUTSIDE_KEYS = {
 
 
 def prepare_outside(
-    table: DataFrame | None, trip_columns: Iterable[str] = OUTSIDE_KEYS
+    table: DataFrame | None, trip_columns: Collection[str] = OUTSIDE_KEYS
 ) -> Lookup | None:
     """An outside table reduced to its keys and permitted values, with one row per key.
 
@@ -29,11 +29,9 @@ def prepare_outside(
     if lines are not numbered). None stands for a table with nothing to attach: absent, empty,
     without a key that trips share, or without a permitted value.
     """
-    if table is None:
-        return None
-    keys = [name for name in OUTSIDE_KEYS if name in table.columns and name in trip_columns]
-    values = [name for name in OUTSIDE_FEATURES if name in table.columns]
-    if not keys or not values or table.isEmpty():
+    keys = _shared_keys(table, trip_columns)
+    values = [name for name in OUTSIDE_FEATURES if keys and name in table.columns]
+    if not values or table.isEmpty():
         return None
     found, wanted = dict(table.dtypes), OUTSIDE_KEYS | OUTSIDE_FEATURES
     typed = [_typed(name, found[name], wanted[name]).alias(name) for name in keys + values]
@@ -65,17 +63,17 @@ def enrich(trips: DataFrame, table: DataFrame | None) -> DataFrame:
 
 def mark_matches(trips: DataFrame, table: DataFrame | None, name: str) -> DataFrame:
     """Add a boolean column that says whether the outside table has a row for the trip."""
-    keys = [k for k in OUTSIDE_KEYS if table is not None and k in table.columns and k in trips.columns]
+    keys = _shared_keys(table, trips.columns)
     if not keys:
         return trips.withColumn(name, F.lit(False))
     found = dict(table.dtypes)
     known = table.select(*(_typed(k, found[k], OUTSIDE_KEYS[k]).alias(k) for k in keys)).distinct()
-    lookup = Lookup.of(known.withColumn(name, F.lit(True)), keys, within=table.select(*keys))
+    lookup = Lookup.of(checkpointed(known).withColumn(name, F.lit(True)), keys)
     return lookup.attach(trips).withColumn(name, F.isnotnull(name))
 
 
 def attach_latest_reading(trips: DataFrame, weather: DataFrame | None) -> DataFrame:
-    """Add the latest reading at or before each pickup, with ``reading_time`` and ``age_seconds``."""
+    """Add the latest reading at or before each pickup, its ``reading_time`` and ``age_seconds``."""
     prepared = prepare_outside(weather, ["pickup_datetime"])
     if not prepared:
         return trips
@@ -85,6 +83,11 @@ def attach_latest_reading(trips: DataFrame, weather: DataFrame | None) -> DataFr
     return attached.withColumn("age_seconds", age)
 
 
+def _shared_keys(table: DataFrame | None, trip_columns: Collection[str]) -> list[str]:
+    offered = [] if table is None else table.columns
+    return [name for name in OUTSIDE_KEYS if name in offered and name in trip_columns]
+
+
 def _typed(name: str, found: str, wanted: str) -> Column:
     column = F.col(name)
     if wanted == "double":

@@ -66,7 +66,7 @@ def melt(
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
-    """A few rows of already aggregated figures as a DataFrame, without starting Python workers."""
+    """A few rows of already aggregated figures as one partition, with no Python worker involved."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(schema))
@@ -100,4 +100,4 @@ def conform(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Exactly these columns, in this order and with these types; absent ones are null."""
     present = set(frame.columns)
     sources = {name: f"`{name}`" if name in present else "NULL" for name in types}
-    return frame.selectExpr(*(f"CAST({sources[n]} AS {kind}) AS `{n}`" for n, kind in types.items()))
+    return frame.selectExpr(*(f"CAST({sources[n]} AS {types[n]}) AS `{n}`" for n in types))

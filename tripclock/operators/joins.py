@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripclock.functions.hashing import fingerprint
-from tripclock.operators.frames import shuffle_partitions, union_all
+from tripclock.operators.frames import checkpointed, shuffle_partitions, union_all
 
 BROADCAST_LIMIT = "spark.tripclock.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -80,7 +80,7 @@ class HotKeys:
         return partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
     def _is_hot(self) -> Column:
-        return fingerprint(self.keys).isin(*self.fingerprints) if self.fingerprints else F.lit(False)
+        return fingerprint(self.keys).isin(list(self.fingerprints))
 
 
 @dataclass(frozen=True)
@@ -96,9 +96,9 @@ class Lookup:
     small: bool
 
     @classmethod
-    def of(cls, table: DataFrame, keys: Sequence[str], within: DataFrame | None = None) -> Lookup:
-        """``within`` is a frame at least as large as the table and cheaper to measure."""
-        return cls(table, list(keys), fits_broadcast(table if within is None else within))
+    def of(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
+        """Measuring reads the table once more, so checkpoint one that is costly to compute."""
+        return cls(table, list(keys), fits_broadcast(table))
 
     def renamed(self, **names: str) -> Lookup:
         keys = [names.get(key, key) for key in self.keys]
@@ -115,6 +115,12 @@ class Lookup:
         return join_null_safe(*sides, [*self.keys, SALT], "left").drop(SALT)
 
 
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among the distinct rows of ``keys``: a semi-join through ``Lookup``."""
+    wanted = Lookup.of(checkpointed(keys).withColumn("_wanted", F.lit(True)), keys.columns)
+    return wanted.attach(rows).where("_wanted").drop("_wanted")
+
+
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """Per key, the whole row with the lowest ``order``. Reduced before the shuffle."""
     return _one_per_key(frame, keys, F.min_by, order)

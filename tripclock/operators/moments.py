@@ -36,7 +36,8 @@ class Moments:
 
     @classmethod
     def empty(cls, width: int) -> Moments:
-        return cls(*(np.full((width, width), fill) for fill in (0.0, 0.0, 0.0, 0.0, np.inf, -np.inf)))
+        neutral = (0.0, 0.0, 0.0, 0.0, np.inf, -np.inf)
+        return cls(*(np.full((width, width), value) for value in neutral))
 
     @classmethod
     def of(cls, values: np.ndarray, weights: np.ndarray) -> Moments:
@@ -77,7 +78,9 @@ class Moments:
         return float(np.clip(self.products[i, j] / spread, -1, 1)) if 0 < spread < np.inf else None
 
 
-def pairwise_moments(frame: DataFrame, columns: Sequence[str], weight: str | None = None) -> Moments:
+def pairwise_moments(
+    frame: DataFrame, columns: Sequence[str], weight: str | None = None
+) -> Moments:
     """The moments of finite-or-null columns; a row counts ``weight`` times if that is given."""
     width = len(columns)
 

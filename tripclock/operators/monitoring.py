@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripclock.functions import geo
-from tripclock.operators.frames import finite_only
-from tripclock.operators.joins import Lookup, first_per_key
+from tripclock.operators.frames import checkpointed, finite_only
+from tripclock.operators.joins import Lookup, first_per_key, having_keys
 from tripclock.schema import COORDINATES, TARGET, UNKNOWN
 
 LIVE, BASELINE, SURGE = "live", "baseline", "festival_surge"
@@ -29,7 +29,7 @@ def with_errors(log: DataFrame) -> DataFrame:
 
 
 def has_drifted(mae: Column | str, baseline_mae: Column | str, ratio: float) -> Column:
-    """True if the error is above ``ratio`` times a positive baseline; false if either is unknown."""
+    """Whether the error is above ``ratio`` times a positive baseline. Unknown counts as no."""
     baseline = F.coalesce(baseline_mae, F.lit(0.0))
     return (baseline > 0) & (F.coalesce(mae, F.lit(0.0)) > baseline * ratio)
 
@@ -118,7 +118,7 @@ def daily_errors(entries: DataFrame) -> DataFrame:
 
 
 def judge_days(daily: DataFrame, ratio: float, days: int = 1) -> DataFrame:
-    """Add each day's trailing ``window_errors`` and ``window_mae``, the baseline and the verdict."""
+    """Add each day's trailing ``window_errors`` and ``window_mae``, the baseline and a verdict."""
     model = Window.partitionBy("model_used")
     trailing = model.orderBy(F.unix_date("log_date")).rangeBetween(1 - days, 0)
     return daily.withColumns(
@@ -151,9 +151,9 @@ def settle_open_entries(entries: DataFrame, trips: DataFrame) -> DataFrame:
     """
     if "trip_id" not in entries.columns:
         entries = entries.withColumn("trip_id", F.lit(None).cast("string"))
-    candidates = finished_trips(trips)
-    matches = first_per_key(candidates, TRIP_MATCH_KEYS, F.struct("trip_id", TARGET))
-    lookup = Lookup.of(matches, TRIP_MATCH_KEYS, within=candidates)
     waiting = entries.where(is_open()).drop("trip_id", "actual_seconds")
-    settled = lookup.renamed(**{TARGET: "actual_seconds"}).attach(waiting)
+    asked_about = having_keys(finished_trips(trips), waiting.select(*TRIP_MATCH_KEYS).distinct())
+    matches = first_per_key(asked_about, TRIP_MATCH_KEYS, F.struct("trip_id", TARGET))
+    durations = checkpointed(matches.withColumnRenamed(TARGET, "actual_seconds"))
+    settled = Lookup.of(durations, TRIP_MATCH_KEYS).attach(waiting)
     return entries.where(~is_open()).unionByName(settled.withColumn(_ERROR, absolute_error()))

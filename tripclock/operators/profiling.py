@@ -11,7 +11,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.operators.frames import melt, small_frame
+from tripclock.operators.frames import melt, small_frame, without_nan
 from tripclock.operators.moments import pairwise_moments
 from tripclock.operators.quantiles import column_quantiles, grouped_order_statistics
 
@@ -25,6 +25,21 @@ _WHISKER_REACH = 1.5
 _POOL_WIDTH, _KERNEL_REACH = 1 / 64, 10
 
 
+def column_info(frame: DataFrame) -> DataFrame:
+    """Per column, in table order: its type, the table's rows, and those neither null nor NaN."""
+    columns = [
+        F.struct(
+            F.lit(position).alias("position"),
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count(name).alias("value_count"),
+        )
+        for position, (name, kind) in enumerate(frame.dtypes, 1)
+    ]
+    return without_nan(frame).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample standard deviation, extremes and exact quartiles."""
     found = column_quantiles(frame, columns, _QUARTILES)
@@ -148,7 +163,8 @@ def density_curve(frame: DataFrame, column: str, points: int) -> DataFrame:
     row. That moves the curve by well under 0.1% of its peak. A constant column has no curve.
     """
     value = F.col(column)
-    count, low, high, std = frame.agg(*(f(value) for f in (F.count, F.min, F.max, F.stddev))).first()
+    summary = (aggregate(value) for aggregate in (F.count, F.min, F.max, F.stddev_samp))
+    count, low, high, std = frame.agg(*summary).first()
     spark, schema = frame.sparkSession, "point_no int, position double, bandwidth double"
     if not count or low == high:
         return small_frame(spark, [], f"{schema}, density double")
@@ -166,5 +182,6 @@ def density_curve(frame: DataFrame, column: str, points: int) -> DataFrame:
     )
     kernel = F.exp(F.pow((F.col("point_no") * step - offset) / bandwidth, 2) / -2)
     mass = F.sum(F.col("rows") * kernel) / (count * bandwidth * math.sqrt(math.tau))
-    curve = pools.withColumn("point_no", F.explode(nearby)).groupBy("point_no").agg(mass.alias("density"))
+    reached = pools.withColumn("point_no", F.explode(nearby))
+    curve = reached.groupBy("point_no").agg(mass.alias("density"))
     return grid.join(F.broadcast(curve), "point_no", "left").fillna({"density": 0.0})

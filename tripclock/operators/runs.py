@@ -30,10 +30,11 @@ def compare_runs(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     """
     name = F.col("metric_name")
     point = F.struct(name.startswith("final_"), "step", "logged_at", "metric_value")
+    points = {metric: F.when(name.isin(metric, f"final_{metric}"), point) for metric in METRICS}
     closing = (
         metrics.where(F.isnotnull(finite("metric_value")))
         .groupBy("run_id")
-        .agg(*(F.max(F.when(name.isin(m, f"final_{m}"), point)).metric_value.alias(m) for m in METRICS))
+        .agg(*(F.max(found).metric_value.alias(metric) for metric, found in points.items()))
     )
     return runs.select(
         "run_id",
@@ -108,7 +109,11 @@ def plan_backfill(model_files: DataFrame, runs: DataFrame) -> DataFrame:
 def backfilled_runs(plan: DataFrame, runs: DataFrame, registered_at: Column) -> DataFrame:
     """One new run per registered model, in the layout of ``runs`` and numbered after its last."""
     last_id = runs.agg(F.max("run_id")).first()[0] or 0
-    tags = {"backfilled": F.lit("true"), "source_path": F.col("source_path"), "note": F.lit(_BACKFILL_NOTE)}
+    tags = {
+        "backfilled": F.lit("true"),
+        "source_path": F.col("source_path"),
+        "note": F.lit(_BACKFILL_NOTE),
+    }
     new = number_in_order(plan.where(F.col("outcome") == "registered"), ["source_path"], "position")
     described = new.withColumns(
         {

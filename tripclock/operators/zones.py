@@ -55,6 +55,5 @@ class BusyZones:
             return trips
         for zone, flag in flags.items():
             trips = self._lookup.renamed(zone=zone, busy=flag).attach(trips)
-        return trips.withColumns({flag: indicator(F.col(flag)) for flag in flags.values()}).withColumn(
-            "high_traffic_route", F.greatest(*flags.values())
-        )
+        flagged = trips.withColumns({flag: indicator(F.col(flag)) for flag in flags.values()})
+        return flagged.withColumn("high_traffic_route", F.greatest(*flags.values()))

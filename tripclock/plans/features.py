@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripclock.operators import cleaning, enrichment, features
-from tripclock.operators.frames import cached, conform
+from tripclock.operators.frames import cached, conform, finite_only
 from tripclock.operators.zones import BusyZones, find_busy_zones
 from tripclock.schema import CLEANED_FEATURES, OUTSIDE_FEATURES, TARGET
 from tripclock.settings import DEFAULTS, Settings
@@ -26,8 +26,14 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grid distance, direction, zones and route of each trip, from its unclipped coordinates."""
-    trips = features.add_location_features(processed_trips(spark, data_dir))
+    """Grid distance, direction, zones and route of each trip, from its unclipped coordinates.
+
+    A table that lacks a coordinate column comes back unchanged.
+    """
+    raw = read_table(spark, data_dir, "trips_train")
+    trips = features.add_location_features(finite_only(raw))
+    if trips.columns == raw.columns:
+        return raw
     return trips.select("id", "manhattan_distance", "bearing", *_ZONES, "route_zone", "same_zone")
 
 

@@ -5,18 +5,11 @@ from pyspark.sql import functions as F
 
 from tripclock.functions.calendar import year_month
 from tripclock.operators import profiling, sketches
-from tripclock.operators.cleaning import (
-    cleaned_columns,
-    derive_features,
-    fill_features,
-    fit_medians,
-    numeric_names,
-)
+from tripclock.operators.cleaning import cleaned_columns, cleaned_training_trips, numeric_names
 from tripclock.operators.features import add_zones, process_trips
-from tripclock.operators.frames import cached, finite_only, melt, stack, stack_each
+from tripclock.operators.frames import finite_only, melt, stack, stack_each
 from tripclock.operators.quantiles import grouped_quantiles
 from tripclock.operators.sampling import sample_rows
-from tripclock.operators.zones import BusyZones, find_busy_zones
 from tripclock.schema import CLEANED_FEATURES, COORDINATES, TARGET, UNKNOWN
 from tripclock.settings import DEFAULTS, Settings
 from tripclock.sources.inputs import processed_trips, read_table, read_trips
@@ -33,6 +26,11 @@ def describe_raw_trips(trips: DataFrame) -> DataFrame:
     return profiling.describe(processed, [name for name in _DESCRIBED if name in processed.columns])
 
 
+def trip_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look at the raw train and test tables: each column's type and how full it is."""
+    return stack_each(read_trips(spark, data_dir), profiling.column_info)
+
+
 def describe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation and exact quartiles of each numeric column, for train and test."""
     return stack_each(read_trips(spark, data_dir), describe_raw_trips)
@@ -106,12 +104,9 @@ def correlation_matrix(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Pearson's correlation of every two of the numeric cleaned features and the duration."""
-    processed = processed_trips(spark, data_dir)
-    zones = BusyZones(find_busy_zones(processed, settings.busy_zone_quantile))
-    numeric = numeric_names(CLEANED_FEATURES)
-    with cached(derive_features(processed, zones).select(*numeric, TARGET)) as unfilled:
-        cleaned = fill_features(unfilled, fit_medians(unfilled, numeric))
-        return profiling.correlations(cleaned, cleaned.columns)
+    processed, names = processed_trips(spark, data_dir), [*numeric_names(CLEANED_FEATURES), TARGET]
+    with cleaned_training_trips(processed, names, settings.busy_zone_quantile) as cleaned:
+        return profiling.correlations(cleaned, names)
 
 
 def map_point_sample(

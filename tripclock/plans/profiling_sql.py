@@ -3,6 +3,7 @@
 from itertools import combinations
 
 from tripclock.plans.shared_sql import CLEANED, COORDINATES, FEATURES, TRIPS, each, numbers_among
+from tripclock.schema import TRIP, UNFINISHED_TRIP
 
 _MAIN = ["passenger_count", "haversine_distance", "manhattan_distance", "bearing", "trip_duration"]
 _DESCRIBED = ["vendor_id", "passenger_count", *COORDINATES, "haversine_distance"]
@@ -54,6 +55,15 @@ def _box(stage: str, source: str, columns: list[str]) -> str:
     return each(box, columns, " UNION ALL ")
 
 
+TRIP_COLUMN_INFO = " UNION ALL ".join(
+    f"""SELECT '{dataset}' AS dataset, {position} AS position, '{field.name}' AS column_name,
+        '{field.dataType.simpleString()}' AS data_type, count(*) AS row_count,
+        count(x) FILTER (typeof(x) <> 'DOUBLE' OR x::VARCHAR NOT LIKE '%nan') AS value_count
+    FROM (SELECT {field.name} AS x FROM trips_{dataset})"""
+    for dataset, schema in (("train", TRIP), ("test", UNFINISHED_TRIP))
+    for position, field in enumerate(schema, 1)
+)
+
 DESCRIBE_TRIPS = f"""
 WITH {TRIPS}
 {_describe("train", [*_DESCRIBED, "trip_duration"])} UNION ALL {_describe("test", _DESCRIBED)}"""

@@ -11,7 +11,8 @@ RUN_COMPARISON = f"""
 WITH latest AS (
     FROM run_metrics WHERE isfinite(metric_value)
     QUALIFY row_number() OVER (
-        PARTITION BY run_id, metric_name ORDER BY step DESC, logged_at DESC, metric_value DESC) = 1),
+        PARTITION BY run_id, metric_name
+        ORDER BY step DESC, logged_at DESC, metric_value DESC) = 1),
 closing AS (SELECT run_id, {each(_METRIC, ["mae", "rmse", "r2"])} FROM latest GROUP BY run_id)
 SELECT run_id, run_name, run_status,
     {each(_PARAM, ["n_estimators", "learning_rate", "max_depth", "loss"])},
@@ -37,7 +38,8 @@ SELECT run_id, count(*) AS points, first(step ORDER BY metric_value, step) AS be
 FROM curve GROUP BY run_id"""
 
 BACKFILL_MODEL_RUNS = """
-WITH listed AS (FROM model_files QUALIFY listing_id = max(listing_id) OVER (PARTITION BY source_path)),
+WITH listed AS (
+    FROM model_files QUALIFY listing_id = max(listing_id) OVER (PARTITION BY source_path)),
 tags AS (SELECT unnest(run_tags, recursive := true) FROM training_runs)
 SELECT *, if(outcome = 'registered', model_name || '-backfill', NULL) AS run_name
 FROM (

@@ -5,6 +5,7 @@ training data's content and the settings. The scoring jobs of that application f
 """
 
 import hashlib
+from collections.abc import Sequence
 from dataclasses import astuple, replace
 from functools import partial
 from itertools import product
@@ -23,9 +24,10 @@ from tripclock.models.feature_sets import (
 from tripclock.models.linear import LinearModel
 from tripclock.models.store import ModelStore, model_name
 from tripclock.models.training import Trained, Trainer
+from tripclock.operators.cleaning import cleaned_training_trips
 from tripclock.operators.encoding import count_levels
 from tripclock.operators.enrichment import prepare_all
-from tripclock.operators.frames import small_frame
+from tripclock.operators.frames import checkpointed, small_frame
 from tripclock.operators.sampling import SUBSET
 from tripclock.operators.tasks import concurrently
 from tripclock.operators.versions import content_version
@@ -114,11 +116,14 @@ def linear_coefficients(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit the linear model on all labelled trips, and list each term's coefficient in seconds."""
-    trips = TrainingSet.build(processed_trips(spark, data_dir), CLEANED, settings).rows
-    model = LinearModel.fit(trips, CLEANED)
+    processed, columns = processed_trips(spark, data_dir), [*CLEANED.columns, TARGET]
+    with cleaned_training_trips(processed, columns, settings.busy_zone_quantile) as cleaned:
+        labelled = cleaned.dropna(subset=TARGET)
+        model = LinearModel.fit(labelled, CLEANED)
+        counts = checkpointed(count_levels(labelled, CLEANED.categorical))
     numbers = {"intercept": model.intercept, **model.slopes}
     rows = [(term, model.fit_rows, value) for term, value in numbers.items()]
-    levels = count_levels(trips, CLEANED.categorical).join(model.effects, ["feature", "level"])
+    levels = counts.join(model.effects, ["feature", "level"])
     return small_frame(spark, rows, "term string, trips bigint, coefficient double").union(
         levels.select(F.concat_ws("=", "feature", "level"), "trips", "coefficient")
     )
@@ -167,7 +172,11 @@ def tune_boosting(
 
 
 def saved_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings, names: list[str]
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    settings: Settings,
+    names: Sequence[str],
 ) -> ModelStore:
     """The models that a scoring job is to use.
 

@@ -6,11 +6,10 @@ from pyspark.sql.types import StructType
 
 from tripclock.operators.frames import finite_only
 
-# RFC 4180 quoting. The fixed line separator keeps carriage returns inside values as they are.
+# RFC 4180 quoting, with white space left as it is.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
-    "lineSep": "\n",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -33,13 +32,19 @@ def write_csv(frame: DataFrame, path: str, compression: str = "none") -> None:
         if kind in ("string", "timestamp_ntz")
     }
     writer = finite_only(frame).withColumns(texts).write.options(**_DIALECT)
-    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path, compression=compression)
+    writer = writer.option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer.csv(path, compression=compression, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
+) -> DataFrame:
     """Read CSV whose header names the schema's columns in order; any unreadable value is an error.
 
     Pass ``multi_line=False`` if no value holds a line break: large plain files are then split.
     """
     reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(path, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
+    if multi_line:
+        # Without a fixed separator, carriage returns inside values would be taken for line ends.
+        reader = reader.options(multiLine=True, lineSep="\n")
+    return reader.csv(path, enforceSchema=False, mode="FAILFAST")

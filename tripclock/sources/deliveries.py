@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from tripclock.functions.parsing import csv_field, split_csv, to_type
-from tripclock.operators.frames import shuffle_partitions
-from tripclock.operators.joins import Lookup
+from tripclock.operators.frames import checkpointed, shuffle_partitions
+from tripclock.operators.joins import Lookup, having_keys
 from tripclock.schema import TRIP
 from tripclock.sources.tables import Table
 from tripclock.sources.unpacking import BLOCK_BYTES, OK, unpack
@@ -29,6 +29,15 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
+    """The trips of all CSV and ZIP files under a path; fails on an unreadable file or line."""
+    parsed = checkpointed(parse_deliveries(read_deliveries(spark, path)))
+    if bad := parsed.where(F.isnotnull("fault")).first():
+        where = f", line {bad.line_no}" if bad.line_no else ""
+        raise ValueError(f"Cannot read {bad.file_path}{where}: {bad.fault}")
+    return parsed.select(*TRIP.names)
+
+
 def stage_deliveries(deliveries: DataFrame, raw_area: Table) -> DataFrame:
     """Add the first delivery with content of each path not yet staged; report on all paths.
 
@@ -44,12 +53,11 @@ def stage_deliveries(deliveries: DataFrame, raw_area: Table) -> DataFrame:
         F.sha2(content, 256).alias("sha256"),
         content,
     )
-    firsts = deliveries.where(F.isnotnull(content)).groupBy("file_path").agg(F.min("file_id").alias("file_id"))
+    with_content = deliveries.where(F.isnotnull(content))
+    firsts = with_content.groupBy("file_path").agg(F.min("file_id").alias("file_id"))
     if raw_area.exists():
         firsts = firsts.join(raw_area.read().select("file_path"), "file_path", "left_anti")
-    marks = firsts.select("file_id", F.lit(True).alias("_new"))
-    new = Lookup.of(marks, ["file_id"], within=deliveries.select("file_id", F.lit(True)))
-    raw_area.append(new.attach(described).where("_new").drop("_new"), batch=uuid.uuid4().hex)
+    raw_area.append(having_keys(described, firsts.select("file_id")), batch=uuid.uuid4().hex)
 
     staged = raw_area.read().drop("file_bytes")
     delivered = described.select(
@@ -96,7 +104,7 @@ def parse_deliveries(deliveries: DataFrame, block_bytes: int = BLOCK_BYTES) -> D
         .where((F.col("status") != OK) | (text != ""))
         .withColumn("fields", split_csv(text))
     )
-    raw = {f"raw_{name}": csv_field(fields, F.get("places", i)) for i, name in enumerate(TRIP.names)}
+    raw = {f"raw_{n}": csv_field(fields, F.get("places", i)) for i, n in enumerate(TRIP.names)}
     typed = {field.name: to_type(F.col(f"raw_{field.name}"), field.dataType) for field in TRIP}
 
     fault = (
@@ -106,7 +114,8 @@ def parse_deliveries(deliveries: DataFrame, block_bytes: int = BLOCK_BYTES) -> D
     )
     for field in TRIP:
         if isinstance(field.dataType, TimestampNTZType):
-            fault = fault.when((F.col(f"raw_{field.name}") != "") & F.isnull(field.name), "bad_time")
+            unreadable = (F.col(f"raw_{field.name}") != "") & F.isnull(field.name)
+            fault = fault.when(unreadable, "bad_time")
     return lines.withColumns(raw).withColumns(typed).select(
         "file_id",
         "file_path",

@@ -1,10 +1,17 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a single file or a folder of files."""
+"""The input tables: ``<data_dir>/<name>.parquet``, each a single file or a folder of files.
+
+Batch jobs also accept the two trip tables as ``<name>.csv`` or ``<name>.zip``, and the weather and
+traffic tables as ``<name>.csv``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.operators.features import process_trips
+from tripclock.schema import TRIP, UNFINISHED_TRIP
 from tripclock.session import keep_code_compilable
+from tripclock.sources.csv_files import read_csv
+from tripclock.sources.deliveries import read_trip_files
 from tripclock.sources.files import Folder, escape_glob
 
 STREAM_PORTION = "spark.tripclock.maxBytesPerTrigger"
@@ -12,10 +19,20 @@ DEFAULT_PORTION_BYTES = 256 * 1024**3
 
 OUTSIDE_TABLES = ("weather", "traffic")
 
+_TRIP_TABLES = {"trips_train": TRIP, "trips_test": UNFINISHED_TRIP}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table that must exist. In trips read from text, an unreadable line is an error."""
     keep_code_compilable(spark)
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    folder = Folder(spark, data_dir)
+    if name in _TRIP_TABLES and not folder.has(f"{name}.parquet"):
+        schema = _TRIP_TABLES[name]
+        if folder.has(f"{name}.csv"):
+            return read_csv(spark, folder.path_of(f"{name}.csv"), schema, multi_line=False)
+        if folder.has(f"{name}.zip"):
+            return read_trip_files(spark, folder.path_of(f"{name}.zip")).select(*schema.names)
+    return spark.read.parquet(folder.path_of(f"{name}.parquet"))
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

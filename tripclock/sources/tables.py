@@ -42,15 +42,18 @@ class History(Folder):
 
     def latest(self) -> tuple[str, dict[str, Any]]:
         """The path and the manifest of the last finished write."""
+        return self._last_of(self.current())
+
+    def note(self, key: str) -> Any:
+        """An entry of the last manifest; None if there is no such entry or no finished write."""
         names = self.current()
+        return self._last_of(names)[1].get(key) if names else None
+
+    def _last_of(self, names: Sequence[str]) -> tuple[str, dict[str, Any]]:
         if not names:
             raise FileNotFoundError(f"Nothing has been saved in {self.path}")
         return self.path_of(names[-1]), self.read_json(f"{names[-1]}/{_MANIFEST}")
 
-    def note(self, key: str) -> Any:
-        """An entry of the last manifest; None if there is no such entry or no finished write."""
-        return self.latest()[1].get(key) if self.exists() else None
-
     @contextmanager
     def writing(self, label: str = _WHOLE) -> Iterator[tuple[str, dict[str, Any]]]:
         """Yield a new path and its manifest to fill. The write counts if the block ends well."""
@@ -69,7 +72,7 @@ class Table(History):
         names = self.current()
         if not names and or_empty is not None:
             return small_frame(self.spark, [], or_empty)
-        schema = StructType.fromJson(self.latest()[1]["schema"])
+        schema = StructType.fromJson(self._last_of(names)[1]["schema"])
         return self.spark.read.schema(schema).parquet(*map(self.path_of, names))
 
     def replace(self, rows: DataFrame, **notes: Column) -> DataFrame:
