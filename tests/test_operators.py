@@ -100,6 +100,8 @@ def test_as_of_join_across_gaps_and_a_hot_second(spark):
     chance, epoch = random.Random(5), datetime(1970, 1, 1)
     known = sorted({epoch + timedelta(seconds=chance.randint(-9000, 9000)) for _ in range(25)})
     asked = [epoch + timedelta(seconds=chance.uniform(-12_000, 12_000)) for _ in range(1500)]
+    known += [datetime(1970, 6, 1), datetime(1970, 6, 2), datetime(1990, 1, 1)]
+    asked += [epoch + timedelta(days=days) for days in range(-40, 400, 7)]
     asked += [*known, None, datetime(2030, 1, 1), *[known[7] + timedelta(seconds=1)] * 5000]
     readings = [(None, -1), *((time, i) for i, time in enumerate(known))]
     joined = as_of_join(

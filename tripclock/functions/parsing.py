@@ -14,6 +14,7 @@ from tripclock.functions.numbers import finite
 # Groups: sign, digits before the point, digits after it, exponent.
 _DECIMAL = r"\A *+([+-]?)(?=\.?[0-9])([0-9]*+)\.?+([0-9]*+)(?:[eE]([+-]?[0-9]++))? *+\z"
 _INTEGER = r"\A-?[0-9]++\z"
+_TRAILING_ZEROS = r"(?<!0)0++\z"
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR = r"(?:[01][0-9]|2[0-3])"
@@ -41,7 +42,7 @@ def to_whole(text: Column, data_type: DataType | str) -> Column:
     The digits are moved as text, since a double cannot hold every 64-bit integer.
     """
     sign, before, after, exponent = (F.regexp_extract(text, _DECIMAL, i) for i in range(1, 5))
-    digits = F.rtrim(F.concat(before, after), F.lit("0"))
+    digits = F.regexp_replace(F.concat(before, after), _TRAILING_ZEROS, "")
     shift = F.when(exponent == "", 0.0).otherwise(exponent.try_cast("double"))
     zeros = F.length(before) + shift - F.length(digits)
     written_out = F.when(digits == "", "0").when(

@@ -145,7 +145,7 @@ def measure(block: tuple, bins: Sequence[int], orders: Sequence[dict]) -> list[l
     """Per ensemble, the histograms of one block that its next step needs."""
     codes, stored = block
     found = []
-    for earlier, order in zip(cycle(stored), orders):
+    for earlier, order in zip(stored, orders, strict=True):
         residuals = subtract(codes, earlier, order["new_trees"])
         by_leaf = count_residuals(codes, residuals, order["full_grown"], order["spread"])
         by_bin = sum_gradients(codes, residuals, order["growing"], bins, order["limit"])

@@ -200,12 +200,8 @@ def grow(
         settings = ensemble.settings
         teams[settings.max_depth, settings.trees, settings.overlap_trees].append(ensemble)
     encoded = _encoded(rows, ensembles[0])
-    try:
-        grow_team = partial(_grow_team, encoded, stop_after=stop_after, after_pass=after_pass)
-        steps = {shape: partial(grow_team, team) for shape, team in teams.items()}
-        concurrently(rows.sparkSession, steps)
-    finally:
-        encoded.unpersist()
+    grow_team = partial(_grow_team, encoded, stop_after=stop_after, after_pass=after_pass)
+    concurrently(rows.sparkSession, {shape: partial(grow_team, t) for shape, t in teams.items()})
 
 
 def _encoded(rows: DataFrame, ensemble: BoostedTrees) -> RDD:
@@ -223,7 +219,7 @@ def _encoded(rows: DataFrame, ensemble: BoostedTrees) -> RDD:
     encoded = packed.rdd.map(lambda row: unpack(row, start)).persist(StorageLevel.MEMORY_AND_DISK)
     encoded.checkpoint()
     encoded.count()
-    return encoded
+    return encoded.unpersist()
 
 
 def _grow_team(
@@ -237,7 +233,7 @@ def _grow_team(
     sizes, in_use = leader.bins.sizes, []
     try:
         while not leader.is_finished and (stop_after is None or len(leader.trees) < stop_after):
-            if len(leader.trees) - applied >= _TREES_PER_REFRESH:
+            if not in_use or len(leader.trees) - applied >= _TREES_PER_REFRESH:
                 new_trees = [ensemble.plain_trees(applied) for ensemble in team]
                 state, applied = state.map(partial(refresh, new_trees=new_trees)), len(leader.trees)
                 in_use.append(state.persist(StorageLevel.MEMORY_AND_DISK))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripclock.functions.hashing import fingerprint
@@ -21,7 +21,7 @@ _HOT_SHARE = 0.002
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 10
 
-_SLOT_SECONDS = 600
+_SLOT_SECONDS, _SLOTS_PER_BLOCK = 600, 4096
 
 
 def join_null_safe(
@@ -140,8 +140,7 @@ def as_of_join(rows: DataFrame, time: str, readings: DataFrame, reading_time: st
     """Add to each row the columns of the latest reading at or before its time, however old.
 
     ``readings`` has one row per time. Rows and readings are sorted together within ten-minute
-    slots, and a crowded slot is salted. Each slot opens with the last reading of all earlier ones,
-    found in a table of one row per slot: 52,560 for a year, whatever the number of rows.
+    slots, and a crowded slot is salted. Each slot opens with the last reading of all earlier ones.
     """
     at, reading = F.col("_time"), F.col("_reading")
     slot = F.floor((at - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint") / _SLOT_SECONDS)
@@ -152,14 +151,8 @@ def as_of_join(rows: DataFrame, time: str, readings: DataFrame, reading_time: st
         .withColumn("_slot", slot)
     )
 
-    earlier_slots = Window.orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        union_all([known, asking.select("_slot").distinct()])
-        .groupBy("_slot")
-        .agg(F.max_by(reading, at).alias("_closing"))
-        .select("_slot", F.last("_closing", ignorenulls=True).over(earlier_slots).alias("_reading"))
-        .where(F.isnotnull(reading))
-    )
+    slots = union_all([known, asking.select("_slot").distinct()])
+    openings = _openings(slots.groupBy("_slot").agg(F.max_by(reading, at).alias("_closing")))
 
     # Openings have no time and sort first; a reading sorts before a row of the same time.
     hot = HotKeys.find(asking, ["_slot"])
@@ -171,3 +164,29 @@ def as_of_join(rows: DataFrame, time: str, readings: DataFrame, reading_time: st
         .where(F.isnull(reading))
         .select(*rows.columns, "_latest.*")
     )
+
+
+def _openings(closings: DataFrame) -> DataFrame:
+    """Per slot, the last closing reading of all earlier slots, if there is one.
+
+    It is sought within the slot's block of four weeks, and then among the blocks. Only the latter
+    search runs in a single task, over 13 rows per year.
+    """
+    closing = F.col("_closing")
+
+    def last_before(window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(closing, ignorenulls=True).over(earlier)
+
+    slots = checkpointed(closings.withColumn("_block", F.floor(F.col("_slot") / _SLOTS_PER_BLOCK)))
+    blocks = (
+        slots.groupBy("_block")
+        .agg(F.max_by(closing, F.when(F.isnotnull(closing), F.col("_slot"))).alias("_closing"))
+        .select("_block", last_before(Window.orderBy("_block")).alias("_carried"))
+    )
+    in_block = last_before(Window.partitionBy("_block").orderBy("_slot"))
+    return (
+        slots.join(blocks, "_block")
+        .select("_slot", F.coalesce(in_block, "_carried").alias("_reading"))
+        .where(F.isnotnull("_reading"))
+    )

@@ -58,11 +58,11 @@ def newest_entries(entries: DataFrame, count: int) -> DataFrame:
 def batch_drift(entries: DataFrame, ratio: float, baseline: str = BASELINE) -> DataFrame:
     """Each other batch's mean error against that of the baseline batch."""
     is_baseline = F.col("batch_label") == baseline
-    baseline_mae = entries.where(is_baseline).agg(F.avg(_ERROR)).first()[0]
+    errors = F.count(_ERROR).alias("known_errors"), F.avg(_ERROR).alias("mae")
+    batches = checkpointed(entries.groupBy("batch_label").agg(*errors))
+    baseline_mae = batches.where(is_baseline).agg(F.max("mae")).first()[0]
     return (
-        entries.where(~is_baseline)
-        .groupBy("batch_label")
-        .agg(F.count(_ERROR).alias("known_errors"), F.avg(_ERROR).alias("mae"))
+        batches.where(~is_baseline)
         .withColumn("baseline_mae", F.lit(baseline_mae).cast("double"))
         .withColumn("mae_ratio", F.try_divide("mae", "baseline_mae"))
         .withColumn("drift_detected", has_drifted("mae", "baseline_mae", ratio))

@@ -5,10 +5,11 @@ candidates, and the rows with the lowest draws are chosen.
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripclock.functions.hashing import fingerprint, uniform
@@ -30,10 +31,11 @@ def sample_rows(frame: DataFrame, size: int, seed: int) -> DataFrame:
     if not 0 <= size <= MAX_SAMPLE_SIZE:
         raise ValueError(f"Sample size must be between 0 and {MAX_SAMPLE_SIZE}")
     keyed = frame.withColumn("_key", fingerprint(frame.columns))
+    drawn = _with_draws(keyed.select("_key"), "_key", seed)
+    last_draw, _, _ = _cut_off(drawn, lambda rows: min(size, rows))
     order = ["_draw", "_key", COPY_NO]
     chosen = checkpointed(
-        number_copies(keyed.select("_key"))
-        .withColumn("_draw", uniform("_key", COPY_NO, seed=seed))
+        drawn.where(F.col("_draw") <= last_draw)
         .orderBy(*order)
         .limit(size)
         .withColumn("sample_no", F.row_number().over(Window.orderBy(*order)))
@@ -55,27 +57,34 @@ def split_holdout(frame: DataFrame, key: str, share: float, seed: int) -> DataFr
     ``key`` is a fingerprint of the row. Two frames with the same keys are split alike, whatever
     other columns they have. The result reads from a checkpoint, so further passes are cheap.
     """
-    draw = F.col("_draw")
-    drawn = number_copies(frame).withColumn("_draw", uniform(key, COPY_NO, seed=seed))
+    draw, drawn = F.col("_draw"), _with_draws(frame, key, seed)
+    last_draw, ties, places = _cut_off(drawn, lambda rows: math.ceil(Fraction(str(share)) * rows))
 
-    def wanted(draws: Distribution) -> int:
-        return math.ceil(Fraction(str(share)) * draws.count)
-
-    def border(draws: Distribution) -> list[int]:
-        return [int(np.searchsorted(np.cumsum(draws.rows), wanted(draws)))] if draws.count else []
-
-    def labelled(rows: DataFrame, held_out) -> DataFrame:
+    def labelled(rows: DataFrame, held_out: Column) -> DataFrame:
         return rows.select(*frame.columns, F.when(held_out, HOLDOUT).otherwise(FIT).alias(SUBSET))
 
-    draws = column_distributions(drawn, ["_draw"], border)["_draw"]
-    if not draws.count:
-        return labelled(drawn, F.lit(False))
-    (index,) = border(draws)
-    last_draw = float(draws.lows[index])
-    places_left = wanted(draws) - int(draws.rows[:index].sum())
-    if places_left == draws.rows[index]:
+    if ties == places:
         return labelled(drawn, draw <= last_draw)
-    # The few rows whose draws collide on the border share the remaining places by their values.
+    # The few rows whose draws collide at the cut-off share the remaining places by their values.
     place = F.row_number().over(Window.partitionBy(draw).orderBy(*frame.columns, COPY_NO))
-    tied = labelled(drawn.where(draw == last_draw), place <= places_left)
+    tied = labelled(drawn.where(draw == last_draw), place <= places)
     return labelled(drawn.where(draw != last_draw), draw < last_draw).unionByName(tied)
+
+
+def _with_draws(frame: DataFrame, key: str, seed: int) -> DataFrame:
+    return number_copies(frame).withColumn("_draw", uniform(key, COPY_NO, seed=seed))
+
+
+def _cut_off(drawn: DataFrame, wanted: Callable[[int], int]) -> tuple[float, int, int]:
+    """The highest of the ``wanted(rows)`` lowest draws, its rows, and how many of them count."""
+
+    def last_slice(draws: Distribution) -> list[int]:
+        running = np.cumsum(draws.rows)
+        return [int(np.searchsorted(running, wanted(draws.count)))] if draws.count else []
+
+    draws = column_distributions(drawn, ["_draw"], last_slice)["_draw"]
+    if not draws.count:
+        return 0.0, 0, 0
+    (index,) = last_slice(draws)
+    places = wanted(draws.count) - int(draws.rows[:index].sum())
+    return float(draws.lows[index]), int(draws.rows[index]), places

@@ -1,17 +1,40 @@
-"""One-pass estimates with stated error and fixed memory per task."""
+"""Estimates with stated error and bounded memory per task."""
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.operators.frames import checkpointed, melt
+from tripclock.operators.frames import checkpointed, melt, small_frame
+from tripclock.operators.quantiles import Distribution, column_distributions
 
 # Values are dealt to shards by hash. No value is in two shards, so the shards' sketches are merged
 # by different tasks and their results simply add up.
 _DISTINCT_SHARDS = 128
-_FREQUENT_SHARDS = 16
+_FREQUENT_SHARDS = 100
+
+
+def approximate_percentiles(
+    frame: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float
+) -> DataFrame:
+    """Per column with values and per percent, a value at most ``rank_error`` * n off in rank.
+
+    This is the search for exact quantiles, stopped as soon as a slice is small enough. Unlike the
+    summaries of ``percentile_approx``, its counts need not all be merged by one task per column.
+    """
+
+    def too_large(column: Distribution) -> list[int]:
+        holding = [index for percent in percents for index in column.slices_at(percent / 100)]
+        return [index for index in holding if column.rows[index] > rank_error * column.count]
+
+    rows = [
+        (name, percent, column.count, column.lows[column.slices_at(percent / 100)[0]])
+        for name, column in column_distributions(frame, columns, too_large).items()
+        for percent in (percents if column.count else ())
+    ]
+    schema = "column_name string, percent int, value_count bigint, estimate double"
+    return small_frame(frame.sparkSession, rows, schema)
 
 
 def approximate_quantiles(
@@ -51,7 +74,7 @@ def approximate_distinct(
     )
     always_overall = frame.sparkSession.range(1).select(F.lit(overall).alias(key))
 
-    def total(figure: str, measure: str):
+    def total(figure: str, measure: str) -> Column:
         return F.sum(F.when(F.col("measure") == measure, F.col(figure)).otherwise(0))
 
     return (

@@ -7,7 +7,7 @@ from tripclock.functions.calendar import year_month
 from tripclock.operators import profiling, sketches
 from tripclock.operators.cleaning import cleaned_columns, cleaned_training_trips, numeric_names
 from tripclock.operators.features import add_zones, process_trips
-from tripclock.operators.frames import finite_only, melt, stack, stack_each
+from tripclock.operators.frames import finite_only, stack_each
 from tripclock.operators.quantiles import grouped_quantiles
 from tripclock.operators.sampling import sample_rows
 from tripclock.schema import CLEANED_FEATURES, COORDINATES, TARGET, UNKNOWN
@@ -92,12 +92,13 @@ def distance_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of the main columns, before and after cleaning."""
-    processed = processed_trips(spark, data_dir)
-    stages = {
-        "processed": profiling.box_plots(processed, ["passenger_count", _DISTANCE]),
-        "cleaned": profiling.box_plots(cleaned_columns(processed, _MAIN_COLUMNS), _MAIN_COLUMNS),
-    }
-    return stack(stages, "stage")
+    # The processed values ride through cleaning under other names, so both stages share the scans.
+    before = {f"processed:{name}": F.col(name) for name in ("passenger_count", _DISTANCE)}
+    trips = processed_trips(spark, data_dir).withColumns(before)
+    both = cleaned_columns(trips, [*before, *_MAIN_COLUMNS])
+    both = both.withColumnsRenamed({name: f"cleaned:{name}" for name in _MAIN_COLUMNS})
+    boxes, label = profiling.box_plots(both, both.columns), F.split("column_name", ":")
+    return boxes.select(label[0].alias("stage"), label[1].alias("column_name"), *boxes.columns[1:])
 
 
 def correlation_matrix(
@@ -140,13 +141,9 @@ def scatter_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six percentiles of duration, coordinates and distance in one pass, within 0.1% in rank."""
-    columns = {name: F.col(name) for name in (TARGET, *COORDINATES, _DISTANCE)}
-    values = melt(processed_trips(spark, data_dir), columns, "column_name", "value")
-    quantiles = [percent / 100 for percent in _PERCENTS]
-    found = sketches.approximate_quantiles(values, ["column_name"], "value", quantiles, 0.001)
-    pairs = F.inline(F.arrays_zip(F.lit(list(_PERCENTS)), "estimates")).alias("percent", "estimate")
-    return found.select("*", pairs).select("column_name", "percent", "value_count", "estimate")
+    """Six percentiles of duration, coordinates and distance, each within 0.1% in rank."""
+    trips, columns = processed_trips(spark, data_dir), (TARGET, *COORDINATES, _DISTANCE)
+    return sketches.approximate_percentiles(trips, columns, _PERCENTS, rank_error=0.001)
 
 
 def approx_zone_hour_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,24 +45,25 @@ def stage_deliveries(deliveries: DataFrame, raw_area: Table) -> DataFrame:
     and scan, and a hostile path cannot lead out of it.
     """
     content = F.col("file_bytes")
-    described = deliveries.select(
+    # Changes are judged by SHA-256, since files with equal MD5 can be made on purpose.
+    digest = F.sha2(content, 256)
+    delivered = checkpointed(
+        deliveries.select("file_path", F.col("file_id").alias("_delivery"), digest.alias("_sha256"))
+    )
+    firsts = delivered.dropna().groupBy("file_path").agg(F.min("_delivery").alias("file_id"))
+    if raw_area.exists():
+        firsts = firsts.join(raw_area.read().select("file_path"), "file_path", "left_anti")
+    new = having_keys(deliveries, firsts.select("file_id")).select(
         "file_path",
         "file_id",
         F.octet_length(content).cast("bigint").alias("size_bytes"),
         F.md5(content).alias("md5"),
-        F.sha2(content, 256).alias("sha256"),
+        digest.alias("sha256"),
         content,
     )
-    with_content = deliveries.where(F.isnotnull(content))
-    firsts = with_content.groupBy("file_path").agg(F.min("file_id").alias("file_id"))
-    if raw_area.exists():
-        firsts = firsts.join(raw_area.read().select("file_path"), "file_path", "left_anti")
-    raw_area.append(having_keys(described, firsts.select("file_id")), batch=uuid.uuid4().hex)
+    raw_area.append(new, batch=uuid.uuid4().hex)
 
     staged = raw_area.read().drop("file_bytes")
-    delivered = described.select(
-        "file_path", F.col("file_id").alias("_delivery"), F.col("sha256").alias("_sha256")
-    )
     skipped = F.isnotnull("_sha256") & (F.col("_delivery") != F.col("file_id"))
     status = F.when(F.isnull("file_id"), "no_source").otherwise("staged")
     return (
