@@ -198,10 +198,16 @@ def test_trip_tables_may_be_a_zip_and_a_csv_file(spark, tmp_path):
     members = {"train.csv": f"{HEADER}\n{csv_line()}"}
     (tmp_path / "trips_train.zip").write_bytes(zipped(members))
     unfinished = {name: trip()[name] for name in UNFINISHED_TRIP.names}
-    lines = [",".join(map(str, fields)) for fields in (unfinished, unfinished.values())]
-    (tmp_path / "trips_test.csv").write_text("\r\n".join(lines))
+    written = dict(sorted((unfinished | {"passenger_count": "two"}).items()))
+    text = "\r\n".join(",".join(map(str, fields)) for fields in (written, written.values()))
+    (tmp_path / "trips_test.csv").write_text(text)
     read = read_trips(spark, str(tmp_path))
-    assert (rows_of(read["train"]), rows_of(read["test"])) == ([trip()], [unfinished])
+    assert rows_of(read["train"]) == [trip()]
+    assert rows_of(read["test"]) == [unfinished | {"passenger_count": None}]
+
+    (tmp_path / "trips_test.csv").write_text(text.replace("03-14", "02-30"))
+    with pytest.raises(Exception, match="Unreadable pickup_datetime"):
+        read_trips(spark, str(tmp_path))["test"].collect()
 
     (tmp_path / "trips_train.zip").write_bytes(zipped(members | {"other.csv": ""}))
     with pytest.raises(ValueError, match="trips_train.zip: member_count"):

@@ -12,10 +12,11 @@ from tripclock.models.feature_sets import CLEANED, PROCESSED, TrainingSet
 from tripclock.models.serving import replay
 from tripclock.models.store import ModelStore, score
 from tripclock.models.tracking import Tracker
-from tripclock.operators.runs import compare_runs
 from tripclock.operators.versions import content_version
 from tripclock.plans import scoring, training
+from tripclock.plans.monitoring import batch_summary
 from tripclock.plans.preparation import category_levels, holdout_split
+from tripclock.plans.runs import run_comparison
 from tripclock.plans.tables_sql import CLEANED_TRIPS
 from tripclock.schema import BOOSTED_MODEL, TARGET
 from tripclock.settings import BoostingSettings, Settings
@@ -42,8 +43,7 @@ def holdout_errors(result):
 
 
 def tracked_runs(workspace):
-    tracker = Tracker(workspace)
-    return rows_of(compare_runs(tracker.runs(), tracker.metrics()))
+    return rows_of(run_comparison(workspace.spark, workspace.path))
 
 
 def tracked_steps(workspace):
@@ -98,6 +98,7 @@ def test_replay_logs_each_valid_trip_once(spark, medium_dir, served):
     assert_same_rows(replayed.select("trip_id", "actual_seconds"), run_sql(medium_dir, valid))
     trained = results["boosted"].select("id", "predicted_seconds")
     assert replayed.select("trip_id", "predicted_seconds").exceptAll(trained).count() == 0
+    assert column_of(batch_summary(spark, workspace.path), "predictions") == [replayed.count()]
     set_aside = workspace.table("quarantined_replays").read().count()
     assert replayed.count() + set_aside == read_table(spark, medium_dir, "trips_train").count()
 
@@ -154,7 +155,7 @@ def test_a_resumed_run_equals_an_untracked_one_that_never_stopped(spark, awkward
     rows = resumed.toPandas()
     at_stop, at_end = (abs(rows[c] - rows[TARGET]).mean() for c in resumed.columns[-2:])
     assert at_end < at_stop
-    assert [run["run_status"] for run in tracked_runs(stopped)] == ["FINISHED"]
+    assert [run["run_status"] for run in tracked_runs(stopped)] == ["KILLED", "FINISHED"]
     assert tracked_steps(stopped) == [5, 6, 10, 12]
 
 
@@ -207,6 +208,7 @@ def test_comparison_agrees_with_the_single_jobs(spark, small_dir, workspace):
     compared = training.compare_feature_sets(spark, small_dir, workspace.path, QUICK).toPandas()
     figures = compared.set_index(["model_name", "feature_set"])
     assert len(figures) == len(tracked_runs(workspace)) == 6
+    assert len({run["dataset_md5"] for run in tracked_runs(workspace)}) == 2
     assert figures.index[figures.is_best].tolist() == [figures.mae.idxmin()]
     assert figures.fit_rows.nunique() == figures.holdout_rows.nunique() == 1
     alone = training.train_processed_linear(spark, small_dir)

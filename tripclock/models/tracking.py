@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from collections.abc import Iterator, Mapping
@@ -11,14 +12,14 @@ from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripclock.operators.frames import small_frame
-from tripclock.operators.joins import last_per_key
 from tripclock.sources.tables import Workspace
 
 FINISHED, FAILED, STOPPED = "FINISHED", "FAILED", "KILLED"
 
+_STARTING = threading.Lock()
+
 _ENTRIES = "array<struct<entry_key: string, entry_value: string>>"
 RUNS_SCHEMA = (
     "run_id bigint, run_name string, run_status string, started_at timestamp_ntz, "
@@ -54,10 +55,9 @@ class Tracker:
         self._runs, self._metrics = workspace.table("training_runs"), workspace.table("run_metrics")
         self._open: list[Run] = []
 
-    def start(self, name: str, params: Mapping, tags: Mapping, run_id: int | None = None) -> Run:
-        """Begin a run inside ``recording``, or take up a stopped one under its ``run_id``."""
-        new_id = max([_microseconds(), *(run.run_id + 1 for run in self._open)])
-        self._open.append(Run(run_id or new_id, name, dict(params), dict(tags)))
+    def start(self, name: str, params: Mapping, tags: Mapping) -> Run:
+        """Begin a run, inside ``recording``."""
+        self._open.append(Run(_new_run_id(), name, dict(params), dict(tags)))
         return self._open[-1]
 
     @contextmanager
@@ -75,9 +75,7 @@ class Tracker:
                 self._store(ended)
 
     def runs(self) -> DataFrame:
-        """One row per run, in its latest state."""
-        stored = self._runs.read(or_empty=RUNS_SCHEMA)
-        return last_per_key(stored, ["run_id"], F.coalesce("ended_at", "started_at"))
+        return self._runs.read(or_empty=RUNS_SCHEMA)
 
     def metrics(self) -> DataFrame:
         return self._metrics.read(or_empty=METRICS_SCHEMA)
@@ -97,6 +95,13 @@ def _entries(values: Mapping[str, Any]) -> list[tuple[str, str]]:
     return [(key, str(value)) for key, value in values.items() if value is not None]
 
 
+def _new_run_id() -> int:
+    # The pause keeps runs that start together, also in different threads, a microsecond apart.
+    with _STARTING:
+        time.sleep(1e-5)
+        return _microseconds()
+
+
 def _microseconds() -> int:
     return time.time_ns() // 1000
 

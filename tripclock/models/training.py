@@ -101,17 +101,21 @@ class Trainer:
     def resume(
         self, processed: DataFrame, features: FeatureSet = CLEANED, outside: Sequence[Lookup] = ()
     ) -> Trained:
-        """Finish the saved unfinished model. The outcome is that of a run that never stopped."""
+        """Finish the saved unfinished model; it comes out as if training had never stopped.
+
+        The steps that the stopped run did not record go to a new run, tagged ``resumed_from``.
+        """
         saved = ModelStore(self.workspace).load(model_name(BOOSTED_MODEL, features, finished=False))
         if saved.origin["training_key"] != self._training_key(features):
             raise ValueError("The unfinished model was begun on other data or with another split")
         prepared = saved.preparation.apply(with_trip_key(processed), outside)
         data = TrainingSet.from_prepared(prepared, saved.preparation, self.settings)
-        ensemble, run_id = saved.regressor, saved.origin["run_id"]
+        ensemble, stopped_run = saved.regressor, saved.origin["run_id"]
         with self._tracker().recording() as tracker:
-            logged = tracker.metrics().where(F.col("run_id") == run_id).agg(F.max("step")).first()
-            run = self._start(tracker, BOOSTED_MODEL, features, ensemble.settings, run_id)
-            return self._boost(run, data, ensemble, None, logged[0] or 0)
+            logged = tracker.metrics().where(F.col("run_id") == stopped_run).agg(F.max("step"))
+            run = self._start(tracker, BOOSTED_MODEL, features, ensemble.settings)
+            run.tags["resumed_from"] = stopped_run
+            return self._boost(run, data, ensemble, None, logged.first()[0] or 0)
 
     def tune(
         self, data: TrainingSet, candidates: Sequence[BoostingSettings]
@@ -176,7 +180,6 @@ class Trainer:
         kind: str,
         features: FeatureSet,
         boosting: BoostingSettings | None = None,
-        run_id: int | None = None,
     ) -> Run:
         params = {"test_size": self.settings.holdout_share, "random_state": self.settings.seed}
         if boosting:
@@ -187,7 +190,7 @@ class Trainer:
             "dataset_path": self.dataset_path,
             "dataset_md5": self.dataset_version,
         }
-        return tracker.start(kind, params, tags, run_id)
+        return tracker.start(kind, params, tags)
 
     def _save(self, run: Run, data: TrainingSet, regressor: LinearModel | BoostedTrees) -> str:
         features = data.preparation.features

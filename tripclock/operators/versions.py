@@ -1,5 +1,7 @@
 """Content versions: a short text that identifies a table's rows, whatever their order."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +32,9 @@ def describe_version(frame: DataFrame) -> DataFrame:
 
 def content_version(frame: DataFrame) -> str:
     return describe_version(frame).first().version
+
+
+def combined_version(first: str, *others: str) -> str:
+    """One version for several inputs; that of a single input is its own."""
+    joined = ":".join([first, *others]).encode()
+    return hashlib.md5(joined, usedforsecurity=False).hexdigest() if others else first

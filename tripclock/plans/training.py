@@ -4,7 +4,6 @@ Without ``out_dir``, models go to a folder of the running application that is na
 training data's content and the settings. The scoring jobs of that application find them there.
 """
 
-import hashlib
 from collections.abc import Sequence
 from dataclasses import astuple, replace
 from functools import partial
@@ -30,7 +29,7 @@ from tripclock.operators.enrichment import prepare_all
 from tripclock.operators.frames import checkpointed, small_frame
 from tripclock.operators.sampling import SUBSET
 from tripclock.operators.tasks import concurrently
-from tripclock.operators.versions import content_version
+from tripclock.operators.versions import combined_version, content_version
 from tripclock.schema import BOOSTED_MODEL, LINEAR_MODEL, SERVED_MODELS, TARGET
 from tripclock.settings import DEFAULTS, HUBER, SQUARED, Settings
 from tripclock.sources.inputs import processed_trips, read_outside, read_table
@@ -136,9 +135,10 @@ def compare_feature_sets(
     trainer, trips = _trainer(spark, data_dir, out_dir, settings), processed_trips(spark, data_dir)
 
     def train_both(features: FeatureSet) -> dict[str, Trained]:
-        outside = prepare_all(read_outside(spark, data_dir)) if features is EXTERNAL else ()
-        data = TrainingSet.build(trips, features, settings, outside)
-        return trainer.train_each(SERVED_MODELS, data)
+        outside = read_outside(spark, data_dir) if features is EXTERNAL else []
+        version = combined_version(trainer.dataset_version, *map(content_version, outside))
+        data = TrainingSet.build(trips, features, settings, prepare_all(outside))
+        return replace(trainer, dataset_version=version).train_each(SERVED_MODELS, data)
 
     sets = concurrently(spark, {name: partial(train_both, f) for name, f in FEATURE_SETS.items()})
     results = {(kind, name): both[kind] for name, both in sets.items() for kind in both}
@@ -197,7 +197,7 @@ def _trainer(
     spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings
 ) -> Trainer:
     version = content_version(read_table(spark, data_dir, "trips_train"))
-    name = "models-" + hashlib.sha256(f"{version}:{settings}".encode()).hexdigest()[:24]
+    name = f"models-{combined_version(version, repr(settings))}"
     workspace = Workspace.open(spark, out_dir, name)
     return Trainer(workspace, settings, f"{data_dir}/trips_train.parquet", version)
 

@@ -1,10 +1,11 @@
-"""Writing tables as CSV for other tools, and reading such files back without loss."""
+"""CSV files: exports that read back without loss, and files from other tools."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from tripclock.operators.frames import finite_only
+from tripclock.functions.parsing import to_type
+from tripclock.operators.frames import finite_only, require_columns
 
 # RFC 4180 quoting, with white space left as it is.
 _DIALECT = {
@@ -36,15 +37,29 @@ def write_csv(frame: DataFrame, path: str, compression: str = "none") -> None:
     writer.csv(path, compression=compression, lineSep="\n")
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
-) -> DataFrame:
-    """Read CSV whose header names the schema's columns in order; any unreadable value is an error.
-
-    Pass ``multi_line=False`` if no value holds a line break: large plain files are then split.
-    """
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what ``write_csv`` wrote. Another header, or any unreadable value, is an error."""
     reader = spark.read.schema(schema).options(**_DIALECT)
-    if multi_line:
-        # Without a fixed separator, carriage returns inside values would be taken for line ends.
-        reader = reader.options(multiLine=True, lineSep="\n")
-    return reader.csv(path, enforceSchema=False, mode="FAILFAST")
+    # Without a fixed separator, carriage returns inside values would be taken for line ends.
+    return reader.csv(path, multiLine=True, lineSep="\n", enforceSchema=False, mode="FAILFAST")
+
+
+def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
+    """Other tools' CSV, with one record per line, as text columns. Large files are split."""
+    return spark.read.options(**_DIALECT).csv(path)
+
+
+def read_typed_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Other tools' CSV, typed by column name: a bad number is null, a bad time is an error."""
+    texts = read_text_columns(spark, path)
+    require_columns(texts, schema.names, path)
+
+    def typed(field: StructField) -> Column:
+        text = F.col(field.name)
+        value = to_type(text, field.dataType)
+        if isinstance(field.dataType, TimestampNTZType):
+            complaint = F.concat(F.lit(f"Unreadable {field.name} in {path}: "), text)
+            value = F.coalesce(value, F.when(text != "", F.raise_error(complaint)))
+        return value.alias(field.name)
+
+    return texts.select(*map(typed, schema))

@@ -1,7 +1,8 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a single file or a folder of files.
 
 Batch jobs also accept the two trip tables as ``<name>.csv`` or ``<name>.zip``, and the weather and
-traffic tables as ``<name>.csv``.
+traffic tables as ``<name>.csv``. One job's ``out_dir`` can be another's ``data_dir``, which is how
+the log and the runs that this library writes are monitored and compared.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from tripclock.operators.features import process_trips
 from tripclock.schema import TRIP, UNFINISHED_TRIP
 from tripclock.session import keep_code_compilable
-from tripclock.sources.csv_files import read_csv
+from tripclock.sources.csv_files import read_text_columns, read_typed_columns
 from tripclock.sources.deliveries import read_trip_files
 from tripclock.sources.files import Folder, escape_glob
+from tripclock.sources.tables import Workspace
 
 STREAM_PORTION = "spark.tripclock.maxBytesPerTrigger"
 DEFAULT_PORTION_BYTES = 256 * 1024**3
@@ -23,16 +25,19 @@ _TRIP_TABLES = {"trips_train": TRIP, "trips_test": UNFINISHED_TRIP}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table that must exist. In trips read from text, an unreadable line is an error."""
+    """A table that must exist."""
     keep_code_compilable(spark)
-    folder = Folder(spark, data_dir)
-    if name in _TRIP_TABLES and not folder.has(f"{name}.parquet"):
-        schema = _TRIP_TABLES[name]
-        if folder.has(f"{name}.csv"):
-            return read_csv(spark, folder.path_of(f"{name}.csv"), schema, multi_line=False)
-        if folder.has(f"{name}.zip"):
-            return read_trip_files(spark, folder.path_of(f"{name}.zip")).select(*schema.names)
-    return spark.read.parquet(folder.path_of(f"{name}.parquet"))
+    folder = Workspace(spark, data_dir)
+    if folder.has(f"{name}.parquet"):
+        return spark.read.parquet(folder.path_of(f"{name}.parquet"))
+    schema = _TRIP_TABLES.get(name)
+    if schema and folder.has(f"{name}.csv"):
+        return read_typed_columns(spark, folder.path_of(f"{name}.csv"), schema)
+    if schema and folder.has(f"{name}.zip"):
+        return read_trip_files(spark, folder.path_of(f"{name}.zip")).select(*schema.names)
+    if folder.table(name).exists():
+        return folder.table(name).read()
+    raise FileNotFoundError(f"There is no table {name} in {data_dir}")
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -55,7 +60,7 @@ def read_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame |
         return read_table(spark, data_dir, name)
     if not folder.has(f"{name}.csv"):
         return None
-    table = spark.read.csv(folder.path_of(f"{name}.csv"), header=True, escape='"')
+    table = read_text_columns(spark, folder.path_of(f"{name}.csv"))
     place = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     return table.withColumn("line_no", F.struct(*place))
 
