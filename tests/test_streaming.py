@@ -91,12 +91,18 @@ def test_each_valid_request_is_answered_once(spark, awkward_dir, workspace, run_
     assert_same_rows(refused, run_sql(awkward_dir, invalid))
 
 
-def test_a_trip_asked_about_very_often_is_salted(spark, tables, workspace):
-    asked = trip(batch_label="live", model_used="linear_regression", predicted_seconds=700.0)
-    tables.add("prediction_log", [asked | {"id": n} for n in range(5000)]).add("trips_train", [])
+def test_hot_keys_on_either_side_of_the_match_are_salted(spark, tables, workspace):
+    def asked(number, vendor):
+        return trip(id=number, vendor_id=vendor, batch_label="live", predicted_seconds=700.0)
+
+    tables.add("prediction_log", [asked(n, vendor=1) for n in range(5000)])
+    tables.add("trips_train", [trip(id=str(n), vendor_id=2, trip_duration=0) for n in range(4000)])
     assert predictions.stream_match_actuals(spark, tables.dir, workspace.path).isEmpty()
-    assert len(workspace.read_json("streams/matched_actuals/hot_keys.json")["fingerprints"]) == 1
+    saved = workspace.read_json("streams/matched_actuals/hot_keys.json")
+    assert [len(side["fingerprints"]) for side in saved] == [1, 1]
 
+    tables.add("prediction_log", [asked(5000, vendor=2)])
     tables.add("trips_train", [trip(), trip(), trip(trip_duration=-1.0)])
     pairs = predictions.stream_match_actuals(spark, tables.dir, workspace.path)
-    assert dict(pairs.groupBy("absolute_error").count().collect()) == {20: 5000, 701: 5000}
+    errors = dict(pairs.groupBy("absolute_error").count().collect())
+    assert errors == {20: 5000, 701: 5000, 700: 4000}

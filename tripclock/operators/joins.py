@@ -14,8 +14,6 @@ from tripclock.operators.frames import checkpointed, shuffle_partitions, union_a
 BROADCAST_LIMIT = "spark.tripclock.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-SALT = "_salt"
-
 # A key is hot from this share of the rows on, so there are at most 500 hot keys.
 _HOT_SHARE = 0.002
 _PROBE_FRACTION = 0.01
@@ -48,36 +46,38 @@ def fits_broadcast(table: DataFrame) -> bool:
 class HotKeys:
     """The fingerprints of the keys that would overload a task, and how to spread them.
 
-    Joining ``scatter(rows)`` to ``replicate(partners)`` on the keys and ``SALT`` gives the same
-    pairs as the plain join, whichever keys are listed.
+    Joining ``scatter(rows)`` to ``replicate(partners)`` on the keys and the ``salt`` column gives
+    the same pairs as the plain join, whichever keys are listed.
     """
 
     keys: Sequence[str]
     fingerprints: Sequence[int]
     ways: int
+    salt: str = "_salt"
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    def find(cls, rows: DataFrame, keys: Sequence[str], count_copies: bool = True) -> HotKeys:
         """Count keys in a small sample. It guides the layout only; no result depends on it."""
-        probe = rows.select(fingerprint(keys).alias("key")).sample(_PROBE_FRACTION, seed=0)
+        probe = rows.sample(_PROBE_FRACTION, seed=0)
+        probe = (probe if count_copies else probe.distinct()).select(fingerprint(keys).alias("key"))
         hits = probe.rollup("key").count().orderBy(F.desc("count"))
         top = dict(hits.take(int(1 / _HOT_SHARE) + 1))
         fewest = max(top.pop(None, 0) * _HOT_SHARE, _MIN_PROBE_HITS)
         hot = [key for key, count in top.items() if count >= fewest]
         return cls(list(keys), sorted(hot), shuffle_partitions(rows))
 
-    def scatter(self, rows: DataFrame, by: str | None = None) -> DataFrame:
-        """Give each row of a hot key one salt, chosen by a column or else by the row's partition.
+    def scatter(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Give each row of a hot key one salt, chosen by some columns or else by its partition.
 
         The partition also separates identical rows, which no hash of their values would.
         """
-        salt = F.pmod(F.hash(by) if by else F.spark_partition_id(), F.lit(self.ways))
-        return rows.withColumn(SALT, F.when(self._is_hot(), salt).otherwise(0))
+        salt = F.pmod(F.hash(*by) if by else F.spark_partition_id(), F.lit(self.ways))
+        return rows.withColumn(self.salt, F.when(self._is_hot(), salt).otherwise(0))
 
     def replicate(self, partners: DataFrame) -> DataFrame:
         """Repeat each row of a hot key once per salt."""
         last = F.when(self._is_hot(), self.ways - 1).otherwise(0)
-        return partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        return partners.withColumn(self.salt, F.explode(F.sequence(F.lit(0), last)))
 
     def _is_hot(self) -> Column:
         return fingerprint(self.keys).isin(list(self.fingerprints))
@@ -112,7 +112,7 @@ class Lookup:
         if not hot.fingerprints:
             return join_null_safe(rows, self.table, self.keys, "left")
         sides = hot.scatter(rows), hot.replicate(self.table)
-        return join_null_safe(*sides, [*self.keys, SALT], "left").drop(SALT)
+        return join_null_safe(*sides, [*self.keys, hot.salt], "left").drop(hot.salt)
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ def as_of_join(rows: DataFrame, time: str, readings: DataFrame, reading_time: st
 
     # Openings have no time and sort first; a reading sorts before a row of the same time.
     hot = HotKeys.find(asking, ["_slot"])
-    so_far = Window.partitionBy("_slot", SALT).orderBy(at, F.isnull(reading))
+    so_far = Window.partitionBy("_slot", hot.salt).orderBy(at, F.isnull(reading))
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         union_all([hot.scatter(asking), hot.replicate(union_all([known, openings]))])

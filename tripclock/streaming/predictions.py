@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.operators import monitoring
-from tripclock.operators.joins import SALT, HotKeys
+from tripclock.operators.joins import HotKeys
 from tripclock.schema import TARGET
 from tripclock.settings import DEFAULTS, Settings
 from tripclock.sources.inputs import read_table, stream_table
 from tripclock.sources.tables import Workspace
-from tripclock.streaming.runner import drain, keep_totals
+from tripclock.streaming.runner import drain, keep_totals, without_repeats
 
 
 def stream_batch_summary(
@@ -46,37 +46,40 @@ def stream_drift_alerts(
 def stream_match_actuals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Pair live predictions with finished trips, whichever arrives first, and give their errors.
-
-    Trips that are asked about very often are salted across the join's state partitions. They are
-    found when the stream first starts, and saved, since state cannot move afterwards.
-    """
+    """Pair live predictions with finished trips, whichever arrives first, and give their errors."""
     workspace, name = Workspace.open(spark, out_dir), "matched_actuals"
-    keys, layout = list(monitoring.TRIP_MATCH_KEYS), f"streams/{name}/hot_keys.json"
-    if not workspace.has(layout):
-        so_far = _open_predictions(read_table(spark, data_dir, "prediction_log"))
-        workspace.write_json(layout, asdict(HotKeys.find(so_far, keys)))
-    hot = HotKeys(**workspace.read_json(layout))
+    much_asked, much_driven = _hot_match_keys(data_dir, workspace, f"streams/{name}/hot_keys.json")
 
     predictions = _open_predictions(stream_table(spark, data_dir, "prediction_log"))
-    trips = monitoring.finished_trips(stream_table(spark, data_dir, "trips_train")).dropDuplicates()
-    pairs = (
-        hot.scatter(predictions, by="prediction_id")
-        .join(hot.replicate(trips.withColumnRenamed(TARGET, "actual_seconds")), [*keys, SALT])
-        .select(
-            "prediction_id",
-            "trip_id",
-            "actual_seconds",
-            "model_used",
-            "predicted_seconds",
-            monitoring.absolute_error(),
-        )
-    )
+    finished = monitoring.finished_trips(stream_table(spark, data_dir, "trips_train"))
+    trips = without_repeats(finished, finished.columns).withColumnRenamed(TARGET, "actual_seconds")
+    predictions = much_driven.replicate(much_asked.scatter(predictions, ["prediction_id"]))
+    trips = much_asked.replicate(much_driven.scatter(trips, ["trip_id", "actual_seconds"]))
+    keys = [*monitoring.TRIP_MATCH_KEYS, much_asked.salt, much_driven.salt]
+    columns = ["prediction_id", "trip_id", "actual_seconds", "model_used", "predicted_seconds"]
+    pairs = predictions.join(trips, keys).select(*columns, monitoring.absolute_error())
+
     table = workspace.table(name)
     drain(pairs, workspace, name, table.append, growing_state=True)
     return table.read(or_empty=pairs.schema)
 
 
+def _hot_match_keys(data_dir: str, workspace: Workspace, saved_as: str) -> list[HotKeys]:
+    """The match keys of very many predictions, and those of very many different trips.
+
+    They are found when the stream first starts, and saved, since join state cannot move afterwards.
+    """
+    if not workspace.has(saved_as):
+        spark, keys = workspace.spark, monitoring.TRIP_MATCH_KEYS
+        sides = {
+            "_asked": _open_predictions(read_table(spark, data_dir, "prediction_log")),
+            "_driven": monitoring.finished_trips(read_table(spark, data_dir, "trips_train")),
+        }
+        found = {salt: HotKeys.find(rows, keys, count_copies=False) for salt, rows in sides.items()}
+        workspace.write_json(saved_as, [asdict(hot) | {"salt": s} for s, hot in found.items()])
+    return [HotKeys(**saved) for saved in workspace.read_json(saved_as)]
+
+
 def _open_predictions(log: DataFrame) -> DataFrame:
     keys = list(monitoring.TRIP_MATCH_KEYS)
     waiting = monitoring.with_errors(log).where(monitoring.is_open()).dropna(subset=keys)

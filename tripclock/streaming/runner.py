@@ -1,7 +1,9 @@
-"""Running a stream up to the end of what has arrived."""
+"""What the streaming jobs share: dropping repeats, and running until the input is used up."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripclock.operators.frames import cached
@@ -16,6 +18,22 @@ _STATE_ON_DISK = {
 }
 
 
+def without_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first row only, however much later it comes again.
+
+    A streaming ``dropDuplicates`` shuffles every row, so a flood of copies would land on one task.
+    Copies within an Arrow batch are therefore dropped first.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_at", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_at", "min")])
+            yield batch.take(firsts["_at_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+
+
 def drain(
     stream: DataFrame,
     workspace: Workspace,
