@@ -32,10 +32,11 @@ def test_a_batch_is_appended_once_until_the_table_is_replaced(spark, workspace):
     table = workspace.table("numbers")
     for batch in ("../a-b", "", "../a-b"):
         table.append(spark.range(1), batch)
-    assert table.read().count() == 2
+    assert (table.read().count(), table.superseded()) == (2, [])
     table.replace(spark.range(5, 6))
     table.append(spark.range(1), "")
     assert column_of(table.read(), "id") == [0, 5]
+    assert len(table.superseded()) == 2
 
 
 def test_the_log_survives_a_repeated_batch_and_a_reset_empties_it(spark, awkward_dir, workspace):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripclock.operators.encoding import count_levels
 from tripclock.operators.quantiles import Distribution, column_distributions
+from tripclock.operators.tasks import concurrently
 
 _SMALLEST_SLICE_TO_CUT = 32
 
@@ -36,9 +37,12 @@ class Bins:
             most = max(column.count / max_bins, _SMALLEST_SLICE_TO_CUT)
             return np.flatnonzero(column.rows > most).tolist()
 
-        found = column_distributions(rows, numeric, crowded)
-        edges = {name: _edges(column, max_bins) for name, column in found.items()}
-        return cls(edges, _frequent_levels(rows, categorical, max_bins - 1))
+        steps = {
+            "numeric": partial(column_distributions, rows, numeric, crowded),
+            "text": partial(_frequent_levels, rows, categorical, max_bins - 1),
+        }
+        found, levels = concurrently(rows.sparkSession, steps).values()
+        return cls({name: _edges(column, max_bins) for name, column in found.items()}, levels)
 
     @property
     def features(self) -> list[str]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import sys
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,7 @@ from tripclock.operators.encoding import attach_level_values, count_levels
 from tripclock.operators.frames import checkpointed, small_frame, union_all
 from tripclock.operators.joins import Lookup
 from tripclock.operators.moments import Moments, pairwise_moments
+from tripclock.operators.tasks import concurrently
 from tripclock.schema import TARGET, UNKNOWN
 
 EFFECTS_SCHEMA = "feature string, level string, coefficient double"
@@ -52,26 +54,11 @@ class LinearModel:
         small_levels = _small_levels(rows, features)
         terms = [_number(name) for name in features.numeric]
         terms += [F.equal_null(name, F.lit(level)).cast("double") for name, level in small_levels]
-        names = [f"x{i}" for i in range(len(terms))]
-        cell, measured = list(features.many_levels), [*names, TARGET]
+        cell, measured = list(features.many_levels), [f"x{i}" for i in range(len(terms))] + [TARGET]
         design = rows.select(*cell, *terms, TARGET).toDF(*cell, *measured)
-
-        means = {name: f"mean_{name}" for name in measured}
-        averages = (F.avg(name).alias(mean) for name, mean in means.items())
-        cells = checkpointed(design.groupBy(*cell).agg(F.count("*").alias("rows"), *averages))
-        between = pairwise_moments(cells, list(means.values()), weight="rows")
-        if not between.weights.any():
-            raise ValueError("There is no row to fit the model on")
-        deviations = (
-            f"if(abs({name} - {mean}) > {_ROUNDING_ERROR} * abs({mean}), {name} - {mean}, 0) {name}"
-            for name, mean in means.items()
-        )
-        centred = Lookup.of(cells, cell).attach(design).selectExpr(*deviations)
-        solved = _solve(pairwise_moments(centred, measured), between)
+        solved, remainders, fit_rows = _fit_within_cells(design, cell, measured)
 
         # The intercept is all that an unseen level gets, so it is the typical cell's remainder.
-        remainder = _weighted_sum(0.0, dict(zip(means.values(), [*(-solved).tolist(), 1.0])))
-        remainders = cells.select(*cell, remainder.alias("remainder"))
         intercept = fit_medians(remainders, ["remainder"])["remainder"]
         leftovers = remainders.withColumn("coefficient", F.col("remainder") - intercept)
         slopes, small = np.split(solved, [len(features.numeric)])
@@ -79,7 +66,7 @@ class LinearModel:
         small_effects = small_frame(rows.sparkSession, listed, EFFECTS_SCHEMA)
         return cls(
             features,
-            int(between.weights[0, 0]),
+            fit_rows,
             intercept,
             dict(zip(features.numeric, slopes.tolist())),
             checkpointed(union_all([small_effects, *_share_out(leftovers, cell)])),
@@ -113,6 +100,30 @@ def _small_levels(rows: DataFrame, features: FeatureSet) -> list[tuple[str, str]
     return sorted(map(tuple, found))
 
 
+def _fit_within_cells(
+    design: DataFrame, cell: list[str], columns: list[str]
+) -> tuple[np.ndarray, DataFrame, int]:
+    """The coefficients, each cell's mean ``remainder`` under them, and the number of rows."""
+    means = {name: f"mean_{name}" for name in columns}
+    averages = (F.avg(name).alias(mean) for name, mean in means.items())
+    cells = checkpointed(design.groupBy(*cell).agg(F.count("*").alias("rows"), *averages))
+    deviations = (
+        f"if(abs({name} - {mean}) > {_ROUNDING_ERROR} * abs({mean}), {name} - {mean}, 0) AS {name}"
+        for name, mean in means.items()
+    )
+    centred = Lookup.of(cells, cell).attach(design).selectExpr(*deviations)
+    steps = {
+        "within": partial(pairwise_moments, centred, columns),
+        "between": partial(pairwise_moments, cells, list(means.values()), weight="rows"),
+    }
+    within, between = concurrently(design.sparkSession, steps).values()
+    if not between.weights.any():
+        raise ValueError("There is no row to fit the model on")
+    solved = _solve(within, between)
+    remainder = _weighted_sum(0.0, dict(zip(means.values(), [*(-solved).tolist(), 1.0])))
+    return solved, cells.select(*cell, remainder.alias("remainder")), int(between.weights[0, 0])
+
+
 def _solve(within: Moments, between: Moments) -> np.ndarray:
     """The coefficients of all columns but the last, which is the target.
 

@@ -2,8 +2,8 @@
 
 Every write goes to a new numbered sub-folder and ends by putting a small manifest there. Readers
 ignore sub-folders without one, so a job that is stopped half way leaves the table as it was.
-Earlier contents are never deleted or changed; expiring them is left to the storage's retention
-rules. Different batches may be appended at the same time; other writes to a table may not overlap.
+Earlier contents are never deleted or changed; ``superseded`` lists those that may be expired.
+Different batches may be appended at the same time; other writes to a table may not overlap.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from tripclock.sources.files import Folder
 
 _MANIFEST = "_manifest.json"
 _WHOLE = "whole"
+_WRITES = "[0-9]*-*-*"
 
 
 class History(Folder):
@@ -33,10 +34,15 @@ class History(Folder):
 
     def current(self) -> list[str]:
         """The finished writes that count: the last whole one and all that follow it."""
-        names = [path.split("/")[0] for path in self.matching(f"[0-9]*-*-*/{_MANIFEST}")]
+        names = [path.split("/")[0] for path in self.matching(f"{_WRITES}/{_MANIFEST}")]
         wholes = [index for index, name in enumerate(names) if _label_of(name) == _WHOLE]
         return names[max(wholes, default=0) :]
 
+    def superseded(self) -> list[str]:
+        """The paths of earlier writes, finished or not, that no new reader will use."""
+        oldest_in_use = min(self.current(), default="")
+        return [self.path_of(name) for name in self.matching(_WRITES) if name < oldest_in_use]
+
     def exists(self) -> bool:
         return bool(self.current())
 
@@ -57,7 +63,7 @@ class History(Folder):
     @contextmanager
     def writing(self, label: str = _WHOLE) -> Iterator[tuple[str, dict[str, Any]]]:
         """Yield a new path and its manifest to fill. The write counts if the block ends well."""
-        numbers = [int(name.split("-")[0]) for name in self.matching("[0-9]*-*-*")]
+        numbers = [int(name.split("-")[0]) for name in self.matching(_WRITES)]
         name = f"{max(numbers, default=0) + 1:010d}-{label}-{uuid.uuid4().hex[:8]}"
         manifest = {}
         yield self.path_of(name), manifest
