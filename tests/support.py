@@ -91,7 +91,10 @@ class Tables:
         table = rows if isinstance(rows, pa.Table) else pa.Table.from_pylist(rows, SCHEMAS[name])
         folder = Path(self.dir, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+        file_name = f"part-{len(list(folder.iterdir()))}.parquet"
+        # A running stream must not see the file before it is whole.
+        pq.write_table(table, folder / f".{file_name}")
+        (folder / f".{file_name}").rename(folder / file_name)
         return self
 
     def copy(self, source_dir, *names):

@@ -146,6 +146,14 @@ def test_linear_fit_reaches_the_least_squared_error(spark, awkward_dir, features
     assert 0 < np.median(predictions(model, data.holdout)) < 3600
 
 
+def test_linear_fit_with_a_second_large_category(spark, toy):
+    station = np.random.default_rng(2).integers(0, 150, len(toy))
+    rows = toy.assign(station=station.astype(str), **{TARGET: toy[TARGET] + 9.0 * station})
+    frame, features = spark.createDataFrame(rows), replace(TOY, few_levels=["station"])
+    scored = LinearModel.fit(frame, features).predict(frame, "predicted")
+    assert_least_squares(scored.toPandas(), features)
+
+
 def test_unseen_levels_add_nothing_to_a_linear_prediction(spark, toy):
     model = LinearModel.fit(spark.createDataFrame(toy), TOY)
     rows = toy.head(5).assign(place="new")

@@ -1,5 +1,8 @@
 """Streams give the batch answer however their input is cut, ordered and interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -18,6 +21,7 @@ from tripclock.streaming import (
     trips,
     trips_sql,
 )
+from tripclock.streaming.runner import TRIGGER_INTERVAL
 
 STREAMS = {
     trips.stream_clean_trips: (trips_sql.CLEANED_ARRIVALS, "trips_test"),
@@ -106,3 +110,24 @@ def test_hot_keys_on_either_side_of_the_match_are_salted(spark, tables, workspac
     pairs = predictions.stream_match_actuals(spark, tables.dir, workspace.path)
     errors = dict(pairs.groupBy("absolute_error").count().collect())
     assert errors == {20: 5000, 701: 5000, 700: 4000}
+
+
+def test_with_a_trigger_interval_a_stream_keeps_running(spark, tables, workspace):
+    def wait_for(count):
+        table, deadline = workspace.table("daily_faults"), time.monotonic() + 120
+        while not (table.exists() and table.read().first().trips == count):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    tables.add("trips_train", [trip()])
+    spark.conf.set(TRIGGER_INTERVAL, "1 second")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(trips.stream_quality_counts, spark, tables.dir, workspace.path)
+        try:
+            wait_for(1)
+            tables.add("trips_train", [trip()])
+            wait_for(2)
+        finally:
+            spark.conf.unset(TRIGGER_INTERVAL)
+            for query in spark.streams.active:
+                query.stop()

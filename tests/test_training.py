@@ -171,7 +171,7 @@ def test_a_crashed_run_resumes_from_its_last_save(spark, small_dir, workspace, m
     with monkeypatch.context() as patched, pytest.raises(OSError, match="lost"):
         patched.setattr(trainers, "grow", crash)
         trainer.boosted(TrainingSet.build(trips, PROCESSED, QUICK))
-    with pytest.raises(ValueError, match="other data"):
+    with pytest.raises(ValueError, match="no unfinished model"):
         replace(trainer, dataset_version="v2").resume(trips, PROCESSED)
     finished = trainer.resume(trips, PROCESSED)
     assert tracked_steps(workspace) == [point.trees for point in finished.curve] == [5, 10, 12]

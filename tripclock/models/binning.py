@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.operators.encoding import count_levels
+from tripclock.operators.encoding import frequent_levels
 from tripclock.operators.quantiles import Distribution, column_distributions
 from tripclock.operators.tasks import concurrently
 
@@ -39,7 +39,7 @@ class Bins:
 
         steps = {
             "numeric": partial(column_distributions, rows, numeric, crowded),
-            "text": partial(_frequent_levels, rows, categorical, max_bins - 1),
+            "text": partial(frequent_levels, rows, categorical, max_bins - 1),
         }
         found, levels = concurrently(rows.sparkSession, steps).values()
         return cls({name: _edges(column, max_bins) for name, column in found.items()}, levels)
@@ -81,13 +81,3 @@ def _edges(column: Distribution, max_bins: int) -> list[float]:
     wanted = np.arange(1, max_bins) * (column.count / max_bins)
     after = np.searchsorted(np.cumsum(column.rows), wanted).clip(max=len(gaps) - 1)
     return gaps[np.unique(after)].tolist()
-
-
-def _frequent_levels(rows: DataFrame, features: Sequence[str], most: int) -> dict[str, list[str]]:
-    if not features:
-        return {}
-    # Spark applies the rank limit in every task before the shuffle, so the window stays small.
-    rank = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("trips"), "level"))
-    ranked = count_levels(rows, features).dropna().withColumn("rank", rank)
-    top = ranked.where(F.col("rank") <= most).collect()
-    return {name: sorted(row.level for row in top if row.feature == name) for name in features}

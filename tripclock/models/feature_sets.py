@@ -36,8 +36,8 @@ from tripclock.settings import Settings
 class FeatureSet:
     """Model inputs. Ids, times and the duration are never among them.
 
-    ``few_levels`` are small categories. ``many_levels`` is one category of any size, or two where
-    the second subdivides the first, as routes do pickup zones.
+    ``few_levels`` are categories expected to be small. ``many_levels`` is one category of any size,
+    or two where the second subdivides the first, as routes do pickup zones.
     """
 
     name: str

@@ -10,7 +10,7 @@ are solved from the variation within cells, and each cell then takes what is lef
 from __future__ import annotations
 
 import sys
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tripclock.functions.numbers import clip
 from tripclock.models.feature_sets import FeatureSet
 from tripclock.operators.cleaning import fit_medians
-from tripclock.operators.encoding import attach_level_values, count_levels
+from tripclock.operators.encoding import attach_level_values, frequent_levels
 from tripclock.operators.frames import checkpointed, small_frame, union_all
 from tripclock.operators.joins import Lookup
 from tripclock.operators.moments import Moments, pairwise_moments
@@ -29,7 +29,10 @@ from tripclock.schema import TARGET, UNKNOWN
 
 EFFECTS_SCHEMA = "feature string, level string, coefficient double"
 
-_MOST_SMALL_LEVELS = 1000
+_MOST_INDICATOR_COLUMNS = 100
+
+# Fitting in turns ends once a turn explains less than this share of the target's variance.
+_CONVERGED = 1e-6
 
 # A difference from a mean below this share of the mean is the mean's own rounding error.
 _ROUNDING_ERROR = 1e-9
@@ -51,7 +54,11 @@ class LinearModel:
     @classmethod
     def fit(cls, rows: DataFrame, features: FeatureSet) -> LinearModel:
         """Needs at least one feature in ``features.many_levels``."""
-        small_levels = _small_levels(rows, features)
+        levels = frequent_levels(rows, features.few_levels, _MOST_INDICATOR_COLUMNS + 1)
+        for name, found in levels.items():
+            if len(found) > _MOST_INDICATOR_COLUMNS:
+                return cls._fit_in_turns(rows, features, name)
+        small_levels = [(name, level) for name, found in levels.items() for level in found]
         terms = [_number(name) for name in features.numeric]
         terms += [F.equal_null(name, F.lit(level)).cast("double") for name, level in small_levels]
         cell, measured = list(features.many_levels), [f"x{i}" for i in range(len(terms))] + [TARGET]
@@ -72,6 +79,29 @@ class LinearModel:
             checkpointed(union_all([small_effects, *_share_out(leftovers, cell)])),
         )
 
+    @classmethod
+    def _fit_in_turns(cls, rows: DataFrame, features: FeatureSet, name: str) -> LinearModel:
+        """For a second category with many levels: fit it and the rest in turns (backfitting)."""
+        rest = replace(features, few_levels=[n for n in features.few_levels if n != name])
+        least_gain = rows.agg(F.var_pop(TARGET) * F.count("*") * _CONVERGED).first()[0]
+        effects, shift = small_frame(rows.sparkSession, [], EFFECTS_SCHEMA), F.avg("_residual")
+        while True:
+            adjusted = attach_level_values(rows, effects, "coefficient", {name: "_own"})
+            adjusted = adjusted.withColumn(TARGET, F.col(TARGET) - _number("_own"))
+            model = cls.fit(adjusted, rest)
+            turn = checkpointed(
+                model.predict(adjusted, "_rest")
+                .withColumn("_residual", F.col(TARGET) - F.col("_rest"))
+                .groupBy(F.lit(name).alias("feature"), F.col(name).alias("level"))
+                .agg(
+                    (F.max(_number("_own")) + shift).alias("coefficient"),
+                    (F.count("*") * shift * shift).alias("gain"),
+                )
+            )
+            effects = turn.drop("gain")
+            if not 0 < least_gain < turn.agg(F.sum("gain")).first()[0]:
+                return replace(model, features=features, effects=model.effects.union(effects))
+
     def predict(self, features: DataFrame, column: str) -> DataFrame:
         """Add the prediction, which is always finite. A level never seen adds nothing."""
         targets = {name: f"_effect_{name}" for name in self.features.categorical}
@@ -90,16 +120,6 @@ def _weighted_sum(constant: float, weights: dict[str, float]) -> Column:
     return sum((_number(name) * weight for name, weight in weights.items()), F.lit(constant))
 
 
-def _small_levels(rows: DataFrame, features: FeatureSet) -> list[tuple[str, str]]:
-    if not features.few_levels:
-        return []
-    levels = count_levels(rows, features.few_levels).select("feature", "level").dropna()
-    found = levels.take(_MOST_SMALL_LEVELS + 1)
-    if len(found) > _MOST_SMALL_LEVELS:
-        raise ValueError(f"{features.few_levels} have more than {_MOST_SMALL_LEVELS} levels")
-    return sorted(map(tuple, found))
-
-
 def _fit_within_cells(
     design: DataFrame, cell: list[str], columns: list[str]
 ) -> tuple[np.ndarray, DataFrame, int]:

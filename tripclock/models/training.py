@@ -61,8 +61,8 @@ class Trained:
 class Trainer:
     """Trains models on one version of one dataset, into one workspace.
 
-    A boosting run saves its state every ``save_every_seconds``, so that ``resume`` can take it up
-    after a crash as well as after a planned stop.
+    A boosting run saves its state every ``save_every_seconds``, so that it can be taken up after a
+    crash as well as after a planned stop.
     """
 
     workspace: Workspace
@@ -91,31 +91,40 @@ class Trainer:
         return Trained(model, data, [evaluation])
 
     def boosted(self, data: TrainingSet, stop_after: int | None = None) -> Trained:
-        """With ``stop_after``, the model is saved as unfinished once it has that many trees."""
+        """With ``stop_after``, the model is saved as unfinished once it has that many trees.
+
+        An unfinished model with the same data and settings is taken up, and comes out as if it had
+        never stopped. The steps not yet recorded go to a new run, tagged ``resumed_from``.
+        """
         features, settings = data.preparation.features, self.settings.boosting
         with self._tracker().recording() as tracker:
             run = self._start(tracker, BOOSTED_MODEL, features, settings)
-            ensemble = BoostedTrees.begin(data.fit, features, settings)
-            return self._boost(run, data, ensemble, stop_after)
+            if not (saved := self.unfinished(features)):
+                ensemble = BoostedTrees.begin(data.fit, features, settings)
+                return self._boost(run, data, ensemble, stop_after)
+            run.tags["resumed_from"] = saved.origin["run_id"]
+            logged = tracker.metrics().where(F.col("run_id") == saved.origin["run_id"])
+            logged_trees = logged.agg(F.max("step")).first()[0] or 0
+            return self._boost(run, data, saved.regressor, stop_after, logged_trees)
+
+    def unfinished(self, features: FeatureSet) -> DurationModel | None:
+        """The saved unfinished model, if it was begun on this data with these settings."""
+        store = ModelStore(self.workspace)
+        name = model_name(BOOSTED_MODEL, features, finished=False)
+        if not store.has(name):
+            return None
+        saved = store.load(name)
+        same_data = saved.origin["training_key"] == self._training_key(features)
+        return saved if same_data and saved.regressor.settings == self.settings.boosting else None
 
     def resume(
         self, processed: DataFrame, features: FeatureSet = CLEANED, outside: Sequence[Lookup] = ()
     ) -> Trained:
-        """Finish the saved unfinished model; it comes out as if training had never stopped.
-
-        The steps that the stopped run did not record go to a new run, tagged ``resumed_from``.
-        """
-        saved = ModelStore(self.workspace).load(model_name(BOOSTED_MODEL, features, finished=False))
-        if saved.origin["training_key"] != self._training_key(features):
-            raise ValueError("The unfinished model was begun on other data or with another split")
+        """Finish the unfinished model, preparing the trips with its saved zones and fill values."""
+        if not (saved := self.unfinished(features)):
+            raise ValueError("There is no unfinished model for this data and these settings")
         prepared = saved.preparation.apply(with_trip_key(processed), outside)
-        data = TrainingSet.from_prepared(prepared, saved.preparation, self.settings)
-        ensemble, stopped_run = saved.regressor, saved.origin["run_id"]
-        with self._tracker().recording() as tracker:
-            logged = tracker.metrics().where(F.col("run_id") == stopped_run).agg(F.max("step"))
-            run = self._start(tracker, BOOSTED_MODEL, features, ensemble.settings)
-            run.tags["resumed_from"] = stopped_run
-            return self._boost(run, data, ensemble, None, logged.first()[0] or 0)
+        return self.boosted(TrainingSet.from_prepared(prepared, saved.preparation, self.settings))
 
     def tune(
         self, data: TrainingSet, candidates: Sequence[BoostingSettings]

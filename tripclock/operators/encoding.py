@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripclock.functions.numbers import varies
@@ -52,6 +52,17 @@ def count_levels(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     return levels.groupBy("feature", "level").agg(F.count("*").alias("trips"))
 
 
+def frequent_levels(rows: DataFrame, features: Sequence[str], most: int) -> dict[str, list[str]]:
+    """Per feature, its so many most frequent levels, in code-point order."""
+    if not features:
+        return {}
+    # Spark applies the rank limit in every task before the shuffle, so the window stays small.
+    rank = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("trips"), "level"))
+    ranked = count_levels(rows, features).dropna().withColumn("rank", rank)
+    top = ranked.where(F.col("rank") <= most).collect()
+    return {name: sorted(row.level for row in top if row.feature == name) for name in features}
+
+
 def most_frequent_levels(level_counts: DataFrame) -> DataFrame:
     """One row per feature: its most frequent non-null level, ties going to the first in order."""
     rarity = F.struct(-F.col("trips"), "level")

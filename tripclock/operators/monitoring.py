@@ -49,9 +49,13 @@ def summarise_batches(entries: DataFrame) -> DataFrame:
 
 
 def newest_entries(entries: DataFrame, count: int) -> DataFrame:
-    """The entries with the highest ids, with ``position`` 1 for the newest."""
+    """The entries with the highest ids, with ``position`` 1 for the newest.
+
+    The ids alone are searched first; the filter on them then lets Parquet skip all other rows.
+    """
     newest_first = F.desc("id")
-    top = entries.orderBy(newest_first).limit(count)
+    oldest_shown = entries.select("id").orderBy(newest_first).limit(count).agg(F.min("id")).first()
+    top = entries.where(F.col("id") >= oldest_shown[0]).orderBy(newest_first).limit(count)
     return top.withColumn("position", F.row_number().over(Window.orderBy(newest_first)))
 
 

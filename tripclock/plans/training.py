@@ -21,7 +21,7 @@ from tripclock.models.feature_sets import (
     TrainingSet,
 )
 from tripclock.models.linear import LinearModel
-from tripclock.models.store import ModelStore, model_name
+from tripclock.models.store import ModelStore
 from tripclock.models.training import Trained, Trainer
 from tripclock.operators.cleaning import cleaned_training_trips
 from tripclock.operators.encoding import count_levels
@@ -90,12 +90,11 @@ def resume_boosting(
     and saved.
     """
     trainer = _trainer(spark, data_dir, Workspace.open(spark, out_dir).path, settings)
-    store, trips = ModelStore(trainer.workspace), processed_trips(spark, data_dir)
-    unfinished = model_name(BOOSTED_MODEL, CLEANED, finished=False)
-    if not store.has(unfinished):
+    trips = processed_trips(spark, data_dir)
+    if not trainer.unfinished(CLEANED):
         half_way = settings.boosting.trees // 2
         trainer.boosted(TrainingSet.build(trips, CLEANED, settings), stop_after=half_way)
-    stopped = store.load(unfinished).regressor
+    stopped = trainer.unfinished(CLEANED).regressor
     both = stopped.predict(trainer.resume(trips).predictions(), "seconds_at_stop")
     return both.select("id", TARGET, SUBSET, "seconds_at_stop", "predicted_seconds")
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Each job takes in whatever has arrived since it last ran in the same ``out_dir``, brings its table
-up to date and stops, so it can be scheduled as often as freshness requires. None uses a watermark:
-trips arrive weeks late and must still count.
+up to date and stops. With ``spark.tripclock.triggerInterval`` set, it keeps running instead. None
+uses a watermark: trips arrive weeks late and must still count.
 """

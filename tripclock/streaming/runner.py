@@ -1,4 +1,4 @@
-"""What the streaming jobs share: dropping repeats, and running until the input is used up."""
+"""What the streaming jobs share: dropping repeats, and storing each micro-batch exactly once."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from tripclock.operators.frames import cached
 from tripclock.sources.tables import Workspace
 
+TRIGGER_INTERVAL = "spark.tripclock.triggerInterval"
+
 # Without watermarks some state grows with the data, so it must be able to spill to disk.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -54,13 +56,14 @@ def drain(
             rows.count()
             store(rows, f"{name}:{number}")
 
+    conf = stream.sparkSession.conf
+    interval = conf.get(TRIGGER_INTERVAL, None)
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", workspace.path_of(f"streams/{name}/checkpoint"))
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(on_batch)
     )
-    conf = stream.sparkSession.conf
     unset = [key for key in _STATE_ON_DISK if growing_state and conf.get(key, None) is None]
     try:
         for key in unset:
