@@ -79,11 +79,15 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for the passes made inside the block. Lost partitions are recomputed."""
+    """Keep a frame for the passes made inside the block. Lost partitions are recomputed.
+
+    It is kept on disk: partitions in memory cannot be evicted while they are being read, and large
+    ones leave nothing for the aggregation that reads them.
+    """
     if frame.storageLevel != StorageLevel.NONE:
         yield frame
         return
-    frame.persist()
+    frame.persist(StorageLevel.DISK_ONLY)
     try:
         yield frame
     finally:
