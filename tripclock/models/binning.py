@@ -78,6 +78,8 @@ def _edges(column: Distribution, max_bins: int) -> list[float]:
     gaps = column.highs[:-1] / 2 + column.lows[1:] / 2
     if len(gaps) < max_bins:
         return gaps.tolist()
-    wanted = np.arange(1, max_bins) * (column.count / max_bins)
-    after = np.searchsorted(np.cumsum(column.rows), wanted).clip(max=len(gaps) - 1)
+    # A very frequent value weighs as one bin, so that it does not use up the others' bins.
+    running = np.minimum(column.rows, column.count / max_bins).cumsum()
+    wanted = np.arange(1, max_bins) * (running[-1] / max_bins)
+    after = np.searchsorted(running, wanted).clip(max=len(gaps) - 1)
     return gaps[np.unique(after)].tolist()
