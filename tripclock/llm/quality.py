@@ -6,13 +6,15 @@ score is its log-likelihood ratio per n-gram, and one fixed threshold decides; n
 Everything runs in Spark's own functions, and judging a document needs no shuffle.
 """
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.llm.execution import settled
 from tripclock.llm.words import WORD, words_of
+from tripclock.operators.frames import union_all
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -31,13 +33,14 @@ class QualitySettings:
 
     The threshold lies ``tolerance`` spreads below the median score of trusted documents that were
     kept out of the counts, a spread being the distance from their first decile to their median.
-    It is never above ``highest_threshold``: a text that the ratio barely tells apart is kept.
+    It is never above ``highest_threshold``, so a text is not rejected for a mild difference, such as
+    a passage that the raw corpus repeats.
     """
 
     buckets: int = 1 << 17
-    smoothing: float = 1.0
-    tolerance: float = 4.0
-    highest_threshold: float = -0.05
+    smoothing: float = 2.0
+    tolerance: float = 2.5
+    highest_threshold: float = -0.25
 
 
 @dataclass(frozen=True)
@@ -65,16 +68,23 @@ def fit_quality_model(
     settings: QualitySettings = QualitySettings(),
     text: str = "text",
 ) -> QualityModel:
-    """Count the n-grams of every raw text and of three in four trusted ones; calibrate on the rest.
+    """Count the n-grams of every text of both corpora, and calibrate the threshold.
 
-    Without trusted words every ratio is 1, so that only the basic rules reject anything.
+    Null texts count as empty, and repeated rows each count. Without trusted words every ratio is 1,
+    so that only the basic rules reject anything.
     """
-    trusted = settled(trusted.select(text))
-    kept_back = F.pmod(F.xxhash64(text), F.lit(_CALIBRATION_EVERY)) == 0
-    log_ratios = _log_ratios(raw, trusted.where(~kept_back), settings, text)
-
-    calibrating = _with_words(trusted.where(kept_back), F.col(text))
-    scores = _with_score(calibrating, log_ratios, settings.buckets)
+    trusted = settled(trusted.select(F.col(text).alias("text")))
+    kept_back = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_EVERY)) == 0
+    corpora = {
+        "raw": raw.select(F.col(text).alias("text")),
+        "most": trusted.where(~kept_back),
+        "rest": trusted.where(kept_back),
+    }
+    counts = _count_ngrams(corpora, settings.buckets)
+    log_ratios = _log_ratios(counts, F.col("most") + F.col("rest"), settings.smoothing)
+
+    unseen = _with_words(corpora["rest"].distinct(), F.col("text"))
+    scores = _with_score(unseen, _log_ratios(counts, F.col("most"), settings.smoothing), settings.buckets)
     # Rounded scores have few distinct values, which bounds the state of the exact percentile.
     steps = F.percentile(F.floor(F.col("score") / _SCORE_STEP), [0.1, 0.5])
     decile, median = scores.agg(steps).first()[0] or (0.0, 0.0)
@@ -144,32 +154,26 @@ def _ngram_buckets(word: Column, following: Column, buckets: int) -> list[Column
     return [F.pmod(ngram, F.lit(buckets)) for ngram in (word, F.hash(word, following))]
 
 
-def _log_ratios(
-    raw: DataFrame, trusted: DataFrame, settings: QualitySettings, text: str
-) -> DataFrame:
-    def counts(corpus: DataFrame, name: str) -> DataFrame:
-        hashes = _with_words(corpus.select(F.col(text).alias("text")), F.col("text"))
+def _count_ngrams(corpora: Mapping[str, DataFrame], buckets: int) -> DataFrame:
+    """One row for every bucket, with a column of counts per corpus."""
+
+    def counts(name: str) -> DataFrame:
         following = F.slice("hashes", 2, F.size("hashes")).alias("following")
-        pairs = hashes.select(F.inline(F.arrays_zip("hashes", following)))
-        buckets = _ngram_buckets(F.col("hashes"), F.col("following"), settings.buckets)
-        ngrams = pairs.select(F.explode(F.array(*buckets)).alias("bucket"))
-        return ngrams.groupBy("bucket").agg(F.count("*").alias(name))
+        pairs = _with_words(corpora[name], F.col("text")).select(F.inline(F.arrays_zip("hashes", following)))
+        ngrams = F.array(*_ngram_buckets(F.col("hashes"), F.col("following"), buckets))
+        return pairs.select(F.explode(ngrams).alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
 
-    every_bucket = raw.sparkSession.range(settings.buckets).selectExpr(
-        "CAST(id AS INT) AS bucket", "0L AS raw", "0L AS trusted"
-    )
-    table = (
-        every_bucket.unionByName(counts(raw, "raw"), allowMissingColumns=True)
-        .unionByName(counts(trusted, "trusted"), allowMissingColumns=True)
-        .groupBy("bucket")
-        .agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
-    )
-    # From here on there is one row per bucket, however large the corpus is.
-    whole = Window.partitionBy()
-    scale = F.zeroifnull(F.try_divide(F.sum("trusted").over(whole), F.sum("raw").over(whole)))
-    ratio = (F.col("trusted") + settings.smoothing) / (F.col("raw") * scale + settings.smoothing)
-    entries = table.select(F.struct("bucket", F.log(ratio).alias("log_ratio")).alias("entry"))
-    return settled(entries.agg(F.sort_array(F.collect_list("entry"))["log_ratio"].alias("values")))
+    every = corpora["raw"].sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in corpora)
+    return settled(union_all([every, *map(counts, corpora)]).groupBy("bucket").agg(*totals))
+
+
+def _log_ratios(counts: DataFrame, trusted: Column, smoothing: float) -> DataFrame:
+    """Gather the buckets into one array. Their number is fixed, however large the corpus is."""
+    scale = counts.agg(F.try_divide(F.sum(trusted), F.sum("raw"))).first()[0] or 0.0
+    log_ratio = F.log((trusted + smoothing) / (F.col("raw") * scale + smoothing))
+    entries = F.collect_list(F.struct("bucket", log_ratio.alias("log_ratio")))
+    return settled(counts.agg(F.sort_array(entries)["log_ratio"].alias("values")))
 
 
 def _with_score(rows: DataFrame, log_ratios: DataFrame, buckets: int) -> DataFrame:
@@ -212,7 +216,7 @@ def _repeated_places(alike: Column) -> Column:
     return F.sort_array(_equal_to_a_neighbour(alike, lambda window: window["spelling"])["place"])
 
 
-def _equal_to_a_neighbour(items: Column, key) -> Column:
+def _equal_to_a_neighbour(items: Column, key: Callable[[Column], Column]) -> Column:
     def matches(item: Column, at: Column) -> Column:
         return key(item).isin(key(F.get(items, at - 1)), key(F.get(items, at + 1)))
 
