@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripclock.llm import language_id, licenses, packing, quality, sentence_pieces, token_counts
+from tripclock.llm import (
+    jaccard,
+    language_id,
+    language_model,
+    licenses,
+    neighbours,
+    packing,
+    quality,
+    sentence_pieces,
+    token_counts,
+)
 from tripclock.llm.tokenizing import tokenizer_path
 from tripclock.sources.inputs import read_table
 
@@ -21,6 +31,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "accepted")
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five nearest of all embeddings for each one whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(embeddings.where(F.col("vec_id") % 50 == 0), embeddings, 5)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents by chains of five-word Jaccard similarities of 0.8 or more."""
+    return jaccard.jaccard_components(read_table(spark, data_dir, "documents"))
+
+
 def token_length_histogram(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -62,6 +83,14 @@ def sentence_piece_digests(
     )
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model trained on four fifths of them."""
+    documents = read_table(spark, data_dir, "documents")
+    model = language_model.train_language_model(documents.where(~_held_out(5)))
+    scores = language_model.score_documents(documents, model)
+    return scores.select("doc_id", _held_out(5).alias("held_out"), *scores.columns[1:])
+
+
 def judged_against_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents with their quality verdicts, the trusted corpus being the well labelled."""
     model = quality.fit_quality_model(documents, quality.trusted_documents(documents, labels))
