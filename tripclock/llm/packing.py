@@ -9,10 +9,11 @@ Language Modeling" (2024). The pieces are then placed by repeating three distrib
 3. The gaps shrink by what they received, and the longest pieces for which there cannot be room open
    new sequences.
 
-The longest waiting length about halves with each sweep, so their number follows the capacity and
-not the corpus. Only a count per partition and one per length are collected.
+The longest waiting length falls geometrically, so the number of sweeps follows the capacity and not
+the corpus. Only a count per partition and one per length are collected.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -28,6 +29,7 @@ from tripclock.operators.frames import union_all
 
 _GAP, _WAITING, _PLACED = 1, -1, 0
 _ID_BYTES = 4
+_TINY = 32
 
 
 def cut_into_pieces(
@@ -116,14 +118,20 @@ class _Sizes:
         waiting = {size: count for kind, size, count in counts if kind == _WAITING}
         return cls(waiting, {size: count for kind, size, count in counts if kind == _GAP})
 
-    def without_room(self) -> int:
-        """How many of the longest pieces the gaps are sure not to take.
+    def without_room(self, capacity: int) -> int:
+        """How many of the longest pieces fit neither the gaps nor those that they would make.
 
-        Pieces of half the longest length or less are left to the gaps that these will make.
+        Clearly shorter pieces are left for the next sweep. Where there are no tiny pieces to fill
+        what remains, fitting well matters more, and fewer lengths are taken at once.
         """
-        longest = max(self.waiting, default=0)
-        lengths = range(max([longest, *self.gaps]), longest // 2, -1)
-        needed = [size * (self.waiting.get(size, 0) - self.gaps.get(size, 0)) for size in lengths]
+        longest, shortest = max(self.waiting, default=0), min(self.waiting, default=0)
+        shorter = longest // 2 if shortest * _TINY <= longest else longest * 3 // 4
+        gaps = Counter(self.gaps)
+        for size, count in self.waiting.items():
+            if size > shorter:
+                gaps[capacity % size] += count // (capacity // size)
+        lengths = range(max([longest, *gaps]), shorter, -1)
+        needed = [size * (self.waiting.get(size, 0) - gaps[size]) for size in lengths]
         excess, count = int(np.cumsum(needed).max(initial=0)), 0
         for size in lengths:
             taken = min(self.waiting.get(size, 0), max(0, -(-excess // size)))
@@ -216,7 +224,7 @@ def _open_sequences(state: DataFrame, capacity: int, first_id: int) -> tuple[Dat
     that still wait and the next free id.
     """
     sizes, rank = _Sizes.of(state), F.col("rank")
-    wanted, taken, ranked, next_id = sizes.without_room(), 0, 0, first_id
+    wanted, taken, ranked, next_id = sizes.without_room(capacity), 0, 0, first_id
     runs, waiting = {}, {}
     for size, count in sorted(sizes.waiting.items(), reverse=True):
         ranked, each = ranked + count, capacity // size
