@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.llm import license_catalog
+from tripclock.llm.columns import computed_once, restored, set_aside
 
 UNKNOWN = "Unknown"
 
-_SENTENCE_END = r"(?<=[.!?])\s+|\n[^\p{L}\p{N}\n]*\n"
+# A stop, unless it is that of "v. 2", or a line without letters and digits.
+_SENTENCE_END = r"[.!?](?<! [vV]\.)\s++|\n[^\p{L}\p{N}\n]*+\n"
 
 
 @dataclass(frozen=True)
@@ -51,11 +53,9 @@ def scan_licenses(
     A null or empty text has no sentences. Where two rules want the same sentences the earlier one
     wins. Rows are independent: repeated rows, other columns and empty tables pass through.
     """
-    whole = F.coalesce(F.col("row")[text], F.lit(""))
-    rows = documents.select(F.struct("*").alias("row"))
-    # A generator keeps the optimiser from copying each step into every use of it.
-    rows = rows.select("row", F.explode(F.array(_sentence_ids(whole, catalog))).alias("ids"))
-    rows = rows.select("*", F.explode(F.array(_matched(F.col("ids"), catalog))).alias("matched"))
+    rows = set_aside(documents, text=F.col(text))
+    rows = computed_once(rows, ids=_sentence_ids(F.col("text"), catalog))
+    rows = computed_once(rows, matched=_matched(F.col("ids"), catalog))
 
     categories = F.array(*map(F.lit, catalog.categories))
     strictest = F.get(F.array_intersect(categories, F.col("matched")["category"]), 0)
@@ -65,8 +65,7 @@ def scan_licenses(
         "licenses": F.array_distinct(F.col("matched")["license"]),
         "license_category": F.coalesce(strictest, unmatched),
     }
-    others = {name: F.col("row")[name] for name in documents.columns if name.lower() not in added}
-    return rows.select(*(column.alias(name) for name, column in (others | added).items()))
+    return restored(rows, documents, added)
 
 
 def normalised(sentence: Column) -> Column:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripclock.llm.columns import computed_once, restored, set_aside
 from tripclock.llm.execution import settled
 from tripclock.llm.words import WORD, words_of
 from tripclock.operators.frames import union_all
@@ -83,7 +84,7 @@ def fit_quality_model(
     counts = _count_ngrams(corpora, settings.buckets)
     log_ratios = _log_ratios(counts, F.col("most") + F.col("rest"), settings.smoothing)
 
-    unseen = _with_words(corpora["rest"].distinct(), F.col("text"))
+    unseen = _with_words(corpora["rest"].distinct())
     scores = _with_score(unseen, _log_ratios(counts, F.col("most"), settings.smoothing), settings.buckets)
     # Rounded scores have few distinct values, which bounds the state of the exact percentile.
     steps = F.percentile(F.floor(F.col("score") / _SCORE_STEP), [0.1, 0.5])
@@ -105,17 +106,17 @@ def judge_quality(documents: DataFrame, model: QualityModel, text: str = "text")
     A null text is an empty one: all counts are 0 and it is rejected. Rows are independent, so
     repeated rows get the same verdict, and other columns and empty tables pass through.
     """
-    words, whole = F.col("words"), F.coalesce(F.col("row")[text], F.lit(""))
-    rows = _with_words(documents.select(F.struct("*").alias("row")), whole)
-    rows = _computed(
+    words, whole = F.col("words"), F.coalesce("text", F.lit(""))
+    rows = _with_words(set_aside(documents, text=F.col(text)))
+    rows = computed_once(
         rows,
         windows=_hashed_windows(F.col("hashes")),
         lines=F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD)),
     )
-    rows = _computed(rows, by_hash=F.sort_array("windows"))
-    rows = _computed(rows, alike=_windows_hashed_alike(words, F.col("by_hash")))
-    rows = _computed(rows, repeats=_repeated_places(F.col("alike")))
-    rows = _computed(
+    rows = computed_once(rows, by_hash=F.sort_array("windows"))
+    rows = computed_once(rows, alike=_windows_hashed_alike(words, F.col("by_hash")))
+    rows = computed_once(rows, repeats=_repeated_places(F.col("alike")))
+    rows = computed_once(
         _with_score(rows, model.log_ratios, model.buckets),
         n_words=F.size(words),
         word_chars=F.length(F.array_join(words, "")),
@@ -130,23 +131,12 @@ def judge_quality(documents: DataFrame, model: QualityModel, text: str = "text")
     added["base_failed"] = (added["n_words"] < MIN_WORDS) | repetitive
     added["log_ratio"] = F.col("log_ratio")
     added["kept"] = ~added["base_failed"] & (added["log_ratio"] >= model.threshold)
-    others = {name: F.col("row")[name] for name in documents.columns if name.lower() not in added}
-    return rows.select(*(column.alias(name) for name, column in (others | added).items()))
+    return restored(rows, documents, added)
 
 
-def _computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a one-row generator, which the optimiser cannot see through.
-
-    It would otherwise copy their expressions into later filters, and into lambdas, where they would
-    be evaluated again for every word.
-    """
-    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))
-
-
-def _with_words(rows: DataFrame, text: Column) -> DataFrame:
-    rows = _computed(rows, words=words_of(text))
-    return _computed(rows, hashes=F.transform("words", lambda word: F.hash(word)))
+def _with_words(rows: DataFrame) -> DataFrame:
+    rows = computed_once(rows, words=words_of(F.col("text")))
+    return computed_once(rows, hashes=F.transform("words", lambda word: F.hash(word)))
 
 
 def _ngram_buckets(word: Column, following: Column, buckets: int) -> list[Column]:
@@ -159,7 +149,7 @@ def _count_ngrams(corpora: Mapping[str, DataFrame], buckets: int) -> DataFrame:
 
     def counts(name: str) -> DataFrame:
         following = F.slice("hashes", 2, F.size("hashes")).alias("following")
-        pairs = _with_words(corpora[name], F.col("text")).select(F.inline(F.arrays_zip("hashes", following)))
+        pairs = _with_words(corpora[name]).select(F.inline(F.arrays_zip("hashes", following)))
         ngrams = F.array(*_ngram_buckets(F.col("hashes"), F.col("following"), buckets))
         return pairs.select(F.explode(ngrams).alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
 
