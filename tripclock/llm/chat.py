@@ -13,8 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripclock.llm.execution import settled
 from tripclock.llm.template_compiler import FUNCTIONS, Output, as_text, fold, generate, run_loop, walk
 from tripclock.llm.template_syntax import Node, TemplateError, parse
+from tripclock.operators.joins import Lookup
 
 TAGS = {"turn_start": "<turn>", "text_start": "<text>", "turn_end": "</turn>"}
 
@@ -108,17 +110,21 @@ def format_conversations(
     """Render the rows (``conv_id``, ``turn``, ``role``, ``text``) of each conversation.
 
     Returns ``conv_id``, ``n_turns``, ``first_turn``, ``is_whole``, ``formatted`` and ``loss_spans``,
-    the code points of ``formatted`` under generation markers. A conversation is one row for each
-    range of ``part_turns`` turn numbers that it uses; such parts join up in the order of
-    ``first_turn``, the number of messages before them.
+    the code points of ``formatted`` under generation markers. A conversation is one row, unless
+    it has over ``part_turns`` messages. It then comes in parts, by ranges of turn numbers, which join
+    up in the order of ``first_turn``, the number of messages before them.
 
     Messages are ordered by turn, null last, and ties by role and text. Repeated rows are all
     rendered. A null role or text is empty, and the rows without an id are one conversation. No
     other column is read, and an empty table gives no rows.
     """
     template = template or ChatTemplate.tagged()
-    # As fields of a struct, null keys are equal to each other in joins too.
-    stretch = F.struct("conv_id", F.expr(f"turn DIV {part_turns:d}").alias("number"))
+    turns = turns.select("conv_id", "turn", "role", "text")
+    too_long = settled(turns.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    turns = Lookup.of(too_long, ["conv_id"]).attach(turns)
+    number = F.when(F.isnotnull("count"), F.expr(f"turn DIV {part_turns:d}"))
+    # Nulls inside a struct are equal, so one shuffle serves the window, the grouping and the join.
+    stretch = F.struct("conv_id", number.alias("number"))
     role, content = (F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     message = F.struct(role.alias("role"), content.alias("content"))
     rows = turns.select(stretch.alias("stretch"), "turn", message.alias("message"))

@@ -37,7 +37,7 @@ class PieceCodec:
 
     def __init__(self, model_file: str):
         model = SentencePieceProcessor(model_file=model_file)
-        self.end_id = model.eos_id()
+        self.end_id, self._unknown_id = model.eos_id(), model.unk_id()
         self._scores: dict[str, float] = {}
         self._packed_ids: dict[str, bytes] = {}
         self._byte_ids: dict[int, bytes] = {}
@@ -147,7 +147,8 @@ class PieceCodec:
             text = self._decode_runs(ids) if parted else str(content[: ends[-1]], "utf-8")
         except UnicodeDecodeError:
             text = self._decode_runs(ids)
-        return text if self._is_byte[ids[first]] else text.removeprefix(" ")
+        is_piece = not self._is_byte[ids[first]] and ids[first] != self._unknown_id
+        return text.removeprefix(" ") if is_piece else text
 
     def _decode_runs(self, ids: np.ndarray) -> str:
         """Decode each run of byte ids alone, with one replacement character per stray byte."""
