@@ -8,6 +8,7 @@ columns, whatever else they are called, and every stage accepts an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripclock.llm.columns import restored, set_aside
 from tripclock.llm.jaccard import drop_near_duplicates
 from tripclock.llm.language_id import fit_language_classifier, identify_languages
 from tripclock.llm.queries import judged_against_labels, packing_plan
@@ -17,8 +18,9 @@ from tripclock.sources.tables import Workspace
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, short, repetitive, or unlike those that ``labels`` calls good."""
-    judged = judged_against_labels(_wrapped(docs), read_table(spark, sf_dir, "labels"))
-    return judged.where("kept").select("document.*")
+    rows = set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    judged = judged_against_labels(rows, read_table(spark, sf_dir, "labels"))
+    return restored(judged.where("kept"), docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,8 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document whose own ``lang`` is null or wrong stays if its text is recognised.
     """
-    identified = identify_languages(_wrapped(docs), fit_language_classifier(docs))
-    return identified.where("accepted").select("document.*")
+    rows = set_aside(docs, text=F.col("text"))
+    return restored(identify_languages(rows, fit_language_classifier(docs)).where("accepted"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +60,3 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = workspace.table(name).replace(stage(spark, docs, sf_dir))
     return docs
-
-
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """Put each row into one column, where an operator's own columns cannot replace any of it."""
-    return docs.select("doc_id", "text", F.struct("*").alias("document"))
