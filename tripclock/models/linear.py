@@ -4,13 +4,14 @@ With tens of thousands of routes the normal equations are too large to solve dir
 iterative solver needs hundreds of passes. But an indicator's only effect is to fit its own rows'
 mean. So the rows are summarised per cell (pickup zone and route), the few remaining coefficients
 are solved from the variation within cells, and each cell then takes what is left of its mean
-(Frisch and Waugh, 1933; Lovell, 1963). That is two passes, and the level effects stay a table.
+(Frisch and Waugh, 1933; Lovell, 1963). That is two passes over the rows, and the cells' effects
+stay a table. Categories that cut across the cells are solved from counts; see ``level_effects``.
 """
 
 from __future__ import annotations
 
 import sys
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -19,21 +20,16 @@ from pyspark.sql import functions as F
 
 from tripclock.functions.numbers import clip
 from tripclock.models.feature_sets import FeatureSet
+from tripclock.models.level_effects import fit_level_effects
 from tripclock.operators.cleaning import fit_medians
-from tripclock.operators.encoding import attach_level_values, frequent_levels
+from tripclock.operators.encoding import attach_level_values
 from tripclock.operators.frames import checkpointed, small_frame, union_all
 from tripclock.operators.joins import Lookup
 from tripclock.operators.moments import Moments, pairwise_moments
-from tripclock.operators.tasks import concurrently
 from tripclock.schema import TARGET, UNKNOWN
 
 EFFECTS_SCHEMA = "feature string, level string, coefficient double"
 
-_MOST_INDICATOR_COLUMNS = 100
-
-# Fitting in turns ends once a turn explains less than this share of the target's variance.
-_CONVERGED = 1e-6
-
 # A difference from a mean below this share of the mean is the mean's own rounding error.
 _ROUNDING_ERROR = 1e-9
 
@@ -54,54 +50,20 @@ class LinearModel:
     @classmethod
     def fit(cls, rows: DataFrame, features: FeatureSet) -> LinearModel:
         """Needs at least one feature in ``features.many_levels``."""
-        levels = frequent_levels(rows, features.few_levels, _MOST_INDICATOR_COLUMNS + 1)
-        for name, found in levels.items():
-            if len(found) > _MOST_INDICATOR_COLUMNS:
-                return cls._fit_in_turns(rows, features, name)
-        small_levels = [(name, level) for name, found in levels.items() for level in found]
-        terms = [_number(name) for name in features.numeric]
-        terms += [F.equal_null(name, F.lit(level)).cast("double") for name, level in small_levels]
-        cell, measured = list(features.many_levels), [f"x{i}" for i in range(len(terms))] + [TARGET]
-        design = rows.select(*cell, *terms, TARGET).toDF(*cell, *measured)
-        solved, remainders, fit_rows = _fit_within_cells(design, cell, measured)
+        cell = list(features.many_levels)
+        slopes, crossing_effects, remainders, fit_rows = _fit_within_cells(rows, features)
 
         # The intercept is all that an unseen level gets, so it is the typical cell's remainder.
         intercept = fit_medians(remainders, ["remainder"])["remainder"]
         leftovers = remainders.withColumn("coefficient", F.col("remainder") - intercept)
-        slopes, small = np.split(solved, [len(features.numeric)])
-        listed = [(*level, value) for level, value in zip(small_levels, small.tolist())]
-        small_effects = small_frame(rows.sparkSession, listed, EFFECTS_SCHEMA)
         return cls(
             features,
             fit_rows,
             intercept,
             dict(zip(features.numeric, slopes.tolist())),
-            checkpointed(union_all([small_effects, *_share_out(leftovers, cell)])),
+            checkpointed(union_all([crossing_effects, *_share_out(leftovers, cell)])),
         )
 
-    @classmethod
-    def _fit_in_turns(cls, rows: DataFrame, features: FeatureSet, name: str) -> LinearModel:
-        """For a second category with many levels: fit it and the rest in turns (backfitting)."""
-        rest = replace(features, few_levels=[n for n in features.few_levels if n != name])
-        least_gain = rows.agg(F.var_pop(TARGET) * F.count("*") * _CONVERGED).first()[0]
-        effects, shift = small_frame(rows.sparkSession, [], EFFECTS_SCHEMA), F.avg("_residual")
-        while True:
-            adjusted = attach_level_values(rows, effects, "coefficient", {name: "_own"})
-            adjusted = adjusted.withColumn(TARGET, F.col(TARGET) - _number("_own"))
-            model = cls.fit(adjusted, rest)
-            turn = checkpointed(
-                model.predict(adjusted, "_rest")
-                .withColumn("_residual", F.col(TARGET) - F.col("_rest"))
-                .groupBy(F.lit(name).alias("feature"), F.col(name).alias("level"))
-                .agg(
-                    (F.max(_number("_own")) + shift).alias("coefficient"),
-                    (F.count("*") * shift * shift).alias("gain"),
-                )
-            )
-            effects = turn.drop("gain")
-            if not 0 < least_gain < turn.agg(F.sum("gain")).first()[0]:
-                return replace(model, features=features, effects=model.effects.union(effects))
-
     def predict(self, features: DataFrame, column: str) -> DataFrame:
         """Add the prediction, which is always finite. A level never seen adds nothing."""
         targets = {name: f"_effect_{name}" for name in self.features.categorical}
@@ -121,47 +83,64 @@ def _weighted_sum(constant: float, weights: dict[str, float]) -> Column:
 
 
 def _fit_within_cells(
-    design: DataFrame, cell: list[str], columns: list[str]
-) -> tuple[np.ndarray, DataFrame, int]:
-    """The coefficients, each cell's mean ``remainder`` under them, and the number of rows."""
-    means = {name: f"mean_{name}" for name in columns}
-    averages = (F.avg(name).alias(mean) for name, mean in means.items())
-    cells = checkpointed(design.groupBy(*cell).agg(F.count("*").alias("rows"), *averages))
-    deviations = (
-        f"if(abs({name} - {mean}) > {_ROUNDING_ERROR} * abs({mean}), {name} - {mean}, 0) AS {name}"
-        for name, mean in means.items()
-    )
-    centred = Lookup.of(cells, cell).attach(design).selectExpr(*deviations)
-    steps = {
-        "within": partial(pairwise_moments, centred, columns),
-        "between": partial(pairwise_moments, cells, list(means.values()), weight="rows"),
+    rows: DataFrame, features: FeatureSet
+) -> tuple[np.ndarray, DataFrame, DataFrame, int]:
+    """The slopes, the crossing effects, each cell's mean ``remainder`` and the number of rows."""
+    cell, crossing = list(features.many_levels), list(features.few_levels)
+    columns = [f"x{i}" for i in range(len(features.numeric))] + [TARGET]
+    design = rows.select(*cell, *crossing, *map(_number, features.numeric), TARGET)
+    design = design.toDF(*cell, *crossing, *columns)
+    averages = (F.avg(name).alias(name) for name in columns)
+    groups = checkpointed(design.groupBy(*cell, *crossing).agg(F.count("*").alias("rows"), *averages))
+
+    def pooled(parts: DataFrame) -> DataFrame:
+        means = (F.expr(f"sum({name} * rows) / sum(rows) AS mean_{name}") for name in columns)
+        return checkpointed(parts.groupBy(*cell).agg(F.sum("rows").alias("cell_rows"), *means))
+
+    cell_means = Lookup.of(pooled(groups), cell)
+    deviations = {
+        name: f"if(abs({name} - mean_{name}) > {_ROUNDING_ERROR} * abs({name}), {name} - mean_{name}, 0)"
+        for name in columns
     }
-    within, between = concurrently(design.sparkSession, steps).values()
-    if not between.weights.any():
+    centred = cell_means.attach(design).selectExpr(*(f"{d} AS {n}" for n, d in deviations.items()))
+    within = pairwise_moments(centred, columns)
+    if not within.weights.any():
         raise ValueError("There is no row to fit the model on")
-    solved = _solve(within, between)
-    remainder = _weighted_sum(0.0, dict(zip(means.values(), [*(-solved).tolist(), 1.0])))
-    return solved, cells.select(*cell, remainder.alias("remainder")), int(between.weights[0, 0])
 
-
-def _solve(within: Moments, between: Moments) -> np.ndarray:
-    """The coefficients of all columns but the last, which is the target.
-
-    The variation within cells decides the fit. A column that has none, such as a traffic flag,
-    could take any coefficient; it gets the one that best explains the differences between cells,
-    because that one also serves routes never seen. Constant columns get 0.
-    """
-    solved = np.zeros(len(within.products) - 1)
-    undecided = np.ones(len(solved), bool)
-    for moments in (within, between):
-        spread = np.sqrt(moments.products.diagonal())
-        varying = (moments.lows < moments.highs).diagonal() & (0 < spread) & (spread < np.inf)
-        used, known = np.flatnonzero(undecided & varying[:-1]), np.flatnonzero(~undecided)
-        products = moments.products[used] / spread[used, None]
-        remaining = products[:, -1] - products[:, known] @ solved[known]
-        scaled = np.linalg.lstsq(products[:, used] / spread[used], remaining, rcond=_NEGLIGIBLE)[0]
-        solved[used], undecided[used] = scaled / spread[used], False
-    return solved
+    varying = _varying(within)
+    slopes_for = partial(_solve, within, varying)
+    summed = (f"rows * {deviation} AS {name}" for name, deviation in deviations.items())
+    summed = cell_means.attach(groups).selectExpr(*cell, *crossing, "rows", *summed)
+    listed, explained = fit_level_effects(summed, cell, crossing, columns, within.products, slopes_for)
+    slopes = slopes_for(within.products[:-1, -1] - explained)
+
+    effects = small_frame(rows.sparkSession, listed, EFFECTS_SCHEMA)
+    targets = {name: f"_effect_{name}" for name in crossing}
+    rest = _weighted_sum(0.0, {TARGET: 1.0} | dict.fromkeys(targets.values(), -1.0))
+    cells = pooled(attach_level_values(groups, effects, "coefficient", targets).withColumn(TARGET, rest))
+
+    # A column that is constant within cells, such as a traffic flag, could take any slope. It gets
+    # the one that best explains the differences between cells, which also serves routes never seen.
+    means = [f"mean_{name}" for name in columns]
+    between = pairwise_moments(cells, means, weight="cell_rows")
+    slopes += _solve(between, _varying(between) & ~varying, between.products[:-1] @ [*-slopes, 1])
+    remainder = _weighted_sum(0.0, dict(zip(means, [*(-slopes).tolist(), 1.0])))
+    return slopes, effects, cells.select(*cell, remainder.alias("remainder")), int(within.weights[0, 0])
+
+
+def _varying(moments: Moments) -> np.ndarray:
+    """Which columns, the last one apart, vary by more than a rounding error."""
+    lows, highs, squares = (m.diagonal() for m in (moments.lows, moments.highs, moments.products))
+    return ((highs - lows > _ROUNDING_ERROR * abs(highs)) & (0 < squares) & (squares < np.inf))[:-1]
+
+
+def _solve(moments: Moments, used: np.ndarray, target_products: np.ndarray) -> np.ndarray:
+    """The least-squares slopes of the ``used`` columns; the others get 0."""
+    products = moments.products[:-1, :-1][used][:, used]
+    spread, slopes = np.sqrt(products.diagonal()), np.zeros(len(used))
+    scaled = products / spread / spread[:, None], target_products[used] / spread
+    slopes[used] = np.linalg.lstsq(*scaled, rcond=_NEGLIGIBLE)[0] / spread
+    return slopes
 
 
 def _share_out(leftovers: DataFrame, cell: list[str]) -> list[DataFrame]:
