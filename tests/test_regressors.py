@@ -1,5 +1,6 @@
 """The two distributed learners against single-process versions of the same methods."""
 
+from contextlib import contextmanager
 from dataclasses import replace
 
 import numpy as np
@@ -7,9 +8,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tripclock.models import blocks, passes
 from tripclock.models.boosting import BoostedTrees, grow
 from tripclock.models.feature_sets import CLEANED, EXTERNAL, PROCESSED, FeatureSet, TrainingSet
 from tripclock.models.linear import LinearModel
+from tripclock.models.passes import LEAST_TASK_ROWS, SUMMARY_LIMIT
 from tripclock.operators.enrichment import prepare_all
 from tripclock.schema import TARGET
 from tripclock.settings import DEFAULTS, HUBER, SQUARED, BoostingSettings
@@ -39,18 +42,37 @@ def predictions(model, frame):
     return model.predict(frame, "predicted").toPandas().predicted.to_numpy()
 
 
+@contextmanager
+def spread_over_tasks(spark, merged_on_executors=False):
+    """Make a few thousand rows take the way of a large table."""
+    options = {LEAST_TASK_ROWS: "1000"} | ({SUMMARY_LIMIT: "0"} if merged_on_executors else {})
+    for key, value in options.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in options:
+            spark.conf.unset(key)
+
+
 def plain_boosting(rows, settings):
-    """Friedman's algorithm with exhaustive split search and exact quantiles."""
-    tests = [rows[name] <= value for name in TOY.numeric for value in range(23)]
-    tests = np.array(tests + [rows.place == level for level in "abcd"])
+    """Friedman's algorithm with exhaustive split search: the predictions and the importances."""
+    tests = [(name, rows[name] <= value) for name in TOY.numeric for value in np.unique(rows[name])]
+    tests += [("place", rows.place == level) for level in np.unique(rows.place)]
+    names, tests = [name for name, _ in tests], np.array([test for _, test in tests], float)
+    importances = dict.fromkeys(TOY.columns, 0.0)
 
     def leaves(inside, gradients, depth):
-        n, right = inside.sum(), (tests & inside).sum(axis=1)
-        excess = (tests & inside) @ gradients - right * gradients[inside].mean()
-        gains = excess**2 / np.maximum(right * (n - right), 1)
-        if not depth or gains.max() < 1e-9:
+        if not depth:
             return [inside]
-        sides = tests[gains.argmax()], ~tests[gains.argmax()]
+        n, right = inside.sum(), tests @ inside
+        excess = tests @ (gradients * inside) - right * gradients[inside].mean()
+        gains = n * excess**2 / np.where(right % n, right * (n - right), np.inf)
+        if gains.max() < 1e-9:
+            return [inside]
+        first_of_the_best = np.argmax(gains > gains.max() * (1 - 1e-12))
+        importances[names[first_of_the_best]] += gains.max()
+        sides = tests[first_of_the_best] == 1, tests[first_of_the_best] == 0
         return [leaf for side in sides for leaf in leaves(inside & side, gradients, depth - 1)]
 
     target = rows[TARGET].to_numpy()
@@ -63,25 +85,35 @@ def plain_boosting(rows, settings):
             median = np.median(residuals[leaf])
             step = median + (residuals[leaf] - median).clip(-limit, limit).mean()
             predicted[leaf] += settings.learning_rate * step
-    return predicted
+    return predicted, {name: gain / sum(importances.values()) for name, gain in importances.items()}
 
 
-@pytest.mark.parametrize("loss", [HUBER, SQUARED])
-def test_trees_grown_one_by_one_match_the_plain_algorithm(spark, toy, loss):
-    settings = BoostingSettings(trees=5, max_depth=2, loss=loss, overlap_trees=False)
-    frame = spark.createDataFrame(toy)
-    expected = plain_boosting(toy, settings)
-    difference = predictions(fit_trees(frame, settings), frame) - expected
-    assert abs(difference).mean() < 0.01 * expected.std()
+def with_continuous_features(toy):
+    chance, rows = np.random.default_rng(5), toy.head(1500)
+    return rows.assign(km=rows.km + chance.random(1500), noise=chance.lognormal(size=1500))
 
 
-def test_overlapping_trees_fit_as_well_as_the_plain_algorithm(spark, toy):
-    settings, frame = BoostingSettings(trees=100, max_depth=3), spark.createDataFrame(toy)
+@pytest.mark.parametrize("loss", [HUBER, SQUARED])
+def test_trees_match_the_plain_algorithm_despite_an_extreme_outlier(spark, toy, loss):
+    rows = with_continuous_features(toy)
+    rows.loc[7, TARGET] = 1e8
+    settings = BoostingSettings(trees=8, learning_rate=0.3, max_depth=2, loss=loss, bins=2**30)
+    frame = spark.createDataFrame(rows)
+    with spread_over_tasks(spark):
+        ensemble = fit_trees(frame, settings)
+    expected, importances = plain_boosting(rows, settings)
+    assert predictions(ensemble, frame) == pytest.approx(expected, abs=1e-4 if loss == HUBER else 0.1)
+    assert ensemble.importances() == pytest.approx(importances, abs=1e-6)
+
+
+def test_binned_trees_fit_as_well_as_the_plain_algorithm(spark, toy):
+    rows, settings = with_continuous_features(toy), BoostingSettings(trees=100, max_depth=3)
+    frame = spark.createDataFrame(rows)
     ensemble = fit_trees(frame, settings)
-    both = predictions(ensemble, frame), plain_boosting(toy, settings)
-    errors = [abs(predicted - toy[TARGET]).mean() for predicted in both]
+    both = predictions(ensemble, frame), plain_boosting(rows, settings)[0]
+    errors = [abs(predicted - rows[TARGET]).mean() for predicted in both]
     assert errors[0] == pytest.approx(errors[1], rel=0.02)
-    assert {tree.depth for tree in ensemble.trees} == {3}
+    assert {len(tree["values"]) for tree in ensemble.trees} == {8}
 
     shares = ensemble.importances()
     assert sorted(shares, key=shares.get) == ["noise", "place", "hour", "km"]
@@ -90,28 +122,47 @@ def test_overlapping_trees_fit_as_well_as_the_plain_algorithm(spark, toy):
     assert np.isfinite(predictions(ensemble, unseen)).all()
 
 
-def test_trees_do_not_depend_on_layout_stops_or_lost_caches(spark, toy):
-    settings, many = BoostingSettings(trees=24), pd.concat([toy] * 25)
-    whole = fit_trees(spark.createDataFrame(many), settings)
+def test_a_rare_level_and_the_far_tail_are_learned(spark):
+    chance, n = np.random.default_rng(3), 30_000
+    rows = pd.DataFrame({"km": 20 * chance.random(n), "hour": 0.0, "noise": 0.0})
+    rows["place"] = chance.integers(0, 1500, n).astype(str)
+    rows.loc[:3, "place"] = "rare"
+    rows.loc[10:14, "km"], rows.loc[15:19, "km"] = 25 + chance.random(5), 90 + chance.random(5)
+    rows[TARGET] = 600 + 2400 * (rows.place == "rare") + 900 * (rows.km > 22) + 3000 * (rows.km > 50)
+    settings = BoostingSettings(trees=8, learning_rate=0.5, max_depth=2, loss=SQUARED)
+    ensemble = fit_trees(spark.createDataFrame(rows), settings)
+    predicted = predictions(ensemble, spark.createDataFrame(rows.head(25)))
+    assert predicted == pytest.approx(rows[TARGET].head(25).to_numpy(), rel=0.05)
+
+
+def test_trees_do_not_depend_on_layout_stops_or_lost_caches(spark, toy, monkeypatch):
+    settings = BoostingSettings(trees=12)
+    whole = fit_trees(spark.createDataFrame(toy), settings)
 
     def lose_every_cached_block():
         for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
             rdd.unpersist(True)
 
-    shuffled = spark.createDataFrame(many.sample(frac=1, random_state=0)).repartition(5)
-    stopped = fit_trees(shuffled, settings, stop_after=12)
-    assert len(stopped.trees) == 12
+    for name, value in {"_PASSES_PER_REFRESH": 8, "_REFRESHES_PER_CHECKPOINT": 2, "_FAN_IN": 2}.items():
+        monkeypatch.setattr(passes, name, value)
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 300)
+    shuffled = spark.createDataFrame(toy.sample(frac=1, random_state=0)).repartition(5)
+    with spread_over_tasks(spark, merged_on_executors=True):
+        stopped = fit_trees(shuffled, settings, stop_after=3)
+    assert len(stopped.trees) == 3
     resumed = BoostedTrees.from_json(stopped.to_json())
-    grow(shuffled, [resumed], after_pass=lose_every_cached_block)
+    with spread_over_tasks(spark):
+        grow(shuffled, [resumed], after_pass=lose_every_cached_block)
     assert resumed == whole
 
 
 def test_ensembles_grown_together_equal_those_grown_alone(spark, toy):
-    frame, base = spark.createDataFrame(toy), BoostingSettings(trees=12)
+    frame, base = spark.createDataFrame(toy), BoostingSettings(trees=6)
     candidates = [base, replace(base, loss=SQUARED), replace(base, max_depth=8)]
     first = BoostedTrees.begin(frame, TOY, base)
     together = [first.begin_again(settings) for settings in candidates]
-    grow(frame, together)
+    with spread_over_tasks(spark):
+        grow(frame, together)
     assert together == [fit_trees(frame, settings) for settings in candidates]
 
 
@@ -147,7 +198,7 @@ def test_linear_fit_reaches_the_least_squared_error(spark, awkward_dir, features
 
 
 def test_linear_fit_with_a_second_large_category(spark, toy):
-    station = np.random.default_rng(2).integers(0, 150, len(toy))
+    station = np.random.default_rng(2).integers(0, 900, len(toy))
     rows = toy.assign(station=station.astype(str), **{TARGET: toy[TARGET] + 9.0 * station})
     frame, features = spark.createDataFrame(rows), replace(TOY, few_levels=["station"])
     scored = LinearModel.fit(frame, features).predict(frame, "predicted")

@@ -1,85 +1,64 @@
-"""Choosing the bins that boosted trees split on. No sample is involved, so it is repeatable."""
+"""Choosing where boosted trees may split numbers. No sample is involved, so it is repeatable."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.operators.encoding import frequent_levels
 from tripclock.operators.quantiles import Distribution, column_distributions
-from tripclock.operators.tasks import concurrently
 
 _SMALLEST_SLICE_TO_CUT = 32
+_TAIL_BINS_PER_DOUBLING = 4
 
 
 @dataclass(frozen=True)
 class Bins:
-    """Per numeric feature the borders of its bins; per text feature the levels with a bin each.
-
-    All other levels of a text feature, whether rare or never seen, share one more bin.
-    """
+    """The borders of each numeric feature's bins, and the text features, which need none."""
 
     edges: dict[str, list[float]]
-    levels: dict[str, list[str]]
+    texts: list[str]
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], max_bins: int
+        cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], bins: int
     ) -> Bins:
-        """Numeric bins hold about equally many rows, and the most frequent levels get their own."""
+        """Cut each number into ``bins`` equally full bins, and more finely where it is sparse."""
 
         def crowded(column: Distribution) -> list[int]:
-            most = max(column.count / max_bins, _SMALLEST_SLICE_TO_CUT)
+            most = max(column.count / bins, _SMALLEST_SLICE_TO_CUT)
             return np.flatnonzero(column.rows > most).tolist()
 
-        steps = {
-            "numeric": partial(column_distributions, rows, numeric, crowded),
-            "text": partial(frequent_levels, rows, categorical, max_bins - 1),
-        }
-        found, levels = concurrently(rows.sparkSession, steps).values()
-        return cls({name: _edges(column, max_bins) for name, column in found.items()}, levels)
+        found = column_distributions(rows, numeric, crowded, slices_per_doubling=bins)
+        return cls({name: _edges(column, bins) for name, column in found.items()}, list(categorical))
 
     @property
     def features(self) -> list[str]:
-        return [*self.edges, *self.levels]
-
-    @property
-    def sizes(self) -> list[int]:
-        return [len(entries) + 1 for entries in (*self.edges.values(), *self.levels.values())]
-
-    @cached_property
-    def candidates(self) -> tuple[list[list[int]], np.ndarray]:
-        """One possible split per bin, and where its range starts among the bins of all features.
-
-        A numeric feature sends all its bins up to that one to the right, a text feature only that.
-        """
-        splits = [
-            [feature, 0 if feature < len(self.edges) else last, last]
-            for feature, size in enumerate(self.sizes)
-            for last in range(size)
-        ]
-        return splits, np.array([at - last + first for at, (_, first, last) in enumerate(splits)])
+        return [*self.edges, *self.texts]
 
     @property
-    def tables(self) -> tuple[list, list]:
-        """The edges and levels as ``blocks.encode`` takes them."""
-        return list(map(np.array, self.edges.values())), list(self.levels.values())
+    def edge_arrays(self) -> list[np.ndarray]:
+        return list(map(np.array, self.edges.values()))
 
     def inputs(self) -> list[Column]:
-        return [F.col(name).cast("double") for name in self.edges] + list(map(F.col, self.levels))
+        """The columns that ``blocks.encode`` takes."""
+        hashed = [F.xxhash64(name).alias(name) for name in self.texts]
+        return [F.col(name).cast("double") for name in self.edges] + hashed
 
 
-def _edges(column: Distribution, max_bins: int) -> list[float]:
+def _edges(column: Distribution, bins: int) -> list[float]:
     gaps = column.highs[:-1] / 2 + column.lows[1:] / 2
-    if len(gaps) < max_bins:
+    if len(gaps) < bins:
         return gaps.tolist()
     # A very frequent value weighs as one bin, so that it does not use up the others' bins.
-    running = np.minimum(column.rows, column.count / max_bins).cumsum()
-    wanted = np.arange(1, max_bins) * (running[-1] / max_bins)
-    after = np.searchsorted(running, wanted).clip(max=len(gaps) - 1)
-    return gaps[np.unique(after)].tolist()
+    running = np.minimum(column.rows, column.count / bins).cumsum()
+    equally_full = np.arange(1, bins) * (running[-1] / bins)
+    # Towards both ends the bins shrink down to single rows, and none spans much of the range.
+    tail = np.exp2(np.arange(0, np.log2(equally_full[0]) + 2, 1 / _TAIL_BINS_PER_DOUBLING))
+    by_rank = np.searchsorted(running, np.concatenate([equally_full, tail, running[-1] - tail]))
+    shares = np.linspace(0, 1, bins // 4)
+    by_value = np.searchsorted(gaps, gaps[0] * (1 - shares) + gaps[-1] * shares)
+    return gaps[np.unique(np.concatenate([by_rank, by_value]).clip(max=len(gaps) - 1))].tolist()

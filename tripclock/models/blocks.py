@@ -1,157 +1,68 @@
-"""What a task does with its own rows during boosting and scoring.
+"""How a task holds its rows during boosting and scoring, and how they pass through a tree.
 
-Rows are held as blocks of byte-sized bin codes, one array row per feature. A tree is a complete
-binary tree in level order: ``splits[node]`` is (feature, first code, last code), and a row goes
-right if its code lies in that range.
+Every value of a feature is a 64-bit *key*: the feature's number, and below it the bin of a number
+or the hash of a level. So no list of levels is needed, and any number of them can be told apart.
+A tree is complete and in level order. Each split is the lowest and the highest key that go right.
 """
 
-import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
-from itertools import cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tripclock.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BLOCK_ROWS = 2**15
+VALUE_BITS = 56
+NO_SPLIT = [1, 0]
 
-# Gradients are whole numbers up to this size. Their sums are then exact, and the model is the same
-# for any row order and partitioning.
-GRADIENT_STEPS = 2**15
+# A block is a pair: per feature the sorted keys that occur in it, and each row's place among them.
+BLOCK_ROWS = 2**16
+Block = tuple[list[np.ndarray], np.ndarray]
 
-# Residuals are counted in buckets that widen with size: about 4% each, up to 8,192 spreads.
-_BUCKETS_PER_DOUBLING, _LAST_BUCKET, _UNITS_PER_SPREAD = 16, 256, 8
-_BUCKETS = 2 * _LAST_BUCKET + 1
 
-# A row's weight is its gradient plus this, so one bincount yields both the sum and the count.
-_ROW_MARK = 4.0 * BLOCK_ROWS * GRADIENT_STEPS
+def encode(columns: Sequence[pa.Array], edges: Sequence[np.ndarray]) -> Block:
+    """A block of the numeric columns, which have ``edges``, and then the hashed text ones."""
+    keys, codes = [], []
+    for feature, column in enumerate(columns):
+        values = column.to_numpy(zero_copy_only=False)
+        values = np.searchsorted(edges[feature], values) if feature < len(edges) else values
+        distinct, places = np.unique(values & (2**VALUE_BITS - 1), return_inverse=True)
+        keys.append(distinct + (feature << VALUE_BITS))
+        codes.append(places)
+    return keys, np.array(codes, np.min_scalar_type(max(map(len, keys)) - 1))
 
 
-def encode(columns: Sequence[pa.Array], edges: Sequence, levels: Sequence) -> np.ndarray:
-    """Bin codes of the numeric columns, then the text ones. Unlisted levels share a last code."""
-    numbers, texts = columns[: len(edges)], columns[len(edges) :]
-    codes = [np.searchsorted(e, c.to_numpy(zero_copy_only=False)) for c, e in zip(numbers, edges)]
-    for column, known in zip(texts, levels):
-        places = pc.index_in(column, pa.array(known, column.type))
-        codes.append(places.fill_null(len(known)).to_numpy())
-    return np.array(codes, dtype=np.uint8)
-
-
-def pack(batches: Iterable[pa.RecordBatch], edges: Sequence, levels: Sequence) -> Iterator:
-    """Regroup batches of features and a last target column into encoded blocks."""
-
-    def block(table: pa.Table) -> pa.RecordBatch:
-        *features, target = (column.combine_chunks() for column in table.columns)
-        codes = encode(features, edges, levels).tobytes()
-        return pa.record_batch({"codes": [codes], "target": [target.to_numpy().tobytes()]})
-
+def full_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     waiting = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         waiting = table if waiting is None else pa.concat_tables([waiting, table])
         while len(waiting) >= BLOCK_ROWS:
-            yield block(waiting[:BLOCK_ROWS])
+            yield waiting[:BLOCK_ROWS]
             waiting = waiting[BLOCK_ROWS:]
     if waiting:
-        yield block(waiting)
-
+        yield waiting
 
-def unpack(packed: Sequence[bytes], start: float) -> tuple[np.ndarray, list[np.ndarray]]:
-    """A packed block's codes, and a list with its residuals under a constant prediction."""
-    target = np.frombuffer(packed[1], np.float64)
-    return np.frombuffer(packed[0], np.uint8).reshape(-1, len(target)), [target - start]
 
-
-def descend(codes: np.ndarray, splits: Sequence[Sequence[int]]) -> np.ndarray:
+def descend(block: Block, splits: Sequence[Sequence[int]]) -> np.ndarray:
     """For each row, the leaf it reaches, counted from the left."""
+    keys, codes = block
     place = np.zeros(codes.shape[1], np.uint8)
     for depth in range(len(splits).bit_length()):
         right = np.zeros(len(place), bool)
-        for node, (feature, first, last) in enumerate(splits[2**depth - 1 : 2 ** (depth + 1) - 1]):
-            if first <= last:
-                right |= (place == node) & (codes[feature] - first <= last - first)
+        for node, (low, high) in enumerate(splits[2**depth - 1 : 2 ** (depth + 1) - 1]):
+            feature = low >> VALUE_BITS
+            first, end = keys[feature].searchsorted((low, high + 1)).tolist()
+            if first < end:
+                right |= (place == node) & (codes[feature] - first < end - first)
         place += place + right
     return place
 
 
-def subtract(codes: np.ndarray, residuals: np.ndarray, trees: Iterable) -> np.ndarray:
-    """The residuals left after some more trees, each given as (splits, leaf values)."""
-    for splits, values in trees:
-        residuals = residuals - np.take(values, descend(codes, splits))
+def subtract(block: Block, residuals: np.ndarray, trees: Iterable[dict]) -> np.ndarray:
+    """The residuals left after some more trees."""
+    for tree in trees:
+        residuals = residuals - np.take(tree["values"], descend(block, tree["splits"]))
     return residuals
-
-
-def bucket_value(bucket: np.ndarray | float, spread: float) -> np.ndarray:
-    """The residual at a signed, possibly fractional, bucket number."""
-    growth = np.exp2(np.abs(bucket) / _BUCKETS_PER_DOUBLING)
-    return np.sign(bucket) * (growth - 1) * spread / _UNITS_PER_SPREAD
-
-
-def count_residuals(codes: np.ndarray, residuals: np.ndarray, splits, spread: float) -> np.ndarray:
-    """Rows per leaf and residual bucket, the middle bucket being that of zero."""
-    size = np.log2(np.abs(residuals) * (_UNITS_PER_SPREAD / spread) + 1) * _BUCKETS_PER_DOUBLING
-    bucket = np.copysign(np.minimum(np.rint(size), _LAST_BUCKET), residuals).astype(np.intp)
-    cell = descend(codes, splits).astype(np.intp) * _BUCKETS + bucket + _LAST_BUCKET
-    return np.bincount(cell, minlength=(len(splits) + 1) * _BUCKETS).reshape(-1, _BUCKETS)
-
-
-def bundle_features(bins: Sequence[int]) -> list[list[int]]:
-    """Groups of features whose bins combine into one byte, so that one count serves a group."""
-    bundles = []
-    for feature in sorted(range(len(bins)), key=lambda f: -bins[f]):
-        fitting = [b for b in bundles if math.prod(bins[f] for f in (*b, feature)) <= 256]
-        if fitting:
-            fitting[-1].append(feature)
-        else:
-            bundles.append([feature])
-    return bundles
-
-
-def sum_gradients(
-    codes: np.ndarray, residuals: np.ndarray, growing: Sequence, bins: Sequence[int], limit: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Rows, and their summed clipped gradients, per leaf of the growing trees and feature bin."""
-    weights = np.rint(np.clip(residuals / limit, -1, 1) * GRADIENT_STEPS) + _ROW_MARK
-    starts = np.cumsum([0, *(len(splits) + 1 for splits in growing)])
-    places = [descend(codes, splits) * np.uint16(256) for splits in growing]
-    per_feature = {}
-    for bundle in bundle_features(bins):
-        shape = [bins[feature] for feature in bundle]
-        joint = reduce(lambda code, f: code * bins[f] + codes[f], bundle[1:], codes[bundle[0]])
-        totals = np.empty((starts[-1], 256))
-        for place, (start, end) in zip(places, pairwise(starts)):
-            counted = np.bincount(place + joint, weights, (end - start) * 256)
-            totals[start:end] = counted.reshape(-1, 256)
-        totals = totals[:, : math.prod(shape)].reshape(-1, *shape)
-        for axis, feature in enumerate(bundle, 1):
-            per_feature[feature] = np.einsum(totals, range(totals.ndim), [0, axis])
-    packed = np.hstack([per_feature[feature] for feature in range(len(bins))])
-    rows = np.rint(packed / _ROW_MARK)
-    return rows.astype(np.uint16), (packed - rows * _ROW_MARK).astype(np.int32)
-
-
-def refresh(block: tuple, new_trees: Sequence[list]) -> tuple:
-    """The block with each ensemble's residuals brought up to date. At first they all share one."""
-    codes, stored = block
-    return codes, [subtract(codes, *pair) for pair in zip(cycle(stored), new_trees)]
-
-
-def measure(block: tuple, bins: Sequence[int], orders: Sequence[dict]) -> list[list[np.ndarray]]:
-    """Per ensemble, the histograms of one block that its next step needs."""
-    codes, stored = block
-    found = []
-    for earlier, order in zip(stored, orders, strict=True):
-        residuals = subtract(codes, earlier, order["new_trees"])
-        by_leaf = count_residuals(codes, residuals, order["full_grown"], order["spread"])
-        by_bin = sum_gradients(codes, residuals, order["growing"], bins, order["limit"])
-        found.append([by_leaf.astype(np.uint16), *by_bin])
-    return found
-
-
-def add_measures(a: list, b: list) -> list[list[np.ndarray]]:
-    return [[np.add(x, y, dtype=np.int64) for x, y in zip(xs, ys)] for xs, ys in zip(a, b)]

@@ -1,125 +1,89 @@
 """Gradient-boosted regression trees under Huber or squared loss (Friedman, 2001).
 
-MLlib's boosting has no Huber loss and cannot be continued, so trees are grown here from histograms
-that Spark sums over the cached training rows. The rows never move; a pass shuffles only histograms,
-whose size does not depend on the data's.
-
-A tree needs one pass for its threshold, one per level and one for its leaf values. With
-``overlap_trees`` consecutive trees share their passes: each pass finishes the oldest tree and adds
-a level to each of the next ``max_depth``, so 300 trees take 305 passes instead of 1,800. Splits are
-then chosen on residuals a few trees old, while every tree's Huber threshold and leaf values still
-come from the residuals of all the trees before it.
+MLlib's boosting has no Huber loss and cannot be continued, so trees are grown here from sparse
+histograms that Spark sums over the cached training rows. A tree takes one pass per level, and
+about two for its leaf values. Every level of a text feature can be split on; numbers are binned.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from itertools import islice
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.models.binning import Bins
-from tripclock.models.blocks import (
-    BLOCK_ROWS,
-    GRADIENT_STEPS,
-    add_measures,
-    bucket_value,
-    encode,
-    measure,
-    pack,
-    refresh,
-    subtract,
-    unpack,
-)
+from tripclock.models.blocks import BLOCK_ROWS, VALUE_BITS, encode, subtract
 from tripclock.models.feature_sets import FeatureSet
+from tripclock.models.passes import Growth, TrainingRows
+from tripclock.models.trees import add_trees
 from tripclock.operators.quantiles import column_quantiles
-from tripclock.operators.tasks import concurrently, merge_summaries
 from tripclock.schema import TARGET
-from tripclock.session import shared_folder
 from tripclock.settings import HUBER, BoostingSettings
 
-_NO_SPLIT = [0, 1, 0]
-_SMALLEST_SPREAD = 1e-9
-
-_TREES_PER_REFRESH = 10
-_MOST_TASK_ROWS = 4_000_000
-
-
-@dataclass
-class Tree:
-    """``gains`` has each split's reduction of squared error; ``values`` is empty while it grows."""
-
-    splits: list[Sequence[int]] = field(default_factory=list)
-    gains: list[float] = field(default_factory=list)
-    values: list[float] = field(default_factory=list)
-
-    @property
-    def depth(self) -> int:
-        return len(self.splits).bit_length()
-
 
 @dataclass
 class BoostedTrees:
-    """An ensemble, together with all that is needed to go on growing it.
-
-    ``spread`` is the current typical size of a residual, and ``limit`` the size at which gradients
-    are clipped.
-    """
+    """An ensemble, together with all that is needed to go on growing it."""
 
     settings: BoostingSettings
     bins: Bins
     fit_rows: int
     start: float
-    spread: float
-    limit: float
-    trees: list[Tree] = field(default_factory=list)
-    growing: list[Tree] = field(default_factory=list)
+    trees: list[dict] = field(default_factory=list)
 
     @classmethod
     def begin(
         cls, rows: DataFrame, features: FeatureSet, settings: BoostingSettings
     ) -> BoostedTrees:
         """An ensemble without trees, which predicts the median target."""
-        target = column_quantiles(rows, [TARGET], [0.05, 0.5, 0.95])[TARGET]
+        target = column_quantiles(rows, [TARGET], [0.5])[TARGET]
         if not target.count:
             raise ValueError("There is no row to fit the model on")
-        least, low, median, high, most = map(target.quantile, (0, 0.05, 0.5, 0.95, 1))
-        spread = high - low or most - least or 1.0
-        bins = Bins.fit(rows, features.numeric, features.categorical, settings.max_bins)
-        return cls(settings, bins, target.count, median, spread, spread)
+        bins = Bins.fit(rows, features.numeric, features.categorical, settings.bins)
+        return cls(settings, bins, target.count, target.quantile(0.5))
 
     def begin_again(self, settings: BoostingSettings) -> BoostedTrees:
         """Another ensemble without trees, for the same rows and bins."""
-        return replace(self, settings=settings, trees=[], growing=[])
+        return replace(self, settings=settings, trees=[])
 
     @property
     def is_finished(self) -> bool:
         return len(self.trees) >= self.settings.trees
 
+    @property
+    def growth(self) -> Growth:
+        settings = self.settings
+        # As fine as lets a block's gradients add up exactly in a double, and all in 64 bits.
+        steps = min(2**52 // BLOCK_ROWS, 2**62 >> self.fit_rows.bit_length())
+        return self.trees, partial(
+            add_trees,
+            depth=settings.max_depth,
+            learning_rate=settings.learning_rate,
+            huber_quantile=settings.huber_quantile if settings.loss == HUBER else None,
+            gradient_steps=steps,
+            numeric_features=len(self.bins.edges),
+        )
+
     def predict(self, features: DataFrame, column: str) -> DataFrame:
         return features.withColumn(column, self.staged_predictions([len(self.trees)])[0])
 
     def staged_predictions(self, tree_counts: Sequence[int]) -> Column:
         """An array with the prediction of the first so many trees, for each ascending count."""
-        tables, start = self.bins.tables, self.start
-        stages = [self.plain_trees(a, b) for a, b in zip([0, *tree_counts], tree_counts)]
+        edges, start = self.bins.edge_arrays, self.start
+        stages = [self.trees[a:b] for a, b in zip([0, *tree_counts], tree_counts)]
 
         @F.arrow_udf("array<double>")
         def boosted_trees(*columns: pa.Array) -> pa.Array:
-            codes = encode(columns, *tables)
-            negated = [np.full(codes.shape[1], -start)]
+            block, negated = encode(columns, edges), [np.full(len(columns[0]), -start)]
             for trees in stages:
-                negated.append(subtract(codes, negated[-1], trees))
-            offsets = np.arange(codes.shape[1] + 1, dtype=np.int32) * len(stages)
+                negated.append(subtract(block, negated[-1], trees))
+            offsets = np.arange(len(columns[0]) + 1, dtype=np.int32) * len(stages)
             return pa.ListArray.from_arrays(offsets, -np.column_stack(negated[1:]).ravel())
 
         return boosted_trees(*self.bins.inputs())
@@ -128,61 +92,17 @@ class BoostedTrees:
         """Each input's share of the error reduction of all splits; all 0 if there is no split."""
         gains = np.zeros(len(self.bins.features))
         for tree in self.trees:
-            np.add.at(gains, [feature for feature, _, _ in tree.splits], tree.gains)
+            np.add.at(gains, [low >> VALUE_BITS for low, _ in tree["splits"]], tree["gains"])
         return dict(zip(self.bins.features, (gains / (gains.sum() or 1)).tolist()))
 
-    def plain_trees(self, first: int, end: int | None = None) -> list[tuple]:
-        return [(tree.splits, np.array(tree.values)) for tree in self.trees[first:end]]
-
     def to_json(self) -> dict[str, Any]:
         return asdict(self)
 
     @classmethod
     def from_json(cls, saved: dict[str, Any]) -> BoostedTrees:
-        parts = {
-            "settings": BoostingSettings(**saved["settings"]),
-            "bins": Bins(**saved["bins"]),
-            **{key: [Tree(**tree) for tree in saved[key]] for key in ("trees", "growing")},
-        }
+        parts = {"settings": BoostingSettings(**saved["settings"]), "bins": Bins(**saved["bins"])}
         return cls(**saved | parts)
 
-    def next_order(self, trees_applied: int) -> dict[str, Any]:
-        """What the tasks are to measure for this ensemble in the next pass."""
-        full_grown = self._full_grown()
-        return {
-            "new_trees": self.plain_trees(trees_applied),
-            "full_grown": full_grown.splits if full_grown else [],
-            "growing": [tree.splits for tree in self.growing if tree is not full_grown],
-            "spread": self.spread,
-            "limit": self.limit,
-        }
-
-    def advance(self, by_leaf: np.ndarray, rows: np.ndarray, sums: np.ndarray) -> None:
-        """Take in one pass: finish the full-grown tree, deepen the others and start the next."""
-        residuals = _Residuals(by_leaf.astype(np.int64, copy=False), self.spread)
-        huber = self.settings.loss == HUBER
-        threshold = residuals.size_quantile(self.settings.huber_quantile) if huber else np.inf
-
-        finished = self._full_grown()
-        if finished:
-            steps = residuals.leaf_steps(threshold)
-            finished.values = (steps * self.settings.learning_rate).tolist()
-            self.trees.append(self.growing.pop(0))
-        per_leaf = _best_splits(rows, sums, self.bins)
-        for tree in self.growing:
-            for split, gain in islice(per_leaf, len(tree.splits) + 1):
-                tree.splits.append(split)
-                tree.gains.append(gain * (self.limit / GRADIENT_STEPS) ** 2)
-
-        self.spread = max(threshold if huber else residuals.mean_size(), _SMALLEST_SPREAD)
-        self.limit = max(threshold if huber else residuals.size_quantile(1.0), _SMALLEST_SPREAD)
-        may_start = self.settings.overlap_trees or not (self.growing or finished)
-        if may_start and len(self.trees) + len(self.growing) < self.settings.trees:
-            self.growing.append(Tree())
-
-    def _full_grown(self) -> Tree | None:
-        return next((tree for tree in self.growing if tree.depth == self.settings.max_depth), None)
-
 
 def grow(
     rows: DataFrame,
@@ -192,105 +112,11 @@ def grow(
 ) -> None:
     """Grow ensembles begun on the same rows until all are finished or have ``stop_after`` trees.
 
-    The encoded rows are checkpointed once. Ensembles of the same shape take the same number of
-    passes and share them; those of different shapes grow side by side.
+    They share the encoded rows and the passes over them.
     """
-    teams = defaultdict(list)
-    for ensemble in ensembles:
-        settings = ensemble.settings
-        teams[settings.max_depth, settings.trees, settings.overlap_trees].append(ensemble)
-    encoded = _encoded(rows, ensembles[0])
-    grow_team = partial(_grow_team, encoded, stop_after=stop_after, after_pass=after_pass)
-    concurrently(rows.sparkSession, {shape: partial(grow_team, t) for shape, t in teams.items()})
-
-
-def _encoded(rows: DataFrame, ensemble: BoostedTrees) -> RDD:
-    """The rows as an RDD of blocks. Hundreds of passes over it need no query planning."""
-    spark, tables, start = rows.sparkSession, ensemble.bins.tables, ensemble.start
-    worth_a_core = math.ceil(ensemble.fit_rows / BLOCK_ROWS)
-    fit_in_memory = math.ceil(ensemble.fit_rows / _MOST_TASK_ROWS)
-    tasks = max(min(spark.sparkContext.defaultParallelism, worth_a_core), fit_in_memory, 2)
-    packed = (
-        rows.select(*ensemble.bins.inputs(), F.col(TARGET).cast("double"))
-        .repartition(tasks)
-        .mapInArrow(lambda batches: pack(batches, *tables), "codes binary, target binary")
-    )
-    shared_folder(spark)
-    encoded = packed.rdd.map(lambda row: unpack(row, start)).persist(StorageLevel.MEMORY_AND_DISK)
-    encoded.checkpoint()
-    encoded.count()
-    return encoded.unpersist()
-
-
-def _grow_team(
-    encoded: RDD, team: Sequence[BoostedTrees], stop_after: int | None, after_pass: Callable
-) -> None:
-    """Residuals are cached beside the rows, and brought up to date every few trees.
-
-    A partition lost with its executor is rebuilt from the checkpoint and the trees.
-    """
-    leader, state, applied = team[0], encoded, 0
-    sizes, in_use = leader.bins.sizes, []
-    try:
-        while not leader.is_finished and (stop_after is None or len(leader.trees) < stop_after):
-            if not in_use or len(leader.trees) - applied >= _TREES_PER_REFRESH:
-                new_trees = [ensemble.plain_trees(applied) for ensemble in team]
-                state, applied = state.map(partial(refresh, new_trees=new_trees)), len(leader.trees)
-                in_use.append(state.persist(StorageLevel.MEMORY_AND_DISK))
-            orders = [ensemble.next_order(applied) for ensemble in team]
-            per_block = state.map(partial(measure, bins=sizes, orders=orders))
-            for ensemble, measured in zip(team, merge_summaries(per_block, add_measures)):
-                ensemble.advance(*measured)
-            if len(in_use) > 1:
-                in_use.pop(0).unpersist()
-            after_pass()
-    finally:
-        for cached in in_use:
-            cached.unpersist()
-
-
-def _best_splits(rows: np.ndarray, sums: np.ndarray, bins: Bins) -> Iterator[tuple[list, float]]:
-    """Per leaf, the split that most reduces the gradients' squared error, and by how much."""
-    splits, first_bin = bins.candidates
-
-    def right_and_total(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        running = histogram.cumsum(axis=1, dtype=np.int64)
-        right = running - (running - histogram).take(first_bin, axis=1)
-        return right.astype(np.float64), running[:, [bins.sizes[0] - 1]].astype(np.float64)
-
-    (right_rows, all_rows), (right_sum, all_sum) = right_and_total(rows), right_and_total(sums)
-    excess = right_sum * all_rows - all_sum * right_rows
-    gains = excess * excess / np.maximum(right_rows * (all_rows - right_rows) * all_rows, 1)
-    for best, gain in zip(gains.argmax(axis=1).tolist(), gains.max(axis=1).tolist()):
-        yield (splits[best] if gain > 0 else _NO_SPLIT), gain
-
-
-class _Residuals:
-    """The residuals of all fit rows, counted by leaf and size."""
-
-    def __init__(self, by_leaf: np.ndarray, spread: float):
-        zero = by_leaf.shape[1] // 2
-        buckets = np.arange(-zero, zero + 1)
-        self._by_leaf, self._spread = by_leaf, spread
-        self._values = bucket_value(buckets, spread)
-        self._by_size = np.bincount(np.abs(buckets), by_leaf.sum(axis=0))
-
-    def mean_size(self) -> float:
-        return float(np.average(np.abs(self._values), weights=self._by_leaf.sum(axis=0)))
-
-    def size_quantile(self, q: float) -> float:
-        """A quantile of the absolute residuals, interpolated inside its bucket."""
-        running = self._by_size.cumsum()
-        bucket = np.searchsorted(running, q * running[-1])
-        beyond = (running[bucket] - q * running[-1]) / self._by_size[bucket]
-        return float(bucket_value(max(bucket + 0.5 - beyond, 0), self._spread))
-
-    def leaf_steps(self, threshold: float) -> np.ndarray:
-        """Per leaf: the median residual plus the mean deviation from it, clipped at a threshold."""
-        running = self._by_leaf.cumsum(axis=1)
-        rows = running[:, -1:]
-        middles = (running >= rows / 2).argmax(axis=1), (running > rows / 2).argmax(axis=1)
-        medians = self._values[np.array(middles)].mean(axis=0)[:, None]
-        deviations = np.clip(self._values - medians, -threshold, threshold)
-        pull = (self._by_leaf * deviations).sum(axis=1, keepdims=True)
-        return np.where(rows > 0, medians + pull / np.maximum(rows, 1), 0.0).ravel()
+    first, lengths = ensembles[0], [ensemble.settings.trees for ensemble in ensembles]
+    if stop_after is not None:
+        lengths = [min(length, stop_after) for length in lengths]
+    inputs = rows.select(*first.bins.inputs(), F.col(TARGET).cast("double"))
+    encoded = TrainingRows(inputs, first.fit_rows, first.bins.edge_arrays, first.start)
+    encoded.grow([ensemble.growth for ensemble in ensembles], lengths, after_pass)

@@ -134,8 +134,8 @@ class Trainer:
         All candidates are grown in the same passes over the data. Those that differ only in their
         number of trees are one ensemble, read at different lengths.
         """
-        if len({candidate.max_bins for candidate in candidates}) != 1:
-            raise ValueError("Candidates are grown on shared bins, so they need the same max_bins")
+        if len({candidate.bins for candidate in candidates}) != 1:
+            raise ValueError("Candidates are grown on shared bins, so they need equally many")
         features = data.preparation.features
         lengths = sorted({candidate.trees for candidate in candidates})
         longest = {c: replace(c, trees=lengths[-1]) for c in candidates}

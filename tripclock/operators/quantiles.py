@@ -81,7 +81,10 @@ def column_quantiles(
 
 
 def column_distributions(
-    frame: DataFrame, columns: Sequence[str], too_coarse: Callable[[Distribution], Iterable[int]]
+    frame: DataFrame,
+    columns: Sequence[str],
+    too_coarse: Callable[[Distribution], Iterable[int]],
+    slices_per_doubling: int = 2 ** (_COARSE_BITS - 1),
 ) -> dict[str, Distribution]:
     """Slice each column, then keep cutting the slices that ``too_coarse`` points at.
 
@@ -91,7 +94,8 @@ def column_distributions(
     if not columns:
         return {}
     values = {name: F.col(name).cast("double") for name in columns}
-    coarse = _count_slices(frame, list(values.values()), coarsen(F.col("value"), _COARSE_BITS))
+    bits = max(slices_per_doubling.bit_length(), _COARSE_BITS)
+    coarse = _count_slices(frame, list(values.values()), coarsen(F.col("value"), bits))
     found = dict(zip(values, coarse))
     while True:
         pending = [

@@ -15,9 +15,8 @@ SQUARED = "squared_error"
 class BoostingSettings:
     """How the boosted-tree model is grown.
 
-    ``max_bins`` is the number of value ranges, or of frequent levels, that a split can tell apart
-    in one feature. ``overlap_trees`` lets consecutive trees share passes over the data; see
-    ``tripclock.models.boosting``.
+    A numeric feature is cut into ``bins`` equally full ranges, and into more where its values are
+    sparse. The levels of a text feature are never pooled.
     """
 
     trees: int = 300
@@ -26,16 +25,17 @@ class BoostingSettings:
     loss: str = HUBER
     huber_quantile: float = 0.9
     progress_every: int = 25
-    max_bins: int = 128
-    overlap_trees: bool = True
+    bins: int = 512
 
     def __post_init__(self) -> None:
         if self.loss not in (HUBER, SQUARED):
             raise ValueError(f"loss must be {HUBER!r} or {SQUARED!r}, not {self.loss!r}")
         if not 1 <= self.max_depth <= 8:
             raise ValueError("max_depth must be between 1 and 8")
-        if not 2 <= self.max_bins <= 256:
-            raise ValueError("max_bins must be between 2 and 256")
+        if self.bins < 2:
+            raise ValueError("bins must be at least 2")
+        if not 0 < self.huber_quantile <= 1:
+            raise ValueError("huber_quantile must lie above 0 and not above 1")
         if min(self.trees, self.progress_every) < 1 or self.learning_rate <= 0:
             raise ValueError("trees, progress_every and learning_rate must be positive")
 
