@@ -1,9 +1,11 @@
+import uuid
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import SCHEMAS, assert_same_rows, trip
 from tripclock import cli
 from tripclock.plans.features import high_traffic_zones
 from tripclock.session import shared_folder
@@ -23,6 +25,29 @@ def test_a_job_takes_its_paths_and_parameters_from_the_configuration(
     assert_same_rows(workspace.table("high_traffic_zones").read(), expected)
 
 
+def test_jobs_take_their_own_arguments(spark, tables, workspace, tmp_path, monkeypatch):
+    def run(job, data_dir, *arguments):
+        result, settings = str(tmp_path / uuid.uuid4().hex), (f"--set={each}" for each in arguments)
+        cli.main([job, "--data-dir", data_dir, "--out-dir", workspace.path, "--save", result, *settings])
+        return spark.read.parquet(result)
+
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    finished = pa.Table.from_pylist([trip(), trip(), trip(id="t2")], SCHEMAS["trips_train"])
+    tables.add("trips_train", finished).add("trips_test", [trip()]).add("march", finished)
+    assert run("preview_trips", tables.dir, "count=2").count() == 3
+
+    run("train_linear_model", tables.dir)
+    for rows in (3, 6):
+        replayed = run("replay_trip_batch", tables.dir, "table=march", "label=m", "model=linear_regression")
+        assert replayed["batch_label", "model_used"].collect() == [("m", "linear_regression")] * rows
+        tables.add("march", finished)
+    assert run("recent_predictions", workspace.path, "count=4").count() == 4
+    assert run("reset_prediction_log", workspace.path).first().predictions == 6
+    assert run("batch_summary", workspace.path).isEmpty()
+    with pytest.raises(SystemExit):
+        run("batch_summary", workspace.path, "count=4")
+
+
 def test_help_lists_jobs_and_nothing_else(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -31,6 +31,7 @@ from tripclock.sources import requests
 from tripclock.sources.deliveries import parse_deliveries
 from tripclock.sources.feed import parse_lines
 from tripclock.sources.inputs import read_trips
+from tripclock.sources.zip_files import read_zipped_csv, write_zipped_csv
 
 HEADER = ",".join(TRIP.names)
 
@@ -203,6 +204,7 @@ def test_trip_tables_may_be_a_zip_and_a_csv_file(spark, tmp_path):
     (tmp_path / "trips_test.csv").write_text(text)
     read = read_trips(spark, str(tmp_path))
     assert rows_of(read["train"]) == [trip()]
+    assert read_trips(spark, str(tmp_path))["train"].inputFiles() == read["train"].inputFiles()
     assert rows_of(read["test"]) == [unfinished | {"passenger_count": None}]
 
     (tmp_path / "trips_test.csv").write_text(text.replace("03-14", "02-30"))
@@ -242,14 +244,36 @@ def test_a_feed_may_be_applied_in_any_portions(spark, small_dir, tmp_path, works
     assert ingest.stored_version(workspace, "stored_trips")
 
 
-def test_export_reads_back_exactly_and_supersedes_the_last(spark, tables, workspace):
+def hard_to_export():
     chance = random.Random(2)
     letters = ',"\\\r\n\t #\0\ufeff\u2028\x85é\U0001f695x'
     texts = ["".join(chance.choices(letters, k=chance.randint(1, 4))) for _ in range(3000)]
     rows = [trip(id=a, store_and_fwd_flag=b) for a, b in zip(texts, ["id", "null", *texts])]
     rows += [trip(trip_duration=value) for value in (0.1 + 0.2, 5e-324, 2e23, -1.7e308)]
     rows += [trip(pickup_datetime=datetime(y, 3, 14, 2, 30, 0, 1200)) for y in (5, 1582, 2021)]
-    tables.add("trips_train", rows)
+    return rows
+
+
+def test_zipped_csv_reads_back_exactly_here_and_with_plain_tools(spark, tmp_path):
+    rows = hard_to_export()
+    for name, written in {"full": rows, "empty": []}.items():
+        frame = frame_of(spark, "trips_train", written)
+        write_zipped_csv(frame, tmp_path / name, "trips.csv", member_bytes=20_000)
+        back = read_zipped_csv(spark, str(tmp_path / name), frame.schema)
+        assert sorted(map(repr, rows_of(back))) == sorted(map(repr, written))
+
+    ids = []
+    for path in tmp_path.glob("*/*.zip"):
+        with zipfile.ZipFile(path) as archive:
+            assert archive.namelist() == ["trips.csv"] and archive.testzip() is None
+            text = archive.read("trips.csv").decode()
+        assert text.startswith(HEADER) and len(text) < 21_000
+        ids += [row["id"] for row in csv.DictReader(io.StringIO(text, newline=""))]
+    assert sorted(ids) == sorted(row["id"] for row in rows)
+
+
+def test_export_reads_back_exactly_and_replaces_the_last(spark, tables, workspace):
+    tables.add("trips_train", rows := hard_to_export())
     hollow = trip(pickup_latitude=NAN, pickup_longitude=INF, store_and_fwd_flag="")
     tables.add("trips_test", [hollow])
     for _ in range(2):
@@ -257,9 +281,9 @@ def test_export_reads_back_exactly_and_supersedes_the_last(spark, tables, worksp
     train = back.where("dataset = 'train'").drop("dataset")
     assert sorted(map(repr, rows_of(train))) == sorted(map(repr, rows))
 
-    (packed,) = Path(workspace.history("export/train").latest()[0]).glob("*.csv.gz")
+    (packed,) = Path(workspace.path, "export/train").rglob("*.csv.gz")
     assert gzip.decompress(packed.read_bytes()).decode().count(HEADER) == 1
-    (plain,) = Path(workspace.history("export/test").latest()[0]).glob("*.csv")
+    (plain,) = Path(workspace.path, "export/test").rglob("*.csv")
     assert plain.read_text().splitlines()[1:] == ["t1,1,2016-03-14 09:30:00,1,,,-73.9654,40.7829,"]
 
 
@@ -278,7 +302,7 @@ def plain_request(body):
         raise ValueError(constant)
 
     try:
-        members = json.loads(body, parse_constant=refuse)
+        members = json.loads(body, parse_constant=refuse, parse_float=str, parse_int=str)
     except (TypeError, ValueError):
         members = None
     values = dict.fromkeys([*REQUEST_COLUMNS, "algorithm"])
@@ -315,6 +339,11 @@ def test_requests_are_judged_like_a_strict_json_reader(spark):
         at = chance.randrange(len(good))
         typo = chance.choice(["", *'{}[]",:\\ 0e.\n/'])
         bodies.append(good[:at] + typo + good[at + chance.randrange(2) :])
+    bodies += [f'{good[:-1]}, "passenger_count": 2.00000000000000001}}', f"{good[:-1]}, 1: 2}}"]
+    bodies += [body and " " * 2000 + body for body in bodies]
+    unknown = [f'"x": {"9" * 1200}', f'"{"n" * 60_000}": 1', f'"x": {"[" * 1100 + "]" * 1099}}}']
+    unknown += [f'"x": {"[" * depth + "]" * depth}' for depth in (800, 1100)]
+    bodies += [f"{good[:-1]}, {member}}}" for member in unknown]
 
     rows = ({"request_id": n, "body": body} for n, body in enumerate(bodies))
     validated = rows_of(requests.validate(frame_of(spark, "trip_requests", rows)))

@@ -44,11 +44,13 @@ def run_in_portions(spark, awkward_dir, tables, out_dir, monkeypatch):
 
     The crash comes at the worst moment: a batch is stored, but the stream has not yet noted that.
     """
-    write = Table._write
 
-    def write_and_crash(*arguments):
-        write(*arguments)
-        raise OSError("lost")
+    def then_crash(write):
+        def write_and_crash(*arguments, **notes):
+            write(*arguments, **notes)
+            raise OSError("lost")
+
+        return write_and_crash
 
     def run(job, *names):
         def deliver(third):
@@ -61,7 +63,8 @@ def run_in_portions(spark, awkward_dir, tables, out_dir, monkeypatch):
         deliver(0)
         deliver(1)
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="lost"):
-            patched.setattr(Table, "_write", write_and_crash)
+            for write in (Table.append, Table.replace):
+                patched.setattr(Table, write.__name__, then_crash(write))
             job(spark, tables.dir, out_dir)
         return job(spark, tables.dir, out_dir)
 
@@ -95,15 +98,17 @@ def test_each_valid_request_is_answered_once(spark, awkward_dir, workspace, run_
     assert_same_rows(refused, run_sql(awkward_dir, invalid))
 
 
-def test_hot_keys_on_either_side_of_the_match_are_salted(spark, tables, workspace):
+def test_match_keys_that_turn_hot_on_either_side_are_salted(spark, tables, workspace):
     def asked(number, vendor):
         return trip(id=number, vendor_id=vendor, batch_label="live", predicted_seconds=700.0)
 
+    tables.add("prediction_log", []).add("trips_train", [])
+    assert predictions.stream_match_actuals(spark, tables.dir, workspace.path).isEmpty()
     tables.add("prediction_log", [asked(n, vendor=1) for n in range(5000)])
     tables.add("trips_train", [trip(id=str(n), vendor_id=2, trip_duration=0) for n in range(4000)])
     assert predictions.stream_match_actuals(spark, tables.dir, workspace.path).isEmpty()
-    saved = workspace.read_json("streams/matched_actuals/hot_keys.json")
-    assert [len(side["fingerprints"]) for side in saved] == [1, 1]
+    saved = workspace.table("matched_actuals").note("hot_keys")
+    assert [side["ways"] for side in saved] == [[8], [8]]
 
     tables.add("prediction_log", [asked(5000, vendor=2)])
     tables.add("trips_train", [trip(), trip(), trip(trip_duration=-1.0)])

@@ -1,4 +1,7 @@
+import shutil
 from datetime import UTC, datetime, timedelta
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,10 +9,12 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, column_of, rows_of
 from tripclock.operators.monitoring import with_errors
 from tripclock.operators.runs import entry_value
+from tripclock.operators.tasks import concurrently
 from tripclock.plans.ingest import validate_requests
 from tripclock.plans.monitoring import attach_actual_durations
 from tripclock.plans.quality import quarantine_bad_trips
 from tripclock.plans.runs import backfill_model_runs
+from tripclock.sources.files import Folder, Ledger
 from tripclock.sources.inputs import read_table
 from tripclock.sources.prediction_log import LOG_COLUMNS, PredictionLog
 
@@ -36,7 +41,61 @@ def test_a_batch_is_appended_once_until_the_table_is_replaced(spark, workspace):
     table.replace(spark.range(5, 6))
     table.append(spark.range(1), "")
     assert column_of(table.read(), "id") == [0, 5]
-    assert len(table.superseded()) == 2
+    (earlier,) = table.superseded()
+    assert spark.read.parquet(f"{earlier}/[0-9a-f]*").count() == 2
+
+
+def test_an_append_costs_the_same_after_thousands_of_batches(spark, workspace, monkeypatch):
+    log, folder = PredictionLog(workspace), Path(workspace.path, "prediction_log")
+    locate = Folder._locate
+
+    def paths_touched_by(batch):
+        touched = []
+        with monkeypatch.context() as patched:
+            patched.setattr(Folder, "_locate", lambda *path: touched.append(path) or locate(*path))
+            patched.delattr(Folder, "matching")
+            log.record(spark.range(4).selectExpr("1D predicted_seconds"), "live", batch)
+        return len(touched)
+
+    early = [paths_touched_by(batch) for batch in "abc"]
+    # Made-up batch folders and copies of the last id claim stand for a long history.
+    batch = next(folder.glob("edition-*/*/"))
+    for number in range(4, 3001):
+        batch.with_name(f"{number:064x}").mkdir()
+        shutil.copytree(folder / "_id_claims/3", folder / f"_id_claims/{number}")
+    late = [paths_touched_by(batch) for batch in "de"]
+    assert late[1] == early[2] and late[0] <= early[2] + 24
+
+
+def test_writers_that_overlap_get_their_own_ids_and_share_no_batch(spark, workspace):
+    def write(batch):
+        predictions = spark.range(1000).selectExpr("1D predicted_seconds")
+        PredictionLog(workspace).record(predictions, batch, batch)
+
+    concurrently(spark, {n: partial(write, batch) for n, batch in enumerate("aabbcd")})
+    log = PredictionLog(workspace).read()
+    assert log.count() == log.select("id").distinct().count() == 4000
+
+
+def test_each_number_of_a_ledger_goes_to_one_writer(spark, out_dir):
+    def count_up():
+        ledger = Ledger(spark, out_dir)
+        return [ledger.add(lambda last: {"n": last.get("n", 0) + 1})["n"] for _ in range(15)]
+
+    claimed = concurrently(spark, dict.fromkeys(range(6), count_up))
+    assert sorted(sum(claimed.values(), [])) == list(range(1, 91))
+
+
+def test_a_writer_expires_its_own_editions_and_no_others(spark, workspace):
+    workspace.table("totals").replace(spark.range(1))
+    table, foreign = workspace.table("totals"), workspace.table("totals").latest()[0]
+    for rows in range(2, 6):
+        table.replace(spark.range(rows))
+        table.expire_own(keep=2)
+    assert table.read().count() == 5
+    assert len(table.superseded()) == 2 and foreign in table.superseded()
+    with pytest.raises(KeyError):
+        workspace.discard("totals")
 
 
 def test_the_log_survives_a_repeated_batch_and_a_reset_empties_it(spark, awkward_dir, workspace):

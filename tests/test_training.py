@@ -69,6 +69,8 @@ def test_runs_are_recorded_with_their_data_version(spark, medium_dir, served):
         assert run["mae"] == pytest.approx(holdout_errors(result)[0])
     assert (boosted["n_estimators"], boosted["max_depth"], boosted["loss"]) == ("300", "4", "huber")
     assert tracked_steps(workspace) == [0, *range(25, 301, 25)]
+    curve = Tracker(workspace).metrics().where("metric_name = 'mae' AND step > 0").sort("step").collect()
+    assert curve[-1].metric_value < min(curve[0].metric_value, holdout_errors(results["boosted"])[1] / 2)
 
 
 def test_scores_follow_distance_and_equal_those_of_training(spark, medium_dir, served):
@@ -158,6 +160,9 @@ def test_a_resumed_run_equals_an_untracked_one_that_never_stopped(spark, awkward
     assert [run["run_status"] for run in tracked_runs(stopped)] == ["KILLED", "FINISHED"]
     assert tracked_steps(stopped) == [5, 6, 10, 12]
 
+    training.train_boosted_model(spark, awkward_dir, stopped.path, QUICK)
+    assert tracked_steps(stopped) == [5, 5, 6, 10, 10, 12, 12]
+
 
 def test_a_crashed_run_resumes_from_its_last_save(spark, small_dir, workspace, monkeypatch):
     trips = processed_trips(spark, small_dir)
@@ -204,15 +209,23 @@ def test_listed_coefficients_leave_no_residual_on_any_level(spark, small_dir):
         assert residuals.groupby(rows[name]).mean().abs().max() < 0.01
 
 
-def test_comparison_agrees_with_the_single_jobs(spark, small_dir, workspace):
-    compared = training.compare_feature_sets(spark, small_dir, workspace.path, QUICK).toPandas()
+def test_comparison_agrees_with_the_single_jobs_and_serves_nothing(spark, medium_dir, served, workspace):
+    compared = training.compare_feature_sets(spark, medium_dir, workspace.path).toPandas()
+    assert not workspace.has("models")
     figures = compared.set_index(["model_name", "feature_set"])
     assert len(figures) == len(tracked_runs(workspace)) == 6
     assert len({run["dataset_md5"] for run in tracked_runs(workspace)}) == 2
     assert figures.index[figures.is_best].tolist() == [figures.mae.idxmin()]
     assert figures.fit_rows.nunique() == figures.holdout_rows.nunique() == 1
-    alone = training.train_processed_linear(spark, small_dir)
-    assert figures.mae["linear_regression", "processed"] == pytest.approx(holdout_errors(alone)[0])
+    boosted, linear = figures.mae[BOOSTED_MODEL], figures.mae["linear_regression"]
+    assert (boosted < linear).all() and boosted.external == pytest.approx(boosted.cleaned, rel=0.1)
+    assert boosted.cleaned == pytest.approx(holdout_errors(served[1]["boosted"])[0])
+    for errors, job, share in (
+        (linear, training.train_processed_linear, 1.0),
+        (boosted, training.train_processed_boosted, 0.5),
+    ):
+        alone, constant = holdout_errors(job(spark, medium_dir))
+        assert errors.processed == pytest.approx(alone) and alone < share * constant
 
 
 def test_tuning_ranks_and_records_every_combination(spark, small_dir, workspace):

@@ -38,6 +38,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = jobs[options.job]
     offered = {"out_dir": options.out_dir or configured.out_dir, "settings": configured.settings}
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
+    for name, _, value in (setting.partition("=") for setting in options.set):
+        if name not in _arguments(job):
+            parser.error(f"{options.job} takes {', '.join(_arguments(job)) or 'no arguments'}")
+        taken[name] = int(value) if isinstance(_arguments(job)[name], int) else value
     result = job(build_session(options.master), data_dir, **taken)
     if options.save:
         result.write.parquet(options.save)
@@ -52,8 +56,19 @@ def _is_job(member: object, module: str) -> bool:
     return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
 
 
+def _arguments(job: Callable) -> dict[str, object]:
+    """A job's own plain parameters, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    plain = {p.name: p.default for p in parameters if isinstance(p.default, str | int | None)}
+    return {name: default for name, default in plain.items() if name != "out_dir"}
+
+
 def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
-    listing = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
+    def described(name: str, job: Callable) -> str:
+        arguments = "".join(f" [{key}={default or ''}]" for key, default in _arguments(job).items())
+        return f"  {name}{arguments}\n      {job.__doc__.splitlines()[0]}"
+
+    listing = (described(name, job) for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="tripclock",
         description="Run one trip-duration job on Spark.",
@@ -64,6 +79,9 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     parser.add_argument("--data-dir", help="folder of the input tables")
     parser.add_argument("--out-dir", help="folder for tables, models and stream checkpoints")
     parser.add_argument("--config", help="TOML file with paths and parameters")
+    parser.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="an argument of the job"
+    )
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--rows", type=int, default=20, help="result rows to show (default 20)")
     parser.add_argument("--save", help="write the whole result to this new Parquet folder instead")

@@ -23,7 +23,7 @@ from tripclock.operators.cleaning import (
 )
 from tripclock.operators.encoding import count_levels, most_frequent_levels
 from tripclock.operators.features import DATE_PARTS
-from tripclock.operators.frames import cached, require_columns
+from tripclock.operators.frames import cached, checkpointed, require_columns, stack
 from tripclock.operators.joins import Lookup
 from tripclock.operators.sampling import FIT, HOLDOUT, SUBSET, split_holdout
 from tripclock.operators.tasks import concurrently
@@ -117,32 +117,42 @@ class TrainingSet:
         features: FeatureSet,
         settings: Settings,
         outside: Sequence[Lookup] = (),
+        keep: Sequence[str] = (),
     ) -> TrainingSet:
-        """Fit a preparation and apply it.
+        """Fit a preparation and apply it. ``keep`` names further columns to carry along.
 
         Cleaning learns from all the trips, as the cleaned table does. The processed set takes its
         medians and most frequent levels from the fit rows alone.
         """
         require_columns(processed, [TARGET], "The training data")
-        keyed = with_trip_key(processed)
+        keyed, columns = with_trip_key(processed), [*features.columns, *keep]
         if features is PROCESSED:
-            rows = split_usable(keyed, features.columns, settings)
+            rows = split_usable(keyed, columns, settings)
             fit = rows.where(F.col(SUBSET) == FIT)
             usual = most_frequent_levels(count_levels(fit, features.categorical)).collect()
             preparation = Preparation(features, fit_medians(fit, features.numeric) | dict(usual))
             return cls(preparation, preparation.apply(rows))
         zones = BusyZones(find_busy_zones(processed, settings.busy_zone_quantile))
         derived = derive_features(keyed, zones, outside)
-        with cached(derived.select("id", TRIP_KEY, TARGET, *features.columns)) as unfilled:
+        with cached(derived.select("id", TRIP_KEY, TARGET, *columns)) as unfilled:
             # The cache is loaded first, or the two steps would race to compute the same partitions.
             unfilled.count()
             steps = {
                 "medians": partial(fit_medians, unfilled, features.numeric),
-                "split": partial(split_usable, unfilled, features.columns, settings),
+                "split": partial(split_usable, unfilled, columns, settings),
             }
             medians, rows = concurrently(processed.sparkSession, steps).values()
         return cls(Preparation(features, medians, zones), fill_features(rows, medians))
 
+    @classmethod
+    def for_backtest(cls, earlier: DataFrame, later: DataFrame, settings: Settings) -> TrainingSet:
+        """Fit on the earlier usable trips, cleaning included, and hold out the later ones."""
+        zones = BusyZones(find_busy_zones(earlier, settings.busy_zone_quantile))
+        derived = derive_features(stack({FIT: earlier, HOLDOUT: later}, SUBSET), zones)
+        rows = checkpointed(derived.select("id", TARGET, *CLEANED.columns, SUBSET))
+        medians = fit_medians(rows.where(F.col(SUBSET) == FIT), CLEANED.numeric)
+        return cls(Preparation(CLEANED, medians, zones), fill_features(rows, medians))
+
     @classmethod
     def from_prepared(
         cls, prepared: DataFrame, preparation: Preparation, settings: Settings

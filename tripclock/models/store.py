@@ -20,6 +20,8 @@ from tripclock.schema import BOOSTED_MODEL, SERVED_MODELS
 from tripclock.sources.files import Folder
 from tripclock.sources.tables import History, Workspace
 
+SERVED, CANDIDATES = "models", "candidates"
+
 
 def model_name(kind: str, features: FeatureSet, finished: bool = True) -> str:
     """Finished models on the cleaned features are the served ones, and go by their kind alone."""
@@ -43,10 +45,13 @@ class DurationModel:
 
 
 class ModelStore:
-    """The ``models`` folder of a workspace. Saving under a name replaces its model atomically."""
+    """One shelf of a workspace's models. Saving under a name replaces its model atomically.
+
+    Only the default shelf is served, so trials on another one never change any answer.
+    """
 
-    def __init__(self, workspace: Workspace):
-        self._workspace = workspace
+    def __init__(self, workspace: Workspace, shelf: str = SERVED):
+        self._workspace, self._shelf = workspace, shelf
 
     def has(self, name: str) -> bool:
         return self.history(name).exists()
@@ -54,7 +59,7 @@ class ModelStore:
     def history(self, name: str) -> History:
         if name not in KNOWN_MODELS:
             raise KeyError(f"Unknown model {name!r}; served are {' and '.join(SERVED_MODELS)}")
-        return self._workspace.history(f"models/{name}")
+        return self._workspace.history(f"{self._shelf}/{name}")
 
     def save(self, name: str, model: DurationModel) -> str:
         """Return the path of the saved model."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripclock.models.boosting import BoostedTrees, grow
 from tripclock.models.feature_sets import CLEANED, FeatureSet, TrainingSet
 from tripclock.models.linear import LinearModel
-from tripclock.models.store import DurationModel, ModelStore, model_name
+from tripclock.models.store import SERVED, DurationModel, ModelStore, model_name
 from tripclock.models.tracking import STOPPED, Run, Tracker
 from tripclock.operators.cleaning import with_trip_key
 from tripclock.operators.joins import Lookup
@@ -59,7 +59,7 @@ class Trained:
 
 @dataclass(frozen=True)
 class Trainer:
-    """Trains models on one version of one dataset, into one workspace.
+    """Trains models on one version of one dataset, onto one shelf of a workspace.
 
     A boosting run saves its state every ``save_every_seconds``, so that it can be taken up after a
     crash as well as after a planned stop.
@@ -70,6 +70,11 @@ class Trainer:
     dataset_path: str
     dataset_version: str
     save_every_seconds: float = 600.0
+    shelf: str = SERVED
+
+    @property
+    def store(self) -> ModelStore:
+        return ModelStore(self.workspace, self.shelf)
 
     def train(self, kind: str, data: TrainingSet) -> Trained:
         return {LINEAR_MODEL: self.linear, BOOSTED_MODEL: self.boosted}[kind](data)
@@ -83,7 +88,7 @@ class Trainer:
         with self._tracker().recording() as tracker:
             run = self._start(tracker, LINEAR_MODEL, features)
             name = self._save(run, data, LinearModel.fit(data.fit, features))
-            model = ModelStore(self.workspace).load(name)
+            model = self.store.load(name)
             scored = model.regressor.predict(data.holdout, "predicted")
             evaluation = Evaluation(0, *regression_metrics(scored, TARGET, "predicted").first())
             run.log(evaluation.metrics)
@@ -109,11 +114,10 @@ class Trainer:
 
     def unfinished(self, features: FeatureSet) -> DurationModel | None:
         """The saved unfinished model, if it was begun on this data with these settings."""
-        store = ModelStore(self.workspace)
         name = model_name(BOOSTED_MODEL, features, finished=False)
-        if not store.has(name):
+        if not self.store.has(name):
             return None
-        saved = store.load(name)
+        saved = self.store.load(name)
         same_data = saved.origin["training_key"] == self._training_key(features)
         return saved if same_data and saved.regressor.settings == self.settings.boosting else None
 
@@ -151,6 +155,16 @@ class Trainer:
                 runs[candidate].log(evaluation.metrics, prefix="final_")
         return results
 
+    def record_verdict(
+        self, candidate: DurationModel, errors: Mapping[str, float | None], promoted: bool
+    ) -> None:
+        """Record, as a run of its own, how boosted trees fared against those being served."""
+        with self._tracker().recording() as tracker:
+            features, settings = candidate.preparation.features, candidate.regressor.settings
+            run = self._start(tracker, BOOSTED_MODEL, features, settings)
+            run.tags.update(candidate_run=candidate.origin["run_id"], promoted=str(promoted).lower())
+            run.log(errors)
+
     def _boost(
         self,
         run: Run,
@@ -178,7 +192,7 @@ class Trainer:
                 run.log(point.metrics, prefix="final_")
         if not ensemble.is_finished:
             run.status = STOPPED
-        return Trained(ModelStore(self.workspace).load(name), data, curve)
+        return Trained(self.store.load(name), data, curve)
 
     def _tracker(self) -> Tracker:
         return Tracker(self.workspace, self.settings.track_runs)
@@ -198,6 +212,7 @@ class Trainer:
             "feature_set": features.name,
             "dataset_path": self.dataset_path,
             "dataset_md5": self.dataset_version,
+            "shelf": self.shelf,
         }
         return tracker.start(kind, params, tags)
 
@@ -207,7 +222,9 @@ class Trainer:
         name = model_name(run.name, features, finished)
         origin = {"run_id": run.run_id, "training_key": self._training_key(features)}
         model = DurationModel(data.preparation, regressor, origin)
-        run.tags["source_path"] = ModelStore(self.workspace).save(name, model)
+        run.tags["source_path"] = self.store.save(name, model)
+        if finished and isinstance(regressor, BoostedTrees):
+            self.store.history(model_name(run.name, features, finished=False)).retire()
         return name
 
     def _training_key(self, features: FeatureSet) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,8 +15,9 @@ from tripclock.operators.frames import checkpointed, shuffle_partitions, union_a
 BROADCAST_LIMIT = "spark.tripclock.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key is hot from this share of the rows on, so there are at most 500 hot keys.
-_HOT_SHARE = 0.002
+# A key is hot from this share of the rows, or from this many rows, whichever is less.
+_HOT_SHARE, _HOT_ROWS = 0.002, 10_000_000
+_MOST_HOT_KEYS = 100_000
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 10
 
@@ -44,7 +46,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The fingerprints of the keys that would overload a task, and how to spread them.
+    """The fingerprints of the keys that would overload a task, and how many ``ways`` each is spread.
 
     Joining ``scatter(rows)`` to ``replicate(partners)`` on the keys and the ``salt`` column gives
     the same pairs as the plain join, whichever keys are listed.
@@ -52,7 +54,7 @@ class HotKeys:
 
     keys: Sequence[str]
     fingerprints: Sequence[int]
-    ways: int
+    ways: Sequence[int]
     salt: str = "_salt"
 
     @classmethod
@@ -60,27 +62,34 @@ class HotKeys:
         """Count keys in a small sample. It guides the layout only; no result depends on it."""
         probe = rows.sample(_PROBE_FRACTION, seed=0)
         probe = (probe if count_copies else probe.distinct()).select(fingerprint(keys).alias("key"))
-        hits = probe.rollup("key").count().orderBy(F.desc("count"))
-        top = dict(hits.take(int(1 / _HOT_SHARE) + 1))
-        fewest = max(top.pop(None, 0) * _HOT_SHARE, _MIN_PROBE_HITS)
-        hot = [key for key, count in top.items() if count >= fewest]
-        return cls(list(keys), sorted(hot), shuffle_partitions(rows))
+        hits = probe.rollup("key").count().where(F.col("count") >= _MIN_PROBE_HITS)
+        top = dict(hits.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
+        fewest = min(top.pop(None, 0) * _HOT_SHARE, _HOT_ROWS * _PROBE_FRACTION)
+        hot, most_ways = sorted(key for key in top if top[key] >= fewest), shuffle_partitions(rows)
+        ways = [min(1 << int(top[key] / fewest).bit_length(), most_ways) for key in hot]
+        return cls(list(keys), hot, ways)
 
     def scatter(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Give each row of a hot key one salt, chosen by some columns or else by its partition.
 
         The partition also separates identical rows, which no hash of their values would.
         """
-        salt = F.pmod(F.hash(*by) if by else F.spark_partition_id(), F.lit(self.ways))
-        return rows.withColumn(self.salt, F.when(self._is_hot(), salt).otherwise(0))
+        salt = F.pmod(F.hash(*by) if by else F.spark_partition_id(), self.salt)
+        return self._with_ways(rows).withColumn(self.salt, salt)
 
     def replicate(self, partners: DataFrame) -> DataFrame:
         """Repeat each row of a hot key once per salt."""
-        last = F.when(self._is_hot(), self.ways - 1).otherwise(0)
-        return partners.withColumn(self.salt, F.explode(F.sequence(F.lit(0), last)))
-
-    def _is_hot(self) -> Column:
-        return fingerprint(self.keys).isin(list(self.fingerprints))
+        salts = F.sequence(F.lit(0), F.col(self.salt) - 1)
+        return self._with_ways(partners).withColumn(self.salt, F.explode(salts))
+
+    def _with_ways(self, rows: DataFrame) -> DataFrame:
+        """Put each row's number of salts into the salt column."""
+        listed = defaultdict(list)
+        for key, ways in zip(self.fingerprints, self.ways, strict=True):
+            listed[ways].append(f"{key}L")
+        cases = (f"WHEN {self.salt} IN ({', '.join(keys)}) THEN {n}" for n, keys in listed.items())
+        ways = F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if listed else F.lit(1)
+        return rows.withColumn(self.salt, fingerprint(self.keys)).withColumn(self.salt, ways)
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,9 @@ LIVE, BASELINE, SURGE = "live", "baseline", "festival_surge"
 # A prediction does not carry its trip's id, so the two are matched on these values.
 TRIP_MATCH_KEYS = ("vendor_id", "pickup_datetime", *COORDINATES)
 
+# In a stream of the library's own log, this marks a row that completes an earlier entry.
+SETTLEMENT = "is_settlement"
+
 _ERROR = "absolute_error"
 
 
@@ -34,14 +37,19 @@ def has_drifted(mae: Column | str, baseline_mae: Column | str, ratio: float) ->
     return (baseline > 0) & (F.coalesce(mae, F.lit(0.0)) > baseline * ratio)
 
 
-def summarise_batches(entries: DataFrame) -> DataFrame:
+def is_new_entry(entries: DataFrame) -> Column:
+    return ~F.col(SETTLEMENT) if SETTLEMENT in entries.columns else F.lit(True)
+
+
+def summarise_batches(entries: DataFrame, **counts: Column) -> DataFrame:
     """Per batch label: counts, mean prediction, actual and error, and the newest id.
 
-    Works on streams too.
+    Works on streams too, where a settlement adds its actual and its error but no prediction.
     """
     return entries.groupBy("batch_label").agg(
-        F.count("*").alias("predictions"),
-        F.avg("predicted_seconds").alias("avg_predicted"),
+        F.count_if(is_new_entry(entries)).alias("predictions"),
+        *(count.alias(name) for name, count in counts.items()),
+        F.avg(F.when(is_new_entry(entries), F.col("predicted_seconds"))).alias("avg_predicted"),
         F.avg("actual_seconds").alias("avg_actual"),
         F.avg(_ERROR).alias("mae"),
         F.max("id").alias("last_id"),
@@ -147,17 +155,14 @@ def finished_trips(trips: DataFrame) -> DataFrame:
     return finite_only(trips.select(*columns)).dropna()
 
 
-def settle_open_entries(entries: DataFrame, trips: DataFrame) -> DataFrame:
-    """Give each open entry the ``trip_id`` and duration of its finished trip, if there is one.
+def settlements(entries: DataFrame, trips: DataFrame) -> DataFrame:
+    """The open entries whose trips have finished, with ``trip_id``, duration and error.
 
-    Of several matching trips, the smallest id and then the shortest duration counts. Entries that
-    are not open bypass the join, so a known actual is never overwritten.
+    Of several matching trips, the smallest id and then the shortest duration counts.
     """
-    if "trip_id" not in entries.columns:
-        entries = entries.withColumn("trip_id", F.lit(None).cast("string"))
     waiting = entries.where(is_open()).drop("trip_id", "actual_seconds")
     asked_about = having_keys(finished_trips(trips), waiting.select(*TRIP_MATCH_KEYS).distinct())
     matches = first_per_key(asked_about, TRIP_MATCH_KEYS, F.struct("trip_id", TARGET))
     durations = checkpointed(matches.withColumnRenamed(TARGET, "actual_seconds"))
     settled = Lookup.of(durations, TRIP_MATCH_KEYS).attach(waiting)
-    return entries.where(~is_open()).unionByName(settled.withColumn(_ERROR, absolute_error()))
+    return settled.where(F.isnotnull("actual_seconds")).withColumn(_ERROR, absolute_error())

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from itertools import combinations
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripclock.operators.frames import melt, small_frame, without_nan
+from tripclock.operators.frames import double_columns, melt, small_frame, without_nan
 from tripclock.operators.moments import pairwise_moments
 from tripclock.operators.quantiles import column_quantiles, grouped_order_statistics
 
@@ -25,6 +25,15 @@ _WHISKER_REACH = 1.5
 _POOL_WIDTH, _KERNEL_REACH = 1 / 64, 10
 
 
+def first_rows(frame: DataFrame, count: int) -> DataFrame:
+    """The rows that sort first by all columns, nulls last, with ``position`` from 1."""
+    # Zero and negative zero sort alike, and only their text tells them apart.
+    signs = (F.col(name).cast("string") for name in double_columns(frame))
+    order = [*map(F.asc_nulls_last, frame.columns), *signs]
+    position = F.row_number().over(Window.orderBy(*order)).alias("position")
+    return frame.orderBy(*order).limit(count).select(position, "*")
+
+
 def column_info(frame: DataFrame) -> DataFrame:
     """Per column, in table order: its type, the table's rows, and those neither null nor NaN."""
     columns = [

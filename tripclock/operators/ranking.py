@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.operators.frames import checkpointed, shuffle_partitions, small_frame
@@ -14,6 +14,10 @@ COPY_NO = "copy_no"
 _ROW_BITS = 33
 
 
+def place_in_partition() -> Column:
+    return F.monotonically_increasing_id() % 2**_ROW_BITS
+
+
 def number_in_order(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows from 0, without gaps, in the given order.
 
@@ -22,7 +26,7 @@ def number_in_order(frame: DataFrame, order: Sequence[str], name: str) -> DataFr
     """
     ranges = checkpointed(
         frame.orderBy(*order).withColumns(
-            {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id() % 2**_ROW_BITS}
+            {"_range": F.spark_partition_id(), name: place_in_partition()}
         )
     )
     sizes = dict(sorted(ranges.groupBy("_range").count().collect()))

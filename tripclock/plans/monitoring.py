@@ -1,19 +1,32 @@
 """Jobs over the prediction log: summaries, error analysis and drift."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.functions.calendar import is_rush_hour
 from tripclock.functions.numbers import indicator
 from tripclock.operators import monitoring
-from tripclock.operators.features import add_zones
-from tripclock.operators.frames import union_all
+from tripclock.operators.cleaning import (
+    Cleaner,
+    derive_features,
+    fill_features,
+    fit_medians,
+    numeric_names,
+    text_names,
+)
+from tripclock.operators.distances import distribution_distances
+from tripclock.operators.features import add_zones, process_trips
+from tripclock.operators.frames import cached, checkpointed
 from tripclock.operators.metrics import metrics_line, regression_metrics
 from tripclock.operators.quantiles import grouped_quantiles
 from tripclock.operators.zones import BusyZones, find_busy_zones
+from tripclock.schema import CLEANED_FEATURES, TARGET
 from tripclock.settings import DEFAULTS, Settings
-from tripclock.sources.inputs import read_table
-from tripclock.sources.prediction_log import LOG_COLUMNS
+from tripclock.sources.inputs import has_log, processed_trips, read_table
+from tripclock.sources.prediction_log import LOG_COLUMNS, PredictionLog
+from tripclock.sources.requests import valid_requests
 from tripclock.sources.tables import Workspace
 
 
@@ -75,18 +88,46 @@ def attach_actual_durations(
 ) -> DataFrame:
     """Fill in the actual duration of live predictions whose trips have since finished.
 
-    Keeps a stored copy of the log, to which each run first adds the entries that are new.
+    They are added to the log in ``out_dir``, where serving writes and monitoring can read them. The
+    data folder's own log, if it has one, first contributes the entries that are new.
     """
-    table = Workspace.open(spark, out_dir).table("settled_predictions")
-    entries = _entries(spark, data_dir)
-    if table.exists():
-        stored = table.read()
-        entries = union_all([stored, entries.join(stored, "id", "left_anti")])
-    settled = monitoring.settle_open_entries(entries, read_table(spark, data_dir, "trips_train"))
-    return table.replace(settled).select(
+    workspace = Workspace.open(spark, out_dir)
+    log, source = PredictionLog(workspace), Workspace(spark, data_dir)
+    if source.path != workspace.path and (has_log(spark, data_dir) or not log.exists()):
+        new = _entries(spark, data_dir).join(log.read().select("id"), "id", "left_anti")
+        log.append(new, batch=uuid.uuid4().hex)
+    log.settle(read_table(spark, data_dir, "trips_train"))
+    return log.read().select(
         "id", "batch_label", "predicted_seconds", "trip_id", "actual_seconds", "absolute_error"
     )
 
 
+def feature_drift_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How far each model input of the live requests lies from its distribution in training.
+
+    This shows drift before any actual duration is known. A distance is between 0 and 1.
+    """
+    processed = processed_trips(spark, data_dir)
+    zones = BusyZones(find_busy_zones(processed, settings.busy_zone_quantile))
+    numeric, categorical = numeric_names(CLEANED_FEATURES), text_names(CLEANED_FEATURES)
+    requests = process_trips(valid_requests(read_table(spark, data_dir, "trip_requests")))
+    live = checkpointed(Cleaner(zones).apply(requests).select(*CLEANED_FEATURES))
+    with cached(derive_features(processed, zones).select(*CLEANED_FEATURES, TARGET)) as unfilled:
+        train = fill_features(unfilled, fit_medians(unfilled, numeric)).dropna(subset=TARGET)
+        return distribution_distances({"train": train, "live": live}, numeric, categorical)
+
+
+def reset_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty the log that serving keeps in a folder, and return the summary of what it held."""
+    log = PredictionLog(Workspace(spark, data_dir))
+    if not log.exists():
+        raise FileNotFoundError(f"No prediction log has been written to {data_dir}")
+    earlier = log.read()
+    log.reset()
+    return monitoring.summarise_batches(earlier).drop("last_id")
+
+
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.with_errors(read_table(spark, data_dir, "prediction_log"))

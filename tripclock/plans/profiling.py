@@ -31,6 +31,11 @@ def trip_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_each(read_trips(spark, data_dir), profiling.column_info)
 
 
+def preview_trips(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """The first raw train and test trips, unchanged, in the order of their ids and other values."""
+    return stack_each(read_trips(spark, data_dir), lambda trips: profiling.first_rows(trips, count))
+
+
 def describe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation and exact quartiles of each numeric column, for train and test."""
     return stack_each(read_trips(spark, data_dir), describe_raw_trips)

@@ -6,6 +6,7 @@ training data's content and the settings. The scoring jobs of that application f
 
 from collections.abc import Sequence
 from dataclasses import astuple, replace
+from datetime import date
 from functools import partial
 from itertools import product
 
@@ -21,12 +22,12 @@ from tripclock.models.feature_sets import (
     TrainingSet,
 )
 from tripclock.models.linear import LinearModel
-from tripclock.models.store import ModelStore
+from tripclock.models.store import CANDIDATES, ModelStore
 from tripclock.models.training import Trained, Trainer
 from tripclock.operators.cleaning import cleaned_training_trips
 from tripclock.operators.encoding import count_levels
 from tripclock.operators.enrichment import prepare_all
-from tripclock.operators.frames import checkpointed, small_frame
+from tripclock.operators.frames import checkpointed, conform, small_frame, union_all
 from tripclock.operators.sampling import SUBSET
 from tripclock.operators.tasks import concurrently
 from tripclock.operators.versions import combined_version, content_version
@@ -43,6 +44,13 @@ TUNING_GRID = {
 }
 
 _FIGURES = "holdout_rows bigint, mae double, rmse double, r2 double"
+_BACKTEST = {
+    "test_month": "date",
+    "id": "string",
+    TARGET: "double",
+    "fit_rows": "bigint",
+    **dict.fromkeys(["baseline_seconds", "linear_seconds", "boosted_seconds"], "double"),
+}
 
 
 def train_linear_model(
@@ -130,8 +138,12 @@ def linear_coefficients(
 def compare_feature_sets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train both model kinds on each feature set, and compare them on the one shared holdout."""
-    trainer, trips = _trainer(spark, data_dir, out_dir, settings), processed_trips(spark, data_dir)
+    """Train both model kinds on each feature set, and compare them on the one shared holdout.
+
+    The models are saved as candidates; the served ones stay as they are.
+    """
+    trainer = replace(_trainer(spark, data_dir, out_dir, settings), shelf=CANDIDATES)
+    trips = processed_trips(spark, data_dir)
 
     def train_both(features: FeatureSet) -> dict[str, Trained]:
         outside = read_outside(spark, data_dir) if features is EXTERNAL else []
@@ -170,6 +182,39 @@ def tune_boosting(
     return small_frame(spark, rows, f"position int, {choices}, {_FIGURES}")
 
 
+def backtest_models(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    months: int = 3,
+) -> DataFrame:
+    """Predict each of the last months' trips with both models, trained only on earlier trips.
+
+    ``baseline_seconds`` is the earlier trips' median duration. Each month's models go to a shelf of
+    their own, so the served ones stay as they are.
+    """
+    trainer = _trainer(spark, data_dir, Workspace.open(spark, out_dir).path, settings)
+    trips = processed_trips(spark, data_dir).dropna(subset=["pickup_datetime", TARGET])
+    month_of = F.trunc(F.to_date("pickup_datetime"), "month")
+
+    def backtest(month: date) -> DataFrame:
+        earlier = trips.where(month_of < month)
+        data = TrainingSet.for_backtest(earlier, trips.where(month_of == month), settings)
+        version = combined_version(trainer.dataset_version, f"before {month}")
+        own = replace(trainer, dataset_version=version, shelf=f"backtests/{month}")
+        trained = own.train_each([LINEAR_MODEL, BOOSTED_MODEL], data)
+        linear, boosted = (each.model.regressor for each in trained.values())
+        scored = boosted.predict(linear.predict(data.holdout, "linear_seconds"), "boosted_seconds")
+        figures = {"test_month": month, "fit_rows": boosted.fit_rows, "baseline_seconds": boosted.start}
+        return conform(scored.withColumns({n: F.lit(v) for n, v in figures.items()}), _BACKTEST)
+
+    # The earliest month listed is either one too many or has no month before it.
+    latest = trips.select(month_of.alias("month")).distinct().orderBy(F.desc("month")).take(months + 1)
+    results = concurrently(spark, {month: partial(backtest, month) for (month,) in latest[:-1]})
+    return union_all([conform(trips.limit(0), _BACKTEST), *results.values()])
+
+
 def saved_models(
     spark: SparkSession,
     data_dir: str,

@@ -1,13 +1,13 @@
 """The Spark session, and the shared folder that jobs use for checkpoints and default outputs."""
 
 import tempfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
-
 _DEFAULT_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -15,6 +15,8 @@ _DEFAULT_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark drops a checkpoint once no DataFrame reads from it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Parsing a line or deriving all features fuses into one method too long for HotSpot to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs run many short queries; these lower the fixed cost of each.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -32,14 +34,20 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def keep_code_compilable(spark: SparkSession) -> None:
-    """Have Spark split generated methods that the JVM would refuse to compile, unless configured.
-
-    Parsing a line or deriving all features fuses into one method of over 8,000 bytes, which HotSpot
-    only interprets. This is the one session setting that jobs leave changed; it affects no result.
-    """
-    if spark.conf.get(_METHOD_LIMIT, None) is None:
-        spark.conf.set(_METHOD_LIMIT, "8000")
+@contextmanager
+def temporary_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings for a block. Jobs leave the caller's session as they found it."""
+    before = {key: spark.conf.get(key, None) for key in options}
+    try:
+        for key, value in options.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -2,6 +2,8 @@
 
 import json
 import re
+import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -11,8 +13,18 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def last_number(exists: Callable[[int], bool], known: int = 0) -> int:
+    """The last of the numbers 1, 2, 3, ... that exists, found in doubling and halving steps."""
+    step = 1
+    while exists(known + step):
+        known, step = known + step, step * 2
+    while step := step // 2:
+        known += step * exists(known + step)
+    return known
+
+
 class Folder:
-    """A folder on HDFS, an object store or a local disk. Nothing here deletes anything."""
+    """A folder on a file system that renames a sub-folder in one step, as HDFS and POSIX do."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -20,6 +32,7 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self._files = self._hadoop_path(self.path).getFileSystem(configuration)
+        self._own_names: set[str] = set()
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -30,6 +43,11 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self.has(name) and self._files.getFileStatus(self._locate(name)).isFile()
 
+    def stamp(self, name: str) -> str:
+        """A text that changes when the file does."""
+        status = self._files.getFileStatus(self._locate(name))
+        return f"{status.getLen()}:{status.getModificationTime()}"
+
     def matching(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a glob pattern."""
         found = self._files.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
@@ -45,15 +63,57 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, content: Any) -> None:
-        """Create a file that appears under its name only once it is whole."""
-        draft = self._locate(f"{name}.draft")
-        stream = self._files.create(draft)
+        stream = self._files.create(self._locate(name), False)
         try:
             stream.write(bytearray(json.dumps(content).encode()))
         finally:
             stream.close()
-        if not self._files.rename(draft, self._locate(name)):
+
+    def new_name(self, prefix: str = "_draft") -> str:
+        """An unused name for a sub-folder. Spark's readers skip one that starts with ``_``."""
+        self._own_names.add(name := f"{prefix}-{uuid.uuid4().hex}")
+        return name
+
+    def publish(self, draft: str, name: str) -> bool:
+        """Move something finished to its name. Of several that want one name, one succeeds."""
+        target = self._locate(name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target):
+            return False
+        if not self._files.rename(self._locate(draft), target) and not self.has(name):
             raise OSError(f"Could not create {self.path_of(name)}")
+        # If another writer came first, Hadoop has left the draft or moved it into the winner.
+        return not self.has(draft) and not self.has(f"{name}/{draft.rpartition('/')[2]}")
+
+    def discard(self, name: str) -> None:
+        """Remove a sub-folder. Only one that this very object named with ``new_name`` may go."""
+        self._own_names.remove(name)
+        self._files.delete(self._locate(name), True)
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path_of(name))
+
+
+class Ledger(Folder):
+    """Small numbered entries, each number going to one writer. The folder is never listed."""
+
+    _known = 0
+
+    def last(self) -> tuple[int, dict[str, Any]]:
+        """The last number and its entry; 0 and nothing at first."""
+        number = self._known = last_number(lambda n: self.has(str(n)), self._known)
+        return number, self.read_json(f"{number}/entry.json") if number else {}
+
+    def claim(self, number: int, entry: dict[str, Any]) -> bool:
+        draft = self.new_name()
+        self.write_json(f"{draft}/entry.json", entry)
+        claimed = self.publish(draft, str(number))
+        self.discard(draft)
+        return claimed
+
+    def add(self, entry_after: Callable[[dict[str, Any]], dict[str, Any]]) -> dict[str, Any]:
+        """Add the entry that follows from the last one, trying again if another writer is faster."""
+        while True:
+            number, last = self.last()
+            if self.claim(number + 1, entry := entry_after(last)):
+                return entry

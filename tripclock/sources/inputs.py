@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.operators.features import process_trips
+from tripclock.operators.versions import combined_version
 from tripclock.schema import TRIP, UNFINISHED_TRIP
-from tripclock.session import keep_code_compilable
 from tripclock.sources.csv_files import read_text_columns, read_typed_columns
 from tripclock.sources.deliveries import read_trip_files
 from tripclock.sources.files import Folder, escape_glob
+from tripclock.sources.prediction_log import LOG_TABLE, PredictionLog
 from tripclock.sources.tables import Workspace
 
 STREAM_PORTION = "spark.tripclock.maxBytesPerTrigger"
@@ -26,7 +27,6 @@ _TRIP_TABLES = {"trips_train": TRIP, "trips_test": UNFINISHED_TRIP}
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table that must exist."""
-    keep_code_compilable(spark)
     folder = Workspace(spark, data_dir)
     if folder.has(f"{name}.parquet"):
         return spark.read.parquet(folder.path_of(f"{name}.parquet"))
@@ -34,9 +34,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema and folder.has(f"{name}.csv"):
         return read_typed_columns(spark, folder.path_of(f"{name}.csv"), schema)
     if schema and folder.has(f"{name}.zip"):
-        return read_trip_files(spark, folder.path_of(f"{name}.zip")).select(*schema.names)
+        return _unzipped(folder, f"{name}.zip").select(*schema.names)
     if folder.table(name).exists():
-        return folder.table(name).read()
+        return (PredictionLog(folder) if name == LOG_TABLE else folder.table(name)).read()
     raise FileNotFoundError(f"There is no table {name} in {data_dir}")
 
 
@@ -72,12 +72,39 @@ def read_outside(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream of its files, a backlog being taken in portions of bounded size."""
-    folder = Folder(spark, data_dir)
+    """A table as a stream of its files, a backlog being taken in portions of bounded size.
+
+    Of the tables that this library writes, the prediction log can be streamed.
+    """
+    folder = Workspace(spark, data_dir)
+    portion = spark.conf.get(STREAM_PORTION, str(DEFAULT_PORTION_BYTES))
+    reader = spark.readStream.option("maxBytesPerTrigger", portion)
+    if name == LOG_TABLE and log_edition(spark, data_dir):
+        return folder.table(name).read_with(reader)
+    if not folder.has(f"{name}.parquet"):
+        raise FileNotFoundError(f"There is no {name}.parquet to stream in {data_dir}")
     path = folder.path_of(f"{name}.parquet")
     if folder.has_file(f"{name}.parquet"):
         # A file stream accepts a folder or a pattern, but not the path of a single file.
         path = f"{escape_glob(folder.path)}/{{{name}.parquet}}"
-    portion = spark.conf.get(STREAM_PORTION, str(DEFAULT_PORTION_BYTES))
-    schema = read_table(spark, data_dir, name).schema
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", portion).parquet(path)
+    return reader.schema(read_table(spark, data_dir, name).schema).parquet(path)
+
+
+def has_log(spark: SparkSession, data_dir: str) -> bool:
+    folder = Workspace(spark, data_dir)
+    return folder.has(f"{LOG_TABLE}.parquet") or PredictionLog(folder).exists()
+
+
+def log_edition(spark: SparkSession, data_dir: str) -> str | None:
+    """If the folder's prediction log is one that this library writes, its current edition."""
+    folder = Workspace(spark, data_dir)
+    return None if folder.has(f"{LOG_TABLE}.parquet") else PredictionLog(folder).edition()
+
+
+def _unzipped(folder: Workspace, archive: str) -> DataFrame:
+    """One task must inflate an archive, so an application converts it to Parquet only once."""
+    version = combined_version(folder.path_of(archive), folder.stamp(archive))
+    table = Workspace.open(folder.spark, None, "unzipped").table(version)
+    if table.exists():
+        return table.read()
+    return table.replace(read_trip_files(folder.spark, folder.path_of(archive)))

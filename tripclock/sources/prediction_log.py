@@ -1,13 +1,21 @@
-"""The prediction log: a table that grows by named batches."""
+"""The prediction log: a table that only grows, by named batches.
+
+An actual duration that becomes known later is appended too, as a *settlement*: the entry once more,
+now complete. So nothing is rewritten, and a stream of the log sees predictions and their errors.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.functions.calendar import utc_now
-from tripclock.operators.frames import conform, small_frame
-from tripclock.operators.monitoring import with_errors
+from tripclock.operators.frames import cached, conform, small_frame, union_all
+from tripclock.operators.monitoring import SETTLEMENT, is_open, settlements, with_errors
+from tripclock.operators.ranking import place_in_partition
+from tripclock.sources.files import Ledger, last_number
 from tripclock.sources.tables import Workspace
 
+LOG_TABLE = "prediction_log"
+
 LOG_COLUMNS = {
     "id": "bigint",
     "logged_at": "timestamp_ntz",
@@ -35,19 +43,37 @@ OUTCOME_COLUMNS = (
 )
 
 # Where an entry came from, if that is known.
-_STORED_COLUMNS = LOG_COLUMNS | {"request_id": "bigint", "trip_id": "string"}
-_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _STORED_COLUMNS.items())
+_ENTRY_COLUMNS = LOG_COLUMNS | {"request_id": "bigint", "trip_id": "string"}
+_SCHEMA = ", ".join(map(" ".join, (_ENTRY_COLUMNS | {SETTLEMENT: "boolean"}).items()))
+
+# Lower ids are left to the entries that are taken in from other systems' logs.
+_FIRST_OWN_ID = 10**15
 
 
 class PredictionLog:
-    """A higher ``id`` is a newer entry. A batch that is delivered again adds nothing."""
+    """A higher ``id`` is a newer entry. A batch that is delivered again adds nothing.
+
+    Writers may overlap: each first claims a range of ids of its own.
+    """
 
-    def __init__(self, workspace: Workspace, name: str = "prediction_log"):
+    def __init__(self, workspace: Workspace, name: str = LOG_TABLE):
         self._table = workspace.table(name)
+        self._id_claims = Ledger(workspace.spark, self._table.path_of("_id_claims"))
+
+    def exists(self) -> bool:
+        return self._table.exists()
+
+    def edition(self) -> str | None:
+        """A name that changes when the log is reset."""
+        return self._table.edition()
 
     def read(self) -> DataFrame:
-        """All entries; none if the log does not exist yet."""
-        return self._table.read(or_empty=_SCHEMA)
+        """Each entry once, with its actual duration if known; none if there is no log yet."""
+        rows = self._table.read(or_empty=_SCHEMA)
+        if self._table.has_batch(_settlement_batch(1)):
+            still_open = rows.where(is_open()).join(rows.where(SETTLEMENT), "id", "left_anti")
+            rows = union_all([rows.where(~is_open()), still_open])
+        return rows.drop(SETTLEMENT)
 
     def reset(self) -> None:
         """Empty the log, or create it, keeping its schema."""
@@ -55,24 +81,50 @@ class PredictionLog:
 
     def append(self, entries: DataFrame, batch: str) -> None:
         """Add entries that already have their ``id`` and ``logged_at``."""
-        last_id = F.greatest(F.max("id"), F.lit(self._last_id()))
-        row_count = F.count("*") + (self._table.note("row_count") or 0)
-        typed = with_errors(conform(entries, _STORED_COLUMNS))
-        self._table.append(typed, batch, last_id=last_id, row_count=row_count)
+        if not self._table.has_batch(batch):
+            self._claim_ids(0, above=entries.agg(F.max("id")).first()[0])
+            self._table.append(_stored(entries), batch)
 
     def append_by_model(self, entries: DataFrame, source: str) -> None:
         """Take in another log in one batch per model. Batches taken in before are skipped."""
-        for (model,) in sorted(entries.select("model_used").distinct().collect()):
-            self.append(entries.where(F.col("model_used") == model), f"{source}:{model}")
+        self._claim_ids(0, above=entries.agg(F.max("id")).first()[0])
+        self._table.append_each(_stored(entries), F.concat_ws(":", F.lit(source), "model_used"))
 
     def record(self, predictions: DataFrame, batch_label: str, batch: str) -> None:
         """Add new predictions under a label, with rising ids and the current UTC time."""
-        stamps = {
-            "id": F.monotonically_increasing_id() + (self._last_id() + 1),
-            "logged_at": utc_now(),
-            "batch_label": F.lit(batch_label),
-        }
-        self.append(predictions.withColumns(stamps), batch)
-
-    def _last_id(self) -> int:
-        return self._table.note("last_id") or 0
+        if self._table.has_batch(batch):
+            return
+        task = F.spark_partition_id().cast("bigint")
+        with cached(predictions):
+            sizes = predictions.groupBy(task.alias("task")).count()
+            last_task, stride = (n or 0 for n in sizes.agg(F.max("task"), F.max("count")).first())
+            first_id = self._claim_ids((last_task + 1) * stride)
+            stamps = {
+                "id": first_id + task * stride + place_in_partition(),
+                "logged_at": utc_now(),
+                "batch_label": F.lit(batch_label),
+            }
+            self._table.append(_stored(predictions.withColumns(stamps)), batch)
+
+    def settle(self, trips: DataFrame) -> None:
+        """Attach the durations of finished trips to the live entries that wait for them."""
+        # Two runs that overlap choose the same batch name, so only one of them counts.
+        number = last_number(lambda n: self._table.has_batch(_settlement_batch(n))) + 1
+        settled = _stored(settlements(self.read(), trips), are_settlements=True)
+        self._table.append(settled, _settlement_batch(number))
+
+    def _claim_ids(self, count: int, above: int | None = None) -> int:
+        """The first of so many ids that no other writer gets."""
+
+        def claim_after(last: dict) -> dict:
+            return {"end": max(last.get("end", _FIRST_OWN_ID), (above or 0) + 1) + count}
+
+        return self._id_claims.add(claim_after)["end"] - count
+
+
+def _stored(entries: DataFrame, are_settlements: bool = False) -> DataFrame:
+    return with_errors(conform(entries, _ENTRY_COLUMNS)).withColumn(SETTLEMENT, F.lit(are_settlements))
+
+
+def _settlement_batch(number: int) -> str:
+    return f"settlements:{number}"

@@ -1,9 +1,8 @@
 """Stored results: Parquet folders that are replaced or appended to all or nothing.
 
-Every write goes to a new numbered sub-folder and ends by putting a small manifest there. Readers
-ignore sub-folders without one, so a job that is stopped half way leaves the table as it was.
-Earlier contents are never deleted or changed; ``superseded`` lists those that may be expired.
-Different batches may be appended at the same time; other writes to a table may not overlap.
+Replacing writes a new *edition* and then points to it. Appending moves a finished batch into the
+current edition, under a name derived from the batch's. Neither lists or reads earlier writes, and a
+job that is stopped half way leaves the table as it was. Any number of writers may append at once.
 """
 
 from __future__ import annotations
@@ -14,88 +13,123 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tripclock.operators.frames import small_frame
 from tripclock.operators.joins import join_null_safe
 from tripclock.operators.versions import version_aggregate
 from tripclock.session import shared_folder
-from tripclock.sources.files import Folder
+from tripclock.sources.files import Folder, Ledger
 
-_MANIFEST = "_manifest.json"
-_WHOLE = "whole"
-_WRITES = "[0-9]*-*-*"
+_EDITION = "edition"
 
 
 class History(Folder):
-    """A folder of numbered writes, named ``<number>-<label>-<attempt>``."""
+    """A folder of editions, and a ledger whose last entry is the manifest of the current one."""
 
-    def current(self) -> list[str]:
-        """The finished writes that count: the last whole one and all that follow it."""
-        names = [path.split("/")[0] for path in self.matching(f"{_WRITES}/{_MANIFEST}")]
-        wholes = [index for index, name in enumerate(names) if _label_of(name) == _WHOLE]
-        return names[max(wholes, default=0) :]
-
-    def superseded(self) -> list[str]:
-        """The paths of earlier writes, finished or not, that no new reader will use."""
-        oldest_in_use = min(self.current(), default="")
-        return [self.path_of(name) for name in self.matching(_WRITES) if name < oldest_in_use]
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._manifests = Ledger(spark, self.path_of("_manifests"))
+        self._written: list[str] = []
 
     def exists(self) -> bool:
-        return bool(self.current())
+        return self.edition() is not None
 
-    def latest(self) -> tuple[str, dict[str, Any]]:
-        """The path and the manifest of the last finished write."""
-        return self._last_of(self.current())
+    def edition(self) -> str | None:
+        return self.note(_EDITION)
 
     def note(self, key: str) -> Any:
-        """An entry of the last manifest; None if there is no such entry or no finished write."""
-        names = self.current()
-        return self._last_of(names)[1].get(key) if names else None
+        """An entry of the manifest; None if there is no such entry or no edition."""
+        return self._manifests.last()[1].get(key)
 
-    def _last_of(self, names: Sequence[str]) -> tuple[str, dict[str, Any]]:
-        if not names:
+    def latest(self) -> tuple[str, dict[str, Any]]:
+        """The path and the manifest of the current edition."""
+        if not (manifest := self._manifests.last()[1]):
             raise FileNotFoundError(f"Nothing has been saved in {self.path}")
-        return self.path_of(names[-1]), self.read_json(f"{names[-1]}/{_MANIFEST}")
+        return self.path_of(manifest[_EDITION]), manifest
+
+    def superseded(self) -> list[str]:
+        """The paths of all other editions. Once no job is using the folder, they may be expired."""
+        current = self.edition()
+        return [self.path_of(name) for name in self.matching(f"{_EDITION}-*") if name != current]
 
     @contextmanager
-    def writing(self, label: str = _WHOLE) -> Iterator[tuple[str, dict[str, Any]]]:
-        """Yield a new path and its manifest to fill. The write counts if the block ends well."""
-        numbers = [int(name.split("-")[0]) for name in self.matching(_WRITES)]
-        name = f"{max(numbers, default=0) + 1:010d}-{label}-{uuid.uuid4().hex[:8]}"
-        manifest = {}
-        yield self.path_of(name), manifest
-        self.write_json(f"{name}/{_MANIFEST}", manifest)
+    def writing(self) -> Iterator[tuple[str, dict[str, Any]]]:
+        """Yield a new path and its manifest to fill. It becomes current if the block ends well."""
+        manifest = {_EDITION: self.new_name(_EDITION)}
+        yield self.path_of(manifest[_EDITION]), manifest
+        self._manifests.add(lambda _: manifest)
+        self._written.append(manifest[_EDITION])
+
+    def retire(self) -> None:
+        """Leave no edition current."""
+        if self.exists():
+            self._manifests.add(lambda _: {})
+
+    def expire_own(self, keep: int) -> None:
+        """Remove the editions that this object wrote, but for the last few, which may be in use."""
+        while len(self._written) > keep:
+            self.discard(self._written.pop(0))
 
 
 class Table(History):
-    """A Parquet table. ``notes`` are aggregates of the written rows, kept in the manifest."""
+    """A Parquet table."""
 
     def read(self, or_empty: StructType | str | None = None) -> DataFrame:
         """The current rows. If nothing was ever saved: no rows of ``or_empty``, else an error."""
-        names = self.current()
-        if not names and or_empty is not None:
+        if or_empty is not None and not self.exists():
             return small_frame(self.spark, [], or_empty)
-        schema = StructType.fromJson(self._last_of(names)[1]["schema"])
-        return self.spark.read.schema(schema).parquet(*map(self.path_of, names))
+        return self.read_with(self.spark.read)
+
+    def read_with(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """With a stream reader: the current edition's rows, and those appended to it later."""
+        path, manifest = self.latest()
+        reader = reader.schema(StructType.fromJson(manifest["schema"]))
+        return reader.option("recursiveFileLookup", True).parquet(path)
 
-    def replace(self, rows: DataFrame, **notes: Column) -> DataFrame:
-        """Make these rows the whole table, and return them as read back."""
-        return self._write(rows, _WHOLE, notes)
+    def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Make these rows the whole table, and return them as read back.
+
+        ``notes`` go to the manifest. Those that are aggregates are computed during the write.
+        """
+        observed = [value.alias(name) for name, value in notes.items() if isinstance(value, Column)]
+        observation = Observation()
+        with self.writing() as (path, manifest):
+            watched = rows.observe(observation, *observed) if observed else rows
+            watched.write.parquet(f"{path}/rows", compression="zstd")
+            manifest.update(notes | (observation.get if observed else {}), schema=rows.schema.jsonValue())
+        return self.spark.read.schema(rows.schema).parquet(f"{path}/rows")
 
     def replace_versioned(self, rows: DataFrame) -> DataFrame:
         """Like ``replace``, noting the table's ``row_count`` and content ``version``."""
         return self.replace(rows, row_count=F.count("*"), version=version_aggregate(rows))
 
     def has_batch(self, batch: str) -> bool:
-        return _batch_label(batch) in map(_label_of, self.current())
+        edition = self.edition()
+        return edition is not None and self.has(f"{edition}/{_batch_folder(batch)}")
 
-    def append(self, rows: DataFrame, batch: str, **notes: Column) -> None:
+    def append(self, rows: DataFrame, batch: str) -> None:
         """Add a named batch, unless it has been added since the table was last replaced."""
         if not self.has_batch(batch):
-            self._write(rows, _batch_label(batch), notes)
+            draft = self.new_name()
+            rows.write.parquet(self.path_of(draft), compression="zstd")
+            self.publish(draft, f"{self._edition_for(rows)}/{_batch_folder(batch)}")
+            self.discard(draft)
+
+    def append_each(self, rows: DataFrame, batch: Column) -> None:
+        """Like ``append`` for every batch that a column names, all written in one pass."""
+        draft = self.new_name()
+        writer = rows.withColumn("batch", F.sha2(batch, 256)).write.partitionBy("batch")
+        writer.parquet(self.path_of(draft), compression="zstd")
+        edition = self._edition_for(rows)
+        for part in self.matching(f"{draft}/batch=*"):
+            self.publish(part, hidden := self.new_name())
+            self.publish(hidden, f"{edition}/{part.rpartition('=')[2]}")
+            self.discard(hidden)
+        self.discard(draft)
 
     def merged_with(self, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The updates, plus the stored rows whose key is not among them."""
@@ -104,15 +138,16 @@ class Table(History):
         stored = self.read().select(*updates.columns)
         return join_null_safe(stored, updates.select(*keys), keys, "left_anti").unionByName(updates)
 
-    def _write(self, rows: DataFrame, label: str, notes: dict[str, Column]) -> DataFrame:
-        with self.writing(label) as (path, manifest):
-            rows.write.parquet(path, compression="zstd")
-            written = self.spark.read.schema(rows.schema).parquet(path)
-            manifest["schema"] = rows.schema.jsonValue()
-            if notes:
-                named = [column.alias(name) for name, column in notes.items()]
-                manifest.update(written.agg(*named).first().asDict())
-        return written
+    def _edition_for(self, rows: DataFrame) -> str:
+        """The current edition. Writers that find none agree on an empty one."""
+        number, manifest = self._manifests.last()
+        if not manifest:
+            manifest = {_EDITION: self.new_name(_EDITION), "schema": rows.schema.jsonValue()}
+            self.write_json(f"{manifest[_EDITION]}/_schema.json", manifest["schema"])
+            if not self._manifests.claim(number + 1, manifest):
+                self.discard(manifest[_EDITION])
+                return self.edition()
+        return manifest[_EDITION]
 
 
 class Workspace(Folder):
@@ -129,17 +164,29 @@ class Workspace(Folder):
         application = f"{shared_folder(spark)}/tripclock/{spark.sparkContext.applicationId}"
         return cls(spark, f"{application}/{name or uuid.uuid4().hex}")
 
+    def inside(self, name: str) -> Workspace:
+        return Workspace(self.spark, self.path_of(name))
+
     def table(self, name: str) -> Table:
         return Table(self.spark, self.path_of(name))
 
     def history(self, name: str) -> History:
         return History(self.spark, self.path_of(name))
 
+    @contextmanager
+    def exporting(self, name: str) -> Iterator[str]:
+        """Yield a path to write to, which then becomes ``export/<name>`` for any tool to read.
 
-def _label_of(name: str) -> str:
-    return name.split("-")[1]
+        The export that was there before is kept under ``earlier_exports``.
+        """
+        draft, export = self.new_name(), f"export/{name}"
+        yield self.path_of(draft)
+        if self.has(export):
+            self.publish(export, f"earlier_exports/{name}-{uuid.uuid4().hex}")
+        if not self.publish(draft, export):
+            raise OSError(f"Another job is writing {self.path_of(export)}")
 
 
-def _batch_label(batch: str) -> str:
+def _batch_folder(batch: str) -> str:
     # Batch names can come from data, so they never appear in a path as they are.
-    return hashlib.sha256(batch.encode()).hexdigest()[:24]
+    return hashlib.sha256(batch.encode()).hexdigest()

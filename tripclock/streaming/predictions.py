@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripclock.operators import monitoring
+from tripclock.operators.frames import small_frame
 from tripclock.operators.joins import HotKeys
 from tripclock.schema import TARGET
 from tripclock.settings import DEFAULTS, Settings
-from tripclock.sources.inputs import read_table, stream_table
+from tripclock.sources.inputs import log_edition, read_table, stream_table
 from tripclock.sources.tables import Workspace
 from tripclock.streaming.runner import drain, keep_totals, without_repeats
 
@@ -19,8 +20,9 @@ def stream_batch_summary(
 ) -> DataFrame:
     """Keep each batch label's count, means and newest id current while the log grows."""
     entries = monitoring.with_errors(stream_table(spark, data_dir, "prediction_log"))
-    summary = monitoring.summarise_batches(entries)
-    return keep_totals(summary, ["batch_label"], Workspace.open(spark, out_dir), "batch_summary")
+    summary, workspace = monitoring.summarise_batches(entries), Workspace.open(spark, out_dir)
+    source = log_edition(spark, data_dir)
+    return keep_totals(summary, ["batch_label"], workspace, "batch_summary", source=source)
 
 
 def stream_drift_alerts(
@@ -38,6 +40,7 @@ def stream_drift_alerts(
         Workspace.open(spark, out_dir),
         "drift_alerts",
         lambda daily: monitoring.judge_days(daily, settings.drift_ratio),
+        source=log_edition(spark, data_dir),
     )
     mae = F.col("window_mae").alias("mae")
     return verdicts.select(*keys, "known_errors", mae, "baseline_mae", "drift_detected")
@@ -46,10 +49,30 @@ def stream_drift_alerts(
 def stream_match_actuals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Pair live predictions with finished trips, whichever arrives first, and give their errors."""
-    workspace, name = Workspace.open(spark, out_dir), "matched_actuals"
-    much_asked, much_driven = _hot_match_keys(data_dir, workspace, f"streams/{name}/hot_keys.json")
+    """Pair live predictions with finished trips, whichever arrives first, and give their errors.
 
+    Join state cannot move between tasks. When a key has turned hot, the table is therefore built
+    anew from the inputs, with that key spread; the earlier edition is kept.
+    """
+    workspace = Workspace.open(spark, out_dir)
+    table = workspace.table("matched_actuals")
+    while True:
+        wider = _wider_layout(spark, data_dir, table.note("hot_keys"))
+        pairs = _pairs(spark, data_dir, *(HotKeys(**side) for side in wider or table.note("hot_keys")))
+        if wider:
+            table.replace(small_frame(spark, [], pairs.schema), hot_keys=wider)
+        if not drain(
+            pairs,
+            workspace,
+            f"matched_actuals/{table.edition()}",
+            table.append,
+            growing_state=True,
+            give_up=lambda: bool(_wider_layout(spark, data_dir, table.note("hot_keys"))),
+        ):
+            return table.read()
+
+
+def _pairs(spark: SparkSession, data_dir: str, much_asked: HotKeys, much_driven: HotKeys) -> DataFrame:
     predictions = _open_predictions(stream_table(spark, data_dir, "prediction_log"))
     finished = monitoring.finished_trips(stream_table(spark, data_dir, "trips_train"))
     trips = without_repeats(finished, finished.columns).withColumnRenamed(TARGET, "actual_seconds")
@@ -57,27 +80,28 @@ def stream_match_actuals(
     trips = much_asked.replicate(much_driven.scatter(trips, ["trip_id", "actual_seconds"]))
     keys = [*monitoring.TRIP_MATCH_KEYS, much_asked.salt, much_driven.salt]
     columns = ["prediction_id", "trip_id", "actual_seconds", "model_used", "predicted_seconds"]
-    pairs = predictions.join(trips, keys).select(*columns, monitoring.absolute_error())
-
-    table = workspace.table(name)
-    drain(pairs, workspace, name, table.append, growing_state=True)
-    return table.read(or_empty=pairs.schema)
+    return predictions.join(trips, keys).select(*columns, monitoring.absolute_error())
 
 
-def _hot_match_keys(data_dir: str, workspace: Workspace, saved_as: str) -> list[HotKeys]:
+def _wider_layout(spark: SparkSession, data_dir: str, saved: list[dict] | None) -> list[dict] | None:
     """The match keys of very many predictions, and those of very many different trips.
 
-    They are found when the stream first starts, and saved, since join state cannot move afterwards.
+    None if the saved ones are spread nearly widely enough.
     """
-    if not workspace.has(saved_as):
-        spark, keys = workspace.spark, monitoring.TRIP_MATCH_KEYS
-        sides = {
-            "_asked": _open_predictions(read_table(spark, data_dir, "prediction_log")),
-            "_driven": monitoring.finished_trips(read_table(spark, data_dir, "trips_train")),
-        }
-        found = {salt: HotKeys.find(rows, keys, count_copies=False) for salt, rows in sides.items()}
-        workspace.write_json(saved_as, [asdict(hot) | {"salt": s} for s, hot in found.items()])
-    return [HotKeys(**saved) for saved in workspace.read_json(saved_as)]
+    sides = {
+        "_asked": _open_predictions(read_table(spark, data_dir, "prediction_log")),
+        "_driven": monitoring.finished_trips(read_table(spark, data_dir, "trips_train")),
+    }
+    found = [
+        asdict(HotKeys.find(rows, monitoring.TRIP_MATCH_KEYS, count_copies=False)) | {"salt": salt}
+        for salt, rows in sides.items()
+    ]
+
+    def has_outgrown(now: dict, before: dict) -> bool:
+        ways = dict(zip(before["fingerprints"], before["ways"]))
+        return any(n > 2 * ways.get(key, 1) for key, n in zip(now["fingerprints"], now["ways"]))
+
+    return found if not saved or any(map(has_outgrown, found, saved)) else None
 
 
 def _open_predictions(log: DataFrame) -> DataFrame:

@@ -6,11 +6,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tripclock.operators.frames import cached
+from tripclock.operators.frames import cached, small_frame
+from tripclock.session import temporary_options
 from tripclock.sources.tables import Workspace
 
 TRIGGER_INTERVAL = "spark.tripclock.triggerInterval"
 
+_SECONDS_BETWEEN_REVIEWS = 3600
+
+# Readers may still be at work on the last few editions of a table of totals.
+_TOTALS_KEPT = 10
+
 # Without watermarks some state grows with the data, so it must be able to spill to disk.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,11 +49,14 @@ def drain(
     store: Callable[[DataFrame, str], object],
     output_mode: str = "append",
     growing_state: bool = False,
-) -> None:
+    give_up: Callable[[], bool] = lambda: False,
+) -> bool:
     """Call ``store(rows, batch)`` for each micro-batch that the named stream has not yet finished.
 
     After a stop, the last batch comes again under the same name and with the same rows. Appending
     it by name, or merging its totals by key, therefore counts every row exactly once.
+
+    A stream that keeps running asks ``give_up`` now and then; the result says whether it did.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
@@ -64,16 +73,14 @@ def drain(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(on_batch)
     )
-    unset = [key for key in _STATE_ON_DISK if growing_state and conf.get(key, None) is None]
-    try:
-        for key in unset:
-            conf.set(key, _STATE_ON_DISK[key])
+    wanted = {k: v for k, v in _STATE_ON_DISK.items() if growing_state and not conf.get(k, None)}
+    with temporary_options(stream.sparkSession, wanted):
         query = writer.start()
-    finally:
-        for key in unset:
-            conf.unset(key)
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_SECONDS_BETWEEN_REVIEWS):
+            if give_up():
+                return True
+        return False
     finally:
         query.stop()
 
@@ -85,15 +92,24 @@ def keep_totals(
     name: str,
     complete: Callable[[DataFrame], DataFrame] = lambda merged: merged,
     growing_state: bool = False,
+    source: str | None = None,
 ) -> DataFrame:
     """Merge the changed rows of a streaming aggregate into the table ``name``, and return that.
 
-    ``complete`` adds the columns that depend on other keys' totals, such as a threshold.
+    ``complete`` adds the columns that depend on other keys' totals, such as a threshold. The totals
+    start afresh when ``source`` changes. A run removes its own superseded totals as it goes.
     """
     table = workspace.table(name)
 
-    def store(changed: DataFrame, _: str) -> None:
-        table.replace(complete(table.merged_with(changed, keys)))
+    def store(rows: DataFrame) -> None:
+        table.replace(complete(rows), source=source)
+        table.expire_own(keep=_TOTALS_KEPT)
+
+    def store_changes(changed: DataFrame, _: str) -> None:
+        store(table.merged_with(changed, keys))
 
-    drain(totals, workspace, name, store, "update", growing_state)
+    if table.exists() and table.note("source") != source:
+        store(small_frame(totals.sparkSession, [], totals.schema))
+    stream_name = f"{name}/{source}" if source else name
+    drain(totals, workspace, stream_name, store_changes, "update", growing_state)
     return table.read() if table.exists() else complete(table.read(or_empty=totals.schema))
