@@ -140,7 +140,7 @@ def format_conversations(
             F.sum("count").over(conversation).alias("n_turns"),
         )
     )
-    in_order = Window.partitionBy("stretch").orderBy("turn", "message")
+    in_order = Window.partitionBy("stretch").orderBy(F.asc_nulls_last("turn"), "message")
     listed = F.sort_array(F.collect_list(F.struct("place", "message")))["message"]
     parts = (
         rows.withColumn("place", F.row_number().over(in_order) - 1)
