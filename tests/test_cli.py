@@ -28,7 +28,9 @@ def test_a_job_takes_its_paths_and_parameters_from_the_configuration(
 def test_jobs_take_their_own_arguments(spark, tables, workspace, tmp_path, monkeypatch):
     def run(job, data_dir, *arguments):
         result, settings = str(tmp_path / uuid.uuid4().hex), (f"--set={each}" for each in arguments)
-        cli.main([job, "--data-dir", data_dir, "--out-dir", workspace.path, "--save", result, *settings])
+        cli.main(
+            [job, "--data-dir", data_dir, "--out-dir", workspace.path, "--save", result, *settings]
+        )
         return spark.read.parquet(result)
 
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
@@ -38,8 +40,12 @@ def test_jobs_take_their_own_arguments(spark, tables, workspace, tmp_path, monke
 
     run("train_linear_model", tables.dir)
     for rows in (3, 6):
-        replayed = run("replay_trip_batch", tables.dir, "table=march", "label=m", "model=linear_regression")
-        assert replayed["batch_label", "model_used"].collect() == [("m", "linear_regression")] * rows
+        replayed = run(
+            "replay_trip_batch", tables.dir, "table=march", "label=m", "model=linear_regression"
+        )
+        assert (
+            replayed["batch_label", "model_used"].collect() == [("m", "linear_regression")] * rows
+        )
         tables.add("march", finished)
     assert run("recent_predictions", workspace.path, "count=4").count() == 4
     assert run("reset_prediction_log", workspace.path).first().predictions == 6

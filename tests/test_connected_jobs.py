@@ -44,8 +44,12 @@ def test_delivered_and_corrected_trips_reach_the_cleaned_table(spark, tables, wo
         ("test/c.zip", zipped({"c.csv": csv_file(csv_line(id="fixed"))})),
         ("Train/d.csv", csv_file(csv_line(id="misfiled"))),
     )
-    lines = [csv_line(id=name, passenger_count=n) for name, n in [("fixed", 3), ("fixed", 4), ("old", 5)]]
-    tables.add("trips_train", [trip(id="old"), trip(id="old"), trip(id="kept", passenger_count=None)])
+    lines = [
+        csv_line(id=name, passenger_count=n) for name, n in [("fixed", 3), ("fixed", 4), ("old", 5)]
+    ]
+    tables.add(
+        "trips_train", [trip(id="old"), trip(id="old"), trip(id="kept", passenger_count=None)]
+    )
     tables.add("trips_test", [trip()]).add("trip_files", files)
     tables.add("trip_lines", [{"line_id": n, "line_text": text} for n, text in enumerate(lines)])
     for _ in range(2):
@@ -91,9 +95,13 @@ def test_a_backtest_knows_only_earlier_months(spark, tables, workspace):
     tables.add("trips_train", rows[:3])
     assert training.backtest_models(spark, tables.dir, workspace.path, QUICK).isEmpty()
     tables.add("trips_train", [*rows[3:], trip(pickup_datetime=None)])
-    result = sorted(training.backtest_models(spark, tables.dir, workspace.path, QUICK).drop("id").collect())
+    result = sorted(
+        training.backtest_models(spark, tables.dir, workspace.path, QUICK).drop("id").collect()
+    )
     march, april = date(2021, 3, 1), date(2021, 4, 1)
-    assert [row[:4] for row in result] == [(march, 300, 3, 200), (march, 5000, 3, 200), (april, 7000, 5, 300)]
+    assert [row[:4] for row in result] == [
+        (march, 300, 3, 200), (march, 5000, 3, 200), (april, 7000, 5, 300)
+    ]
     assert result[0][4:] == result[1][4:] == pytest.approx((400, 399.8))
     assert Tracker(workspace).runs().count() == 4 and not workspace.has("models")
 
@@ -101,7 +109,10 @@ def test_a_backtest_knows_only_earlier_months(spark, tables, workspace):
 def test_served_predictions_get_their_actuals_and_a_live_error(spark, tables, workspace):
     earlier = trip(id=7, batch_label="live", model_used="older", predicted_seconds=700.0)
     tables.add("trips_train", [trip(id=str(n)) for n in range(5)]).add("prediction_log", [earlier])
-    tables.add("trip_requests", [request(1, vendor_id=2), request(1, vendor_id=2), request(2, vendor_id="x")])
+    tables.add(
+        "trip_requests",
+        [request(1, vendor_id=2), request(1, vendor_id=2), request(2, vendor_id="x")],
+    )
     tables.add("trip_files", deliveries(("a.csv", csv_file(*[csv_line(trip_duration=820)] * 2))))
     for job in (training.train_linear_model, training.train_boosted_model):
         job(spark, tables.dir, workspace.path, QUICK)
@@ -119,7 +130,9 @@ def test_served_predictions_get_their_actuals_and_a_live_error(spark, tables, wo
     assert live_summary() == [(1, None)]
 
     tables.add("trips_train", [trip(vendor_id=2, trip_duration=780.0)])
-    tables.add("trip_requests", [request(n, vendor_id=3, algorithm="linear_regression") for n in (3, 4)])
+    tables.add(
+        "trip_requests", [request(n, vendor_id=3, algorithm="linear_regression") for n in (3, 4)]
+    )
     assert cycle() == [delivered, ("live", 4, 2, 2, 715, 750, 40)]
     assert workspace.table("monitored/newest_predictions").read().count() == 3
     monitoring.attach_actual_durations(spark, tables.dir, workspace.path)
@@ -134,8 +147,15 @@ def test_exported_feature_tables_read_back_as_they_were_built(spark, awkward_dir
     exported = export_feature_tables(spark, awkward_dir, workspace.path)
     jobs = {"processed": build_processed_trips, "cleaned": build_cleaned_trips}
     as_text = F.col("store_and_fwd_flag").cast("string")
-    built = {n: job(spark, awkward_dir).withColumn("store_and_fwd_flag", as_text) for n, job in jobs.items()}
+    built = {
+        n: job(spark, awkward_dir).withColumn("store_and_fwd_flag", as_text)
+        for n, job in jobs.items()
+    }
     assert_same_rows(exported, stack(built, "stage").to(exported.schema).replace("", None))
     assert len({row["version"] for row in rows_of(workspace.table("export_versions").read())}) == 4
-    kinds = {(path.parent.name, path.suffix) for path in Path(workspace.path).glob("export/*/part-*")}
-    assert kinds == {(f"{n}_{d}", s) for n in jobs for d, s in [("train", ".zip"), ("test", ".csv")]}
+    kinds = {
+        (path.parent.name, path.suffix) for path in Path(workspace.path).glob("export/*/part-*")
+    }
+    assert kinds == {
+        (f"{n}_{d}", s) for n in jobs for d, s in [("train", ".zip"), ("test", ".csv")]
+    }

@@ -102,7 +102,9 @@ def test_trees_match_the_plain_algorithm_despite_an_extreme_outlier(spark, toy,
     with spread_over_tasks(spark):
         ensemble = fit_trees(frame, settings)
     expected, importances = plain_boosting(rows, settings)
-    assert predictions(ensemble, frame) == pytest.approx(expected, abs=1e-4 if loss == HUBER else 0.1)
+    assert predictions(ensemble, frame) == pytest.approx(
+        expected, abs=1e-4 if loss == HUBER else 0.1
+    )
     assert ensemble.importances() == pytest.approx(importances, abs=1e-6)
 
 
@@ -128,7 +130,9 @@ def test_a_rare_level_and_the_far_tail_are_learned(spark):
     rows["place"] = chance.integers(0, 1500, n).astype(str)
     rows.loc[:3, "place"] = "rare"
     rows.loc[10:14, "km"], rows.loc[15:19, "km"] = 25 + chance.random(5), 90 + chance.random(5)
-    rows[TARGET] = 600 + 2400 * (rows.place == "rare") + 900 * (rows.km > 22) + 3000 * (rows.km > 50)
+    rows[TARGET] = 600 + 2400 * (
+        rows.place == "rare"
+    ) + 900 * (rows.km > 22) + 3000 * (rows.km > 50)
     settings = BoostingSettings(trees=8, learning_rate=0.5, max_depth=2, loss=SQUARED)
     ensemble = fit_trees(spark.createDataFrame(rows), settings)
     predicted = predictions(ensemble, spark.createDataFrame(rows.head(25)))
@@ -143,7 +147,9 @@ def test_trees_do_not_depend_on_layout_stops_or_lost_caches(spark, toy, monkeypa
         for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
             rdd.unpersist(True)
 
-    for name, value in {"_PASSES_PER_REFRESH": 8, "_REFRESHES_PER_CHECKPOINT": 2, "_FAN_IN": 2}.items():
+    for name, value in {
+        "_PASSES_PER_REFRESH": 8, "_REFRESHES_PER_CHECKPOINT": 2, "_FAN_IN": 2
+    }.items():
         monkeypatch.setattr(passes, name, value)
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 300)
     shuffled = spark.createDataFrame(toy.sample(frac=1, random_state=0)).repartition(5)

@@ -69,8 +69,14 @@ def test_runs_are_recorded_with_their_data_version(spark, medium_dir, served):
         assert run["mae"] == pytest.approx(holdout_errors(result)[0])
     assert (boosted["n_estimators"], boosted["max_depth"], boosted["loss"]) == ("300", "4", "huber")
     assert tracked_steps(workspace) == [0, *range(25, 301, 25)]
-    curve = Tracker(workspace).metrics().where("metric_name = 'mae' AND step > 0").sort("step").collect()
-    assert curve[-1].metric_value < min(curve[0].metric_value, holdout_errors(results["boosted"])[1] / 2)
+    curve = (
+        Tracker(workspace).metrics().where(
+            "metric_name = 'mae' AND step > 0"
+        ).sort("step").collect()
+    )
+    assert curve[-1].metric_value < min(
+        curve[0].metric_value, holdout_errors(results["boosted"])[1] / 2
+    )
 
 
 def test_scores_follow_distance_and_equal_those_of_training(spark, medium_dir, served):
@@ -209,7 +215,9 @@ def test_listed_coefficients_leave_no_residual_on_any_level(spark, small_dir):
         assert residuals.groupby(rows[name]).mean().abs().max() < 0.01
 
 
-def test_comparison_agrees_with_the_single_jobs_and_serves_nothing(spark, medium_dir, served, workspace):
+def test_comparison_agrees_with_the_single_jobs_and_serves_nothing(
+    spark, medium_dir, served, workspace
+):
     compared = training.compare_feature_sets(spark, medium_dir, workspace.path).toPandas()
     assert not workspace.has("models")
     figures = compared.set_index(["model_name", "feature_set"])

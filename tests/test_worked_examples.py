@@ -1,4 +1,4 @@
-"""Reports on a few made-up rows whose answers were worked out by hand, ties and thresholds included."""
+"""Reports on a few made-up rows, with ties and thresholds, against answers worked out by hand."""
 
 import json
 import math
@@ -34,7 +34,9 @@ def log(tables, *entries):
 
 
 def northwards(degrees, seconds, **changes):
-    ends = {"pickup_latitude": 40.6, "dropoff_latitude": 40.6 + degrees, "dropoff_longitude": -73.9855}
+    ends = {
+        "pickup_latitude": 40.6, "dropoff_latitude": 40.6 + degrees, "dropoff_longitude": -73.9855
+    }
     return trip(trip_duration=seconds, **ends, **changes)
 
 
@@ -59,7 +61,9 @@ def test_drift_begins_strictly_above_one_and_a_half_baselines(spark, tables):
 
 
 def test_the_rolling_window_is_seven_calendar_days(spark, tables):
-    days = [("baseline", 10, 1), ("x", 20, 7), ("x", 2, 8), ("x", 26, 8), ("x", INF, 9), ("x", 1, 15)]
+    days = [
+        ("baseline", 10, 1), ("x", 20, 7), ("x", 2, 8), ("x", 26, 8), ("x", INF, 9), ("x", 1, 15)
+    ]
     entries = [(label, error, {"logged_at": datetime(2021, 1, day)}) for label, error, day in days]
     assert_rows(
         monitoring.rolling_drift(spark, log(tables, *entries)),
@@ -72,7 +76,9 @@ def test_the_rolling_window_is_seven_calendar_days(spark, tables):
 
 def test_drift_by_zone_needs_a_positive_baseline(spark, tables):
     nowhere, north = {"pickup_latitude": None}, {"pickup_latitude": 40.9}
-    entries = [("baseline", 10), ("festival_surge", 16), ("live", 999), ("festival_surge", 5, nowhere)]
+    entries = [
+        ("baseline", 10), ("festival_surge", 16), ("live", 999), ("festival_surge", 5, nowhere)
+    ]
     entries += [("baseline", 0, north), ("festival_surge", 50, north)]
     assert_rows(
         monitoring.zone_drift(spark, log(tables, *entries)),
@@ -103,11 +109,15 @@ def test_the_best_run_is_the_first_of_equals_on_one_version(spark, tables):
         tags = list((tags | {"dataset_md5": version}).items())
         return {"run_id": run_id, "run_name": "m", "run_status": status, "run_tags": tags}
 
-    history = [run(1, "a"), run(2, "a"), run(3, "a"), run(4, "a", "FAILED"), run(5, "b"), run(6, "b")]
+    history = [
+        run(1, "a"), run(2, "a"), run(3, "a"), run(4, "a", "FAILED"), run(5, "b"), run(6, "b")
+    ]
     tables.add("training_runs", [*history, run(7, "a", backfilled="true"), run(8, None)])
     errors = {1: 9.0, 2: 5.0, 3: 5.0, 4: 1.0, 5: 7.0, 7: 1.0, 8: 1.0}
     tables.add("run_metrics", [*map(point, errors, errors.values()), point(3, 8.0, name="rmse")])
-    best = runs.best_run_per_dataset(spark, tables.dir)["dataset_md5", "runs", "best_run_id", "mae", "rmse"]
+    best = runs.best_run_per_dataset(spark, tables.dir)[
+        "dataset_md5", "runs", "best_run_id", "mae", "rmse"
+    ]
     assert_rows(best, ("a", 3, 2, 5, None), ("b", 1, 5, 7, None))
 
 
@@ -116,12 +126,16 @@ def test_convergence_takes_the_latest_point_of_each_step(spark, tables):
     curve += [point(1, 5.0, 75), point(1, 4.0, 100), point(1, 6.0, 100), point(1, NAN, 125)]
     tables.add("run_metrics", [*curve, point(2, 3.0, 25), point(2, 3.0, 50)])
     assert_rows(
-        runs.run_convergence(spark, tables.dir), (1, 4, 50, 5, 100, 6, True), (2, 2, 25, 3, 50, 3, False)
+        runs.run_convergence(spark, tables.dir), (1, 4, 50, 5, 100, 6, True), (
+            2, 2, 25, 3, 50, 3, False
+        )
     )
 
 
 def test_a_value_on_the_fence_is_no_outlier(spark, tables):
-    tables.add("trips_train", [trip(passenger_count=n) for n in (-2, -1, 2, 3, 3, 3, 4, 7, 8, None)])
+    tables.add(
+        "trips_train", [trip(passenger_count=n) for n in (-2, -1, 2, 3, 3, 3, 4, 7, 8, None)]
+    )
     assert_rows(
         profiling.boxplot_stats(spark, tables.dir).where("column_name = 'passenger_count'"),
         ("cleaned", "passenger_count", 10, 2.25, 3, 3.75, 1, 6, 0, 0),
@@ -132,15 +146,23 @@ def test_a_value_on_the_fence_is_no_outlier(spark, tables):
 def test_standard_scores_use_filled_labelled_training_values(spark, tables):
     train = [trip(passenger_count=n) for n in (1, 1, 3, 3, 3, 5, 5, None)]
     tables.add("trips_train", [*train, trip(passenger_count=99, trip_duration=None)])
-    tables.add("trips_test", [trip(id="a", passenger_count=5, vendor_id=4), trip(passenger_count=None)])
-    scores = preparation.standardise_features(spark, tables.dir)["id", "z_passenger_count", "z_vendor_id"]
+    tables.add(
+        "trips_test", [trip(id="a", passenger_count=5, vendor_id=4), trip(passenger_count=None)]
+    )
+    scores = preparation.standardise_features(spark, tables.dir)[
+        "id", "z_passenger_count", "z_vendor_id"
+    ]
     assert_rows(scores, ("a", math.sqrt(2), 3), ("t1", 0, 0))
 
 
 def test_unseen_levels_set_nothing_and_are_counted(spark, tables):
     july_night, elsewhere = datetime(2016, 7, 1, 3), {"pickup_latitude": 40.9}
-    tables.add("trips_train", [trip(), trip(pickup_datetime=NOON), trip(trip_duration=None, **elsewhere)])
-    tables.add("trips_test", [trip(id="a"), trip(id="b", pickup_datetime=july_night, **elsewhere)] * 2)
+    tables.add(
+        "trips_train", [trip(), trip(pickup_datetime=NOON), trip(trip_duration=None, **elsewhere)]
+    )
+    tables.add(
+        "trips_test", [trip(id="a"), trip(id="b", pickup_datetime=july_night, **elsewhere)] * 2
+    )
     tables.add("trip_requests", [])
     encoded = preparation.one_hot_encode(spark, tables.dir).distinct()
     assert sorted(encoded.collect()) == [("a", 5, [0, 2, 3, 4]), ("b", 5, [])]
@@ -163,15 +185,25 @@ def test_the_first_unreadable_field_is_that_of_the_lowest_line(spark, tables):
 
 
 def test_duration_as_a_line_in_the_capped_distance(spark, tables):
-    line = [northwards(km / KM_PER_DEGREE, seconds) for km, seconds in [(0, 60), (10, 160), (500, 1060)]]
+    line = [
+        northwards(km / KM_PER_DEGREE, seconds) for km, seconds in [(0, 60), (10, 160), (500, 1060)]
+    ]
     tables.add("trips_train", [*line, northwards(1, NAN), trip(pickup_datetime=NOON)])
-    assert_rows(analysis.distance_duration_fit(spark, tables.dir), (12, 1, None, None, None), (9, 3, 60, 10, 1))
+    assert_rows(
+        analysis.distance_duration_fit(spark, tables.dir),
+        (12, 1, None, None, None),
+        (9, 3, 60, 10, 1),
+    )
 
 
 def test_route_profiles_and_rush_hours(spark, tables):
     hours = {7: 300.0, 19: 500.0, 10: 200.0}
-    usual = [trip(pickup_datetime=NOON.replace(hour=hour), trip_duration=s) for hour, s in hours.items()]
-    tables.add("trips_train", [*usual, northwards(0.1, 0, pickup_datetime=NOON), northwards(0.1, 50)])
+    usual = [
+        trip(pickup_datetime=NOON.replace(hour=hour), trip_duration=s) for hour, s in hours.items()
+    ]
+    tables.add(
+        "trips_train", [*usual, northwards(0.1, 0, pickup_datetime=NOON), northwards(0.1, 50)]
+    )
     assert_rows(
         analysis.route_duration_profile(spark, tables.dir).drop("avg_distance_km"),
         ("40.6_-73.99_to_40.7_-73.99", 2, 25, 45, 0),
@@ -188,7 +220,9 @@ def test_the_first_reading_of_a_time_counts_and_null_keys_match(spark, tables):
     readings = [(2, "2016-03-14 09:30:00", "snow", 9.0), (1, "2016-03-14 09:30:00", "rain", 2.0)]
     names = "line_no", "pickup_datetime", "weather_type", "precipitation"
     tables.add("weather", [dict(zip(names, row)) for row in [*readings, (3, None, "RAIN", NAN)]])
-    tables.add("traffic", [{"line_no": 1, "pickup_zone": USUAL_ZONE, "dropoff_zone": "40.78_-73.97"}])
+    tables.add(
+        "traffic", [{"line_no": 1, "pickup_zone": USUAL_ZONE, "dropoff_zone": "40.78_-73.97"}]
+    )
     others = [trip(pickup_datetime=None), northwards(0.1, 10, pickup_datetime=NOON)]
     tables.add("trips_train", [trip(), northwards(0.1, 80), *others]).add("trips_test", [])
     assert_rows(
@@ -205,7 +239,9 @@ def test_the_first_reading_of_a_time_counts_and_null_keys_match(spark, tables):
 
 
 def test_the_preview_sorts_nan_after_numbers_and_null_last(spark, tables):
-    tables.add("trips_train", [trip(trip_duration=s) for s in (None, NAN, INF, 1.0, 1.0)] + [trip(id="T")])
+    tables.add(
+        "trips_train", [trip(trip_duration=s) for s in (None, NAN, INF, 1.0, 1.0)] + [trip(id="T")]
+    )
     preview = profiling.preview_trips(spark, tables.add("trips_test", []).dir).collect()
     assert [f"{row.position} {row.id} {row.trip_duration}" for row in preview] == [
         "1 T 720.0",
@@ -234,7 +270,9 @@ def test_feature_drift_compares_cleaned_training_trips_with_valid_requests(spark
 def test_distances_are_carried_across_sorted_ranges(spark):
     rows = spark.range(1000).selectExpr("id AS x", "double(NULL) AS y", "string(id) AS level")
     with temporary_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = distribution_distances({"a": rows, "b": rows.where("x >= 700")}, ["x", "y"], ["level"])
+        found = distribution_distances(
+            {"a": rows, "b": rows.where("x >= 700")}, ["x", "y"], ["level"]
+        )
     assert_rows(
         found,
         ("level", "category", 1000, 300, None, None, 0.7),

@@ -33,7 +33,8 @@ class Bins:
             return np.flatnonzero(column.rows > most).tolist()
 
         found = column_distributions(rows, numeric, crowded, slices_per_doubling=bins)
-        return cls({name: _edges(column, bins) for name, column in found.items()}, list(categorical))
+        edges = {name: _edges(column, bins) for name, column in found.items()}
+        return cls(edges, list(categorical))
 
     @property
     def features(self) -> list[str]:

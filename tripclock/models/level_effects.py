@@ -35,9 +35,9 @@ def fit_level_effects(
 ) -> tuple[list[tuple[str, str, float]], np.ndarray]:
     """Each (feature, level, effect), and the products of the effects with the numeric columns.
 
-    ``groups`` has, per cell and combination of levels, the ``rows`` and the summed ``deviations`` of
-    the numeric columns and, last, the target from their cell means. ``products`` are those of the
-    deviations, and ``slopes_for`` solves their normal equations.
+    ``groups`` has, per cell and combination of levels, the ``rows`` and the summed ``deviations``
+    of the numeric columns and, last, the target from their cell means. ``products`` are those of
+    the deviations, and ``slopes_for`` solves their normal equations.
     """
     if not categories:
         return [], np.zeros(len(deviations) - 1)
@@ -92,7 +92,8 @@ def _centred_sums(
 ) -> np.ndarray:
     """Per level, the sum over its rows of their total effect less the mean of their cell."""
     totals = effects[levels].sum(axis=0)
-    centred = rows * (totals - (np.bincount(cells, rows * totals) / np.bincount(cells, rows))[cells])
+    cell_means = np.bincount(cells, rows * totals) / np.bincount(cells, rows)
+    centred = rows * (totals - cell_means[cells])
     return sum(np.bincount(level, centred, len(effects)) for level in levels)
 
 

@@ -91,7 +91,9 @@ def _fit_within_cells(
     design = rows.select(*cell, *crossing, *map(_number, features.numeric), TARGET)
     design = design.toDF(*cell, *crossing, *columns)
     averages = (F.avg(name).alias(name) for name in columns)
-    groups = checkpointed(design.groupBy(*cell, *crossing).agg(F.count("*").alias("rows"), *averages))
+    groups = checkpointed(
+        design.groupBy(*cell, *crossing).agg(F.count("*").alias("rows"), *averages)
+    )
 
     def pooled(parts: DataFrame) -> DataFrame:
         means = (F.expr(f"sum({name} * rows) / sum(rows) AS mean_{name}") for name in columns)
@@ -99,8 +101,8 @@ def _fit_within_cells(
 
     cell_means = Lookup.of(pooled(groups), cell)
     deviations = {
-        name: f"if(abs({name} - mean_{name}) > {_ROUNDING_ERROR} * abs({name}), {name} - mean_{name}, 0)"
-        for name in columns
+        n: f"if(abs({n} - mean_{n}) > {_ROUNDING_ERROR} * abs({n}), {n} - mean_{n}, 0)"
+        for n in columns
     }
     centred = cell_means.attach(design).selectExpr(*(f"{d} AS {n}" for n, d in deviations.items()))
     within = pairwise_moments(centred, columns)
@@ -111,13 +113,17 @@ def _fit_within_cells(
     slopes_for = partial(_solve, within, varying)
     summed = (f"rows * {deviation} AS {name}" for name, deviation in deviations.items())
     summed = cell_means.attach(groups).selectExpr(*cell, *crossing, "rows", *summed)
-    listed, explained = fit_level_effects(summed, cell, crossing, columns, within.products, slopes_for)
+    listed, explained = fit_level_effects(
+        summed, cell, crossing, columns, within.products, slopes_for
+    )
     slopes = slopes_for(within.products[:-1, -1] - explained)
 
     effects = small_frame(rows.sparkSession, listed, EFFECTS_SCHEMA)
     targets = {name: f"_effect_{name}" for name in crossing}
     rest = _weighted_sum(0.0, {TARGET: 1.0} | dict.fromkeys(targets.values(), -1.0))
-    cells = pooled(attach_level_values(groups, effects, "coefficient", targets).withColumn(TARGET, rest))
+    cells = pooled(
+        attach_level_values(groups, effects, "coefficient", targets).withColumn(TARGET, rest)
+    )
 
     # A column that is constant within cells, such as a traffic flag, could take any slope. It gets
     # the one that best explains the differences between cells, which also serves routes never seen.
@@ -125,7 +131,8 @@ def _fit_within_cells(
     between = pairwise_moments(cells, means, weight="cell_rows")
     slopes += _solve(between, _varying(between) & ~varying, between.products[:-1] @ [*-slopes, 1])
     remainder = _weighted_sum(0.0, dict(zip(means, [*(-slopes).tolist(), 1.0])))
-    return slopes, effects, cells.select(*cell, remainder.alias("remainder")), int(within.weights[0, 0])
+    remainders = cells.select(*cell, remainder.alias("remainder"))
+    return slopes, effects, remainders, int(within.weights[0, 0])
 
 
 def _varying(moments: Moments) -> np.ndarray:

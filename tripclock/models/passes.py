@@ -43,7 +43,9 @@ class TrainingRows:
     def __init__(self, rows: DataFrame, count: int, edges: Sequence[np.ndarray], start: float):
         """``rows`` has the inputs that ``encode`` takes, and last the target."""
         self._spark = spark = rows.sparkSession
-        least_rows, self._summary_limit = (int(spark.conf.get(k, str(v))) for k, v in _DEFAULTS.items())
+        least_rows, self._summary_limit = (
+            int(spark.conf.get(k, str(v))) for k, v in _DEFAULTS.items()
+        )
         worth_a_core = min(spark.sparkContext.defaultParallelism, math.ceil(count / least_rows))
         self._tasks = max(worth_a_core, math.ceil(count / _MOST_TASK_ROWS))
 
@@ -73,8 +75,8 @@ class TrainingRows:
         """A lone partition has nothing to merge with, so its task makes many passes at a time."""
         trees, extend = growth
         while len(trees) < length:
-            until = min(length, len(trees) + _TREES_PER_VISIT)
-            trees += self._blocks.mapPartitions(partial(_visit, list(trees), extend, until)).collect()
+            visit = partial(_visit, list(trees), extend, min(length, len(trees) + _TREES_PER_VISIT))
+            trees += self._blocks.mapPartitions(visit).collect()
             after_pass()
 
     def _grow_in_passes(
@@ -105,9 +107,12 @@ class TrainingRows:
             for cached in in_use:
                 cached.unpersist()
 
-    def _ask(self, state: RDD, questions: Mapping[int, Question], new_trees: list) -> dict[int, list]:
+    def _ask(
+        self, state: RDD, questions: Mapping[int, Question], new_trees: list
+    ) -> dict[int, list]:
         summaries = state.mapPartitions(partial(_measure, questions, new_trees))
-        if sum(each.most_bytes(*self._extent) for each in questions.values()) <= self._summary_limit:
+        most_bytes = sum(each.most_bytes(*self._extent) for each in questions.values())
+        if most_bytes <= self._summary_limit:
             return _by_ensemble(_conclude(questions, summaries.collect()))
 
         parts = sum(len(each.splits) + 1 for each in questions.values())
@@ -115,7 +120,8 @@ class TrainingRows:
         while groups > 1:
             groups = math.ceil(groups / _FAN_IN)
             regrouped = summaries.map(lambda item: ((item[0][0], item[0][1] // _FAN_IN), item[1]))
-            summaries = regrouped.partitionBy(min(parts * groups, self._tasks)).mapPartitions(_merged)
+            merging_tasks = min(parts * groups, self._tasks)
+            summaries = regrouped.partitionBy(merging_tasks).mapPartitions(_merged)
         totals = summaries.map(lambda item: (item[0][0], item[1]))
         return _by_ensemble(totals.mapPartitions(partial(_conclude, questions)).collect())
 
@@ -148,7 +154,9 @@ def _refresh(new_trees: Sequence[list], stored: tuple) -> tuple:
     return block, [subtract(block, *pair) for pair in zip(residuals, new_trees)]
 
 
-def _measure(questions: Mapping[int, Question], new_trees: list, stored: Iterable[tuple]) -> Iterator:
+def _measure(
+    questions: Mapping[int, Question], new_trees: list, stored: Iterable[tuple]
+) -> Iterator:
     return _merged(
         ((ensemble, part), summary)
         for block, residuals in stored

@@ -15,7 +15,7 @@ ship_with_tasks(__name__)
 
 Summary = Sequence[np.ndarray]
 
-# Residuals are first sliced by their leading bits, 64 slices per doubling; a cut makes 1,024 of one.
+# Residuals are first sliced by their leading bits, 64 per doubling; a cut makes 1,024 of one.
 _SLICE_BITS, _PIECES_PER_CUT = 18, 1024
 
 
@@ -45,7 +45,8 @@ class BestSplits:
         return 24 * min(rows * features, keys * (len(self.splits) + 1))
 
     def measure(self, block: Block, residuals: np.ndarray) -> list[Summary]:
-        gradients = np.rint(residuals.clip(-self.limit, self.limit) / (self.limit or 1) * self.steps)
+        clipped = residuals.clip(-self.limit, self.limit)
+        gradients = np.rint(clipped / (self.limit or 1) * self.steps)
         leaves, place = len(self.splits) + 1, descend(block, self.splits).astype(np.intp)
         rows, sums = [], []
         for keys, codes in zip(*block):
@@ -85,7 +86,7 @@ class BestSplits:
 class ResidualSlices:
     """The residuals of each leaf as ordered slices: leaf, rows, sum, least and greatest value.
 
-    With ``cut``, which lists some slices by leaf, least and greatest value, only those, more finely.
+    ``cut`` lists slices by leaf, least and greatest value; the answer is then their finer parts.
     """
 
     def __init__(self, splits: list, cut: Sequence[np.ndarray] = ()):
@@ -99,7 +100,7 @@ class ResidualSlices:
         if self.cut:
             leaves, lows, highs = self.cut
             # Complex numbers sort by their real part first, here the leaf.
-            at = np.searchsorted(leaves + 1j * highs, groups + 1j * residuals).clip(max=len(lows) - 1)
+            at = np.searchsorted((leaves + 1j * highs)[:-1], groups + 1j * residuals)
             inside = (leaves[at] == groups) & (lows[at] <= residuals) & (residuals <= highs[at])
             groups, residuals = at[inside], residuals[inside]
             places = (residuals - lows[groups]) / (highs - lows)[groups] * _PIECES_PER_CUT

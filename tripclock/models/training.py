@@ -162,7 +162,9 @@ class Trainer:
         with self._tracker().recording() as tracker:
             features, settings = candidate.preparation.features, candidate.regressor.settings
             run = self._start(tracker, BOOSTED_MODEL, features, settings)
-            run.tags.update(candidate_run=candidate.origin["run_id"], promoted=str(promoted).lower())
+            run.tags.update(
+                candidate_run=candidate.origin["run_id"], promoted=str(promoted).lower()
+            )
             run.log(errors)
 
     def _boost(

@@ -61,7 +61,9 @@ def _finish_tree(
         cut = (unsure_steps | unsure_limit) & (slices.lows < slices.highs)
         if not cut.any():
             return values.tolist(), next_limit
-        (finer,) = yield ResidualSlices(splits, [slices.leaves[cut], slices.lows[cut], slices.highs[cut]])
+        (finer,) = yield ResidualSlices(
+            splits, [slices.leaves[cut], slices.lows[cut], slices.highs[cut]]
+        )
         columns = [np.concatenate([old[~cut], new]) for old, new in zip(slices.columns, finer)]
 
 
@@ -73,7 +75,9 @@ class _Slices:
         self.columns = [column[order] for column in columns]
         self.leaves, self.rows, self.sums, self.lows, self.highs = self.columns
 
-    def leaf_steps(self, n_leaves: int, threshold: float, grain: float) -> tuple[np.ndarray, np.ndarray]:
+    def leaf_steps(
+        self, n_leaves: int, threshold: float, grain: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Per leaf: the median residual plus the mean deviation from it, clipped at a threshold."""
         sizes = np.bincount(self.leaves, self.rows, n_leaves)
         medians, unsure = np.zeros(n_leaves), np.zeros(len(self.rows), bool)
@@ -82,8 +86,9 @@ class _Slices:
             middles = self.rows.cumsum().searchsorted(ranks, side="right")
             least, most = ((ends[middles] / 2).sum(axis=0) for ends in (self.lows, self.highs))
             medians, unsure[middles] = (least / 2 + most / 2) * (sizes > 0), True
+            least, most = least[self.leaves], most[self.leaves]
             for edge in (-threshold, threshold):
-                unsure |= (self.highs >= least[self.leaves] + edge) & (self.lows <= most[self.leaves] + edge)
+                unsure |= (self.highs >= least + edge) & (self.lows <= most + edge)
         means = (self.sums / self.rows).clip(self.lows, self.highs)
         deviations = (means - medians[self.leaves]).clip(-threshold, threshold)
         pulls = np.bincount(self.leaves, deviations * (self.rows / sizes[self.leaves]), n_leaves)

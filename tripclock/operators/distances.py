@@ -18,10 +18,13 @@ def distribution_distances(
     That is the Kolmogorov-Smirnov distance for numbers and the total variation distance for
     categories. Nulls are left out, and the distance is null if a side has nothing else.
     """
-    both, names = stack({n: f.select(*numeric, *categorical) for n, f in sides.items()}, "side"), list(sides)
+    names = list(sides)
+    both = stack({name: sides[name].select(*numeric, *categorical) for name in names}, "side")
 
     def counted(features: Sequence[str], kind: str) -> DataFrame:
-        values = melt(both, {name: F.col(name).cast(kind) for name in features}, "feature", "value", ["side"])
+        values = melt(
+            both, {name: F.col(name).cast(kind) for name in features}, "feature", "value", ["side"]
+        )
         counts = (F.count_if(F.col("side") == name).alias(name) for name in names)
         return values.dropna().groupBy("feature", "value").agg(*counts)
 
@@ -30,7 +33,9 @@ def distribution_distances(
         return F.abs(first - second)
 
     sizes = [f"{name}_values" for name in names]
-    means = [F.try_divide(F.sum(F.col("value") * F.col(n)), F.sum(n)).alias(f"{n}_mean") for n in names]
+    means = [
+        F.try_divide(F.sum(F.col("value") * F.col(n)), F.sum(n)).alias(f"{n}_mean") for n in names
+    ]
     numbers = _with_running_counts(counted(numeric, "double"), names).groupBy("feature", *sizes)
     levels = _with_running_counts(counted(categorical, "string"), names).groupBy("feature", *sizes)
     found = numbers.agg(*means, F.max(gap("_so_far")).alias("distance")).unionByName(
@@ -46,11 +51,16 @@ def _with_running_counts(counts: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Ranges of the sorted values are summed in parallel, and shifted by the ranges before them.
     """
-    ranges = checkpointed(counts.orderBy("feature", "value").withColumn("range", F.spark_partition_id()))
+    ranges = checkpointed(
+        counts.orderBy("feature", "value").withColumn("range", F.spark_partition_id())
+    )
     feature = Window.partitionBy("feature")
     one_row_per_range = ranges.groupBy("feature", "range").agg(
         *(F.sum(F.sum(name)).over(feature).alias(f"{name}_values") for name in names),
-        *((F.sum(F.sum(n)).over(feature.orderBy("range")) - F.sum(n)).alias(f"{n}_before") for n in names),
+        *(
+            (F.sum(F.sum(n)).over(feature.orderBy("range")) - F.sum(n)).alias(f"{n}_before")
+            for n in names
+        ),
     )
     within = Window.partitionBy("feature", "range").orderBy("value")
     return ranges.join(F.broadcast(one_row_per_range), ["feature", "range"]).withColumns(

@@ -46,7 +46,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The fingerprints of the keys that would overload a task, and how many ``ways`` each is spread.
+    """The fingerprints of the keys that would overload a task, and the ``ways`` each is spread.
 
     Joining ``scatter(rows)`` to ``replicate(partners)`` on the keys and the ``salt`` column gives
     the same pairs as the plain join, whichever keys are listed.

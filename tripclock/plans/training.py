@@ -206,11 +206,16 @@ def backtest_models(
         trained = own.train_each([LINEAR_MODEL, BOOSTED_MODEL], data)
         linear, boosted = (each.model.regressor for each in trained.values())
         scored = boosted.predict(linear.predict(data.holdout, "linear_seconds"), "boosted_seconds")
-        figures = {"test_month": month, "fit_rows": boosted.fit_rows, "baseline_seconds": boosted.start}
-        return conform(scored.withColumns({n: F.lit(v) for n, v in figures.items()}), _BACKTEST)
+        figures = {
+            "test_month": F.lit(month),
+            "fit_rows": F.lit(boosted.fit_rows),
+            "baseline_seconds": F.lit(boosted.start),
+        }
+        return conform(scored.withColumns(figures), _BACKTEST)
 
     # The earliest month listed is either one too many or has no month before it.
-    latest = trips.select(month_of.alias("month")).distinct().orderBy(F.desc("month")).take(months + 1)
+    with_trips = trips.select(month_of.alias("month")).distinct()
+    latest = with_trips.orderBy(F.desc("month")).take(months + 1)
     results = concurrently(spark, {month: partial(backtest, month) for (month,) in latest[:-1]})
     return union_all([conform(trips.limit(0), _BACKTEST), *results.values()])
 

@@ -112,7 +112,7 @@ class Ledger(Folder):
         return claimed
 
     def add(self, entry_after: Callable[[dict[str, Any]], dict[str, Any]]) -> dict[str, Any]:
-        """Add the entry that follows from the last one, trying again if another writer is faster."""
+        """Add the entry that follows from the last one, again if another writer was faster."""
         while True:
             number, last = self.last()
             if self.claim(number + 1, entry := entry_after(last)):

@@ -123,7 +123,9 @@ class PredictionLog:
 
 
 def _stored(entries: DataFrame, are_settlements: bool = False) -> DataFrame:
-    return with_errors(conform(entries, _ENTRY_COLUMNS)).withColumn(SETTLEMENT, F.lit(are_settlements))
+    return with_errors(conform(entries, _ENTRY_COLUMNS)).withColumn(
+        SETTLEMENT, F.lit(are_settlements)
+    )
 
 
 def _settlement_batch(number: int) -> str:

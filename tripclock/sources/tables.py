@@ -100,7 +100,9 @@ class Table(History):
         with self.writing() as (path, manifest):
             watched = rows.observe(observation, *observed) if observed else rows
             watched.write.parquet(f"{path}/rows", compression="zstd")
-            manifest.update(notes | (observation.get if observed else {}), schema=rows.schema.jsonValue())
+            manifest.update(
+                notes | (observation.get if observed else {}), schema=rows.schema.jsonValue()
+            )
         return self.spark.read.schema(rows.schema).parquet(f"{path}/rows")
 
     def replace_versioned(self, rows: DataFrame) -> DataFrame:

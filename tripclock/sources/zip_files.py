@@ -16,7 +16,9 @@ from tripclock.sources.files import Folder
 _MEMBER_BYTES = 64 << 20
 
 
-def write_zipped_csv(frame: DataFrame, path: str, member: str, member_bytes: int = _MEMBER_BYTES) -> None:
+def write_zipped_csv(
+    frame: DataFrame, path: str, member: str, member_bytes: int = _MEMBER_BYTES
+) -> None:
     """Write a new folder of archives whose CSV files are like those of ``write_csv``.
 
     Tasks build the archives and Spark's text writer stores them, one per file. The line end that it

@@ -58,7 +58,9 @@ def stream_match_actuals(
     table = workspace.table("matched_actuals")
     while True:
         wider = _wider_layout(spark, data_dir, table.note("hot_keys"))
-        pairs = _pairs(spark, data_dir, *(HotKeys(**side) for side in wider or table.note("hot_keys")))
+        pairs = _pairs(
+            spark, data_dir, *(HotKeys(**side) for side in wider or table.note("hot_keys"))
+        )
         if wider:
             table.replace(small_frame(spark, [], pairs.schema), hot_keys=wider)
         if not drain(
@@ -72,7 +74,9 @@ def stream_match_actuals(
             return table.read()
 
 
-def _pairs(spark: SparkSession, data_dir: str, much_asked: HotKeys, much_driven: HotKeys) -> DataFrame:
+def _pairs(
+    spark: SparkSession, data_dir: str, much_asked: HotKeys, much_driven: HotKeys
+) -> DataFrame:
     predictions = _open_predictions(stream_table(spark, data_dir, "prediction_log"))
     finished = monitoring.finished_trips(stream_table(spark, data_dir, "trips_train"))
     trips = without_repeats(finished, finished.columns).withColumnRenamed(TARGET, "actual_seconds")
@@ -83,7 +87,9 @@ def _pairs(spark: SparkSession, data_dir: str, much_asked: HotKeys, much_driven:
     return predictions.join(trips, keys).select(*columns, monitoring.absolute_error())
 
 
-def _wider_layout(spark: SparkSession, data_dir: str, saved: list[dict] | None) -> list[dict] | None:
+def _wider_layout(
+    spark: SparkSession, data_dir: str, saved: list[dict] | None
+) -> list[dict] | None:
     """The match keys of very many predictions, and those of very many different trips.
 
     None if the saved ones are spread nearly widely enough.
