@@ -1,9 +1,11 @@
 """Token ids of texts, for tokenizers in the JSON format of the ``tokenizers`` library."""
 
 import os
+import re
+import string
+import struct
 from collections.abc import Callable
-from functools import cached_property
-from itertools import pairwise
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -14,10 +16,14 @@ from tripclock.llm.words import Words, offsets_of
 
 ID_TYPE = np.dtype("<i4")
 
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 40
-_WORDS_PER_CALL = 256
-_PROBE = " It's  a\tprobe:\n\n12 café\r\n\x0bend\x0c. "
+
+# A plain word is Latin-1 letters and then a few punctuation marks.
+_LETTERS = "".join(letter for letter in map(chr, [*range(128), *range(192, 256)]) if letter.isalpha())
+_MARKS = string.punctuation.replace("'", "")
+_PLAIN = re.compile(f"([{_LETTERS}]*+)([{re.escape(_MARKS)}]{{0,4}})")
+_PROBE = f" It's  a\tProbe:\n\n12 {_LETTERS}\r\n\x0bend\x0c. " + " ".join(f"aB{mark}." for mark in _MARKS)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -57,7 +63,8 @@ class TextEncoder:
     """Encodes whole texts as the library does with ``add_special_tokens=False``.
 
     The file is read where the encoder is made, so executors need no copy. A tokenizer that ignores
-    white space between words is asked only about words that it has not seen lately.
+    white space between words is asked only about words that it has not seen lately, and plain words
+    go straight to its merges. Both shortcuts are taken only if they are right on a probe text.
     """
 
     def __init__(self, path: str):
@@ -81,19 +88,35 @@ class TextEncoder:
     @cached_property
     def _ignores_spacing(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(len(token.content.split()) != 1 for token in added):
+        if any(len(token.content.split()) != 1 or _PLAIN.fullmatch(token.content) for token in added):
             return False
         return self._encode_whole(_PROBE).tobytes() == b"".join(self._encode_words(_PROBE.split()))
 
+    @cached_property
+    def _letter_forms(self) -> list[str]:
+        """By code point, what the normaliser and the pre-tokenizer make of each letter."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def form(letter: str) -> str:
+            letter = normalizer.normalize_str(letter) if normalizer else letter
+            return "".join(part for part, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
+        return [form(chr(code)) for code in range(256)]
+
+    @cached_property
+    def _encode_marks(self) -> Callable[[str], bytes]:
+        return lru_cache(4096)(lambda marks: self._encode_whole(marks).tobytes())
+
     def _encode_whole(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        packed = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            cuts = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            packed += [ids[start:end] for start, end in pairwise(cuts.tolist())]
-        return packed
+        merge, forms, encode_marks = self._tokenizer.model.tokenize, self._letter_forms, self._encode_marks
+
+        def encode(word: str) -> bytes:
+            if not (plain := _PLAIN.fullmatch(word)):
+                return self._encode_whole(word).tobytes()
+            ids = [token.id for token in merge(plain[1].translate(forms))]
+            return struct.pack(f"<{len(ids)}i", *ids) + encode_marks(plain[2])
+
+        return list(map(encode, words))
