@@ -26,6 +26,10 @@ class Shared:
             holder["value"] = cloudpickle.loads(holder.pop("packed"))
         return holder["value"]
 
+    def release(self) -> None:
+        """Free all copies, once no job can need them again."""
+        self._broadcast.destroy()
+
 
 def settled(frame: DataFrame) -> DataFrame:
     """Checkpoint a frame in the shared folder, and let Spark free the shuffles that made it.

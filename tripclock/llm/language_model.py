@@ -97,8 +97,8 @@ def train_language_model(
     """
     texts = documents.select(F.make_valid_utf8(text).alias("text"))
     model = _unigram_model(texts, settings)
-    # Every task gets about one partition's worth of text, so updates stay small beside the input.
-    tasks = max(1, math.ceil(texts.rdd.getNumPartitions() / settings.steps))
+    # A task reads about as many tokens as it reports weights, so updates stay small beside the text.
+    tasks = 1 + int(model.vocabulary.counts.sum()) // (settings.steps * model.weights.size)
     for step in range(settings.steps):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.steps)) == step)
         rate = settings.learning_rate / math.sqrt(step + 1)
@@ -213,7 +213,9 @@ def _mean_change(texts: DataFrame, model: LanguageModel, rate: float) -> np.ndar
         yield pa.record_batch([[key[0].as_py()], [mean]], ["start", "change"])
 
     changes = texts.mapInArrow(descend, "start long, seen long, change binary")
+    means = settled(changes.groupBy("start").applyInArrow(average, "start long, change binary"))
+    shared.release()
     change = np.zeros(model.weights.size, np.float32)
-    for start, block in changes.groupBy("start").applyInArrow(average, "start long, change binary").collect():
+    for start, block in means.collect():
         change[start : start + _BLOCK_WEIGHTS] = np.frombuffer(block, np.float32)
     return change.reshape(model.weights.shape)
