@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words
 from tripclock.llm.language_model import ModelSettings, score_documents, train_language_model
-from tripclock.llm.maxent import CHOICES, TEMPLATES, ClassTree, log10_chances
+from tripclock.llm.maxent import CHOICES, TEMPLATES, ClassTree, Scorer
 from tripclock.llm.queries import document_likelihoods
 
 SMALL = ModelSettings(common_words=40, width=4096)
@@ -40,7 +40,7 @@ def test_the_chances_of_all_next_tokens_add_up_to_one(n_tokens):
     tree = ClassTree.of(chance.zipf(1.5, n_tokens).astype(float))
     weights = chance.normal(size=(len(TEMPLATES), CHOICES, 64)).astype(np.float32)
     texts = np.array([[1, 0, token] for token in range(n_tokens)])
-    chances = 10 ** log10_chances(texts.ravel(), np.arange(n_tokens + 1) * 3, tree, weights)
+    chances = 10 ** Scorer(tree, weights).log10_chances(texts.ravel(), np.arange(n_tokens + 1) * 3)
     assert chances[2::3].sum() == pytest.approx(1, abs=1e-5)
     assert chances[::3] == pytest.approx(chances[0], rel=1e-5)
 

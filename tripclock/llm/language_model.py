@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.llm.execution import Shared, settled
-from tripclock.llm.maxent import CHOICES, TEMPLATES, ClassTree, Descent, log10_chances
+from tripclock.llm.maxent import CHOICES, LARGEST_WEIGHT, TEMPLATES, ClassTree, Descent, Scorer
 from tripclock.llm.words import Words, chunks, lists_of, map_texts, run_sums, structs_of
 
 SMOOTHING = 0.5
@@ -102,7 +102,8 @@ def train_language_model(
     for step in range(settings.steps):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.steps)) == step)
         rate = settings.learning_rate / math.sqrt(step + 1)
-        model = replace(model, weights=model.weights + _mean_change(share.coalesce(tasks), model, rate))
+        weights = model.weights + _mean_change(share.coalesce(tasks), model, rate)
+        model = replace(model, weights=weights.clip(-LARGEST_WEIGHT, LARGEST_WEIGHT))
     return model
 
 
@@ -114,16 +115,17 @@ def score_documents(documents: DataFrame, model: LanguageModel, text: str = "tex
     the end token alone. Each row is scored by itself, even if its id is null or repeated. No other
     column is read, and an empty table gives no rows.
     """
-    shared = Shared(documents.sparkSession, (model.vocabulary, model.masses, model.tree, model.weights))
+    parts = model.vocabulary, model.masses, Scorer(model.tree, model.weights)
+    shared = Shared(documents.sparkSession, parts)
 
     def score_tokens(texts: pa.Array) -> pa.Array:
-        vocabulary, masses, tree, weights = shared.value
+        vocabulary, masses, scorer = shared.value
         tokens, offsets, rare_words = vocabulary.tokenize(texts)
         return structs_of(
             n_tokens=np.diff(offsets),
             n_known=run_sums((vocabulary.counts[tokens] > 0) & (tokens != vocabulary.rare), offsets),
-            base_score=run_sums(np.log10(masses[tokens] / denominator), offsets),
-            score=run_sums(log10_chances(tokens, offsets, tree, weights), offsets),
+            base_score=run_sums(np.log10(masses / denominator)[tokens], offsets),
+            score=run_sums(scorer.log10_chances(tokens, offsets), offsets),
             rare_words=rare_words,
         )
 

@@ -16,6 +16,9 @@ from tripclock.llm.words import mixed
 
 CHOICES = 16
 
+# Within this size, the exponentials of summed weights stay inside single precision.
+LARGEST_WEIGHT = 20
+
 # The earlier tokens that each feature looks at: a bigram, a trigram, and a bigram that skips one.
 TEMPLATES = ((1,), (1, 2), (2,))
 
@@ -69,18 +72,6 @@ class Batch:
     choices: np.ndarray
     columns: list[np.ndarray]
 
-    def chances(self, tree: ClassTree, weights: np.ndarray) -> np.ndarray:
-        """The softmax over the options (rows) of each choice (column)."""
-        logits = np.empty((CHOICES, len(self.classes)), np.float32)
-        for option, row in enumerate(logits):
-            tree.log_shares[option].take(self.classes, out=row, mode="wrap")
-            for table, columns in zip(weights, self.columns, strict=True):
-                row += table[option].take(columns, mode="wrap")
-        logits -= logits.max(axis=0)
-        np.exp(logits, out=logits)
-        logits /= logits.sum(axis=0)
-        return logits
-
 
 def batches(tokens: np.ndarray, offsets: np.ndarray, tree: ClassTree, width: int) -> Iterator[Batch]:
     """Cut the tokens of some texts into batches. No context reaches into the text before.
@@ -103,19 +94,29 @@ def batches(tokens: np.ndarray, offsets: np.ndarray, tree: ClassTree, width: int
         yield Batch(positions, classes, choices, columns)
 
 
-def log10_chances(
-    tokens: np.ndarray, offsets: np.ndarray, tree: ClassTree, weights: np.ndarray
-) -> np.ndarray:
-    """The log10 probability of each token, given those before it in its text."""
-    parts = [np.empty(0)]
-    for batch in batches(tokens, offsets, tree, weights.shape[-1]):
-        chosen = batch.chances(tree, weights)[batch.choices, np.arange(len(batch.choices))]
-        parts.append(np.bincount(batch.positions, np.log10(chosen, dtype=np.float64)))
-    return np.concatenate(parts)
+class Scorer:
+    """Fixed weights, stored feature by feature so that one memory access fetches all 16."""
+
+    def __init__(self, tree: ClassTree, weights: np.ndarray):
+        self._tree = tree
+        self._log_shares = np.ascontiguousarray(tree.log_shares.T)
+        self._tables = np.ascontiguousarray(weights.swapaxes(1, 2))
+
+    def log10_chances(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The log10 probability of each token, given those before it in its text."""
+        parts = [np.empty(0)]
+        for batch in batches(tokens, offsets, self._tree, self._tables.shape[1]):
+            logits = self._log_shares.take(batch.classes, axis=0)
+            for table, columns in zip(self._tables, batch.columns, strict=True):
+                logits += table.take(columns, axis=0)
+            chosen = logits.take(np.arange(len(logits)) * CHOICES + batch.choices)
+            totals = np.exp(logits, out=logits) @ np.ones(CHOICES, np.float32)
+            parts.append(np.bincount(batch.positions, chosen - np.log(totals)))
+        return np.concatenate(parts) / np.log(10)
 
 
 class Descent:
-    """AdaGrad on a private copy of the weights."""
+    """AdaGrad on a private copy of the weights, one cache-sized row of an option at a time."""
 
     def __init__(self, tree: ClassTree, weights: np.ndarray, rate: float):
         self.weights = weights.copy()
@@ -123,14 +124,26 @@ class Descent:
         self._squares = np.ones_like(weights)
 
     def learn(self, tokens: np.ndarray, offsets: np.ndarray) -> None:
-        width = self.weights.shape[-1]
-        for batch in batches(tokens, offsets, self._tree, width):
-            errors = batch.chances(self._tree, self.weights)
+        gradient, step = np.empty((2, self.weights.shape[-1]), np.float32)
+        for batch in batches(tokens, offsets, self._tree, len(gradient)):
+            errors = self._chances(batch)
             errors[batch.choices, np.arange(len(batch.choices))] -= 1
-            for option, error in enumerate(errors):
-                error = error.astype(np.float64)
-                for template, columns in enumerate(batch.columns):
-                    gradient = np.bincount(columns, error, width).astype(np.float32)
-                    squares = self._squares[template, option]
-                    squares += gradient * gradient
-                    self.weights[template, option] -= self._rate * gradient / np.sqrt(squares)
+            for template, columns in enumerate(batch.columns):
+                rows = zip(errors, self._squares[template], self.weights[template], strict=True)
+                for error, squares, weights in rows:
+                    gradient.fill(0)
+                    np.add.at(gradient, columns, error)
+                    squares += np.square(gradient, out=step)
+                    gradient /= np.sqrt(squares, out=step)
+                    weights -= np.multiply(gradient, self._rate, out=step)
+
+    def _chances(self, batch: Batch) -> np.ndarray:
+        """The softmax over the options (rows) of each choice (column)."""
+        logits = np.empty((CHOICES, len(batch.classes)), np.float32)
+        for option, row in enumerate(logits):
+            self._tree.log_shares[option].take(batch.classes, out=row, mode="wrap")
+            for table, columns in zip(self.weights, batch.columns, strict=True):
+                row += table[option].take(columns, mode="wrap")
+            np.exp(row.clip(max=len(TEMPLATES) * LARGEST_WEIGHT), out=row)
+        logits *= 1 / logits.sum(axis=0)
+        return logits
