@@ -160,6 +160,6 @@ def format_conversations(
         "stretch.conv_id",
         "n_turns",
         "first_turn",
-        (F.size("messages") == F.col("n_turns")).alias("is_whole"),
+        (F.col("n_turns") <= part_turns).alias("is_whole"),
         *(rendered[name].alias(name) for name in _RENDERED.names),
     )
