@@ -26,7 +26,7 @@ ship_with_tasks(__name__)
 LEAST_TASK_ROWS = "spark.tripclock.boostingTaskRows"
 SUMMARY_LIMIT = "spark.tripclock.boostingSummaryBytes"
 
-_DEFAULTS = {LEAST_TASK_ROWS: 2**15, SUMMARY_LIMIT: 2**23}
+_DEFAULTS = {LEAST_TASK_ROWS: 2**15, SUMMARY_LIMIT: 2**24}
 _MOST_TASK_ROWS = 4_000_000
 _FAN_IN = 16
 _PASSES_PER_REFRESH = 40
