@@ -15,15 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tripclock.llm.execution import Shared
+from tripclock.llm.execution import Shared, settled
 from tripclock.llm.words import Words, map_texts, mixed, run_sums, structs_of
 from tripclock.operators.frames import small_frame
+from tripclock.operators.joins import Lookup
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _LONGEST_SUBWORD = 4
 _CALIBRATION_EVERY = 5
+_SPARE_DRAWS = 100
 _SHARPNESS_GRID = np.geomspace(0.25, 16, 19)
 _HALF_EVIDENCE_GRID = (0, 8, 32, 128, 512)
 
@@ -183,10 +185,13 @@ def _draw_sample(labelled: DataFrame, settings: LanguageSettings, text: str, lab
         .where(F.isnotnull("label") & F.col("text").rlike(_LETTER))
         .withColumn("draw", F.xxhash64("text", "label", F.lit(settings.seed)))
     )
+    # Thin out each language first, or a common one would bring all its rows to the ranking task.
+    drawn = settled(rows.select("label", "draw", F.octet_length("text").alias("size")).distinct())
+    counted = Lookup.of(settled(drawn.groupBy("label").count()), ["label"]).attach(drawn)
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     offered = (
-        rows.select("label", "draw", F.octet_length("text").alias("size"))
-        .distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("draw")))
+        counted.where(F.pmod("draw", "count") < _SPARE_DRAWS + settings.rows_per_language)
+        .withColumn("place", place)
         .where(F.col("place") <= settings.rows_per_language)
         .orderBy("place", "draw")
     )
