@@ -29,7 +29,7 @@ from tripclock.operators.frames import union_all
 
 _GAP, _WAITING, _PLACED = 1, -1, 0
 _ID_BYTES = 4
-_TINY = 32
+_TINY_SHARE = 0.01
 
 
 def cut_into_pieces(
@@ -118,6 +118,15 @@ class _Sizes:
         waiting = {size: count for kind, size, count in counts if kind == _WAITING}
         return cls(waiting, {size: count for kind, size, count in counts if kind == _GAP})
 
+    def offers_needed(self) -> int:
+        """How often a gap must be offered at most, so that a few tiny pieces get few offers."""
+        longest, wanted, offers = max(self.waiting), sum(self.waiting.values()), 1
+        while offers * longest < max(self.gaps, default=0):
+            if sum(min(offers, size // longest) * n for size, n in self.gaps.items()) >= wanted:
+                break
+            offers *= 2
+        return offers
+
     def without_room(self, capacity: int) -> int:
         """How many of the longest pieces fit neither the gaps nor those that they would make.
 
@@ -125,7 +134,7 @@ class _Sizes:
         what remains, fitting well matters more, and fewer lengths are taken at once.
         """
         longest, shortest = max(self.waiting, default=0), min(self.waiting, default=0)
-        shorter = longest // 2 if shortest * _TINY <= longest else longest * 3 // 4
+        shorter = longest // 2 if shortest <= _TINY_SHARE * capacity else longest * 3 // 4
         gaps = Counter(self.gaps)
         for size, count in self.waiting.items():
             if size > shorter:
@@ -160,8 +169,9 @@ def _offers(state: DataFrame, sizes: _Sizes) -> DataFrame:
     """
     size, is_gap, longest = F.col("size"), F.col("kind") == _GAP, max(sizes.waiting)
     useful = state.where((F.col("kind") == _WAITING) | (is_gap & (size >= min(sizes.waiting))))
-    last = F.when(is_gap, F.least(size, F.lit(longest))).otherwise(size)
-    return useful.withColumn("size", F.explode(F.sequence(size, last, F.lit(-longest).cast("long"))))
+    smallest = F.greatest(size - (sizes.offers_needed() - 1) * longest, F.lit(longest))
+    offered = F.sequence(size, F.least(size, smallest), F.lit(-longest).cast("long"))
+    return useful.withColumn("size", F.explode(offered))
 
 
 def _sweep(offers: DataFrame, order: Sequence[str]) -> DataFrame:
