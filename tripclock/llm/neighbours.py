@@ -17,10 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tripclock.llm.execution import Shared, settled
 from tripclock.llm.words import lists_of, offsets_of
 from tripclock.operators.frames import small_frame
+from tripclock.operators.joins import Lookup
 
 _FOUND = "query_id long, vec_id long, score double"
 _REFINEMENTS = 4
@@ -122,8 +124,6 @@ def nearest_neighbours(
     visits = _visits_for_recall(queries, index, forest, k, settings)
     layout = Shared(spark, _Layout(forest, offsets_of(sizes), per_task, visits, k))
 
-    # Queries are dealt into blocks, and each cell of the index meets each block.
-    blocks = math.ceil(n_queries / per_task)
     stored = index.withColumn("draw", F.xxhash64("vec_id")).mapInArrow(
         lambda batches: (part for batch in batches for part in layout.value.store(batch)),
         f"cell long, leaf int, {queries.schema.toDDL()}",
@@ -132,9 +132,7 @@ def nearest_neighbours(
         lambda batches: (part for batch in batches for part in layout.value.ask(batch)),
         f"cell long, leaves array<int>, {queries.schema.toDDL()}",
     )
-    stored = stored.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asking = asking.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
-    meetings = asking.groupBy("cell", "block").cogroup(stored.groupBy("cell", "block"))
+    meetings = _meetings(settled(asking), stored, per_task)
     found = meetings.applyInArrow(lambda asked, held: _rerank(asked, held, k), _FOUND)
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return _top(best, k).select("query_id", "rank", "vec_id", "score")
@@ -157,6 +155,16 @@ def exact_neighbours(queries: pa.Table, rows: DataFrame, k: int) -> DataFrame:
     return _top(rows.mapInArrow(scan, f"query_id long, score double, {others.toDDL()}"), k)
 
 
+def _meetings(asking: DataFrame, stored: DataFrame, per_task: int) -> PandasCogroupedOps:
+    """Each cell with its queries. Where these are many, the cell meets each block of them."""
+    blocks = asking.groupBy("cell").agg(F.ceil(F.count("*") / per_task).alias("blocks"))
+    crowded = Lookup.of(settled(blocks.where("blocks > 1")), ["cell"])
+    asking, stored = (crowded.attach(side).fillna({"blocks": 1}) for side in (asking, stored))
+    asking = asking.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    stored = stored.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return asking.groupBy("cell", "block").cogroup(stored.groupBy("cell", "block"))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     """NaN sorts above every number in Spark, so the extremes tell whether all values are finite."""
     extent = F.greatest(F.abs(F.array_max("embedding")), F.abs(F.array_min("embedding")))
