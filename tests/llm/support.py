@@ -32,13 +32,17 @@ ODD_TEXTS = [
 
 def prose(seed, words=80, language="en"):
     chance = random.Random(f"{language}{seed}")
-    made = ("".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(words))
+    made = (
+        "".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(words)
+    )
     return " ".join(made)
 
 
 def documents(spark, texts, partitions=3):
     """The texts with ids from 0, or the given (id, text) pairs, spread over partitions."""
-    rows = [text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts)]
+    rows = [
+        text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts)
+    ]
     return small_frame(spark, rows, "doc_id long, text string").repartition(partitions)
 
 

@@ -19,7 +19,9 @@ NUMBERED = """{% set mark = '#' %}[
 
 
 def turns_of(spark, rows):
-    return small_frame(spark, rows, "conv_id long, turn long, role string, text string").repartition(3)
+    return small_frame(
+        spark, rows, "conv_id long, turn long, role string, text string"
+    ).repartition(3)
 
 
 @pytest.mark.parametrize(
@@ -30,7 +32,10 @@ def turns_of(spark, rows):
         ("{{ ' ab ' | trim | upper | replace('B', \"}}\\n\") }}", "A}}\n"),
         ("{% if 3 in [1, 2] %}a{% elif 'x' not  in 'abc' %}b{% else %}c{% endif %}", "b"),
         ("a {#- note -#} b {{- ' ' -}} c", "ab c"),
-        ("{% set n = 1 %}{% for n in [5, 6] %}{{ n }}{{ loop.first }}{% endfor %}{{ n }}", "5True6False1"),
+        (
+            "{% set n = 1 %}{% for n in [5, 6] %}{{ n }}{{ loop.first }}{% endfor %}{{ n }}",
+            "5True6False1",
+        ),
         ("{{ missing | default([1, 'é'][-1]) | tojson }}", '"é"'),
         ("{{ ''.__class__ }}{{ __import__ }}{{ [].append }}", ""),
     ],
@@ -41,7 +46,15 @@ def test_the_template_language(source, expected):
 
 @pytest.mark.parametrize(
     "source",
-    ["{{ f() }}", "{{ x | eval }}", "{% include 'x' %}", "{% if x %}", "{{ 'open }}", "{{ }}", "{# x"]
+    [
+        "{{ f() }}",
+        "{{ x | eval }}",
+        "{% include 'x' %}",
+        "{% if x %}",
+        "{{ 'open }}",
+        "{{ }}",
+        "{# x",
+    ]
     + ["{% endfor %}", "{{ messages | length }}", "{% set fixed = 2 %}", "{{" + "(" * 999 + "}}"],
 )
 def test_malformed_and_forbidden_templates_are_refused(source):
@@ -52,7 +65,9 @@ def test_malformed_and_forbidden_templates_are_refused(source):
 def test_constants_are_folded_away():
     source = "{{ begin | upper }}-{% if short %}{{ 1 + 1 }}{% else %}{{ x }}{% endif %}" + LOOP
     opening, _ = ChatTemplate(source, {"begin": "go", "short": True}).tree.children
-    assert [(node.kind, node.value) for node in walk(opening)] == [("write", None), ("constant", "GO-2")]
+    assert [(node.kind, node.value) for node in walk(opening)] == [
+        ("write", None), ("constant", "GO-2")
+    ]
 
 
 @settings(deadline=None, database=None)
@@ -67,7 +82,9 @@ def test_turns_and_loss_texts_read_back_whatever_they_contain(turns):
 
 
 def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
-    rows = [(1, turn, "user", f"{n:03}") for n, turn in enumerate([*range(-9, 30), *[30] * 20, None])]
+    rows = [
+        (1, turn, "user", f"{n:03}") for n, turn in enumerate([*range(-9, 30), *[30] * 20, None])
+    ]
     template = ChatTemplate(NUMBERED)
     parts = sorted(format_conversations(turns_of(spark, rows), template, part_turns=8).collect())
     whole, _ = template.render([{"content": row[3]} for row in rows])
@@ -79,10 +96,15 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
 
 def test_nulls_ties_repeats_and_an_empty_table(spark):
     long = "</turn>" * 200_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows = [
+        (1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")
+    ]
     rows += [(1, 1, None, None), (None, 0, "assistant", long), (None, 1, "user", "")]
     frame = with_clashing_columns(turns_of(spark, rows), "message", "n_turns", "count")
-    found = {row.conv_id: list(read_tagged(row.formatted)) for row in format_conversations(frame).collect()}
+    found = {
+        row.conv_id: list(read_tagged(row.formatted))
+        for row in format_conversations(frame).collect()
+    }
     assert found == {
         1: [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")],
         None: [("assistant", long), ("user", "")],

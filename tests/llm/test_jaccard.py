@@ -6,7 +6,12 @@ import pytest
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words
 from tests.support import read_arrow
 from tripclock.llm.components import component_roots
-from tripclock.llm.jaccard import JoinSettings, cheapest_boundary, drop_near_duplicates, jaccard_components
+from tripclock.llm.jaccard import (
+    JoinSettings,
+    cheapest_boundary,
+    drop_near_duplicates,
+    jaccard_components,
+)
 from tripclock.llm.queries import near_duplicate_components
 from tripclock.operators.frames import small_frame
 
@@ -40,7 +45,9 @@ def tangled_corpus():
                 changed[chance.randrange(length)] = chance.choice(["a", "b", f"own{len(texts)}"])
             texts.append(" ".join(changed[edit % 2 :]))
         texts += [" ".join(base).upper(), "\n".join(base), f"{prose(-length, 30)} {' '.join(base)}"]
-        texts += [" ".join([*base, *[f"form{n}x{i}" for i in range(length // 6 + 1)]]) for n in range(3)]
+        texts += [
+            " ".join([*base, *[f"form{n}x{i}" for i in range(length // 6 + 1)]]) for n in range(3)
+        ]
     chain = prose("chain", 160).split()
     texts += [" ".join(chain[start : start + 50]) for start in range(0, 100, 4)]
     texts += [f"{prose('alone', 24)} {n} {n} {n} {n}" for n in (1, 1, 2, 3)]

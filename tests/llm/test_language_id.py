@@ -69,5 +69,7 @@ def test_the_sample_is_bounded_and_balanced(labelled):
 def test_without_labels_only_texts_without_letters_are_rejected(spark, labelled):
     ignorant = fit_language_classifier(labelled.limit(0))
     found = identify_languages(documents(spark, [(1, "word"), (1, "word"), (None, "1")]), ignorant)
-    assert sorted(found["lang_pred", "accepted"].collect()) == [("und", False), *[("und", True)] * 2]
+    assert sorted(found["lang_pred", "accepted"].collect()) == [
+        ("und", False), *[("und", True)] * 2
+    ]
     assert identify_languages(documents(spark, []), ignorant).collect() == []

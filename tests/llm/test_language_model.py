@@ -49,7 +49,9 @@ def test_a_word_is_learned_from_the_one_before_last(spark):
     chance = random.Random(0)
     texts = [f"open{n % 9} {chance.randrange(20)} close{n % 9}" for n in range(6000)]
     model = train_language_model(documents(spark, texts, partitions=6), SMALL)
-    found = by_id(score_documents(documents(spark, ["open3 new close3", "open3 new close4"]), model))
+    found = by_id(
+        score_documents(documents(spark, ["open3 new close3", "open3 new close4"]), model)
+    )
     assert found[0].score > found[1].score + 0.7
 
 

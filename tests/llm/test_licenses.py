@@ -18,16 +18,24 @@ MIT_NOTICE = "The above copyright notice and this permission notice shall be inc
 
 EXPECTED = {
     "Released under the MIT License.": (["MIT"], "permissive"),
-    "no stop\nLICENCED UNDER THE APACHE LICENCE,\n# VERSION 2.0\nmore": (["Apache-2.0"], "permissive"),
-    "This work is licensed under the GNU General Public License, version 3.": (["GPL-3.0"], "copyleft"),
+    "no stop\nLICENCED UNDER THE APACHE LICENCE,\n# VERSION 2.0\nmore": (
+        ["Apache-2.0"], "permissive"
+    ),
+    "This work is licensed under the GNU General Public License, version 3.": (
+        ["GPL-3.0"], "copyleft"
+    ),
     "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
     "License as published by the Free Software Foundation; either version 2.1 of the License, or "
     "(at your option) any later version.": (["LGPL-2.1-or-later"], "copyleft"),
     "// SPDX-License-Identifier: GPL-2.0+": (["GPL-2.0-or-later"], "copyleft"),
     "It is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "Licensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "restricted"),
-    "Available under a Creative Commons Attribution-ShareAlike License.": (["CC-BY-SA"], "copyleft"),
-    "All rights reserved. Released under the MIT License.": (["MIT", "All-Rights-Reserved"], "proprietary"),
+    "Available under a Creative Commons Attribution-ShareAlike License.": (
+        ["CC-BY-SA"], "copyleft"
+    ),
+    "All rights reserved. Released under the MIT License.": (
+        ["MIT", "All-Rights-Reserved"], "proprietary"
+    ),
     BSD: (["BSD-2-Clause"], "permissive"),
     BSD + ENDORSEMENT: (["BSD-3-Clause"], "permissive"),
     BSD + ENDORSEMENT + "\n\n" + BSD: (["BSD-3-Clause", "BSD-2-Clause"], "permissive"),

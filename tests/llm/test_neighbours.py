@@ -28,7 +28,9 @@ def recall(found, matrix, every):
 
 
 def test_recall_on_the_sample_embeddings(spark, medium_dir):
-    matrix = np.array(read_arrow(medium_dir, "embeddings").sort_by("vec_id")["embedding"].to_pylist())
+    matrix = np.array(
+        read_arrow(medium_dir, "embeddings").sort_by("vec_id")["embedding"].to_pylist()
+    )
     assert recall(embedding_neighbours(spark, medium_dir), matrix, 50) >= 0.9
 
 
@@ -52,13 +54,17 @@ def test_the_queue_starts_at_the_querys_own_leaves_and_reaches_all():
 
 
 def test_ties_and_unusable_vectors(spark):
-    usable = [(0, [1.0, 0.0]), (9, [1e300, 0.0]), (4, [2.0, 0.0]), (4, [2.0, 0.0]), (7, [-1e-300, 0.0])]
+    usable = [
+        (0, [1.0, 0.0]), (9, [1e300, 0.0]), (4, [2.0, 0.0]), (4, [2.0, 0.0]), (7, [-1e-300, 0.0])
+    ]
     broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0]]
     rows = vectors(spark, [*usable, (None, [1.0, 0.0]), *enumerate(broken, 20)])
     rows = with_clashing_columns(rows, "score", "rank", "leaves", "query_id")
     found = nearest_neighbours(rows, rows).collect()
     assert {row.query_id for row in found} == {0, 4, 7, 9}
-    assert sorted(row[1:] for row in found if row.query_id == 0) == [(1, 4, 1), (2, 9, 1), (3, 7, -1)]
+    assert sorted(row[1:] for row in found if row.query_id == 0) == [
+        (1, 4, 1), (2, 9, 1), (3, 7, -1)
+    ]
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])

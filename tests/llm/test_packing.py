@@ -56,23 +56,33 @@ def test_many_ranges_give_the_same_places_as_one(spark):
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")
     try:
-        assert sorted(pack_best_fit(pieces.repartition(5), 8).collect()) == sorted(expected.collect())
+        assert sorted(
+            pack_best_fit(pieces.repartition(5), 8).collect()
+        ) == sorted(expected.collect())
     finally:
         spark.conf.unset(setting)
     assert expected.count() == 600 and sequences_used(expected.toPandas(), 8)
 
 
 def test_only_long_documents_are_cut_and_sequences_hold_their_ids(spark):
-    path, texts = tokenizer_path(WORD_TOKENIZER), [*ODD_TEXTS, "a " * 4095, "a " * 4096, prose(0, 9000)]
+    path, texts = tokenizer_path(WORD_TOKENIZER), [
+        *ODD_TEXTS, "a " * 4095, "a " * 4096, prose(0, 9000)
+    ]
     library, frame = Tokenizer.from_file(path), documents(spark, texts)
-    ids = [np.array([*library.encode(t or "", add_special_tokens=False).ids, 1], "<u4") for t in texts]
+    ids = [
+        np.array([*library.encode(t or "", add_special_tokens=False).ids, 1], "<u4") for t in texts
+    ]
     expected = {
         (number, start // 4096, start): whole[start : start + 4096].tobytes()
         for number, whole in enumerate(ids)
         for start in range(0, len(whole), 4096)
     }
     plan = packing_plan(with_clashing_columns(frame, "piece", "ids", "length"))
-    sequences = dict(assemble_sequences(cut_into_pieces(frame, path, 4096, 1), plan)["sequence_id", "ids"].collect())
+    sequences = dict(
+        assemble_sequences(
+            cut_into_pieces(frame, path, 4096, 1), plan
+        )["sequence_id", "ids"].collect()
+    )
     assert sorted(row[:3] for row in plan.collect()) == sorted(expected)
     for row in plan.collect():
         stored = sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)]

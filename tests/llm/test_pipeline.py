@@ -6,7 +6,9 @@ from tests.llm.support import SYLLABLES, prose
 from tests.support import assert_same_rows
 
 DOCUMENTS = pa.schema(
-    {"doc_id": pa.int64()} | dict.fromkeys(["text", "lang", "kept", "score", "document"], pa.string())
+    {"doc_id": pa.int64()} | dict.fromkeys(
+        ["text", "lang", "kept", "score", "document"], pa.string()
+    )
 )
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
 

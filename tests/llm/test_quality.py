@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words
-from tripclock.llm.quality import QualitySettings, fit_quality_model, judge_quality, trusted_documents
+from tripclock.llm.quality import (
+    QualitySettings,
+    fit_quality_model,
+    judge_quality,
+    trusted_documents,
+)
 from tripclock.llm.queries import document_quality
 from tripclock.llm.words import words_of
 from tripclock.operators.frames import small_frame
@@ -18,7 +23,9 @@ def plain_measures(text):
     split, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
     windows = list(zip(split, split[1:], split[2:]))
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)
+    }
     return {
         "n_words": len(split),
         "word_chars": sum(map(len, split)),
@@ -48,7 +55,8 @@ def test_the_score_is_the_mean_log_ratio_of_the_hashed_ngrams(spark):
     settings = QualitySettings(buckets=512)
     model = fit_quality_model(frame, frame.where("doc_id < 12"), settings)
     judged = judge_quality(frame, model).withColumn("w", words_of(F.col("text")))
-    hashes = "transform(w, x -> hash(x)) || transform(w, (x, i) -> hash(hash(x), nvl2(get(w, i + 1), hash(w[i + 1]), null)))"
+    pair = "hash(hash(x), nvl2(get(w, i + 1), hash(w[i + 1]), null))"
+    hashes = f"transform(w, x -> hash(x)) || transform(w, (x, i) -> {pair})"
     rows = sorted(judged.withColumn("hashes", F.expr(hashes)).collect())
     counts = np.array([np.bincount(np.mod(row.hashes, 512), minlength=512) for row in rows])
     trusted, raw = counts[:12].sum(axis=0), counts.sum(axis=0)
@@ -61,7 +69,9 @@ def test_junk_goes_and_prose_stays_without_any_python(spark, medium_dir, capsys)
     judged = document_quality(spark, medium_dir)
     judged.explain()
     assert not re.search("Python|Arrow|Pandas|Exchange|Join", capsys.readouterr().out)
-    rows = judged.where("NOT base_failed").join(read_table(spark, medium_dir, "labels"), "doc_id", "left")
+    rows = judged.where("NOT base_failed").join(
+        read_table(spark, medium_dir, "labels"), "doc_id", "left"
+    )
     kept = dict(rows.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] == 1 and kept[0] < 0.15 and kept[None] > 0.88
 
@@ -69,7 +79,9 @@ def test_junk_goes_and_prose_stays_without_any_python(spark, medium_dir, capsys)
 def test_which_labels_are_trusted(spark):
     labels = [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, 1, 1), (3, None, 0), (4, 0, 0), (None, 1, 0)]
     labels = small_frame(spark, labels, "doc_id long, quality int, toxic int")
-    assert sorted(trusted_documents(documents(spark, "abcdef"), labels).collect()) == [(0, "a"), (1, "b")]
+    assert sorted(
+        trusted_documents(documents(spark, "abcdef"), labels).collect()
+    ) == [(0, "a"), (1, "b")]
 
 
 def test_an_empty_table(spark):

@@ -61,5 +61,7 @@ def test_digests_of_the_sample_documents(spark, small_dir, library):
     found = by_id(sentence_piece_digests(spark, small_dir))
     for row in read_arrow(small_dir, "documents").to_pylist():
         ids = library.encode(row["text"], add_eos=True)
-        digests = (sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), library.decode(ids)))
+        digests = (
+            sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), library.decode(ids))
+        )
         assert found[row["doc_id"]][1:] == (len(ids), *digests)

@@ -11,7 +11,9 @@ from tripclock.llm.queries import WORD_TOKENIZER
 from tripclock.llm.token_counts import length_histogram, length_quantiles, truncated_totals
 from tripclock.llm.tokenizing import TextEncoder, tokenizer_path
 
-FRAGMENTS = st.sampled_from([*"aB é'sß.,-!<|> \n\u00a0\u0301Σ1×", "<|endoftext|>"]) | st.text(max_size=3)
+FRAGMENTS = st.sampled_from(
+    [*"aB é'sß.,-!<|> \n\u00a0\u0301Σ1×", "<|endoftext|>"]
+) | st.text(max_size=3)
 
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripclock.llm.execution import settled
-from tripclock.llm.template_compiler import FUNCTIONS, Output, as_text, fold, generate, run_loop, walk
+from tripclock.llm.template_compiler import (
+    FUNCTIONS,
+    Output,
+    as_text,
+    fold,
+    generate,
+    run_loop,
+    walk,
+)
 from tripclock.llm.template_syntax import Node, TemplateError, parse
 from tripclock.operators.joins import Lookup
 
@@ -64,12 +72,19 @@ class ChatTemplate:
     """
 
     def __init__(
-        self, source: str, constants: Mapping[str, Any] | None = None, control_strings: Sequence[str] = ()
+        self,
+        source: str,
+        constants: Mapping[str, Any] | None = None,
+        control_strings: Sequence[str] = (),
     ):
         functions = {**FUNCTIONS, "escape": Escaper(control_strings).escape}
         self.tree = fold(parse(source), constants or {}, functions)
         top = self.tree.children
-        loops = [at for at, node in enumerate(top) if node.kind == "for" and node.children[0] == _MESSAGES]
+        loops = [
+            at
+            for at, node in enumerate(top)
+            if node.kind == "for" and node.children[0] == _MESSAGES
+        ]
         if len(loops) != 1 or list(walk(self.tree)).count(_MESSAGES) != 1:
             raise TemplateError("A template must use 'messages' once, in a loop at its top level")
         (at,) = loops
@@ -109,10 +124,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render the rows (``conv_id``, ``turn``, ``role``, ``text``) of each conversation.
 
-    Returns ``conv_id``, ``n_turns``, ``first_turn``, ``is_whole``, ``formatted`` and ``loss_spans``,
-    the code points of ``formatted`` under generation markers. A conversation is one row, unless
-    it has over ``part_turns`` messages. It then comes in parts, by ranges of turn numbers, which join
-    up in the order of ``first_turn``, the number of messages before them.
+    Returns ``conv_id``, ``n_turns``, ``first_turn``, ``is_whole``, ``formatted`` and
+    ``loss_spans``, the code points of ``formatted`` under generation markers. A conversation is one
+    row, unless it has over ``part_turns`` messages. It then comes in parts, by ranges of turn
+    numbers, which join up in the order of ``first_turn``, the number of messages before them.
 
     Messages are ordered by turn, null last, and ties by role and text. Repeated rows are all
     rendered. A null role or text is empty, and the rows without an id are one conversation. No
@@ -152,7 +167,9 @@ def format_conversations(
 
     def render(messages: pa.Array, firsts: pa.Array, totals: pa.Array) -> pa.Array:
         places = zip(messages, firsts.to_pylist(), totals.to_pylist(), strict=True)
-        return pa.array([template.render(some.as_py(), *place) for some, *place in places], _RENDERED)
+        return pa.array(
+            [template.render(some.as_py(), *place) for some, *place in places], _RENDERED
+        )
 
     result_type = "struct<formatted: string, loss_spans: array<struct<start: long, end: long>>>"
     rendered = F.arrow_udf(render, result_type)("messages", "first_turn", "n_turns")

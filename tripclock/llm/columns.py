@@ -12,7 +12,9 @@ def set_aside(frame: DataFrame, **working: Column) -> DataFrame:
     return frame.select("*", *working.values()).toDF(*numbered, *working)
 
 
-def restored(rows: DataFrame, frame: DataFrame, added: Mapping[str, Column] | None = None) -> DataFrame:
+def restored(
+    rows: DataFrame, frame: DataFrame, added: Mapping[str, Column] | None = None
+) -> DataFrame:
     """The columns of ``frame`` that were set aside, and ``added`` ones, which replace namesakes."""
     added = added or {}
     own = {name: F.col(f"_aside_{number}") for number, name in enumerate(frame.columns)}

@@ -6,6 +6,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from tripclock.operators.frames import checkpointed
+from tripclock.session import temporary_options
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -36,13 +37,8 @@ def settled(frame: DataFrame) -> DataFrame:
 
     A job of many steps then needs the disk of its largest step, not of all steps together.
     """
-    settings = frame.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with temporary_options(frame.sparkSession, {_FREE_SHUFFLES: "true"}):
         return checkpointed(frame.select("*"))
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
 
 
 def looked_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:

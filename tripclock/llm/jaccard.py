@@ -1,9 +1,10 @@
 """An exact Jaccard self-join of shingle sets, by the size-aware heavy-light method.
 
 With shingles ordered from rare to common, two similar sets share at least ``subset_size`` of their
-first few, their prefixes. Such pairs are found as in Deng, Tao and Li, "Overlap Set Similarity Joins
-with Theoretical Guarantees" (2018): small sets enumerate the subsets of that size of their prefixes
-and meet on them, large sets scan inverted lists, and the size that divides the two is the cheapest.
+first few, their prefixes. Such pairs are found as in Deng, Tao and Li, "Overlap Set Similarity
+Joins with Theoretical Guarantees" (2018): small sets enumerate the subsets of that size of their
+prefixes and meet on them, large sets scan inverted lists, and the size that divides the two is the
+cheapest.
 
 Three exact reductions keep the join small, and free of hot keys:
 
@@ -112,7 +113,9 @@ def drop_near_duplicates(
         .where(~F.col("stays") | (F.col("rows") > 1))
         .drop("rows")
     )
-    rows = Lookup.of(verdicts, ["doc_id"]).attach(documents.select("doc_id", F.struct("*").alias("row")))
+    rows = Lookup.of(verdicts, ["doc_id"]).attach(
+        documents.select("doc_id", F.struct("*").alias("row"))
+    )
     kept = rows.where(F.isnull("stays"))
     if not verdicts.where("stays").isEmpty():
         repeated = rows.where("stays").withColumn("text", F.col("row")[text])
@@ -173,7 +176,8 @@ def _profiles(texts: DataFrame, suspects: DataFrame, settings: JoinSettings) ->
     )
     postings = shingled.select("set_key", F.explode("shingles").alias("shingle"))
     frequency_class = F.shiftleft(F.floor(F.log2("count")), _CLASS_SHIFT).alias("class")
-    shared = postings.groupBy("shingle").count().where("count > 1").select("shingle", frequency_class)
+    repeated = postings.groupBy("shingle").count().where("count > 1")
+    shared = repeated.select("shingle", frequency_class)
     token = F.col("class") + F.shiftrightunsigned("shingle", 64 - _CLASS_SHIFT)
     return settled(
         looked_up(postings, shared, "shingle", "inner")
@@ -194,7 +198,7 @@ def _prefix(tokens: Column, size: Column, settings: JoinSettings) -> Column:
 def _cells(profiles: DataFrame, settings: JoinSettings) -> DataFrame:
     """Group nodes by the first token of the commonest class in their prefix; split large groups."""
     nodes = profiles.groupBy("node").agg(
-        F.sum("copies").alias("weight"), F.first("size").alias("size"), F.first("tokens").alias("tokens")
+        F.sum("copies").alias("weight"), *(F.first(name).alias(name) for name in ("size", "tokens"))
     )
     prefix = _prefix(F.col("tokens"), F.col("size"), settings)
 
@@ -202,8 +206,12 @@ def _cells(profiles: DataFrame, settings: JoinSettings) -> DataFrame:
         rises = F.shiftright(token, _CLASS_SHIFT) > F.shiftright(best, _CLASS_SHIFT)
         return F.when(rises, token).otherwise(best)
 
-    nodes = settled(nodes.withColumn("anchor", F.aggregate(prefix, F.lit(0).cast("long"), later_class)))
-    load = F.greatest(F.count("*") / settings.cell_nodes, F.sum(F.size("tokens")) / settings.cell_shingles)
+    nodes = settled(
+        nodes.withColumn("anchor", F.aggregate(prefix, F.lit(0).cast("long"), later_class))
+    )
+    load = F.greatest(
+        F.count("*") / settings.cell_nodes, F.sum(F.size("tokens")) / settings.cell_shingles
+    )
     crowded = settled(nodes.groupBy("anchor").agg(F.ceil(load).alias("ways")).where("ways > 1"))
     return settled(
         Lookup.of(crowded, ["anchor"])
@@ -257,11 +265,18 @@ def _costs_by_size(cells: DataFrame, lists: DataFrame, subset_size: int) -> list
         ordered = prod(F.size(prefix).cast("double") - taken for taken in range(subset_size))
         return total + ordered / factorial(subset_size)
 
-    subsets = cells.select("largest", F.aggregate("prefixes", F.lit(0.0), plus_subsets).alias("subsets"))
+    subsets = cells.select(
+        "largest", F.aggregate("prefixes", F.lit(0.0), plus_subsets).alias("subsets")
+    )
     shared = lists.groupBy("key").agg(F.count("*").alias("scanned")).where("scanned > 1")
-    scans = looked_up(lists, shared, "key").select("largest", F.coalesce("scanned", F.lit(1)).alias("scanned"))
-    steps = union_all([subsets, scans]).groupBy(F.floor(F.log2("largest") * _SIZE_STEPS_PER_DOUBLING))
-    return [row[1:] for row in steps.agg(F.max("largest"), F.sum("subsets"), F.sum("scanned")).collect()]
+    scans = looked_up(lists, shared, "key").select(
+        "largest", F.coalesce("scanned", F.lit(1)).alias("scanned")
+    )
+    steps = union_all([subsets, scans]).groupBy(
+        F.floor(F.log2("largest") * _SIZE_STEPS_PER_DOUBLING)
+    )
+    totals = steps.agg(F.max("largest"), F.sum("subsets"), F.sum("scanned"))
+    return [row[1:] for row in totals.collect()]
 
 
 def _subsets(prefixes: Column, subset_size: int) -> Column:
@@ -291,7 +306,8 @@ def _verify(pairs: DataFrame, cells: DataFrame, settings: JoinSettings) -> DataF
     """
     pairs = settled(pairs)
     own = cells.select("cell", "nodes")
-    apart = pairs.where("cell != other").join(own, "cell").join(own.toDF("other", "others"), "other")
+    others = own.toDF("other", "others")
+    apart = pairs.where("cell != other").join(own, "cell").join(others, "other")
     within = own.join(pairs.where("cell = other"), "cell", "left_semi")
     return (
         union_all([apart, within])

@@ -34,8 +34,8 @@ _HALF_EVIDENCE_GRID = (0, 8, 32, 128, 512)
 class LanguageSettings:
     """The first three settings bound the sample of whole labelled texts that is learned from.
 
-    ``precision`` is the share of accepted calibration texts that must be right, and
-    ``min_confidence`` the calibrated probability below which a text is rejected in any case.
+    ``precision`` is the mean calibrated probability that the accepted calibration texts must reach,
+    and ``min_confidence`` the probability below which a text is rejected in any case.
     """
 
     rows_per_language: int = 500
@@ -82,7 +82,9 @@ class LanguageClassifier:
         words, no_subword = Words.split(texts), self.embeddings.shape[1] - 1
         buckets, offsets = _subwords(words.strings(), no_subword)
         sizes = words.totals(run_sums((buckets != no_subword).sum(axis=0), offsets)).clip(min=1)
-        sums = [words.totals(run_sums(row[buckets].sum(axis=0), offsets)) for row in self.embeddings]
+        sums = [
+            words.totals(run_sums(row[buckets].sum(axis=0), offsets)) for row in self.embeddings
+        ]
         return (np.array(sums) / sizes).T @ self.weights, sizes
 
 
@@ -138,7 +140,9 @@ def identify_languages(
         lambda texts: shared.value.predict(texts),
         "struct<lang_pred: string, score: double, accepted: boolean>",
     )
-    return documents.withColumns({name: verdict[name] for name in ("lang_pred", "score", "accepted")})
+    return documents.withColumns(
+        {name: verdict[name] for name in ("lang_pred", "score", "accepted")}
+    )
 
 
 @dataclass(frozen=True)
@@ -177,7 +181,9 @@ def _subwords(words: list[str], n_buckets: int) -> tuple[np.ndarray, np.ndarray]
     return buckets, np.flatnonzero(~inside[: count + 1])
 
 
-def _draw_sample(labelled: DataFrame, settings: LanguageSettings, text: str, label: str) -> list[Row]:
+def _draw_sample(
+    labelled: DataFrame, settings: LanguageSettings, text: str, label: str
+) -> list[Row]:
     rows = (
         labelled.select(
             F.make_valid_utf8(text).alias("text"), F.col(label).cast("string").alias("label")
@@ -226,10 +232,15 @@ def _descend(
 
 
 def _calibrate(
-    examples: list[_Example], embeddings: np.ndarray, weights: np.ndarray, settings: LanguageSettings
+    examples: list[_Example],
+    embeddings: np.ndarray,
+    weights: np.ndarray,
+    settings: LanguageSettings,
 ) -> tuple[float, float, float]:
     """The scaling under which the labels are most likely, and the lowest threshold that is safe."""
-    logits = np.array([each.shares @ embeddings[each.buckets] for each in examples], float) @ weights
+    logits = (
+        np.array([each.shares @ embeddings[each.buckets] for each in examples], float) @ weights
+    )
     sizes = np.array([each.size for each in examples])
     truth = np.array([each.language for each in examples])
 

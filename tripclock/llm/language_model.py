@@ -97,7 +97,7 @@ def train_language_model(
     """
     texts = documents.select(F.make_valid_utf8(text).alias("text"))
     model = _unigram_model(texts, settings)
-    # A task reads about as many tokens as it reports weights, so updates stay small beside the text.
+    # A task reads about as many tokens as it reports weights, which keeps the updates small.
     tasks = 1 + int(model.vocabulary.counts.sum()) // (settings.steps * model.weights.size)
     for step in range(settings.steps):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.steps)) == step)
@@ -108,7 +108,7 @@ def train_language_model(
 
 
 def score_documents(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
+    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens`` and two scores.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of the
     smoothed unigram model. ``n_known`` counts the tokens seen in training. A null or empty text is
@@ -117,24 +117,29 @@ def score_documents(documents: DataFrame, model: LanguageModel, text: str = "tex
     """
     parts = model.vocabulary, model.masses, Scorer(model.tree, model.weights)
     shared = Shared(documents.sparkSession, parts)
+    train_tokens = int(model.vocabulary.counts.sum())
+    # Without any training, the end token is the unknown word and has no mass of its own.
+    denominator = float(model.masses.sum()) if train_tokens else SMOOTHING
 
     def score_tokens(texts: pa.Array) -> pa.Array:
         vocabulary, masses, scorer = shared.value
         tokens, offsets, rare_words = vocabulary.tokenize(texts)
+        is_known = (vocabulary.counts[tokens] > 0) & (tokens != vocabulary.rare)
         return structs_of(
             n_tokens=np.diff(offsets),
-            n_known=run_sums((vocabulary.counts[tokens] > 0) & (tokens != vocabulary.rare), offsets),
+            n_known=run_sums(is_known, offsets),
             base_score=run_sums(np.log10(masses / denominator)[tokens], offsets),
             score=run_sums(scorer.log10_chances(tokens, offsets), offsets),
             rare_words=rare_words,
         )
 
-    train_tokens = int(model.vocabulary.counts.sum())
-    # Without any training, the end token is the unknown word and has no mass of its own.
-    denominator = float(model.masses.sum()) if train_tokens else SMOOTHING
-    fields = "n_tokens: long, n_known: long, base_score: double, score: double, rare_words: array<long>"
+    fields = (
+        "n_tokens: long, n_known: long, base_score: double, score: double, rare_words: array<long>"
+    )
     scored = settled(
-        documents.select("doc_id", map_texts(text, score_tokens, f"struct<{fields}>").alias("scored"))
+        documents.select(
+            "doc_id", map_texts(text, score_tokens, f"struct<{fields}>").alias("scored")
+        )
         .select("doc_id", "scored.*")
         .withColumn("row", F.monotonically_increasing_id())
     )
@@ -151,7 +156,10 @@ def score_documents(documents: DataFrame, model: LanguageModel, text: str = "tex
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        *((F.col(name) + F.zeroifnull("rare_score")).alias(name) for name in ("base_score", "score")),
+        *(
+            (F.col(name) + F.zeroifnull("rare_score")).alias(name)
+            for name in ("base_score", "score")
+        ),
     )
 
 
@@ -186,7 +194,8 @@ def _commonest(word_counts: DataFrame, most: int) -> pa.Table:
         seen += words
         if seen >= most:
             break
-    return word_counts.where(bits >= fewest_bits).orderBy(F.desc("count"), "word").limit(most).toArrow()
+    contenders = word_counts.where(bits >= fewest_bits)
+    return contenders.orderBy(F.desc("count"), "word").limit(most).toArrow()
 
 
 def _mean_change(texts: DataFrame, model: LanguageModel, rate: float) -> np.ndarray:
@@ -204,9 +213,13 @@ def _mean_change(texts: DataFrame, model: LanguageModel, rate: float) -> np.ndar
         starts = np.arange(0, len(change), _BLOCK_WEIGHTS)
         blocks = [change[start : start + _BLOCK_WEIGHTS].tobytes() for start in starts]
         if seen:
-            yield pa.record_batch([starts, np.full(len(starts), seen), blocks], ["start", "seen", "change"])
+            yield pa.record_batch(
+                [starts, np.full(len(starts), seen), blocks], ["start", "seen", "change"]
+            )
 
-    def average(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def average(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         total, seen = 0.0, 0
         for row in (row for batch in batches for row in batch.to_pylist()):
             total += row["seen"] * np.frombuffer(row["change"], np.float16).astype(np.float64)

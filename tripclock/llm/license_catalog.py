@@ -78,7 +78,9 @@ def _named_licenses() -> list[tuple[str, str, str]]:
     publisher = "(?: as published by the free software foundation)?(?: either)?"
     for family, versions in _GNU.items():
         name = family.lower()
-        named += [(f"{family}-{v}", "copyleft", f"{name}{publisher} {_version(v)}") for v in versions]
+        named += [
+            (f"{family}-{v}", "copyleft", f"{name}{publisher} {_version(v)}") for v in versions
+        ]
         named.append((family, "copyleft", f"{name}(?!(?: {name})?{publisher} \\d)"))
     for family, category in _COMMONS.items():
         name = family.lower().replace("-", " ")
@@ -97,7 +99,7 @@ SENTENCES = {
     "UnlicenseGrant": "free and unencumbered software",
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": "the above copyright notice and this permission notice shall be included",
-    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any",
     "BsdGrant": "redistribution and use in source and binary forms with or without modification",
     "BsdSource": "redistributions of source code must retain the above copyright notice",
     "BsdBinary": "redistributions in binary form must reproduce the above copyright notice",

@@ -46,7 +46,9 @@ class ClassTree:
         heap = sorted(zip(masses.tolist(), range(n_tokens), strict=True))
         for number in range(n_classes):
             size = CHOICES if number else (n_tokens - 2) % (CHOICES - 1) + 2
-            mass, nodes = map(np.array, zip(*(heapq.heappop(heap) for _ in range(size)), strict=True))
+            mass, nodes = map(
+                np.array, zip(*(heapq.heappop(heap) for _ in range(size)), strict=True)
+            )
             parents[nodes], choices[nodes] = number, np.arange(size)
             log_shares[:size, number] = np.log(mass / mass.sum())
             heapq.heappush(heap, (float(mass.sum()), n_tokens + number))
@@ -73,7 +75,9 @@ class Batch:
     columns: list[np.ndarray]
 
 
-def batches(tokens: np.ndarray, offsets: np.ndarray, tree: ClassTree, width: int) -> Iterator[Batch]:
+def batches(
+    tokens: np.ndarray, offsets: np.ndarray, tree: ClassTree, width: int
+) -> Iterator[Batch]:
     """Cut the tokens of some texts into batches. No context reaches into the text before.
 
     A batch grows with the table's ``width``, so that a step over all weights stays the lesser cost.
@@ -87,7 +91,9 @@ def batches(tokens: np.ndarray, offsets: np.ndarray, tree: ClassTree, width: int
         for template in TEMPLATES:
             context = np.zeros(len(at), np.uint64)
             for distance in template:
-                earlier = np.where(before >= distance, tokens.take(at - distance, mode="clip") + 2, 1)
+                earlier = np.where(
+                    before >= distance, tokens.take(at - distance, mode="clip") + 2, 1
+                )
                 context = mixed(context + earlier.view(np.uint64))
             feature = mixed(context[positions] + classes.view(np.uint64)) >> np.uint64(32)
             columns.append((feature * np.uint64(width) >> np.uint64(32)).view(np.intp))

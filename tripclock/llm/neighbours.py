@@ -139,8 +139,10 @@ def nearest_neighbours(
 
 
 def exact_neighbours(queries: pa.Table, rows: DataFrame, k: int) -> DataFrame:
-    """The true answers to a few queries, by one pass over all rows, with the rows' other columns."""
-    shared = Shared(rows.sparkSession, (queries["vec_id"].to_numpy(), _matrix(queries["embedding"])))
+    """The true answers to a few queries, by one pass over all rows, with their other columns."""
+    shared = Shared(
+        rows.sparkSession, (queries["vec_id"].to_numpy(), _matrix(queries["embedding"]))
+    )
     others = rows.drop("embedding").schema
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +181,7 @@ def _top(scored: DataFrame, k: int) -> DataFrame:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Doubles, each row scaled by a power of two: squares cannot overflow, cosines are unchanged."""
+    """Doubles, each row scaled by a power of two: no square overflows and no cosine changes."""
     values = pa.chunked_array(vectors).combine_chunks().flatten().to_numpy()
     matrix = values.astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
@@ -236,7 +238,9 @@ def _visits_for_recall(
     probes = queries.orderBy(F.xxhash64("vec_id")).limit(settings.probe_queries).toArrow()
     turns = {
         query_id: np.argsort(list(forest.nearest_leaves(vector))) + 1
-        for query_id, vector in zip(probes["vec_id"].to_pylist(), _unit(_matrix(probes["embedding"])))
+        for query_id, vector in zip(
+            probes["vec_id"].to_pylist(), _unit(_matrix(probes["embedding"]))
+        )
     }
     truth = exact_neighbours(probes, index, k).select("query_id", "leaves").collect()
     needed = [turns[query_id][leaves].min() for query_id, leaves in truth]
@@ -290,7 +294,12 @@ class _Best:
     """The ``k`` best rows of each query, among those that it has been compared with."""
 
     def __init__(
-        self, query_ids: np.ndarray, queries: np.ndarray, row_ids: np.ndarray, rows: np.ndarray, k: int
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        row_ids: np.ndarray,
+        rows: np.ndarray,
+        k: int,
     ):
         self.query_ids, self._row_ids, self._k = query_ids, row_ids, k
         self._queries, self._rows = queries, rows
@@ -314,7 +323,9 @@ class _Best:
 
     def _cosines(self, asked: np.ndarray, held: np.ndarray) -> np.ndarray:
         """A matrix product rounds by position, so the scores that count are summed pair by pair."""
-        parts = np.array_split(np.arange(len(asked)), 1 + len(asked) * self._rows.shape[1] // _BLOCK_ENTRIES)
+        parts = np.array_split(
+            np.arange(len(asked)), 1 + len(asked) * self._rows.shape[1] // _BLOCK_ENTRIES
+        )
         dots = [(self._queries[asked[at]] * self._rows[held[at]]).sum(axis=1) for at in parts]
         return np.concatenate(dots) / (self._query_norms[asked] * self._row_norms[held])
 
@@ -327,7 +338,9 @@ class _Best:
 def _rerank(asking: pa.Table, stored: pa.Table, k: int) -> pa.Table:
     """Compare each leaf of one cell with the queries of one block that visit it."""
     if not len(asking) or not len(stored):
-        return pa.table([np.empty(0, int), np.empty(0, int), np.empty(0)], ["query_id", "vec_id", "score"])
+        return pa.table(
+            [np.empty(0, int), np.empty(0, int), np.empty(0)], ["query_id", "vec_id", "score"]
+        )
     query_ids, row_ids = asking["vec_id"].to_numpy(), stored["vec_id"].to_numpy()
     best = _Best(query_ids, _matrix(asking["embedding"]), row_ids, _matrix(stored["embedding"]), k)
     visits = asking["leaves"].combine_chunks()

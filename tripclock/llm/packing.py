@@ -5,7 +5,8 @@ Language Modeling" (2024). The pieces are then placed by repeating three distrib
 
 1. The waiting pieces and the gaps of the open sequences are range-sorted together, largest first.
 2. A running count, up at each gap and down at each piece, pairs them as brackets are paired. Each
-   piece so gets its successor: the smallest gap that holds it and that no piece of higher rank took.
+   piece so gets its successor: the smallest gap that holds it and that no piece of higher rank
+   took.
 3. The gaps shrink by what they received, and the longest pieces for which there cannot be room open
    new sequences.
 
@@ -96,7 +97,9 @@ def assemble_sequences(pieces: DataFrame, placements: DataFrame) -> DataFrame:
     This is the one step that moves tokens. It needs ``doc_id`` to tell documents apart.
     """
     keys = ["doc_id", "piece"]
-    placed = pieces.select(*keys, "ids").join(placements.select(*keys, "sequence_id", "offset"), keys)
+    placed = pieces.select(*keys, "ids").join(
+        placements.select(*keys, "sequence_id", "offset"), keys
+    )
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return placed.groupBy("sequence_id").agg(
         F.aggregate(parts["ids"], F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
@@ -176,7 +179,9 @@ def _offers(state: DataFrame, sizes: _Sizes) -> DataFrame:
 
 def _sweep(offers: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``level``: the number of gaps less pieces so far, after a gap and before a piece."""
-    ranking = [F.desc("size"), F.desc("kind"), "sequence_id", *(F.col("piece")[key] for key in order)]
+    ranking = [
+        F.desc("size"), F.desc("kind"), "sequence_id", *(F.col("piece")[key] for key in order)
+    ]
     ordered = offers.repartitionByRange(*ranking).sortWithinPartitions(*ranking)
     ordered = settled(ordered).withColumn("range", F.spark_partition_id())
     balances = dict(ordered.groupBy("range").sum("kind").collect())
@@ -217,7 +222,9 @@ def _update_gaps(matched: DataFrame, capacity: int) -> DataFrame:
     sequence = sequence.orderBy("kind", F.desc("size"), "rank")
     earlier = sequence.rowsBetween(Window.unboundedPreceding, -1)
     offset = F.col("offset") + F.zeroifnull(F.sum(F.when(~is_gap, F.col("size"))).over(earlier))
-    rows = matched.withColumns({"offset": offset, "is_last": F.isnull(F.lead("kind").over(sequence))})
+    rows = matched.withColumns(
+        {"offset": offset, "is_last": F.isnull(F.lead("kind").over(sequence))}
+    )
     return rows.where(~is_gap | F.col("is_last")).select(
         *_entry(
             F.when(is_gap | unmatched, F.col("kind")).otherwise(_PLACED),
@@ -227,7 +234,9 @@ def _update_gaps(matched: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def _open_sequences(state: DataFrame, capacity: int, first_id: int) -> tuple[DataFrame, _Sizes, int]:
+def _open_sequences(
+    state: DataFrame, capacity: int, first_id: int
+) -> tuple[DataFrame, _Sizes, int]:
     """Start new sequences with the pieces that have no room, each taking consecutive ranks.
 
     A sequence takes as many pieces as it could hold of its first. Returns the new state, the sizes

@@ -33,9 +33,9 @@ class QualitySettings:
     """``smoothing`` is added to each bucket of both corpora, scaled to the trusted one's size.
 
     The threshold lies ``tolerance`` spreads below the median score of trusted documents that were
-    kept out of the counts, a spread being the distance from their first decile to their median.
-    It is never above ``highest_threshold``, so a text is not rejected for a mild difference, such as
-    a passage that the raw corpus repeats.
+    kept out of the counts, a spread being the distance from their first decile to their median. It
+    is never above ``highest_threshold``, so a text is not rejected for a mild difference, such as a
+    passage that the raw corpus repeats.
     """
 
     buckets: int = 1 << 17
@@ -85,7 +85,9 @@ def fit_quality_model(
     log_ratios = _log_ratios(counts, F.col("most") + F.col("rest"), settings.smoothing)
 
     unseen = _with_words(corpora["rest"].distinct())
-    scores = _with_score(unseen, _log_ratios(counts, F.col("most"), settings.smoothing), settings.buckets)
+    scores = _with_score(
+        unseen, _log_ratios(counts, F.col("most"), settings.smoothing), settings.buckets
+    )
     # Rounded scores have few distinct values, which bounds the state of the exact percentile.
     steps = F.percentile(F.floor(F.col("score") / _SCORE_STEP), [0.1, 0.5])
     decile, median = scores.agg(steps).first()[0] or (0.0, 0.0)
@@ -151,9 +153,10 @@ def _count_ngrams(corpora: Mapping[str, DataFrame], buckets: int) -> DataFrame:
         following = F.slice("hashes", 2, F.size("hashes")).alias("following")
         pairs = _with_words(corpora[name]).select(F.inline(F.arrays_zip("hashes", following)))
         ngrams = F.array(*_ngram_buckets(F.col("hashes"), F.col("following"), buckets))
-        return pairs.select(F.explode(ngrams).alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
+        found = pairs.select(F.explode(ngrams).alias("bucket"))
+        return found.groupBy("bucket").agg(F.count("*").alias(name))
 
-    every = corpora["raw"].sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
+    every = corpora["raw"].sparkSession.range(buckets).selectExpr("int(id) AS bucket")
     totals = (F.zeroifnull(F.sum(name)).alias(name) for name in corpora)
     return settled(union_all([every, *map(counts, corpora)]).groupBy("bucket").agg(*totals))
 
@@ -175,7 +178,9 @@ def _with_score(rows: DataFrame, log_ratios: DataFrame, buckets: int) -> DataFra
             hashes, lambda word, at: _ngram_buckets(word, F.get(hashes, at + 1), buckets)[kind]
         )
 
-    total = F.aggregate(F.concat(ngrams(0), ngrams(1)), F.lit(0.0), lambda sum_, at: sum_ + table[at])
+    total = F.aggregate(
+        F.concat(ngrams(0), ngrams(1)), F.lit(0.0), lambda sum_, at: sum_ + table[at]
+    )
     scored = rows.withColumn("table", log_ratios.scalar())
     return scored.withColumn("score", F.try_divide(total, 2.0 * F.size(hashes))).drop("table")
 
@@ -187,7 +192,9 @@ def _hashed_windows(hashes: Column) -> Column:
         others = (hashes[place + step] for step in range(1, _WINDOW))
         return F.shiftleft(F.hash(first, *others).cast("long"), _PLACE_BITS) + place
 
-    return F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - _WINDOW + 1, F.lit(0))), window)
+    return F.transform(
+        F.slice(hashes, 1, F.greatest(F.size(hashes) - _WINDOW + 1, F.lit(0))), window
+    )
 
 
 def _windows_hashed_alike(words: Column, by_hash: Column) -> Column:

@@ -123,7 +123,7 @@ class PieceCodec:
         return b"".join(map(self._byte_ids.get, character.encode()))
 
     def _test_pair(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two tokens, best and leftmost first, gives them back."""
+        """Whether merging two tokens' characters, best and leftmost first, gives them back."""
         symbols, scores = list(left + right), self._scores
         while merges := [
             (-scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores

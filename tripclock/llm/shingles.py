@@ -29,7 +29,9 @@ def shingle_set(text: Column | str, size: int, share: float = 1.0) -> Column:
             shingles=lists_of(shingles[listed].view(np.int64), np.searchsorted(listed, offsets)),
         )
 
-    return map_texts(text, describe, "struct<set_key: long, n_shingles: long, shingles: array<long>>")
+    return map_texts(
+        text, describe, "struct<set_key: long, n_shingles: long, shingles: array<long>>"
+    )
 
 
 def _distinct_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:

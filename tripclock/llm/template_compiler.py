@@ -93,7 +93,11 @@ def fold(tree: Node, constants: Mapping[str, Any], functions: Mapping[str, Calla
 
 def _joined(statements: tuple[Node, ...]) -> tuple[Node, ...]:
     joined, text = [], ""
-    flat = (inner for each in statements for inner in (each.children if each.kind == "block" else [each]))
+    flat = (
+        inner
+        for each in statements
+        for inner in (each.children if each.kind == "block" else [each])
+    )
     for statement in (*flat, None):
         if statement and statement.kind == "write" and statement.children[0].kind == "constant":
             text += as_text(statement.children[0].value)

@@ -6,8 +6,8 @@
     {% generation %} ... {% endgeneration %}
 
 A minus sign inside a delimiter removes the white space beside it. Expressions have strings, whole
-numbers, ``true``, ``false``, ``none``, lists, names, ``a.b``, ``a[b]``, filters such as ``a | trim``,
-``a if b else c``, and the operators of ``LEVELS``.
+numbers, ``true``, ``false``, ``none``, lists, names, ``a.b``, ``a[b]``, filters such as
+``a | trim``, ``a if b else c``, and the operators of ``LEVELS``.
 """
 
 import re
@@ -146,13 +146,18 @@ class _Parser:
         if level == len(LEVELS):
             return self._postfixed(self._atom())
         if LEVELS[level] == ("not",):
-            negated = self._accept("not")
-            return Node("apply", "not", (self._operation(level),)) if negated else self._operation(level + 1)
+            if self._accept("not"):
+                return Node("apply", "not", (self._operation(level),))
+            return self._operation(level + 1)
         left = self._operation(level + 1)
         while operator := self._accept(*LEVELS[level]):
             right = self._operation(level + 1)
             branches = {"and": (right, left), "or": (left, right)}.get(operator)
-            left = Node("choose", None, (left, *branches)) if branches else Node("apply", operator, (left, right))
+            left = (
+                Node("choose", None, (left, *branches))
+                if branches
+                else Node("apply", operator, (left, right))
+            )
         return left
 
     def _postfixed(self, value: Node) -> Node:
@@ -162,7 +167,9 @@ class _Parser:
                 arguments = self._list_before(")") if self._accept("(") else ()
                 value = Node("apply", name, (value, *arguments))
             else:
-                key = Node("constant", self._name()) if mark == "." else self._expression_before("]")
+                key = (
+                    Node("constant", self._name()) if mark == "." else self._expression_before("]")
+                )
                 value = Node("apply", ".", (value, key))
         return value
 

@@ -20,10 +20,10 @@ _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 40
 
 # A plain word is Latin-1 letters and then a few punctuation marks.
-_LETTERS = "".join(letter for letter in map(chr, [*range(128), *range(192, 256)]) if letter.isalpha())
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
 _MARKS = string.punctuation.replace("'", "")
 _PLAIN = re.compile(f"([{_LETTERS}]*+)([{re.escape(_MARKS)}]{{0,4}})")
-_PROBE = f" It's  a\tProbe:\n\n12 {_LETTERS}\r\n\x0bend\x0c. " + " ".join(f"aB{mark}." for mark in _MARKS)
+_PROBE = f" It's  a\tProbe:\n\n12 {_LETTERS}\r\n\x0bend\x0c. aB{'. aB'.join(_MARKS)}."
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -88,7 +88,9 @@ class TextEncoder:
     @cached_property
     def _ignores_spacing(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(len(token.content.split()) != 1 or _PLAIN.fullmatch(token.content) for token in added):
+        if any(
+            len(token.content.split()) != 1 or _PLAIN.fullmatch(token.content) for token in added
+        ):
             return False
         return self._encode_whole(_PROBE).tobytes() == b"".join(self._encode_words(_PROBE.split()))
 
@@ -99,7 +101,11 @@ class TextEncoder:
 
         def form(letter: str) -> str:
             letter = normalizer.normalize_str(letter) if normalizer else letter
-            return "".join(part for part, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+            return (
+                "".join(part for part, _ in splitter.pre_tokenize_str(letter))
+                if splitter
+                else letter
+            )
 
         return [form(chr(code)) for code in range(256)]
 
@@ -111,12 +117,12 @@ class TextEncoder:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        merge, forms, encode_marks = self._tokenizer.model.tokenize, self._letter_forms, self._encode_marks
+        merge, forms = self._tokenizer.model.tokenize, self._letter_forms
 
         def encode(word: str) -> bytes:
             if not (plain := _PLAIN.fullmatch(word)):
                 return self._encode_whole(word).tobytes()
             ids = [token.id for token in merge(plain[1].translate(forms))]
-            return struct.pack(f"<{len(ids)}i", *ids) + encode_marks(plain[2])
+            return struct.pack(f"<{len(ids)}i", *ids) + self._encode_marks(plain[2])
 
         return list(map(encode, words))
