@@ -37,6 +37,15 @@ def test_confidence_matches_accuracy_on_single_words(classifier):
     assert (guess == truth)[accepted].mean() > 0.97
 
 
+def test_wrong_labels_do_not_get_clean_texts_rejected(spark):
+    names = list(SYLLABLES)
+    rows = [(prose(n, 60, names[n % 3]), names[(n + (n % 20 == 0)) % 3]) for n in range(900)]
+    noisy = fit_language_classifier(small_frame(spark, rows, "text string, lang string"))
+    verdicts = noisy.predict(pa.array([prose(-n, 60, names[n % 3]) for n in range(300)]))
+    assert verdicts.field("lang_pred").to_pylist() == names * 100
+    assert all(verdicts.field("accepted").to_pylist())
+
+
 def test_odd_texts(spark, classifier):
     late_change = prose(1, 2000, "en") + " " + prose(1, 300_000, "fi")
     texts = [*ODD_TEXTS, "совсем другой язык " * 50, late_change]

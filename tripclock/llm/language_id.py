@@ -3,7 +3,7 @@
 The classifier follows Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017).
 Every run of one to four characters of a word, its ends marked, is hashed to an embedding. A text is
 the average of all of them. The model is fitted by stochastic gradient descent on a bounded sample,
-a fifth of which is kept back to calibrate the confidence and to choose where rejection begins.
+a fifth of which is kept back to calibrate the probability by which a text is accepted or rejected.
 """
 
 from dataclasses import dataclass
@@ -34,8 +34,8 @@ _HALF_EVIDENCE_GRID = (0, 8, 32, 128, 512)
 class LanguageSettings:
     """The first three settings bound the sample of whole labelled texts that is learned from.
 
-    ``precision`` is the mean calibrated probability that the accepted calibration texts must reach,
-    and ``min_confidence`` the probability below which a text is rejected in any case.
+    A text is rejected if its calibrated probability is below ``min_confidence``. Calibration allows
+    for a share ``label_noise`` of wrong labels, which would otherwise make every text look unsure.
     """
 
     rows_per_language: int = 500
@@ -45,7 +45,7 @@ class LanguageSettings:
     dimensions: int = 16
     epochs: int = 3
     learning_rate: float = 0.5
-    precision: float = 0.99
+    label_noise: float = 0.02
     min_confidence: float = 0.6
     seed: int = 0
 
@@ -121,7 +121,7 @@ def fit_language_classifier(
     # Only the directions that the softmax sees matter; few languages need few of them.
     basis, weights = np.linalg.qr(weights)
     embeddings = np.ascontiguousarray((embeddings @ basis).T)
-    return LanguageClassifier(languages, embeddings, weights, *calibration)
+    return LanguageClassifier(languages, embeddings, weights, *calibration, settings.min_confidence)
 
 
 def identify_languages(
@@ -236,8 +236,8 @@ def _calibrate(
     embeddings: np.ndarray,
     weights: np.ndarray,
     settings: LanguageSettings,
-) -> tuple[float, float, float]:
-    """The scaling under which the labels are most likely, and the lowest threshold that is safe."""
+) -> tuple[float, float]:
+    """The sharpness and half evidence under which the labels are most likely."""
     logits = (
         np.array([each.shares @ embeddings[each.buckets] for each in examples], float) @ weights
     )
@@ -246,15 +246,9 @@ def _calibrate(
 
     def surprise(scaling: tuple[float, float]) -> float:
         chances = _calibrated(logits, sizes, *scaling)[np.arange(len(truth)), truth]
-        return -np.log(chances + 1e-6).sum()
-
-    scaling = min(product(_SHARPNESS_GRID, _HALF_EVIDENCE_GRID), key=surprise)
-    chances = _calibrated(logits, sizes, *scaling)
-    surest_first = np.argsort(-chances.max(axis=1), kind="stable")
-    confidence = chances.max(axis=1)[surest_first]
-    expected_precision = np.cumsum(confidence) / np.arange(1, len(truth) + 1)
-    too_unsure = confidence[expected_precision < settings.precision].max(initial=0.0)
-    return *map(float, scaling), max(float(too_unsure), settings.min_confidence)
+        return -np.log(chances + settings.label_noise * (1 / logits.shape[1] - chances)).sum()
+
+    return min(product(_SHARPNESS_GRID.tolist(), _HALF_EVIDENCE_GRID), key=surprise)
 
 
 def _calibrated(
