@@ -76,12 +76,33 @@ def test_junk_goes_and_prose_stays_without_any_python(spark, medium_dir, capsys)
     assert kept[1] == 1 and kept[0] < 0.15 and kept[None] > 0.88
 
 
+@pytest.mark.parametrize("edits", [0, 2], ids=["copies", "near copies"])
+def test_a_clean_text_stays_when_its_unlabelled_copies_are_a_third_of_all_rows(spark, edits):
+    def copy(number):
+        chance, split = random.Random(number), prose(-1, 150).split()
+        for place in chance.sample(range(len(split)), edits):
+            split[place] = prose((number, place), 1)
+        return " ".join(split)
+
+    clean = [prose(n, 150) for n in range(540)] + [copy(n) for n in range(300)]
+    # The junk is made up for the test.
+    junk = [prose(1000 + n, 150).replace(" ", " $$$ ## ") for n in range(60)]
+    frame = documents(spark, clean + junk)
+
+    def kept(settings):
+        model = fit_quality_model(frame, frame.where("doc_id < 270"), settings)
+        return set(by_id(judge_quality(frame, model).where("kept")))
+
+    assert kept(QualitySettings()) == set(range(len(clean)))
+    if not edits:
+        assert kept(QualitySettings(crowd_share=1)) == set(range(540))
+
+
 def test_which_labels_are_trusted(spark):
     labels = [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, 1, 1), (3, None, 0), (4, 0, 0), (None, 1, 0)]
     labels = small_frame(spark, labels, "doc_id long, quality int, toxic int")
-    assert sorted(
-        trusted_documents(documents(spark, "abcdef"), labels).collect()
-    ) == [(0, "a"), (1, "b")]
+    trusted = trusted_documents(documents(spark, "abcdef"), labels)
+    assert sorted(trusted.collect()) == [(0, "a"), (1, "b")]
 
 
 def test_an_empty_table(spark):

@@ -4,6 +4,9 @@ Words and word pairs are hashed into buckets, and each corpus is a multinomial o
 in Xie et al., "Data Selection for Language Models via Importance Resampling" (2023). A document's
 score is its log-likelihood ratio per n-gram, and one fixed threshold decides; nothing is resampled.
 Everything runs in Spark's own functions, and judging a document needs no shuffle.
+
+A crowd of copies would make its own n-grams typical of the raw corpus, and so be rejected however
+well it is written. Every text is counted, but the members of a crowd share a bounded weight.
 """
 
 from collections.abc import Callable, Mapping
@@ -26,6 +29,9 @@ _WINDOW = 3
 _CALIBRATION_EVERY = 4
 _SCORE_STEP = 0.001
 _PLACE_BITS = 32
+_MARKS, _MARK_WORDS = 5, 5
+# Weights are whole numbers of such parts, so their sums do not depend on the order of the rows.
+_WEIGHT_PARTS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -36,12 +42,20 @@ class QualitySettings:
     kept out of the counts, a spread being the distance from their first decile to their median. It
     is never above ``highest_threshold``, so a text is not rejected for a mild difference, such as a
     passage that the raw corpus repeats.
+
+    The copies and near copies of one text together count for at most ``crowd_share`` of the raw
+    documents, or for one document if that is more. With 1, every row counts in full.
     """
 
     buckets: int = 1 << 17
     smoothing: float = 2.0
     tolerance: float = 2.5
     highest_threshold: float = -0.25
+    crowd_share: float = 1e-4
+
+    def __post_init__(self):
+        if not 0 < self.crowd_share <= 1:
+            raise ValueError("crowd_share must lie above 0 and not above 1")
 
 
 @dataclass(frozen=True)
@@ -71,7 +85,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Count the n-grams of every text of both corpora, and calibrate the threshold.
 
-    Null texts count as empty, and repeated rows each count. Without trusted words every ratio is 1,
+    Null texts count as empty, and repeated rows as copies. Without trusted words every ratio is 1,
     so that only the basic rules reject anything.
     """
     trusted = settled(trusted.select(F.col(text).alias("text")))
@@ -81,7 +95,8 @@ def fit_quality_model(
         "most": trusted.where(~kept_back),
         "rest": trusted.where(kept_back),
     }
-    counts = _count_ngrams(corpora, settings.buckets)
+    crowds = _crowded_marks(corpora["raw"], settings.crowd_share)
+    counts = _count_ngrams(corpora, crowds, settings.buckets)
     log_ratios = _log_ratios(counts, F.col("most") + F.col("rest"), settings.smoothing)
 
     unseen = _with_words(corpora["rest"].distinct())
@@ -146,15 +161,51 @@ def _ngram_buckets(word: Column, following: Column, buckets: int) -> list[Column
     return [F.pmod(ngram, F.lit(buckets)) for ngram in (word, F.hash(word, following))]
 
 
-def _count_ngrams(corpora: Mapping[str, DataFrame], buckets: int) -> DataFrame:
-    """One row for every bucket, with a column of counts per corpus."""
+def _with_marks(texts: DataFrame) -> DataFrame:
+    """Per text: its words' ``hashes``, and as ``marks`` the lowest few hashes of its shingles."""
+    hashes = F.col("hashes")
+
+    def shingle(first: Column, place: Column) -> Column:
+        return F.xxhash64(first, *(F.get(hashes, place + step) for step in range(1, _MARK_WORDS)))
+
+    starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - _MARK_WORDS + 1, F.lit(1)))
+    lowest = F.slice(F.sort_array(F.transform(starts, shingle)), 1, _MARKS)
+    return computed_once(_with_words(texts).select(hashes), marks=lowest)
+
+
+def _crowded_marks(raw: DataFrame, share: float) -> DataFrame:
+    """Each ``mark`` of over that share of the texts, and the ``weight`` that brings it down to it.
+
+    There are fewer than ``_MARKS / share`` of them, however large the corpus is.
+    """
+    most = max(1.0, share * raw.count())
+    marks = _with_marks(raw).select(F.explode(F.array_distinct("marks")).alias("mark"))
+    crowded = marks.groupBy("mark").count().where(F.col("count") > most)
+    weight = F.ceil(_WEIGHT_PARTS * most / F.col("count"))
+    return settled(crowded.select("mark", weight.alias("weight")))
+
+
+def _with_weight(texts: DataFrame, crowds: DataFrame) -> DataFrame:
+    """A text weighs as its second most crowded mark; one alone may lie in a quoted passage."""
+    rows, weights = _with_marks(texts), []
+    for number in range(_MARKS):
+        mark, weight = f"mark_{number}", f"weight_{number}"
+        table = F.broadcast(crowds.toDF(mark, weight))
+        rows = rows.withColumn(mark, F.get("marks", number)).join(table, mark, "left")
+        weights.append(F.coalesce(weight, F.lit(_WEIGHT_PARTS)))
+    return computed_once(rows, weight=F.sort_array(F.array(*weights))[1])
+
+
+def _count_ngrams(corpora: Mapping[str, DataFrame], crowds: DataFrame, buckets: int) -> DataFrame:
+    """One row for every bucket, with a column of weighted counts per corpus."""
 
     def counts(name: str) -> DataFrame:
         following = F.slice("hashes", 2, F.size("hashes")).alias("following")
-        pairs = _with_words(corpora[name]).select(F.inline(F.arrays_zip("hashes", following)))
+        texts = _with_weight(corpora[name], crowds)
+        pairs = texts.select("weight", F.inline(F.arrays_zip("hashes", following)))
         ngrams = F.array(*_ngram_buckets(F.col("hashes"), F.col("following"), buckets))
-        found = pairs.select(F.explode(ngrams).alias("bucket"))
-        return found.groupBy("bucket").agg(F.count("*").alias(name))
+        found = pairs.select("weight", F.explode(ngrams).alias("bucket"))
+        return found.groupBy("bucket").agg((F.sum("weight") / _WEIGHT_PARTS).alias(name))
 
     every = corpora["raw"].sparkSession.range(buckets).selectExpr("int(id) AS bucket")
     totals = (F.zeroifnull(F.sum(name)).alias(name) for name in corpora)
