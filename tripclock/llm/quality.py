@@ -9,7 +9,7 @@ A crowd of copies would make its own n-grams typical of the raw corpus, and so b
 well it is written. Every text is counted, but the members of a crowd share a bounded weight.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,12 +24,11 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOL = "[#*$%&|<>]"
 
-_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _WINDOW = 3
 _CALIBRATION_EVERY = 4
 _SCORE_STEP = 0.001
 _PLACE_BITS = 32
-_MARKS, _MARK_WORDS = 5, 5
+_MARKS = 5
 # Weights are whole numbers of such parts, so their sums do not depend on the order of the rows.
 _WEIGHT_PARTS = 1 << 16
 
@@ -127,7 +126,7 @@ def judge_quality(documents: DataFrame, model: QualityModel, text: str = "text")
     rows = _with_words(set_aside(documents, text=F.col(text)))
     rows = computed_once(
         rows,
-        windows=_hashed_windows(F.col("hashes")),
+        windows=_hashed_windows(F.col("hashes"), F.col("pairs")),
         lines=F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD)),
     )
     rows = computed_once(rows, by_hash=F.sort_array("windows"))
@@ -135,15 +134,18 @@ def judge_quality(documents: DataFrame, model: QualityModel, text: str = "text")
     rows = computed_once(rows, repeats=_repeated_places(F.col("alike")))
     rows = computed_once(
         _with_score(rows, model.log_ratios, model.buckets),
-        n_words=F.size(words),
-        word_chars=F.length(F.array_join(words, "")),
-        n_symbols=F.regexp_count(whole, F.lit(SYMBOL)),
-        n_dup_lines=F.size("lines") - F.size(F.array_distinct("lines")),
-        n_repeat_words=_words_covered(F.col("repeats")),
+        covered=_words_covered(F.col("repeats")),
         log_ratio=F.col("score"),
     )
 
-    added = {name: F.col(name).cast("long") for name in _MEASURES}
+    measures = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.regexp_count(whole, F.lit(SYMBOL)),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_repeat_words": F.col("covered"),
+    }
+    added = {name: measure.cast("long") for name, measure in measures.items()}
     repetitive = 100 * added["n_repeat_words"] > MAX_REPEATED_PERCENT * added["n_words"]
     added["base_failed"] = (added["n_words"] < MIN_WORDS) | repetitive
     added["log_ratio"] = F.col("log_ratio")
@@ -152,25 +154,33 @@ def judge_quality(documents: DataFrame, model: QualityModel, text: str = "text")
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
+    """Add the ``words``, their ``hashes``, and those of the ``pairs`` of each with the next.
+
+    The last word pairs with nothing. Spark interprets a lambda anew for every word, so neighbours
+    are brought together by shifting whole arrays, here and below, and not by looking them up.
+    """
+    hashes = F.col("hashes")
     rows = computed_once(rows, words=words_of(F.col("text")))
-    return computed_once(rows, hashes=F.transform("words", lambda word: F.hash(word)))
+    rows = computed_once(rows, hashes=F.transform("words", lambda word: F.hash(word)))
+    pairs = F.zip_with(hashes, _after(hashes, 1), lambda word, following: F.hash(word, following))
+    return computed_once(rows, pairs=pairs)
 
 
-def _ngram_buckets(word: Column, following: Column, buckets: int) -> list[Column]:
-    """The buckets of a hashed word and of its pair with the next; the last pairs with nothing."""
-    return [F.pmod(ngram, F.lit(buckets)) for ngram in (word, F.hash(word, following))]
+def _after(items: Column, skipped: int) -> Column:
+    return F.slice(items, skipped + 1, F.size(items))
 
 
-def _with_marks(texts: DataFrame) -> DataFrame:
-    """Per text: its words' ``hashes``, and as ``marks`` the lowest few hashes of its shingles."""
-    hashes = F.col("hashes")
+def _ngrams() -> Column:
+    return F.concat("hashes", "pairs")
 
-    def shingle(first: Column, place: Column) -> Column:
-        return F.xxhash64(first, *(F.get(hashes, place + step) for step in range(1, _MARK_WORDS)))
 
-    starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - _MARK_WORDS + 1, F.lit(1)))
-    lowest = F.slice(F.sort_array(F.transform(starts, shingle)), 1, _MARKS)
-    return computed_once(_with_words(texts).select(hashes), marks=lowest)
+def _with_marks(texts: DataFrame) -> DataFrame:
+    """Per text: its hashed n-grams, and as ``marks`` the lowest hashes of its four-word runs."""
+    pairs = F.col("pairs")
+    runs = F.zip_with(pairs, _after(pairs, 2), lambda first, second: F.xxhash64(first, second))
+    whole_runs = F.slice("runs", 1, F.greatest(F.size("runs") - 3, F.lit(1)))
+    rows = computed_once(_with_words(texts).select("hashes", pairs), runs=runs)
+    return computed_once(rows, marks=F.slice(F.sort_array(whole_runs), 1, _MARKS))
 
 
 def _crowded_marks(raw: DataFrame, share: float) -> DataFrame:
@@ -200,11 +210,8 @@ def _count_ngrams(corpora: Mapping[str, DataFrame], crowds: DataFrame, buckets:
     """One row for every bucket, with a column of weighted counts per corpus."""
 
     def counts(name: str) -> DataFrame:
-        following = F.slice("hashes", 2, F.size("hashes")).alias("following")
-        texts = _with_weight(corpora[name], crowds)
-        pairs = texts.select("weight", F.inline(F.arrays_zip("hashes", following)))
-        ngrams = F.array(*_ngram_buckets(F.col("hashes"), F.col("following"), buckets))
-        found = pairs.select("weight", F.explode(ngrams).alias("bucket"))
+        ngrams = _with_weight(corpora[name], crowds).select("weight", F.explode(_ngrams()))
+        found = ngrams.withColumn("bucket", F.pmod("col", F.lit(buckets)))
         return found.groupBy("bucket").agg((F.sum("weight") / _WEIGHT_PARTS).alias(name))
 
     every = corpora["raw"].sparkSession.range(buckets).selectExpr("int(id) AS bucket")
@@ -222,30 +229,19 @@ def _log_ratios(counts: DataFrame, trusted: Column, smoothing: float) -> DataFra
 
 def _with_score(rows: DataFrame, log_ratios: DataFrame, buckets: int) -> DataFrame:
     """Add the mean log-ratio of each text's n-grams. The table reaches tasks as one constant."""
-    hashes, table = F.col("hashes"), F.col("table")
-
-    def ngrams(kind: int) -> Column:
-        return F.transform(
-            hashes, lambda word, at: _ngram_buckets(word, F.get(hashes, at + 1), buckets)[kind]
-        )
-
+    table = F.col("table")
     total = F.aggregate(
-        F.concat(ngrams(0), ngrams(1)), F.lit(0.0), lambda sum_, at: sum_ + table[at]
+        _ngrams(), F.lit(0.0), lambda sum_, ngram: sum_ + table[F.pmod(ngram, F.lit(buckets))]
     )
     scored = rows.withColumn("table", log_ratios.scalar())
-    return scored.withColumn("score", F.try_divide(total, 2.0 * F.size(hashes))).drop("table")
+    return scored.withColumn("score", F.try_divide(total, 2.0 * F.size("hashes"))).drop("table")
 
 
-def _hashed_windows(hashes: Column) -> Column:
+def _hashed_windows(hashes: Column, pairs: Column) -> Column:
     """Per three-word window, one number with its hash in the high bits and its place below."""
-
-    def window(first: Column, place: Column) -> Column:
-        others = (hashes[place + step] for step in range(1, _WINDOW))
-        return F.shiftleft(F.hash(first, *others).cast("long"), _PLACE_BITS) + place
-
-    return F.transform(
-        F.slice(hashes, 1, F.greatest(F.size(hashes) - _WINDOW + 1, F.lit(0))), window
-    )
+    firsts = F.slice(pairs, 1, F.greatest(F.size(pairs) - 2, F.lit(0)))
+    windows = F.zip_with(firsts, _after(hashes, 2), lambda pair, third: F.xxhash64(pair, third))
+    return F.transform(windows, lambda window, at: F.shiftleft(window, _PLACE_BITS).bitwiseOR(at))
 
 
 def _windows_hashed_alike(words: Column, by_hash: Column) -> Column:
@@ -256,19 +252,19 @@ def _windows_hashed_alike(words: Column, by_hash: Column) -> Column:
         spelling = F.concat_ws(" ", *(words[place + step] for step in range(_WINDOW)))
         return F.struct(spelling.alias("spelling"), place.alias("place"))
 
-    alike = _equal_to_a_neighbour(by_hash, lambda window: F.shiftright(window, _PLACE_BITS))
-    return F.sort_array(F.transform(alike, spelt))
+    def both_if_alike(window: Column, following: Column) -> Column:
+        differences = F.shiftright(window.bitwiseXOR(following), _PLACE_BITS)
+        return F.when(differences == 0, F.array(window, following))
 
-
-def _repeated_places(alike: Column) -> Column:
-    return F.sort_array(_equal_to_a_neighbour(alike, lambda window: window["spelling"])["place"])
+    alike = F.flatten(F.array_compact(F.zip_with(by_hash, _after(by_hash, 1), both_if_alike)))
+    return F.sort_array(F.transform(F.array_distinct(alike), spelt))
 
 
-def _equal_to_a_neighbour(items: Column, key: Callable[[Column], Column]) -> Column:
-    def matches(item: Column, at: Column) -> Column:
-        return key(item).isin(key(F.get(items, at - 1)), key(F.get(items, at + 1)))
+def _repeated_places(alike: Column) -> Column:
+    def is_repeated(window: Column, at: Column) -> Column:
+        return window["spelling"].isin(*(F.get(alike, at + step)["spelling"] for step in (-1, 1)))
 
-    return F.filter(items, matches)
+    return F.sort_array(F.filter(alike, is_repeated)["place"])
 
 
 def _words_covered(places: Column) -> Column:
