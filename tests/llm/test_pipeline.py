@@ -5,11 +5,8 @@ import corpus_pipeline
 from tests.llm.support import SYLLABLES, prose
 from tests.support import assert_same_rows
 
-DOCUMENTS = pa.schema(
-    {"doc_id": pa.int64()} | dict.fromkeys(
-        ["text", "lang", "kept", "score", "document"], pa.string()
-    )
-)
+TEXT_COLUMNS = ["text", "lang", "kept", "score", "document"]
+DOCUMENTS = pa.schema({"doc_id": pa.int64()} | dict.fromkeys(TEXT_COLUMNS, pa.string()))
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
 
 
@@ -36,6 +33,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(run_on, workspace):
     junk += [document(700, None), document(701, ""), document(702, "too short", "en")]
     numbers = [document(800, " ".join(map(str, range(100))), "en")]
     copies = [clean[0], clean[4] | {"doc_id": 900}, document(901, clean[2]["text"] + " ri")]
+    copies += [clean[1] | {"doc_id": 1000 + n} for n in range(100)]
 
     packed = run_on(clean + junk + numbers + copies, trusted=clean[::2] + numbers)
     survivors = [clean + numbers + copies, clean + copies, clean]
