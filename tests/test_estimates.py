@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, trip
 from tripclock.operators.sketches import frequent_values
 from tripclock.plans import preparation, profiling
 from tripclock.plans.profiling_sql import TIMED
@@ -134,6 +134,16 @@ def test_scatter_sample_of_a_small_table_is_the_whole_table(spark, data_dir):
     assert_same_rows(profiling.scatter_sample(spark, data_dir), run_sql(data_dir, sql))
 
 
+def test_scatter_sample_of_a_large_table_is_exact_in_size_and_fair_to_copies(spark, tables):
+    distinct = [trip(id=f"t{number}", trip_duration=float(number)) for number in range(100_000)]
+    tables.add("trips_train", distinct).add("trips_train", [trip(id="copy")] * 50_000)
+    drawn = profiling.scatter_sample(spark, tables.dir).toArrow().to_pandas()
+    others = drawn[drawn.id != "copy"]
+    assert len(drawn) == 100_000 and others.id.is_unique
+    assert len(others) / len(drawn) == pytest.approx(2 / 3, abs=0.005)
+    assert others.trip_duration.mean() == pytest.approx(50_000, rel=0.01)
+
+
 def test_holdout_split_keeps_the_usable_trips_and_treats_groups_alike(spark, data_dir):
     split = preparation.holdout_split(spark, data_dir)
     sql = "SELECT id, pickup_datetime, trip_duration FROM trips_train WHERE isfinite(trip_duration)"

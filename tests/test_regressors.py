@@ -130,9 +130,8 @@ def test_a_rare_level_and_the_far_tail_are_learned(spark):
     rows["place"] = chance.integers(0, 1500, n).astype(str)
     rows.loc[:3, "place"] = "rare"
     rows.loc[10:14, "km"], rows.loc[15:19, "km"] = 25 + chance.random(5), 90 + chance.random(5)
-    rows[TARGET] = 600 + 2400 * (
-        rows.place == "rare"
-    ) + 900 * (rows.km > 22) + 3000 * (rows.km > 50)
+    far_extra = 900 * (rows.km > 22) + 3000 * (rows.km > 50)
+    rows[TARGET] = 600 + 2400 * (rows.place == "rare") + far_extra
     settings = BoostingSettings(trees=8, learning_rate=0.5, max_depth=2, loss=SQUARED)
     ensemble = fit_trees(spark.createDataFrame(rows), settings)
     predicted = predictions(ensemble, spark.createDataFrame(rows.head(25)))
