@@ -12,6 +12,7 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -25,12 +26,14 @@ from tests.support import (
     rows_of,
     trip,
 )
+from tripclock.operators.versions import content_version
 from tripclock.plans import ingest
 from tripclock.schema import COORDINATES, REQUEST_COLUMNS, SERVED_MODELS, TRIP, UNFINISHED_TRIP
 from tripclock.sources import requests
 from tripclock.sources.deliveries import parse_deliveries
 from tripclock.sources.feed import parse_lines
 from tripclock.sources.inputs import read_trips
+from tripclock.sources.stored_trips import StoredTrips
 from tripclock.sources.zip_files import read_zipped_csv, write_zipped_csv
 
 HEADER = ",".join(TRIP.names)
@@ -241,7 +244,33 @@ def test_a_feed_may_be_applied_in_any_portions(spark, small_dir, tmp_path, works
     assert_same_rows(merged, ingest.upsert_trip_lines(spark, whole.dir))
     refused = ingest.parse_trip_lines(spark, whole.dir).where("status <> 'ok'")
     assert workspace.table("quarantined_feed_lines").read().count() == refused.count()
-    assert ingest.stored_version(workspace, "stored_trips")
+    assert ingest.stored_version(workspace, "stored_trips") == content_version(merged)
+
+
+def test_an_update_writes_only_corrections_and_a_failed_one_changes_nothing(spark, workspace):
+    def records(*lines):
+        trips = [trip(id=name, vendor_id=line_id) for name, line_id in lines]
+        return frame_of(spark, "trips_train", trips).selectExpr("*", "vendor_id AS line_id")
+
+    def changes():
+        return sorted(map(tuple, stored.read().select("id", "change", "line_id").collect()))
+
+    def rows_on_disk():
+        files = Path(workspace.path).rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    stored = StoredTrips(workspace)
+    stored.create(frame_of(spark, "trips_train", [trip(id=name) for name in "aabb"]))
+    assert changes() == [(name, "kept", None) for name in "aabb"]
+    stored.update(records(("a", 5), ("c", 6)))
+    stored.update(records(("a", 4), ("c", 7), ("c", 7)))
+    expected = [("a", "updated", 5), ("b", "kept", None), ("b", "kept", None), ("c", "inserted", 7)]
+    assert (changes(), rows_on_disk()) == (expected, 4 + 2 + 2)
+
+    version = stored.version()
+    with pytest.raises(Exception, match="feed broke"):
+        stored.update(records(("b", 9)).where("assert_true(line_id < 0, 'feed broke') IS NULL"))
+    assert (changes(), stored.version()) == (expected, version)
 
 
 def hard_to_export():
