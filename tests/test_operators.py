@@ -179,6 +179,13 @@ def test_holdout_stays_exact_when_draws_collide(spark):
     assert Counter(column_of(split, "subset")) == {"fit": 80, "holdout": 20}
 
 
+def test_holdout_keeps_the_sign_of_a_zero(spark):
+    rows = [(1, -0.0, 0.0), (1, 0.0, -0.0), (1, -0.0, 0.0), (2, -1.5, None), (3, 0.0, 0.0)]
+    frame = spread_frame(spark, rows, "key bigint, x double, y double")
+    split = sampling.split_holdout(frame, "key", 0.2, seed=42).drop("subset")
+    assert sorted(repr(tuple(row)) for row in split.collect()) == sorted(map(repr, rows))
+
+
 def test_content_version_sees_every_change_but_no_layout(spark):
     def version(rows, partitions=1):
         frame = spread_frame(spark, rows, "a string, b string, x double", partitions)

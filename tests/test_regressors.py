@@ -8,11 +8,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import assert_same_rows
 from tripclock.models import blocks, passes
 from tripclock.models.boosting import BoostedTrees, grow
 from tripclock.models.feature_sets import CLEANED, EXTERNAL, PROCESSED, FeatureSet, TrainingSet
 from tripclock.models.linear import LinearModel
 from tripclock.models.passes import LEAST_TASK_ROWS, SUMMARY_LIMIT
+from tripclock.operators.cleaning import derive_features, fit_medians, with_trip_key
 from tripclock.operators.enrichment import prepare_all
 from tripclock.schema import TARGET
 from tripclock.settings import DEFAULTS, HUBER, SQUARED, BoostingSettings
@@ -202,6 +204,15 @@ def test_linear_fit_reaches_the_least_squared_error(spark, awkward_dir, features
     assert 0 < np.median(predictions(model, data.holdout)) < 3600
 
 
+def test_splitting_before_or_after_cleaning_gives_the_same_training_set(spark, awkward_dir):
+    trips = processed_trips(spark, awkward_dir)
+    before = TrainingSet.build(trips, CLEANED, DEFAULTS)
+    fitted = before.preparation
+    after = TrainingSet.from_prepared(fitted.apply(with_trip_key(trips)), fitted, DEFAULTS)
+    assert_same_rows(before.rows, after.rows)
+    assert fitted.fill_values == fit_medians(derive_features(trips, fitted.zones), CLEANED.numeric)
+
+
 def test_linear_fit_with_a_second_large_category(spark, toy):
     station = np.random.default_rng(2).integers(0, 900, len(toy))
     rows = toy.assign(station=station.astype(str), **{TARGET: toy[TARGET] + 9.0 * station})

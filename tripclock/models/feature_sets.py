@@ -22,13 +22,13 @@ from tripclock.operators.cleaning import (
     with_trip_key,
 )
 from tripclock.operators.encoding import count_levels, most_frequent_levels
-from tripclock.operators.features import DATE_PARTS
-from tripclock.operators.frames import cached, checkpointed, require_columns, stack
+from tripclock.operators.features import DATE_PARTS, add_date_parts, add_distance
+from tripclock.operators.frames import checkpointed, require_columns, stack, union_all
 from tripclock.operators.joins import Lookup
 from tripclock.operators.sampling import FIT, HOLDOUT, SUBSET, split_holdout
 from tripclock.operators.tasks import concurrently
 from tripclock.operators.zones import BusyZones, find_busy_zones
-from tripclock.schema import CLEANED_FEATURES, COORDINATES, TARGET
+from tripclock.schema import CLEANED_FEATURES, COORDINATES, REQUEST_COLUMNS, TARGET
 from tripclock.settings import Settings
 
 
@@ -132,17 +132,16 @@ class TrainingSet:
             usual = most_frequent_levels(count_levels(fit, features.categorical)).collect()
             preparation = Preparation(features, fit_medians(fit, features.numeric) | dict(usual))
             return cls(preparation, preparation.apply(rows))
-        zones = BusyZones(find_busy_zones(processed, settings.busy_zone_quantile))
-        derived = derive_features(keyed, zones, outside)
-        with cached(derived.select("id", TRIP_KEY, TARGET, *columns)) as unfilled:
-            # The cache is loaded first, or the two steps would race to compute the same partitions.
-            unfilled.count()
-            steps = {
-                "medians": partial(fit_medians, unfilled, features.numeric),
-                "split": partial(split_usable, unfilled, columns, settings),
-            }
-            medians, rows = concurrently(processed.sparkSession, steps).values()
-        return cls(Preparation(features, medians, zones), fill_features(rows, medians))
+        steps = {
+            "zones": lambda: BusyZones(find_busy_zones(processed, settings.busy_zone_quantile)),
+            "split": partial(_with_subset, keyed, keep, settings),
+        }
+        zones, split = concurrently(processed.sparkSession, steps).values()
+        derived = derive_features(split, zones, outside)
+        unfilled = checkpointed(derived.select("id", TARGET, *columns, SUBSET))
+        medians = fit_medians(unfilled, features.numeric)
+        rows = fill_features(unfilled.dropna(subset=SUBSET), medians)
+        return cls(Preparation(features, medians, zones), rows)
 
     @classmethod
     def for_backtest(cls, earlier: DataFrame, later: DataFrame, settings: Settings) -> TrainingSet:
@@ -166,3 +165,14 @@ def split_usable(trips: DataFrame, columns: Sequence[str], settings: Settings) -
     require_columns(trips, [TARGET, *columns], "The training data")
     usable = trips.where(F.isnotnull(finite(TARGET))).select("id", TRIP_KEY, TARGET, *columns)
     return split_holdout(usable, TRIP_KEY, settings.holdout_share, settings.seed).drop(TRIP_KEY)
+
+
+def _with_subset(keyed: DataFrame, keep: Sequence[str], settings: Settings) -> DataFrame:
+    """All processed trips with their ``subset``, which is null where the duration is not usable.
+
+    The split shuffles whole rows, so only raw fields go through it and the rest is derived again.
+    """
+    fields = [name for name in keyed.columns if name in (*REQUEST_COLUMNS, *keep)]
+    unusable = keyed.where(F.isnull(finite(TARGET))).select("id", TARGET, *fields)
+    trips = union_all([split_usable(keyed, fields, settings), unusable])
+    return add_date_parts(add_distance(trips))

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripclock.operators.frames import checkpointed, shuffle_partitions, small_frame
+from tripclock.operators.frames import checkpointed, double_columns, shuffle_partitions, small_frame
 
 COPY_NO = "copy_no"
 
@@ -45,7 +45,7 @@ def number_copies(frame: DataFrame, per_task: int = 50_000) -> DataFrame:
     Copies collapse to one counted row before the shuffle, and the result reads from a checkpoint of
     those. A row with more than ``per_task`` copies is expanded in pieces, spread over the cluster.
     """
-    counted = checkpointed(frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies")))
+    counted = checkpointed(_count_copies(frame))
     copies, first = F.col("_copies"), F.col("_first")
     pieces = counted.where(copies <= per_task).withColumn("_first", F.lit(1))
     hot = counted.where(copies > per_task)
@@ -55,3 +55,19 @@ def number_copies(frame: DataFrame, per_task: int = 50_000) -> DataFrame:
         pieces = pieces.unionByName(checkpointed(spread))
     numbers = F.sequence(first, F.least(first + (per_task - 1), copies))
     return pieces.select(*frame.columns, F.explode(numbers).alias(COPY_NO))
+
+
+def _count_copies(frame: DataFrame) -> DataFrame:
+    """Grouping drops the sign of a zero, which a zone shows, so the signs travel beside the row."""
+    marks = {name: F.lit(str(place)) for place, name in enumerate(double_columns(frame))}
+    minus_zeros = (
+        F.when((F.col(name) == 0) & (F.col(name).cast("string") == "-0.0"), mark)
+        for name, mark in marks.items()
+    )
+    marked = frame.withColumn("_signs", F.concat_ws(",", *minus_zeros))
+    counted = marked.groupBy(*marked.columns).agg(F.count("*").alias("_copies"))
+    signed = {
+        name: F.when(F.find_in_set(mark, "_signs") > 0, -F.abs(name)).otherwise(F.col(name))
+        for name, mark in marks.items()
+    }
+    return counted.withColumns(signed).drop("_signs")
