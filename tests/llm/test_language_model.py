@@ -1,11 +1,14 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words
+from tripclock.llm import language_model
 from tripclock.llm.language_model import ModelSettings, score_documents, train_language_model
 from tripclock.llm.maxent import CHOICES, TEMPLATES, ClassTree, Scorer
 from tripclock.llm.queries import document_likelihoods
@@ -55,6 +58,32 @@ def test_a_word_is_learned_from_the_one_before_last(spark):
     assert found[0].score > found[1].score + 0.7
 
 
+def test_rare_words_are_learned_as_context_and_as_target(spark):
+    texts = [f"the the open{n % 9} close{n % 9}" for n in range(6000)]
+    model = train_language_model(documents(spark, texts), replace(SMALL, common_words=1))
+    asked = [f"the the open{a} close{b}" for a, b in [(3, 3), (4, 3), (3, 4)]]
+    found = by_id(score_documents(documents(spark, asked), model))
+    for swapped in (found[1], found[2]):
+        assert found[0].base_score == pytest.approx(swapped.base_score)
+        assert found[0].score > swapped.score + 0.7
+
+
+def test_common_rare_and_unknown_words_share_all_probability(spark, monkeypatch):
+    seen = [f"word{n}" for n in range(60)]
+    texts = [word for n, word in enumerate(["", *seen]) for _ in range(1 + n % 7)]
+    settings = replace(SMALL, common_words=10, subclass_words=2)
+    model = train_language_model(documents(spark, texts), settings)
+
+    asked = ["", "unseen", *seen]
+    monkeypatch.setattr(language_model, "_GROUP_USES", 1)
+    found = by_id(score_documents(documents(spark, asked), model))
+    numbers, offsets, hashes = model.vocabulary.tokenize(pa.array(asked))
+    chances = Scorer(model.tree, model.weights).log10_chances(numbers, offsets, hashes)
+    ends = [0, *chances[offsets[2:] - 1]]
+    first_tokens = [10 ** (found[n].score - end) for n, end in enumerate(ends)]
+    assert sum(first_tokens) == pytest.approx(1, abs=1e-5)
+
+
 def test_held_out_documents_are_likelier_than_under_unigrams(spark, medium_dir):
     rows = document_likelihoods(spark, medium_dir).where("held_out").toPandas()
     assert (rows.score.sum() - rows.base_score.sum()) / rows.n_tokens.sum() > 0.1

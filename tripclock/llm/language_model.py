@@ -1,19 +1,21 @@
 """Training a maximum-entropy language model on a corpus, and scoring documents with it.
 
 A text's tokens are its words, with A to Z in lower case, and then one end token. All training words
-are counted exactly. The commonest are the model's own tokens and travel with it. Any other word is
-predicted as the token "rare" and then, through a join with the full counts, by its share among the
-rare words, so the probabilities of all words and of one unknown word add up to 1.
+are counted exactly, and as context every word stands for itself, by its 64-bit hash. The commonest
+are predicted by the broadcast part of the model. For any other, *rare* word that part predicts a
+hashed subclass, and the subclass's own model, a row of a table, predicts the word from the same
+context. The probabilities of all seen words, the end and one unknown word add up to 1.
 
 Training makes one pass over all texts in a few synchronous steps. In each, every task descends on
-its share of the texts from the same weights, and Spark averages the changes block by block.
+its share of the texts from the same weights, and Spark averages the changes block by block. Another
+pass sends each use of a rare word to the task that trains its subclass.
 """
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,64 +24,91 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.llm.execution import Shared, settled
-from tripclock.llm.maxent import CHOICES, LARGEST_WEIGHT, TEMPLATES, ClassTree, Descent, Scorer
+from tripclock.llm.maxent import (
+    CHOICES,
+    LARGEST_WEIGHT,
+    REACH,
+    TEMPLATES,
+    ClassTree,
+    Descent,
+    Scorer,
+    histories,
+)
 from tripclock.llm.words import Words, chunks, lists_of, map_texts, run_sums, structs_of
 
 SMOOTHING = 0.5
 
 _BLOCK_WEIGHTS = 1 << 14
+_END_HASH = 0
+
+# About so many uses of rare words are in a task's memory at a time.
+_GROUP_USES = 1 << 19
+_USES_PER_COLUMN = 8
+_LEAST_SUBCLASS_WIDTH = 1 << 10
+
+_EARLIER = [f"earlier{distance + 1}" for distance in range(REACH)]
+_USE_FIELDS = ", ".join(f"{name}: long" for name in ("subclass", "word", *_EARLIER))
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``common_words`` and ``width``, the features per template, bound the size of the model.
+    """``common_words`` and ``width``, the features per template, size the part that is broadcast.
 
-    The weights are averaged ``steps`` times during the pass.
+    Its weights are averaged ``steps`` times during the pass. There are as many subclasses as it
+    takes to hold all other words at about ``subclass_words`` each.
     """
 
     common_words: int = 1 << 18
     width: int = 1 << 16
     steps: int = 3
     learning_rate: float = 0.2
+    subclass_words: int = 1 << 12
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the common words. ``counts`` has theirs, then those of "rare" and the end."""
+    """The hashes of the common words, and the token for each remainder of any other word's hash.
+
+    ``counts`` has those of the common words, the unknown word, the end and then the subclasses.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
+    by_remainder: np.ndarray
 
     @property
-    def rare(self) -> int:
+    def unknown(self) -> int:
         return len(self.hashes)
 
+    @property
+    def end(self) -> int:
+        return self.unknown + 1
+
     @cached_property
     def _numbers(self) -> dict[int, int]:
         return {word: number for number, word in enumerate(self.hashes.tolist())}
 
-    def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
-        """The tokens of all texts in a row, the offsets that divide them, and their rare words."""
+    def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens of all texts in a row, the offsets that divide them, and their own hashes."""
         words = Words.split(pc.ascii_lower(texts))
         hashes = words.hashes().view(np.int64)
-        numbers = np.fromiter(map(self._numbers.get, hashes.tolist(), repeat(self.rare)), np.intp)
-        tokens = numbers[words.codes]
-        at = np.flatnonzero(tokens == self.rare)
+        others = self.by_remainder[hashes % len(self.by_remainder)]
+        numbers = np.fromiter(map(self._numbers.get, hashes.tolist(), others.tolist()), np.intp)
         return (
-            np.insert(tokens, words.offsets[1:], self.rare + 1),
+            np.insert(numbers[words.codes], words.offsets[1:], self.end),
             words.offsets + np.arange(len(words.offsets)),
-            lists_of(hashes[words.codes[at]], np.searchsorted(at, words.offsets)),
+            np.insert(hashes[words.codes], words.offsets[1:], _END_HASH),
         )
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``word_counts`` has the ``count`` of every training ``word``, by its 64-bit hash.
+    """``masses`` are the smoothed counts of the tokens; their sum is the unigram denominator.
 
-    ``masses`` are the smoothed counts of the model's tokens; their sum is the unigram denominator.
+    ``subclasses`` has the packed ``model`` of each ``subclass``: words, masses, tree and weights.
     """
 
-    word_counts: DataFrame
+    subclasses: DataFrame
     vocabulary: Vocabulary
     masses: np.ndarray
     tree: ClassTree
@@ -96,7 +125,10 @@ def train_language_model(
     token is unknown.
     """
     texts = documents.select(F.make_valid_utf8(text).alias("text"))
-    model = _unigram_model(texts, settings)
+    vocabulary, masses = _count_tokens(texts, settings)
+    subclasses = _train_subclasses(texts, vocabulary, settings.learning_rate)
+    weights = _no_weights(settings.width)
+    model = LanguageModel(subclasses, vocabulary, masses, ClassTree.of(masses), weights)
     # A task reads about as many tokens as it reports weights, which keeps the updates small.
     tasks = 1 + int(model.vocabulary.counts.sum()) // (settings.steps * model.weights.size)
     for step in range(settings.steps):
@@ -123,18 +155,27 @@ def score_documents(documents: DataFrame, model: LanguageModel, text: str = "tex
 
     def score_tokens(texts: pa.Array) -> pa.Array:
         vocabulary, masses, scorer = shared.value
-        tokens, offsets, rare_words = vocabulary.tokenize(texts)
-        is_known = (vocabulary.counts[tokens] > 0) & (tokens != vocabulary.rare)
+        tokens, offsets, hashes = vocabulary.tokenize(texts)
+        chances = scorer.log10_chances(tokens, offsets, hashes)
+        is_known = (vocabulary.counts[tokens] > 0) & (tokens <= vocabulary.end)
+        at = np.flatnonzero(tokens > vocabulary.end)
+        earlier = histories(hashes, offsets, at)
+        # Only its subclass can tell whether a word was seen, so the other outcome goes along.
+        as_unknown = scorer.log10_chances_after(np.full(len(at), vocabulary.unknown), earlier)
+        uses = structs_of(
+            **_uses(tokens[at], hashes[at], earlier), if_unknown=as_unknown - chances[at]
+        )
         return structs_of(
             n_tokens=np.diff(offsets),
             n_known=run_sums(is_known, offsets),
             base_score=run_sums(np.log10(masses / denominator)[tokens], offsets),
-            score=run_sums(scorer.log10_chances(tokens, offsets), offsets),
-            rare_words=rare_words,
+            score=run_sums(chances, offsets),
+            uses=lists_of(uses, np.searchsorted(at, offsets)),
         )
 
     fields = (
-        "n_tokens: long, n_known: long, base_score: double, score: double, rare_words: array<long>"
+        "n_tokens: long, n_known: long, base_score: double, score: double, "
+        f"uses: array<struct<{_USE_FIELDS}, if_unknown: double>>"
     )
     scored = settled(
         documents.select(
@@ -144,27 +185,22 @@ def score_documents(documents: DataFrame, model: LanguageModel, text: str = "tex
         .withColumn("row", F.monotonically_increasing_id())
     )
 
-    share = (F.zeroifnull("count") + SMOOTHING) / float(model.masses[model.vocabulary.rare])
-    rare = (
-        scored.select("row", F.explode("rare_words").alias("word"))
-        .join(model.word_counts, "word", "left")
-        .groupBy("row")
-        .agg(F.count("count").alias("rare_known"), F.sum(F.log10(share)).alias("rare_score"))
-    )
+    uses = scored.select("row", F.posexplode("uses")).select("row", "pos", "col.*")
+    rare = _score_in_subclasses(uses, model.subclasses)
     return scored.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         *(
-            (F.col(name) + F.zeroifnull("rare_score")).alias(name)
+            (F.col(name) + F.zeroifnull(f"rare_{name}")).alias(name)
             for name in ("base_score", "score")
         ),
     )
 
 
-def _unigram_model(texts: DataFrame, settings: ModelSettings) -> LanguageModel:
-    """The model before any descent, which equals the smoothed unigram model."""
+def _count_tokens(texts: DataFrame, settings: ModelSettings) -> tuple[Vocabulary, np.ndarray]:
+    """The vocabulary and the mass of each token. That of a subclass is the sum over its words."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (chunk for batch in batches for chunk in chunks(batch["text"])):
@@ -177,13 +213,23 @@ def _unigram_model(texts: DataFrame, settings: ModelSettings) -> LanguageModel:
     n_distinct, n_words = word_counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
     common = _commonest(word_counts, settings.common_words)
 
-    counts = common["count"].to_numpy()
-    counts = np.append(counts, [n_words - counts.sum(), texts.count()])
-    vocabulary = Vocabulary(common["word"].to_numpy(), counts)
-    masses = counts + SMOOTHING
-    masses[vocabulary.rare] += SMOOTHING * (n_distinct - len(common))
-    weights = np.zeros((len(TEMPLATES), CHOICES, settings.width), np.float32)
-    return LanguageModel(word_counts, vocabulary, masses, ClassTree.of(masses), weights)
+    hashes, counts = common["word"].to_numpy(), common["count"].to_numpy()
+    modulus = max(
+        math.ceil((n_distinct - len(common)) / settings.subclass_words),
+        1 + (n_words - int(counts.sum())) // _GROUP_USES,
+    )
+    sizes, uses = np.zeros((2, modulus), np.int64)
+    totals = word_counts.groupBy(F.pmod("word", F.lit(modulus))).agg(F.count("*"), F.sum("count"))
+    for remainder, *total in totals.collect():
+        sizes[remainder], uses[remainder] = total
+    np.subtract.at(sizes, hashes % modulus, 1)
+    np.subtract.at(uses, hashes % modulus, counts)
+
+    filled, unknown = sizes > 0, len(common)
+    counts = np.concatenate([counts, [0, texts.count()], uses[filled]])
+    masses = counts + SMOOTHING * np.append(np.ones(unknown + 2), sizes[filled])
+    by_remainder = np.where(filled, unknown + 1 + np.cumsum(filled), unknown)
+    return Vocabulary(hashes, counts, by_remainder), masses
 
 
 def _commonest(word_counts: DataFrame, most: int) -> pa.Table:
@@ -198,6 +244,85 @@ def _commonest(word_counts: DataFrame, most: int) -> pa.Table:
     return contenders.orderBy(F.desc("count"), "word").limit(most).toArrow()
 
 
+def _no_weights(width: int) -> np.ndarray:
+    """The weights before any descent, with which a model equals the smoothed unigram model."""
+    return np.zeros((len(TEMPLATES), CHOICES, width), np.float32)
+
+
+def _uses(subclasses: np.ndarray, words: np.ndarray, earlier: np.ndarray) -> dict[str, np.ndarray]:
+    return {"subclass": subclasses, "word": words} | dict(zip(_EARLIER, earlier, strict=True))
+
+
+def _histories_of(uses: pa.Table) -> np.ndarray:
+    return np.stack([uses[name].to_numpy() for name in _EARLIER])
+
+
+def _train_subclasses(texts: DataFrame, vocabulary: Vocabulary, rate: float) -> DataFrame:
+    """One model per subclass, with a leaf for each of its words and weights that grow with use."""
+    shared = Shared(texts.sparkSession, vocabulary)
+
+    def find_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (chunk for batch in batches for chunk in chunks(batch["text"])):
+            tokens, offsets, hashes = shared.value.tokenize(chunk)
+            at = np.flatnonzero(tokens > shared.value.end)
+            yield pa.record_batch(_uses(tokens[at], hashes[at], histories(hashes, offsets, at)))
+
+    def train(uses: pa.Table) -> pa.Table:
+        words, tokens = np.unique(uses["word"].to_numpy(), return_inverse=True)
+        masses, tree, weights = np.bincount(tokens) + SMOOTHING, None, None
+        if len(words) > 1:
+            width = max(len(uses) // _USES_PER_COLUMN, _LEAST_SUBCLASS_WIDTH)
+            descent = Descent(tree := ClassTree.of(masses), _no_weights(width), rate)
+            descent.learn(tokens, _histories_of(uses))
+            weights = descent.weights.clip(-LARGEST_WEIGHT, LARGEST_WEIGHT).astype(np.float16)
+        packed = pickle.dumps((words, masses, tree and vars(tree), weights))
+        return pa.table({"subclass": uses["subclass"][:1], "model": [packed]})
+
+    has_rare_words = len(vocabulary.counts) > vocabulary.end + 1
+    found = texts.where(F.lit(has_rare_words)).mapInArrow(find_uses, f"struct<{_USE_FIELDS}>")
+    models = settled(found.groupBy("subclass").applyInArrow(train, "subclass long, model binary"))
+    shared.release()
+    return models
+
+
+def _score_in_subclasses(uses: DataFrame, subclasses: DataFrame) -> DataFrame:
+    """Per ``row``, what its rare words add to the known tokens and to both scores.
+
+    The uses of a much used subclass are dealt over several groups, each with a copy of its model.
+    """
+
+    def score(group: pa.Table, models: pa.Table) -> pa.Table:
+        words, masses, tree, weights = pickle.loads(models["model"][0].as_py())
+        used = group["word"].to_numpy()
+        tokens = np.searchsorted(words, used).clip(max=len(words) - 1)
+        is_known, chances = words[tokens] == used, 0.0
+        if tree:
+            scorer = Scorer(ClassTree(**tree), weights.astype(np.float32))
+            chances = scorer.log10_chances_after(tokens, _histories_of(group))
+        shares = np.where(is_known, masses[tokens], SMOOTHING) / masses.sum()
+        scores = np.where(is_known, chances, group["if_unknown"].to_numpy())
+        columns = [group["row"], is_known.astype(np.int64), np.log10(shares), scores]
+        return pa.table(columns, ["row", *names])
+
+    names = "rare_known", "rare_base_score", "rare_score"
+    loads = uses.groupBy("subclass").agg(F.ceil(F.count("*") / _GROUP_USES).alias("parts"))
+    loads = F.broadcast(settled(loads))
+    dealt = uses.join(loads, "subclass").withColumn(
+        "part", F.pmod(F.xxhash64("row", "pos"), F.col("parts"))
+    )
+    copies = subclasses.join(loads, "subclass").select(
+        "subclass", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "model"
+    )
+    return (
+        dealt.drop("pos", "parts")
+        .groupBy("subclass", "part")
+        .cogroup(copies.groupBy("subclass", "part"))
+        .applyInArrow(score, "row long, rare_known long, rare_base_score double, rare_score double")
+        .groupBy("row")
+        .agg(*(F.sum(name).alias(name) for name in names))
+    )
+
+
 def _mean_change(texts: DataFrame, model: LanguageModel, rate: float) -> np.ndarray:
     """How far the tasks move the weights, on average over their tokens."""
     shared = Shared(texts.sparkSession, (model.vocabulary, model.tree, model.weights))
@@ -206,8 +331,8 @@ def _mean_change(texts: DataFrame, model: LanguageModel, rate: float) -> np.ndar
         vocabulary, tree, weights = shared.value
         descent, seen = Descent(tree, weights, rate), 0
         for chunk in (chunk for batch in batches for chunk in chunks(batch["text"])):
-            tokens, offsets, _ = vocabulary.tokenize(chunk)
-            descent.learn(tokens, offsets)
+            tokens, offsets, hashes = vocabulary.tokenize(chunk)
+            descent.learn(tokens, histories(hashes, offsets))
             seen += len(tokens)
         change = (descent.weights - weights).astype(np.float16).ravel()
         starts = np.arange(0, len(change), _BLOCK_WEIGHTS)

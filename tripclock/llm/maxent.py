@@ -21,6 +21,9 @@ LARGEST_WEIGHT = 20
 
 # The earlier tokens that each feature looks at: a bigram, a trigram, and a bigram that skips one.
 TEMPLATES = ((1,), (1, 2), (2,))
+REACH = max(map(max, TEMPLATES))
+
+_BEFORE_TEXT = -1
 
 
 @dataclass(frozen=True)
@@ -75,26 +78,33 @@ class Batch:
     columns: list[np.ndarray]
 
 
+def histories(hashes: np.ndarray, offsets: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
+    """Per distance (row), the signed hash of the token that far before each position (column).
+
+    Without ``at``, every position is taken. No history reaches into the text before.
+    """
+    at = np.arange(len(hashes)) if at is None else at
+    before = at - offsets[np.searchsorted(offsets, at, side="right") - 1]
+    distances = np.arange(1, REACH + 1)[:, None]
+    return np.where(before >= distances, hashes.take(at - distances, mode="clip"), _BEFORE_TEXT)
+
+
 def batches(
-    tokens: np.ndarray, offsets: np.ndarray, tree: ClassTree, width: int
+    tokens: np.ndarray, earlier: np.ndarray, tree: ClassTree, width: int
 ) -> Iterator[Batch]:
-    """Cut the tokens of some texts into batches. No context reaches into the text before.
+    """Cut some tokens and their histories, ``earlier``, into batches.
 
     A batch grows with the table's ``width``, so that a step over all weights stays the lesser cost.
     """
     size = max(width // 4, 1)
     for start in range(0, len(tokens), size):
-        at = np.arange(start, min(start + size, len(tokens)))
-        before = at - offsets[np.searchsorted(offsets, at, side="right") - 1]
+        at = slice(start, start + size)
         positions, classes, choices = tree.decisions(tokens[at])
         columns = []
         for template in TEMPLATES:
-            context = np.zeros(len(at), np.uint64)
+            context = np.uint64(0)
             for distance in template:
-                earlier = np.where(
-                    before >= distance, tokens.take(at - distance, mode="clip") + 2, 1
-                )
-                context = mixed(context + earlier.view(np.uint64))
+                context = mixed(context + earlier[distance - 1, at].view(np.uint64))
             feature = mixed(context[positions] + classes.view(np.uint64)) >> np.uint64(32)
             columns.append((feature * np.uint64(width) >> np.uint64(32)).view(np.intp))
         yield Batch(positions, classes, choices, columns)
@@ -108,10 +118,20 @@ class Scorer:
         self._log_shares = np.ascontiguousarray(tree.log_shares.T)
         self._tables = np.ascontiguousarray(weights.swapaxes(1, 2))
 
-    def log10_chances(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The log10 probability of each token, given those before it in its text."""
+    def log10_chances(
+        self, tokens: np.ndarray, offsets: np.ndarray, hashes: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The log10 probability of each token, given those before it in its text.
+
+        As context, tokens are told apart by their ``hashes``, or else by their numbers.
+        """
+        earlier = histories(tokens if hashes is None else hashes, offsets)
+        return self.log10_chances_after(tokens, earlier)
+
+    def log10_chances_after(self, tokens: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        """The log10 probability of each token, given its history."""
         parts = [np.empty(0)]
-        for batch in batches(tokens, offsets, self._tree, self._tables.shape[1]):
+        for batch in batches(tokens, earlier, self._tree, self._tables.shape[1]):
             logits = self._log_shares.take(batch.classes, axis=0)
             for table, columns in zip(self._tables, batch.columns, strict=True):
                 logits += table.take(columns, axis=0)
@@ -129,9 +149,9 @@ class Descent:
         self._tree, self._rate = tree, np.float32(rate)
         self._squares = np.ones_like(weights)
 
-    def learn(self, tokens: np.ndarray, offsets: np.ndarray) -> None:
+    def learn(self, tokens: np.ndarray, earlier: np.ndarray) -> None:
         gradient, step = np.empty((2, self.weights.shape[-1]), np.float32)
-        for batch in batches(tokens, offsets, self._tree, len(gradient)):
+        for batch in batches(tokens, earlier, self._tree, len(gradient)):
             errors = self._chances(batch)
             errors[batch.choices, np.arange(len(batch.choices))] -= 1
             for template, columns in enumerate(batch.columns):
