@@ -163,6 +163,20 @@ def test_trees_do_not_depend_on_layout_stops_or_lost_caches(spark, toy, monkeypa
     assert resumed == whole
 
 
+def test_one_partition_takes_the_same_passes_as_several(spark, toy):
+    frame = spark.createDataFrame(toy)
+
+    def trees_after_each_pass():
+        ensemble, sizes = BoostedTrees.begin(frame, TOY, BoostingSettings(trees=3)), []
+        grow(frame, [ensemble], after_pass=lambda: sizes.append(len(ensemble.trees)))
+        return sizes
+
+    alone = trees_after_each_pass()
+    with spread_over_tasks(spark):
+        assert alone == trees_after_each_pass()
+    assert {0, 1, 2} <= set(alone)
+
+
 def test_ensembles_grown_together_equal_those_grown_alone(spark, toy):
     frame, base = spark.createDataFrame(toy), BoostingSettings(trees=6)
     candidates = [base, replace(base, loss=SQUARED), replace(base, max_depth=8)]

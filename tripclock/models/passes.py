@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from tripclock.models.blocks import encode, full_blocks, subtract
 from tripclock.models.questions import Question, Summary, merge
-from tripclock.operators.tasks import concurrently, ship_with_tasks
+from tripclock.operators.tasks import ship_with_tasks
 from tripclock.session import shared_folder
 
 ship_with_tasks(__name__)
@@ -31,7 +31,6 @@ _MOST_TASK_ROWS = 4_000_000
 _FAN_IN = 16
 _PASSES_PER_REFRESH = 40
 _REFRESHES_PER_CHECKPOINT = 8
-_TREES_PER_VISIT = 50
 
 # An ensemble's list of trees, and the function that extends such a list to a given length.
 Growth = tuple[list[dict], Callable[[list[dict], int], Generator]]
@@ -64,27 +63,10 @@ class TrainingRows:
         self._extent = count, len(rows.columns) - 1, keys
 
     def grow(self, growths: Sequence[Growth], lengths: Sequence[int], after_pass: Callable) -> None:
-        """Extend each list of trees to its length. The trees do not depend on the way taken."""
-        if self._tasks > 1:
-            self._grow_in_passes(growths, lengths, after_pass)
-            return
-        visits = (partial(self._grow_in_place, *pair, after_pass) for pair in zip(growths, lengths))
-        concurrently(self._spark, dict(enumerate(visits)))
-
-    def _grow_in_place(self, growth: Growth, length: int, after_pass: Callable) -> None:
-        """A lone partition has nothing to merge with, so its task makes many passes at a time."""
-        trees, extend = growth
-        while len(trees) < length:
-            visit = partial(_visit, list(trees), extend, min(length, len(trees) + _TREES_PER_VISIT))
-            trees += self._blocks.mapPartitions(visit).collect()
-            after_pass()
-
-    def _grow_in_passes(
-        self, growths: Sequence[Growth], lengths: Sequence[int], after_pass: Callable
-    ) -> None:
-        """Residuals are cached beside the rows and refreshed every few trees.
-
-        They are also checkpointed now and then, so a lost executor replays only a few refreshes.
+        """Extend each list of trees to its length. The trees do not depend on the partitioning.
+
+        Residuals are cached beside the rows and refreshed every few trees. They are also
+        checkpointed now and then, so a lost executor replays only a few refreshes.
         """
         lists = [trees for trees, _ in growths]
         askers = [extend(trees, length) for (trees, extend), length in zip(growths, lengths)]
@@ -136,15 +118,6 @@ def _next_questions(askers: Sequence[Generator], answers: Mapping) -> dict[int,
     return questions
 
 
-def _visit(trees: list[dict], extend: Callable, until: int, stored: Iterable[tuple]) -> list[dict]:
-    stored = [(block, [residuals]) for block, residuals in stored]
-    askers, answers, known, applied = [extend(trees, until)], {0: None}, len(trees), 0
-    while questions := _next_questions(askers, answers):
-        stored, applied = [_refresh([trees[applied:]], each) for each in stored], len(trees)
-        answers = _by_ensemble(_conclude(questions, _measure(questions, [[]], stored)))
-    return trees[known:]
-
-
 def _repeat(times: int, residuals: np.ndarray) -> list[np.ndarray]:
     return [residuals] * times
 
