@@ -51,12 +51,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run all stages on ``documents``, storing each result as a Parquet table of the stage's name.
+    """Run all stages on ``documents``, storing each result as plain Parquet in ``export/<stage>``.
 
     Without ``out_dir`` the tables go to a new folder under ``spark.checkpoint.dir``.
     """
     workspace = Workspace.open(spark, out_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = workspace.table(name).replace(stage(spark, docs, sf_dir))
+        result = stage(spark, docs, sf_dir)
+        with workspace.exporting(name) as path:
+            result.write.parquet(path, compression="zstd")
+        docs = spark.read.schema(result.schema).parquet(workspace.path_of(f"export/{name}"))
     return docs

@@ -25,7 +25,7 @@ def run_on(spark, tables, workspace):
     return run
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(run_on, workspace):
+def test_each_stage_removes_its_own_cases_and_nothing_else(spark, run_on, workspace):
     clean = [document(n, prose(n, 200, lang), lang) for n, lang in enumerate([*SYLLABLES] * 60)]
     clean += [document(500, prose(500, 9000)), document(501, prose(501, 200), "de")]
     # The junk is made up for the test.
@@ -38,9 +38,18 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(run_on, workspace):
     packed = run_on(clean + junk + numbers + copies, trusted=clean[::2] + numbers)
     survivors = [clean + numbers + copies, clean + copies, clean]
     for (name, _), expected in zip(corpus_pipeline.STAGES, survivors):
-        assert_same_rows(workspace.table(name).read(), expected)
+        assert_same_rows(spark.read.parquet(workspace.path_of(f"export/{name}")), expected)
     assert {row.doc_id for row in packed.collect()} == {row["doc_id"] for row in clean}
 
 
+def test_a_stage_is_plain_parquet_that_a_second_run_replaces(spark, run_on, workspace, monkeypatch):
+    for doc_id in (1, 2):
+        stages = [("one", lambda spark, docs, _: docs.where(docs.doc_id == doc_id))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        run_on([document(doc_id, "text")], [])
+        stored = spark.read.parquet(workspace.path_of("export/one"))
+        assert_same_rows(stored, [document(doc_id, "text")])
+
+
 def test_empty_tables(run_on):
     assert run_on([], []).collect() == []
