@@ -17,21 +17,73 @@ ship_with_tasks(__name__)
 VALUE_BITS = 56
 NO_SPLIT = [1, 0]
 
-# A block is a pair: per feature the sorted keys that occur in it, and each row's place among them.
-BLOCK_ROWS = 2**16
-Block = tuple[list[np.ndarray], np.ndarray]
+BLOCK_ROWS = 2**19
 
+# A block is a pair: its features, and columns with one code per row. A feature has the number of
+# its column, the sorted keys that occur and, if the column is shared, each code's place among them.
+Feature = tuple[int, np.ndarray, np.ndarray | None]
+Block = tuple[list[Feature], list[np.ndarray]]
 
-def encode(columns: Sequence[pa.Array], edges: Sequence[np.ndarray]) -> Block:
+_LEAST_ROWS_PER_SHARED_CODE = 64
+
+
+def encode(columns: Iterable[pa.Array], edges: Sequence[np.ndarray]) -> Block:
     """A block of the numeric columns, which have ``edges``, and then the hashed text ones."""
-    keys, codes = [], []
+    features, codes = [], []
     for feature, column in enumerate(columns):
         values = column.to_numpy(zero_copy_only=False)
-        values = np.searchsorted(edges[feature], values) if feature < len(edges) else values
-        distinct, places = np.unique(values & (2**VALUE_BITS - 1), return_inverse=True)
-        keys.append(distinct + (feature << VALUE_BITS))
-        codes.append(places)
-    return keys, np.array(codes, np.min_scalar_type(max(map(len, keys)) - 1))
+        if feature < len(edges):
+            distinct, places = _renumber(np.searchsorted(edges[feature], values))
+        else:
+            distinct, places = np.unique(values & (2**VALUE_BITS - 1), return_inverse=True)
+        features.append((feature, distinct + (feature << VALUE_BITS), None))
+        codes.append(_narrow(places))
+    return features, codes
+
+
+def bundle(block: Block) -> Block:
+    """The same rows, with one column for features that occur in few combinations. Nothing is lost.
+
+    The parts of a date, for example, are then sent to a task and counted as if they were one.
+    """
+    features, codes = block
+    columns, members = [], []
+    for feature, keys, _ in sorted(features, key=lambda each: -len(each[1])):
+        width, added = len(keys), {}
+        for at, column in enumerate(columns):
+            size, most = int(column.max()) + 1, len(column) // _LEAST_ROWS_PER_SHARED_CODE
+            if size <= most and size * width <= len(column):
+                joint = np.count_nonzero(np.bincount(column * np.intp(width) + codes[feature]))
+                added |= {at: joint - size} if joint <= most else {}
+        if not added:
+            columns.append(codes[feature])
+            members.append({feature: np.arange(width)})
+            continue
+        at = min(added, key=added.get)
+        pairs, places = _renumber(columns[at] * np.intp(width) + codes[feature])
+        columns[at] = _narrow(places)
+        members[at] = {other: own[pairs // width] for other, own in members[at].items()}
+        members[at][feature] = pairs % width
+    bundled = {
+        feature: (at, features[feature][1], _narrow(places) if len(sharing) > 1 else None)
+        for at, sharing in enumerate(members)
+        for feature, places in sharing.items()
+    }
+    return [bundled[feature] for feature in sorted(bundled)], columns
+
+
+def _renumber(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values among some small whole numbers, and each number's place among them."""
+    occurs = np.bincount(numbers) > 0
+    return np.flatnonzero(occurs), (occurs.cumsum() - 1).take(numbers)
+
+
+def _narrow(places: np.ndarray) -> np.ndarray:
+    return places.astype(np.min_scalar_type(places.max(initial=0)))
+
+
+def select(block: Block, rows: np.ndarray) -> Block:
+    return block[0], [column.take(rows) for column in block[1]]
 
 
 def full_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -48,19 +100,31 @@ def full_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def descend(block: Block, splits: Sequence[Sequence[int]]) -> np.ndarray:
     """For each row, the leaf it reaches, counted from the left."""
-    keys, codes = block
-    place = np.zeros(codes.shape[1], np.uint8)
+    place = np.zeros(len(block[1][0]), np.uint8)
     for depth in range(len(splits).bit_length()):
         right = np.zeros(len(place), bool)
         for node, (low, high) in enumerate(splits[2**depth - 1 : 2 ** (depth + 1) - 1]):
-            feature = low >> VALUE_BITS
-            first, end = keys[feature].searchsorted((low, high + 1)).tolist()
-            if first < end:
-                right |= (place == node) & (codes[feature] - first < end - first)
-        place += place + right
+            if (inside := _between(block, low, high)) is not None:
+                right |= (place == node) & inside
+        place += place + right.view(np.uint8)
     return place
 
 
+def _between(block: Block, low: int, high: int) -> np.ndarray | None:
+    """Which rows have a key in this range; None if the block has no such key."""
+    column, keys, places = block[0][low >> VALUE_BITS]
+    codes, (first, end) = block[1][column], keys.searchsorted((low, high + 1)).tolist()
+    if first >= end:
+        return None
+    if places is not None:
+        wanted = places - first < end - first
+        listed = np.flatnonzero(wanted)
+        first, end = int(listed[0]), int(listed[-1]) + 1
+        if end - first > len(listed):
+            return wanted.take(codes)
+    return (codes - first if first else codes) < end - first
+
+
 def subtract(block: Block, residuals: np.ndarray, trees: Iterable[dict]) -> np.ndarray:
     """The residuals left after some more trees."""
     for tree in trees:

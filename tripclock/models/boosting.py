@@ -18,14 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripclock.models.binning import Bins
-from tripclock.models.blocks import BLOCK_ROWS, VALUE_BITS, encode, subtract
+from tripclock.models.blocks import VALUE_BITS, encode, subtract
 from tripclock.models.feature_sets import FeatureSet
-from tripclock.models.passes import Growth, TrainingRows
+from tripclock.models.passes import Growth, TrainingRows, task_count
 from tripclock.models.trees import add_trees
 from tripclock.operators.quantiles import column_quantiles
 from tripclock.schema import TARGET
 from tripclock.settings import HUBER, BoostingSettings
 
+_MOST_GRADIENT_STEPS = 2**36
+
 
 @dataclass
 class BoostedTrees:
@@ -59,8 +61,8 @@ class BoostedTrees:
     @property
     def growth(self) -> Growth:
         settings = self.settings
-        # As fine as lets a block's gradients add up exactly in a double, and all in 64 bits.
-        steps = min(2**52 // BLOCK_ROWS, 2**62 >> self.fit_rows.bit_length())
+        # The gradients of all rows must add up exactly in 64 bits.
+        steps = min(_MOST_GRADIENT_STEPS, 2**62 >> self.fit_rows.bit_length())
         return self.trees, partial(
             add_trees,
             depth=settings.max_depth,
@@ -118,5 +120,6 @@ def grow(
     if stop_after is not None:
         lengths = [min(length, stop_after) for length in lengths]
     inputs = rows.select(*first.bins.inputs(), F.col(TARGET).cast("double"))
-    encoded = TrainingRows(inputs, first.fit_rows, first.bins.edge_arrays, first.start)
+    tasks = task_count(rows.sparkSession, first.fit_rows, len(ensembles))
+    encoded = TrainingRows(inputs, tasks, first.bins.edge_arrays, first.start)
     encoded.grow([ensemble.growth for ensemble in ensembles], lengths, after_pass)

@@ -2,23 +2,25 @@
 
 The encoded rows are checkpointed once and never move. Each pass puts the next question of every
 growing ensemble to them. Summaries are merged on the executors, in a tree of bounded fan-in, and
-only conclusions come back, unless all summaries together are known to be a few megabytes at most.
+only conclusions come back, unless all summaries together stay within ``SUMMARY_LIMIT`` bytes.
 """
 
+import gc
 import math
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tripclock.models.blocks import encode, full_blocks, subtract
+from tripclock.models.blocks import bundle, encode, full_blocks, subtract
 from tripclock.models.questions import Question, Summary, merge
-from tripclock.operators.tasks import ship_with_tasks
+from tripclock.operators.tasks import prepacked, ship_with_tasks
 from tripclock.session import shared_folder
 
 ship_with_tasks(__name__)
@@ -26,41 +28,50 @@ ship_with_tasks(__name__)
 LEAST_TASK_ROWS = "spark.tripclock.boostingTaskRows"
 SUMMARY_LIMIT = "spark.tripclock.boostingSummaryBytes"
 
-_DEFAULTS = {LEAST_TASK_ROWS: 2**15, SUMMARY_LIMIT: 2**24}
+_DEFAULTS = {LEAST_TASK_ROWS: 2**18, SUMMARY_LIMIT: 2**26}
 _MOST_TASK_ROWS = 4_000_000
 _FAN_IN = 16
-_PASSES_PER_REFRESH = 40
-_REFRESHES_PER_CHECKPOINT = 8
+_PASSES_PER_REFRESH = 18
+_REFRESHES_PER_CHECKPOINT = 12
 
 # An ensemble's list of trees, and the function that extends such a list to a given length.
 Growth = tuple[list[dict], Callable[[list[dict], int], Generator]]
 
 
+def task_count(spark: SparkSession, rows: int, ensembles: int) -> int:
+    """As many tasks as are worth their fixed cost in every pass; beyond the cores, whole waves."""
+    cores = spark.sparkContext.defaultParallelism
+    least_rows = min(_option(spark, LEAST_TASK_ROWS), _MOST_TASK_ROWS)
+    waves = math.ceil(rows / (cores * _MOST_TASK_ROWS))
+    return min(cores * waves, math.ceil(rows * ensembles / least_rows))
+
+
+def _option(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+
+
 class TrainingRows:
     """Blocks of encoded rows with their residuals, in an RDD: a pass needs no query planning."""
 
-    def __init__(self, rows: DataFrame, count: int, edges: Sequence[np.ndarray], start: float):
+    def __init__(self, rows: DataFrame, tasks: int, edges: Sequence[np.ndarray], start: float):
         """``rows`` has the inputs that ``encode`` takes, and last the target."""
-        self._spark = spark = rows.sparkSession
-        least_rows, self._summary_limit = (
-            int(spark.conf.get(k, str(v))) for k, v in _DEFAULTS.items()
-        )
-        worth_a_core = min(spark.sparkContext.defaultParallelism, math.ceil(count / least_rows))
-        self._tasks = max(worth_a_core, math.ceil(count / _MOST_TASK_ROWS))
+        spark, self._tasks = rows.sparkSession, tasks
+        self._bytes_per_task = _option(spark, SUMMARY_LIMIT) // tasks
+        self._too_large: set[frozenset] = set()
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in full_blocks(batches):
-                *inputs, target = (column.combine_chunks() for column in table.columns)
-                packed = pickle.dumps((encode(inputs, edges), target.to_numpy() - start))
+                inputs = (column.combine_chunks() for column in table.columns[:-1])
+                residuals = table.columns[-1].to_numpy() - start
+                packed = pickle.dumps((bundle(encode(inputs, edges)), residuals))
                 yield pa.record_batch({"packed": [packed]})
 
         shared_folder(spark)
         packed = rows.repartition(self._tasks).mapInArrow(pack, "packed binary").rdd
         self._blocks = packed.map(lambda row: pickle.loads(row[0]))
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-        keys = self._blocks.map(lambda stored: sum(map(len, stored[0][0]))).sum()
+        self._blocks.count()
         self._blocks.unpersist()
-        self._extent = count, len(rows.columns) - 1, keys
 
     def grow(self, growths: Sequence[Growth], lengths: Sequence[int], after_pass: Callable) -> None:
         """Extend each list of trees to its length. The trees do not depend on the partitioning.
@@ -71,15 +82,19 @@ class TrainingRows:
         lists = [trees for trees, _ in growths]
         askers = [extend(trees, length) for (trees, extend), length in zip(growths, lengths)]
         state = self._blocks.mapValues(partial(_repeat, len(lists)))
-        answers, applied, in_use, passes = dict.fromkeys(range(len(lists))), [0] * len(lists), [], 0
+        answers, applied, in_use = dict.fromkeys(range(len(lists))), [0] * len(lists), []
+        passes, refreshes, grown = _PASSES_PER_REFRESH, 0, -1
         try:
             while questions := _next_questions(askers, answers):
-                if passes % _PASSES_PER_REFRESH == 0:
-                    state = state.map(partial(_refresh, [t[n:] for t, n in zip(lists, applied)]))
+                grown, grown_before = sum(map(len, lists)), grown
+                if passes >= _PASSES_PER_REFRESH and grown > grown_before:
+                    new_trees = [t[n:] for t, n in zip(lists, applied)]
+                    state = state.map(partial(prepacked(_refresh), new_trees))
                     in_use.append(state.persist(StorageLevel.MEMORY_AND_DISK))
-                    applied = list(map(len, lists))
-                    if passes and passes % (_PASSES_PER_REFRESH * _REFRESHES_PER_CHECKPOINT) == 0:
+                    applied, passes, refreshes = list(map(len, lists)), 0, refreshes + 1
+                    if refreshes % _REFRESHES_PER_CHECKPOINT == 0:
                         state.checkpoint()
+                        self._too_large.clear()
                 answers = self._ask(state, questions, [t[n:] for t, n in zip(lists, applied)])
                 passes += 1
                 if len(in_use) > 1:
@@ -92,12 +107,16 @@ class TrainingRows:
     def _ask(
         self, state: RDD, questions: Mapping[int, Question], new_trees: list
     ) -> dict[int, list]:
-        summaries = state.mapPartitions(partial(_measure, questions, new_trees))
-        most_bytes = sum(each.most_bytes(*self._extent) for each in questions.values())
-        if most_bytes <= self._summary_limit:
-            return _by_ensemble(_conclude(questions, summaries.collect()))
-
-        parts = sum(len(each.splits) + 1 for each in questions.values())
+        recipes = {key: partial(prepacked(type(q)), **vars(q)) for key, q in questions.items()}
+        summaries = state.mapPartitions(partial(prepacked(_measure), recipes, new_trees))
+        kind = frozenset((type(each), len(each.splits)) for each in questions.values())
+        if kind not in self._too_large:
+            found = summaries.mapPartitions(partial(_within, self._bytes_per_task)).collect()
+            if None not in found:
+                return _by_ensemble(_conclude(questions, chain.from_iterable(found)))
+            self._too_large.add(kind)
+
+        parts = sum(each.parts for each in questions.values())
         summaries, groups = summaries.mapPartitionsWithIndex(_tag_with_task), self._tasks
         while groups > 1:
             groups = math.ceil(groups / _FAN_IN)
@@ -128,18 +147,29 @@ def _refresh(new_trees: Sequence[list], stored: tuple) -> tuple:
 
 
 def _measure(
-    questions: Mapping[int, Question], new_trees: list, stored: Iterable[tuple]
+    recipes: Mapping[int, Callable[[], Question]], new_trees: list, stored: Iterable[tuple]
 ) -> Iterator:
+    # A worker collects garbage after each task, and walking its modules takes longer than a pass.
+    if not gc.get_freeze_count():
+        gc.freeze()
+    questions = {ensemble: recipe() for ensemble, recipe in recipes.items()}
     return _merged(
         ((ensemble, part), summary)
         for block, residuals in stored
         for ensemble, question in questions.items()
         for part, summary in enumerate(
-            question.measure(block, subtract(block, residuals[ensemble], new_trees[ensemble]))
+            question.measure(block, residuals[ensemble], new_trees[ensemble])
         )
     )
 
 
+def _within(most_bytes: int, summaries: Iterable[tuple]) -> Iterator[list | None]:
+    """All of a task's summaries as one list, or None if they are too large."""
+    listed = list(summaries)
+    size = sum(column.nbytes for _, summary in listed for column in summary)
+    yield listed if size <= most_bytes else None
+
+
 def _tag_with_task(task: int, summaries: Iterable[tuple]) -> Iterator[tuple]:
     return (((key, task), summary) for key, summary in summaries)
 

@@ -2,21 +2,25 @@
 
 A question *measures* each block into one summary per part: sorted keys, and columns of figures for
 them. Summaries of the same part merge in any order, and the question *concludes* from the total.
+A block's stored residuals lag behind by a few ``trees``, which are applied to the rows measured.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 
-from tripclock.models.blocks import NO_SPLIT, VALUE_BITS, Block, descend
+from tripclock.models.blocks import NO_SPLIT, VALUE_BITS, Block, descend, select, subtract
 from tripclock.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 Summary = Sequence[np.ndarray]
 
-# Residuals are first sliced by their leading bits, 64 per doubling; a cut makes 1,024 of one.
-_SLICE_BITS, _PIECES_PER_CUT = 18, 1024
+# Residuals are first sliced by their leading bits, 64 per doubling; a cut makes 65,536 of one.
+_SLICE_BITS, _PIECES_PER_CUT = 18, 2**16
+
+# The histograms that one level of a tree hands on to the next have at most this many keys in all.
+_MOST_KEPT_KEYS = 2**21
 
 
 def merge(summaries: Sequence[Summary]) -> Summary:
@@ -31,38 +35,96 @@ def _by_key(keys: np.ndarray, *columns: np.ndarray) -> Summary:
     return [keys[order[starts]], *(f.reduceat(c[order], starts) for f, c in zip(folds, columns))]
 
 
+def can_hand_on(histogram: Summary, leaves: int) -> bool:
+    """Whether a histogram is within its share of what a level of so many leaves may keep."""
+    return len(histogram[0]) * leaves <= _MOST_KEPT_KEYS
+
+
+def without(whole: Summary, part: Summary) -> Summary:
+    """The histogram of the rows that are in the first histogram and not in the second."""
+    keys, rows, sums = whole[0], whole[1].copy(), whole[2].copy()
+    at = keys.searchsorted(part[0])
+    rows[at] -= part[1]
+    sums[at] -= part[2]
+    return _occupied(keys, rows, sums)
+
+
+def smaller_side(histogram: Summary, split: Sequence[int]) -> int:
+    """1 if the split sends fewer of the histogram's rows to the right than to the left, else 0."""
+    keys, rows, _ = histogram
+    second, first, end = keys.searchsorted((1 << VALUE_BITS, split[0], split[1] + 1))
+    return int(2 * rows[first:end].sum() < rows[:second].sum())
+
+
+def _occupied(keys: np.ndarray, rows: np.ndarray, sums: np.ndarray) -> Summary:
+    at = np.flatnonzero(rows > 0)
+    return [keys[at], rows[at], sums[at]]
+
+
+def _totals(cells: np.ndarray, numbers: np.ndarray, size: int) -> np.ndarray:
+    totals = np.zeros(size, np.int64)
+    np.add.at(totals, cells, numbers)
+    return totals
+
+
+def _histograms(block: Block, part: np.ndarray, parts: int, gradients: np.ndarray) -> list[Summary]:
+    """For each part of the block's rows: the keys, their rows and their sums of gradients."""
+    (features, codes), by_code, by_key = block, {}, []
+    for column, keys, places in features:
+        if column not in by_code:
+            size = len(keys if places is None else places)
+            cells = part * size + codes[column] if parts > 1 else codes[column].astype(np.intp)
+            rows = np.bincount(cells, minlength=parts * size)
+            by_code[column] = rows, _totals(cells, gradients, parts * size)
+        figures = by_code[column]
+        if places is not None:
+            cells = np.add.outer(np.arange(parts) * len(keys), places).ravel()
+            figures = [_totals(cells, each, parts * len(keys)) for each in figures]
+        by_key.append([each.reshape(parts, -1) for each in figures])
+    keys = np.concatenate([keys for _, keys, _ in features])
+    return [_occupied(keys, *figures) for figures in zip(*map(np.hstack, zip(*by_key)))]
+
+
 class BestSplits:
-    """Per leaf of a growing tree: the split that most reduces the gradients' squared error.
+    """For some ``leaves`` of a growing tree: the split that most reduces the squared error.
 
     A gradient is the residual, clipped at ``limit``, in ``steps`` whole steps of it. Sums of whole
     numbers are exact, so the choice is the same for any row order and partitioning.
     """
 
-    def __init__(self, splits: list, limit: float, steps: int, numeric_features: int):
-        self.splits, self.limit, self.steps, self.numeric = splits, limit, steps, numeric_features
-
-    def most_bytes(self, rows: int, features: int, keys: int) -> int:
-        return 24 * min(rows * features, keys * (len(self.splits) + 1))
-
-    def measure(self, block: Block, residuals: np.ndarray) -> list[Summary]:
-        clipped = residuals.clip(-self.limit, self.limit)
-        gradients = np.rint(clipped / (self.limit or 1) * self.steps)
-        leaves, place = len(self.splits) + 1, descend(block, self.splits).astype(np.intp)
-        rows, sums = [], []
-        for keys, codes in zip(*block):
-            cells = place * len(keys) + codes
-            rows.append(np.bincount(cells, None, leaves * len(keys)).reshape(leaves, -1))
-            sums.append(np.bincount(cells, gradients, leaves * len(keys)).reshape(leaves, -1))
-        keys, found = np.concatenate(block[0]), []
-        for leaf_rows, leaf_sums in zip(np.hstack(rows), np.hstack(sums)):
-            at = np.flatnonzero(leaf_rows > 0)
-            found.append([keys[at], leaf_rows[at], leaf_sums[at].astype(np.int64)])
-        return found
-
-    def conclude(self, summary: Summary) -> tuple[list[int], float]:
+    def __init__(
+        self, splits: list, leaves: list[int], limit: float, steps: int, numeric_features: int
+    ):
+        self.splits, self.leaves, self.limit, self.steps = splits, leaves, limit, steps
+        self.numeric_features = numeric_features
+
+    @property
+    def parts(self) -> int:
+        return len(self.leaves)
+
+    def measure(self, block: Block, residuals: np.ndarray, trees: list) -> list[Summary]:
+        place = descend(block, self.splits)
+        if self.parts <= len(self.splits):
+            asked = np.zeros(len(place), bool)
+            for leaf in self.leaves:
+                asked |= place == leaf
+            rows = np.flatnonzero(asked)
+            block, residuals = select(block, rows), residuals.take(rows)
+            place = np.searchsorted(self.leaves, range(len(self.splits) + 1)).take(place.take(rows))
+        scaled = subtract(block, residuals, trees).clip(-self.limit, self.limit)
+        scaled /= self.limit or 1
+        scaled *= self.steps
+        gradients = np.rint(scaled, out=scaled).astype(np.int64)
+        return _histograms(block, place.astype(np.intp, copy=False), self.parts, gradients)
+
+    def conclude(self, summary: Summary) -> tuple[list[int], float, Summary | None]:
+        """The split, its gain and, unless it is too large to hand on, the histogram."""
+        return *self._best(summary), summary if can_hand_on(summary, len(self.splits) + 1) else None
+
+    def _best(self, summary: Summary) -> tuple[list[int], float]:
         """A numeric feature sends all its bins up to one to the right, a text feature one level."""
         keys, rows, sums = summary
-        second, texts = keys.searchsorted((1 << VALUE_BITS, self.numeric << VALUE_BITS))
+        second, texts = keys.searchsorted((1 << VALUE_BITS, self.numeric_features << VALUE_BITS))
         earlier_features = keys[:texts] >> VALUE_BITS
 
         def right_and_total(column: np.ndarray) -> tuple[np.ndarray, float]:
@@ -89,29 +151,50 @@ class ResidualSlices:
     ``cut`` lists slices by leaf, least and greatest value; the answer is then their finer parts.
     """
 
+    parts = 1
+
     def __init__(self, splits: list, cut: Sequence[np.ndarray] = ()):
         self.splits, self.cut = splits, cut
 
-    def most_bytes(self, rows: int, features: int, keys: int) -> int:
-        return 40 * rows
-
-    def measure(self, block: Block, residuals: np.ndarray) -> list[Summary]:
-        groups = descend(block, self.splits).astype(np.int64)
-        if self.cut:
-            leaves, lows, highs = self.cut
-            # Complex numbers sort by their real part first, here the leaf.
-            at = np.searchsorted((leaves + 1j * highs)[:-1], groups + 1j * residuals)
-            inside = (leaves[at] == groups) & (lows[at] <= residuals) & (residuals <= highs[at])
-            groups, residuals = at[inside], residuals[inside]
-            places = (residuals - lows[groups]) / (highs - lows)[groups] * _PIECES_PER_CUT
-        else:
-            places = (residuals + 0.0).view(np.uint64) >> (64 - _SLICE_BITS)
-        keys = (groups << _SLICE_BITS) + places.astype(np.int64)
-        return [_by_key(keys, np.ones_like(keys), residuals, residuals, residuals)]
+    def measure(self, block: Block, residuals: np.ndarray, trees: list) -> list[Summary]:
+        place, residuals = descend(block, self.splits), subtract(block, residuals, trees)
+        return [self._finer(place, residuals) if self.cut else _first_slices(place, residuals)]
+
+    def _finer(self, place: np.ndarray, residuals: np.ndarray) -> Summary:
+        leaves, lows, highs = self.cut
+        holds_a_cut = np.zeros((len(self.splits) + 1) << _SLICE_BITS, bool)
+        holds_a_cut[_slice_keys(leaves, lows)] = True
+        near = np.flatnonzero(holds_a_cut.take(_slice_keys(place, residuals)))
+        place, residuals = place[near], residuals[near]
+        # Complex numbers sort by their real part first, here the leaf.
+        at = np.searchsorted((leaves + 1j * highs)[:-1], place + 1j * residuals)
+        inside = (leaves[at] == place) & (lows[at] <= residuals) & (residuals <= highs[at])
+        groups, residuals = at[inside], residuals[inside]
+        pieces = (residuals - lows[groups]) / (highs - lows)[groups] * _PIECES_PER_CUT
+        keys = (groups << _SLICE_BITS) + pieces.astype(np.int64)
+        return _by_key(keys, np.ones_like(keys), residuals, residuals, residuals)
 
     def conclude(self, summary: Summary) -> Summary:
         groups = summary[0] >> _SLICE_BITS
         return [self.cut[0][groups] if self.cut else groups, *summary[1:]]
 
 
+def _slice_keys(leaves: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    bits = (residuals + 0.0).view(np.uint64)
+    bits >>= 64 - _SLICE_BITS
+    bits += leaves.astype(np.uint32) << _SLICE_BITS
+    return bits.view(np.int64)
+
+
+def _first_slices(place: np.ndarray, residuals: np.ndarray) -> Summary:
+    order = np.argsort(place, kind="stable")
+    place, residuals = place.take(order), residuals.take(order)
+    for of_one_leaf in np.split(residuals, np.flatnonzero(place[1:] != place[:-1]) + 1):
+        of_one_leaf.sort()
+    keys = _slice_keys(place, residuals)
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    rows, sums = np.diff(starts, append=len(keys)), np.add.reduceat(residuals, starts)
+    return _by_key(keys[starts], rows, sums, residuals[starts], residuals[starts + rows - 1])
+
+
 Question = BestSplits | ResidualSlices

@@ -5,11 +5,19 @@ medians are exact: a slice of residuals that could hold one of them is cut until
 """
 
 import math
-from collections.abc import Generator, Sequence
+from collections.abc import Callable, Generator, Sequence
+from functools import partial
 
 import numpy as np
 
-from tripclock.models.questions import BestSplits, Question, ResidualSlices
+from tripclock.models.questions import (
+    BestSplits,
+    Question,
+    ResidualSlices,
+    can_hand_on,
+    smaller_side,
+    without,
+)
 from tripclock.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -37,15 +45,37 @@ def add_trees(
     else:
         _, limit = yield from _finish_tree([], 0.0, 0.0, huber_quantile)
     while len(trees) < until:
-        splits, gains = [], []
-        for _ in range(depth):
-            found = yield BestSplits(list(splits), limit, gradient_steps, numeric_features)
-            splits += [split for split, _ in found]
-            gains += [gain for _, gain in found]
+        ask = partial(
+            BestSplits, limit=limit, steps=gradient_steps, numeric_features=numeric_features
+        )
+        splits, gains = yield from _choose_splits(depth, ask)
         values, limit = yield from _finish_tree(splits, limit, learning_rate, huber_quantile)
         trees.append({"splits": splits, "gains": gains, "values": values, "limit": limit})
 
 
+def _choose_splits(
+    depth: int, ask: Callable[[list, list[int]], BestSplits]
+) -> Generator[Question, list, tuple[list, list[float]]]:
+    """A tree's splits and their gains, level by level.
+
+    Of two sibling leaves only the smaller is measured if their parent's histogram is at hand: the
+    other has exactly the rest of it.
+    """
+    splits, gains, parents = [], [], {}
+    for level in range(depth):
+        question = ask(list(splits), [leaf for leaf in range(2**level) if leaf not in parents])
+        found = dict(zip(question.leaves, (yield question), strict=True))
+        for leaf, parent in parents.items():
+            found[leaf] = question.conclude(without(parent, found[leaf ^ 1][2]))
+        parents = {}
+        for leaf, (split, gain, histogram) in sorted(found.items()):
+            splits.append(split)
+            gains.append(gain)
+            if histogram and can_hand_on(histogram, 2 ** (level + 1)):
+                parents[2 * leaf + 1 - smaller_side(histogram, split)] = histogram
+    return splits, gains
+
+
 def _finish_tree(
     splits: list, limit: float, learning_rate: float, huber_quantile: float | None
 ) -> Generator[Question, list, tuple[list[float], float]]:

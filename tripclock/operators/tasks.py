@@ -1,9 +1,11 @@
 """Running NumPy code inside tasks, merging what they find, and overlapping independent jobs."""
 
 import math
+import pickle
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 from pyspark import RDD, cloudpickle, inheritable_thread_target
@@ -23,6 +25,23 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+class _Prepacked:
+    def __init__(self, code: Callable):
+        self._code, self._packed = code, cloudpickle.dumps(code)
+
+    def __call__(self, *args, **named):
+        return self._code(*args, **named)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._packed,)
+
+
+@cache
+def prepacked(code: Callable) -> Callable:
+    """A function or class that is pickled once, however many short jobs send it to their tasks."""
+    return _Prepacked(code)
+
+
 def merge_summaries(summaries: RDD, merge: Callable[[T, T], T]) -> T:
     """Merge fixed-size partition summaries in a tree, so no process receives more than a few."""
     depth = math.ceil(math.log(max(summaries.getNumPartitions(), 2), _MERGE_FAN_IN))

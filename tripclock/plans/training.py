@@ -32,6 +32,7 @@ from tripclock.operators.sampling import SUBSET
 from tripclock.operators.tasks import concurrently
 from tripclock.operators.versions import combined_version, content_version
 from tripclock.schema import BOOSTED_MODEL, LINEAR_MODEL, SERVED_MODELS, TARGET
+from tripclock.session import with_short_methods
 from tripclock.settings import DEFAULTS, HUBER, SQUARED, Settings
 from tripclock.sources.inputs import processed_trips, read_outside, read_table
 from tripclock.sources.tables import Workspace
@@ -251,6 +252,7 @@ def _trainer(
     return Trainer(workspace, settings, f"{data_dir}/trips_train.parquet", version)
 
 
+@with_short_methods
 def _train(
     spark: SparkSession,
     data_dir: str,

@@ -1,12 +1,15 @@
 """The Spark session, and the shared folder that jobs use for checkpoints and default outputs."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from functools import wraps
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 _DEFAULT_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -16,13 +19,17 @@ _DEFAULT_OPTIONS = {
     # Spark drops a checkpoint once no DataFrame reads from it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Parsing a line or deriving all features fuses into one method too long for HotSpot to compile.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    METHOD_LIMIT: "8000",
     # Jobs run many short queries; these lower the fixed cost of each.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session: how many jobs are running with short methods, and what restores its own setting.
+_short_method_jobs: dict[SparkSession, tuple[int, ExitStack]] = {}
+_short_method_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. Leave ``master`` unset under ``spark-submit``.
@@ -50,6 +57,34 @@ def temporary_options(spark: SparkSession, options: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def with_short_methods(job: Callable) -> Callable:
+    """Make a job generate only code that HotSpot compiles, in whatever session it is given.
+
+    Longer methods are interpreted, which takes about three times as long. The session gets its own
+    setting back when the last of the jobs that overlap in it has ended.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **named):
+        with _short_method_lock:
+            running, restore = _short_method_jobs.get(spark, (0, ExitStack()))
+            if not running:
+                limit = {METHOD_LIMIT: _DEFAULT_OPTIONS[METHOD_LIMIT]}
+                restore.enter_context(temporary_options(spark, limit))
+            _short_method_jobs[spark] = running + 1, restore
+        try:
+            return job(spark, *args, **named)
+        finally:
+            with _short_method_lock:
+                running, _ = _short_method_jobs.pop(spark)
+                if running > 1:
+                    _short_method_jobs[spark] = running - 1, restore
+                else:
+                    restore.close()
+
+    return run
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for ``checkpoint()``.
 
