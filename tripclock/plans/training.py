@@ -183,6 +183,7 @@ def tune_boosting(
     return small_frame(spark, rows, f"position int, {choices}, {_FIGURES}")
 
 
+@with_short_methods
 def backtest_models(
     spark: SparkSession,
     data_dir: str,
