@@ -17,6 +17,7 @@ SPARK_DEFAULT = "65535"
     "job",
     [
         training.train_boosted_model,
+        training.compare_feature_sets,
         training.backtest_models,
     ],
     ids=lambda job: job.__name__,

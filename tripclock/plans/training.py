@@ -136,6 +136,7 @@ def linear_coefficients(
     )
 
 
+@with_short_methods
 def compare_feature_sets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
