@@ -3,6 +3,7 @@
 import json
 from datetime import date, datetime
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tests.support import assert_same_rows, column_of, rows_of, trip
 from tests.test_sources import HEADER, csv_line, deliveries, zipped
 from tripclock.models.store import CANDIDATES, ModelStore
 from tripclock.models.tracking import Tracker
+from tripclock.models.training import Trainer
 from tripclock.operators.frames import stack
 from tripclock.plans import monitoring, refresh, training
 from tripclock.plans.tables import build_cleaned_trips, build_processed_trips, export_feature_tables
@@ -85,6 +87,20 @@ def test_a_candidate_is_served_only_if_it_is_better_on_new_trips(spark, tables,
     assert not again.promoted.any() and ModelStore(workspace).load(BOOSTED_MODEL).origin == served
 
 
+def test_the_first_model_and_the_candidate_train_side_by_side(spark, tables, monkeypatch):
+    tables.add("trips_train", [trip(id=f"early{n}") for n in range(10)]).add("trip_lines", [])
+    tables.add("trip_files", deliveries(("train/late.csv", csv_file(csv_line(id="late")))))
+    both_began, train = Barrier(2, timeout=180), Trainer.boosted
+
+    def train_when_both_began(*args):
+        both_began.wait()
+        return train(*args)
+
+    monkeypatch.setattr(Trainer, "boosted", train_when_both_began)
+    result = refresh.retrain_and_promote(spark, tables.dir, settings=QUICK)
+    assert result.select("current_seconds", "candidate_seconds").collect() == [(720, 720)] * 11
+
+
 def test_a_backtest_knows_only_earlier_months(spark, tables, workspace):
     durations = {1: [100, 200, 900], 3: [300, 5000], 4: [7000], 5: [None]}
     rows = [

@@ -19,6 +19,7 @@ SPARK_DEFAULT = "65535"
         training.train_boosted_model,
         training.compare_feature_sets,
         training.backtest_models,
+        refresh.retrain_and_promote,
     ],
     ids=lambda job: job.__name__,
 )
