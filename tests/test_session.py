@@ -19,6 +19,7 @@ SPARK_DEFAULT = "65535"
         training.train_boosted_model,
         training.compare_feature_sets,
         training.backtest_models,
+        scoring.score_test_trips,
         refresh.retrain_and_promote,
         stages.run_all_stages,
     ],
