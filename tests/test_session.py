@@ -20,6 +20,7 @@ SPARK_DEFAULT = "65535"
         training.compare_feature_sets,
         training.backtest_models,
         scoring.score_test_trips,
+        scoring.replay_trip_batch,
         refresh.retrain_and_promote,
         stages.run_all_stages,
     ],
