@@ -21,6 +21,7 @@ SPARK_DEFAULT = "65535"
         training.backtest_models,
         scoring.score_test_trips,
         scoring.replay_trip_batch,
+        scoring.surge_drift_check,
         refresh.retrain_and_promote,
         stages.run_all_stages,
     ],
