@@ -24,6 +24,7 @@ SPARK_DEFAULT = "65535"
         scoring.surge_drift_check,
         refresh.retrain_and_promote,
         stages.run_all_stages,
+        requests.serve_request_stream,
     ],
     ids=lambda job: job.__name__,
 )
