@@ -25,6 +25,7 @@ SPARK_DEFAULT = "65535"
         refresh.retrain_and_promote,
         stages.run_all_stages,
         requests.serve_request_stream,
+        operations.serve_and_monitor,
     ],
     ids=lambda job: job.__name__,
 )
