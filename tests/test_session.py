@@ -21,6 +21,7 @@ SPARK_DEFAULT = "65535"
         training.compare_feature_sets,
         training.backtest_models,
         scoring.score_test_trips,
+        scoring.score_requests,
         scoring.replay_trip_batch,
         scoring.surge_drift_check,
         refresh.retrain_and_promote,
