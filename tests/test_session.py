@@ -17,6 +17,7 @@ SPARK_DEFAULT = "65535"
     "job",
     [
         training.train_boosted_model,
+        training.boosting_progress_curve,
         training.resume_boosting,
         training.compare_feature_sets,
         training.backtest_models,
