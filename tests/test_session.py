@@ -18,6 +18,7 @@ SPARK_DEFAULT = "65535"
     [
         training.train_boosted_model,
         training.boosting_progress_curve,
+        training.feature_importances,
         training.resume_boosting,
         training.compare_feature_sets,
         training.backtest_models,
