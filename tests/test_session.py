@@ -17,6 +17,7 @@ SPARK_DEFAULT = "65535"
     "job",
     [
         training.train_boosted_model,
+        training.train_processed_boosted,
         training.boosting_progress_curve,
         training.feature_importances,
         training.resume_boosting,
