@@ -27,6 +27,7 @@ SPARK_DEFAULT = "65535"
         scoring.score_requests,
         scoring.replay_trip_batch,
         scoring.surge_drift_check,
+        refresh.refresh_cleaned_trips,
         refresh.retrain_and_promote,
         stages.run_all_stages,
         requests.serve_request_stream,
