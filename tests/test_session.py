@@ -29,6 +29,7 @@ SPARK_DEFAULT = "65535"
         scoring.surge_drift_check,
         refresh.refresh_cleaned_trips,
         refresh.retrain_and_promote,
+        tables.export_feature_tables,
         stages.run_all_stages,
         requests.serve_request_stream,
         operations.serve_and_monitor,
