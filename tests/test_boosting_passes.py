@@ -10,11 +10,12 @@ from pyspark import RDD, cloudpickle
 from tripclock.models.blocks import VALUE_BITS, bundle, descend, encode
 from tripclock.models.boosting import BoostedTrees, grow
 from tripclock.models.feature_sets import FeatureSet
-from tripclock.models.passes import task_count
+from tripclock.models.passes import SUMMARY_LIMIT, task_count
 from tripclock.models.questions import BestSplits
 from tripclock.models.trees import add_trees
 from tripclock.operators.tasks import prepacked
 from tripclock.schema import TARGET
+from tripclock.session import temporary_options
 from tripclock.settings import BoostingSettings
 
 
@@ -64,6 +65,23 @@ def test_small_summaries_of_many_rows_are_not_shuffled(spark, monkeypatch):
     assert ensemble.is_finished
 
 
+def test_ensembles_out_of_step_seldom_repeat_a_pass_that_was_too_large(spark, monkeypatch):
+    frame = spark.range(500).selectExpr("double(id % 50) AS km", f"double(id % 99) {TARGET}")
+    first = BoostedTrees.begin(frame, FeatureSet("toy", ["km"]), BoostingSettings())
+    ensembles = [first.begin_again(BoostingSettings(trees=5, max_depth=n)) for n in (1, 2, 3)]
+    refused, collect = [], RDD.collect
+
+    def spy(rdd):
+        found = collect(rdd)
+        refused.append(None in found)
+        return found
+
+    monkeypatch.setattr(RDD, "collect", spy)
+    with temporary_options(spark, {SUMMARY_LIMIT: "0"}):
+        grow(frame, ensembles)
+    assert all(each.is_finished for each in ensembles) and 1 <= sum(refused) <= 4
+
+
 def test_tasks_fill_whole_waves_and_follow_the_number_of_ensembles(spark):
     cores = spark.sparkContext.defaultParallelism
     assert task_count(spark, cores * 6_000_000, 1) == 2 * cores

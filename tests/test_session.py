@@ -22,6 +22,7 @@ SPARK_DEFAULT = "65535"
         training.feature_importances,
         training.resume_boosting,
         training.compare_feature_sets,
+        training.tune_boosting,
         training.backtest_models,
         scoring.score_test_trips,
         scoring.score_requests,
