@@ -20,7 +20,7 @@ from tripclock.operators.features import (
     add_interaction_features,
     add_location_features,
 )
-from tripclock.operators.frames import cached, conform
+from tripclock.operators.frames import cached, compiled_apart, conform
 from tripclock.operators.joins import Lookup
 from tripclock.operators.quantiles import column_quantiles
 from tripclock.operators.zones import BusyZones, find_busy_zones
@@ -81,7 +81,8 @@ def derive_features(
     by_time = [lookup for lookup in outside if lookup.keys == ["pickup_datetime"]]
     by_place = [lookup for lookup in outside if lookup.keys != ["pickup_datetime"]]
     trips = attach_outside(processed.drop("dropoff_datetime"), by_time)
-    trips = add_interaction_features(add_location_features(add_calendar_features(trips)))
+    trips = compiled_apart(add_calendar_features(trips))
+    trips = compiled_apart(add_interaction_features(add_location_features(trips)))
     trips = clip_and_encode(attach_outside(zones.flag(trips) if zones else trips, by_place))
     others = {
         name: kind

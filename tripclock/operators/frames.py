@@ -15,6 +15,8 @@ from tripclock.functions.numbers import finite, nan_as_null
 from tripclock.operators.tasks import concurrently
 from tripclock.session import shared_folder
 
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+
 
 def require_columns(frame: DataFrame, required: Iterable[str], what: str) -> None:
     """Fail, naming every missing column, before any work is done."""
@@ -100,6 +102,15 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def compiled_apart(frame: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, but later steps get generated code of their own.
+
+    Spark fuses adjacent steps into one method. If that is too long to compile, it runs them one by
+    one and copies every row at each. It never fuses across a ``coalesce``, which shuffles nothing.
+    """
+    return frame.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
+
 def conform(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Exactly these columns, in this order and with these types; absent ones are null."""
     present = set(frame.columns)
