@@ -34,6 +34,12 @@ _FAN_IN = 16
 _PASSES_PER_REFRESH = 18
 _REFRESHES_PER_CHECKPOINT = 12
 
+# At its other storage levels PySpark compresses an RDD, and every pass would inflate it again.
+_AS_IT_IS = StorageLevel.MEMORY_AND_DISK_DESER
+
+# Just under the largest allocation that glibc learns to serve from its own heap.
+_REUSED_BYTES = 31 * 2**20
+
 # An ensemble's list of trees, and the function that extends such a list to a given length.
 Growth = tuple[list[dict], Callable[[list[dict], int], Generator]]
 
@@ -70,7 +76,7 @@ class TrainingRows:
         shared_folder(spark)
         packed = rows.repartition(self._tasks).mapInArrow(pack, "packed binary").rdd
         self._blocks = packed.map(lambda row: pickle.loads(row[0]))
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        self._blocks.persist(_AS_IT_IS).checkpoint()
         self._blocks.count()
         self._blocks.unpersist()
 
@@ -91,7 +97,7 @@ class TrainingRows:
                 if passes >= _PASSES_PER_REFRESH and grown > grown_before:
                     new_trees = [t[n:] for t, n in zip(lists, applied)]
                     state = state.map(partial(prepacked(_refresh), new_trees))
-                    in_use.append(state.persist(StorageLevel.MEMORY_AND_DISK))
+                    in_use.append(state.persist(_AS_IT_IS))
                     applied, passes, refreshes = list(map(len, lists)), 0, refreshes + 1
                     if refreshes % _REFRESHES_PER_CHECKPOINT == 0:
                         state.checkpoint()
@@ -153,6 +159,8 @@ def _measure(
     # A worker collects garbage after each task, and walking its modules takes longer than a pass.
     if not gc.get_freeze_count():
         gc.freeze()
+    # Once it has freed a large array, the allocator reuses memory instead of mapping fresh pages.
+    np.empty(_REUSED_BYTES, np.uint8)
     questions = {ensemble: recipe() for ensemble, recipe in recipes.items()}
     return _merged(
         ((ensemble, part), summary)
