@@ -10,6 +10,7 @@ import math
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import chain
 
@@ -17,9 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripclock.models.blocks import bundle, encode, full_blocks, subtract
 from tripclock.models.questions import Question, Summary, merge
+from tripclock.operators.joins import HotKeys
 from tripclock.operators.tasks import prepacked, ship_with_tasks
 from tripclock.session import shared_folder
 
@@ -34,6 +37,11 @@ _FAN_IN = 16
 _PASSES_PER_REFRESH = 18
 _REFRESHES_PER_CHECKPOINT = 12
 
+_FEW_LEVELS, _PIECES_PER_TASK = 4096, 64
+
+# With more tasks, a level that is not quite frequent would be a large part of its task.
+_MOST_TASKS_BY_LEVEL = 64
+
 # At its other storage levels PySpark compresses an RDD, and every pass would inflate it again.
 _AS_IT_IS = StorageLevel.MEMORY_AND_DISK_DESER
 
@@ -52,6 +60,22 @@ def task_count(spark: SparkSession, rows: int, ensembles: int) -> int:
     return min(cores * waves, math.ceil(rows * ensembles / least_rows))
 
 
+def deal_out(rows: DataFrame, tasks: int, texts: Sequence[str]) -> DataFrame:
+    """Spread the rows evenly, keeping those of a rare level of the largest text feature together.
+
+    Such a level is then in one task's histograms, so a pass returns it once and not once per task.
+    The rows of frequent levels are scattered.
+    """
+    if texts and 1 < tasks <= _MOST_TASKS_BY_LEVEL:
+        levels, name = max(zip(rows.agg(*map(F.approx_count_distinct, texts)).first(), texts))
+        if levels > _FEW_LEVELS:
+            hot = HotKeys.find(rows, [name])
+            spread = replace(hot, ways=[_PIECES_PER_TASK * tasks] * len(hot.ways))
+            salted = spread.scatter(rows, by=[*rows.columns, F.spark_partition_id()])
+            return salted.repartition(tasks, name, hot.salt).drop(hot.salt)
+    return rows.repartition(tasks)
+
+
 def _option(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
@@ -62,6 +86,7 @@ class TrainingRows:
     def __init__(self, rows: DataFrame, tasks: int, edges: Sequence[np.ndarray], start: float):
         """``rows`` has the inputs that ``encode`` takes, and last the target."""
         spark, self._tasks = rows.sparkSession, tasks
+        dealt = deal_out(rows, tasks, rows.columns[len(edges) : -1])
         self._bytes_per_task = _option(spark, SUMMARY_LIMIT) // tasks
         # The kinds of question that were in a pass whose summaries could not come back directly.
         self._too_large: set[type] = set()
@@ -74,7 +99,7 @@ class TrainingRows:
                 yield pa.record_batch({"packed": [packed]})
 
         shared_folder(spark)
-        packed = rows.repartition(self._tasks).mapInArrow(pack, "packed binary").rdd
+        packed = dealt.mapInArrow(pack, "packed binary").rdd
         self._blocks = packed.map(lambda row: pickle.loads(row[0]))
         self._blocks.persist(_AS_IT_IS).checkpoint()
         self._blocks.count()
