@@ -19,6 +19,9 @@ NO_SPLIT = [1, 0]
 
 BLOCK_ROWS = 2**19
 
+# Arithmetic goes over so many rows at a time, whose intermediate arrays stay in the CPU's cache.
+_STRETCH_ROWS = 2**15
+
 # A block is a pair: its features, and columns with one code per row. A feature has the number of
 # its column, the sorted keys that occur and, if the column is shared, each code's place among them.
 Feature = tuple[int, np.ndarray, np.ndarray | None]
@@ -86,6 +89,10 @@ def select(block: Block, rows: np.ndarray) -> Block:
     return block[0], [column.take(rows) for column in block[1]]
 
 
+def stretches(rows: int) -> list[slice]:
+    return [slice(first, first + _STRETCH_ROWS) for first in range(0, rows, _STRETCH_ROWS)]
+
+
 def full_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     waiting = None
     for batch in batches:
@@ -99,14 +106,19 @@ def full_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def descend(block: Block, splits: Sequence[Sequence[int]]) -> np.ndarray:
-    """For each row, the leaf it reaches, counted from the left."""
+    """For each row, the leaf it reaches, counted from the left. A node's rows are a set of bits."""
     place = np.zeros(len(block[1][0]), np.uint8)
+    nobody = np.packbits(place)
+    members = [~nobody]
     for depth in range(len(splits).bit_length()):
-        right = np.zeros(len(place), bool)
-        for node, (low, high) in enumerate(splits[2**depth - 1 : 2 ** (depth + 1) - 1]):
-            if (inside := _between(block, low, high)) is not None:
-                right |= (place == node) & inside
-        place += place + right.view(np.uint8)
+        right, children = nobody.copy(), []
+        for rows, (low, high) in zip(members, splits[2**depth - 1 :]):
+            inside = _between(block, low, high)
+            going = nobody if inside is None else rows & np.packbits(inside)
+            right |= going
+            children += rows ^ going, going
+        place += place + np.unpackbits(right, count=len(place))
+        members = children
     return place
 
 
@@ -127,6 +139,10 @@ def _between(block: Block, low: int, high: int) -> np.ndarray | None:
 
 def subtract(block: Block, residuals: np.ndarray, trees: Iterable[dict]) -> np.ndarray:
     """The residuals left after some more trees."""
+    left = np.empty_like(residuals)
     for tree in trees:
-        residuals = residuals - np.take(tree["values"], descend(block, tree["splits"]))
+        values, place = np.array(tree["values"]), descend(block, tree["splits"])
+        for rows in stretches(len(place)):
+            np.subtract(residuals[rows], values.take(place[rows]), out=left[rows])
+        residuals = left
     return residuals

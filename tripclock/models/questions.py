@@ -5,19 +5,31 @@ them. Summaries of the same part merge in any order, and the question *concludes
 A block's stored residuals lag behind by a few ``trees``, which are applied to the rows measured.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
-from tripclock.models.blocks import NO_SPLIT, VALUE_BITS, Block, descend, select, subtract
+from tripclock.models.blocks import (
+    NO_SPLIT,
+    VALUE_BITS,
+    Block,
+    descend,
+    select,
+    stretches,
+    subtract,
+)
 from tripclock.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 Summary = Sequence[np.ndarray]
 
-# Residuals are first sliced by their leading bits, 64 per doubling; a cut makes 65,536 of one.
-_SLICE_BITS, _PIECES_PER_CUT = 18, 2**16
+# Residuals are first sliced by their sign and leading bits: 64 slices per doubling, for eleven
+# doublings below their usual size and five above it. The end slices take all that lies beyond.
+_LEADING_BITS, _SLICES_PER_SIGN, _SLICES_BELOW_USUAL = 18, 1024, 704
+
+# A cut makes so many pieces of one slice, and numbers them in the low bits of their keys.
+_PIECES_PER_CUT, _PIECE_BITS = 2**16, 17
 
 # The histograms that one level of a tree hands on to the next have at most this many keys in all.
 _MOST_KEPT_KEYS = 2**21
@@ -67,24 +79,50 @@ def _totals(cells: np.ndarray, numbers: np.ndarray, size: int) -> np.ndarray:
     return totals
 
 
-def _histograms(block: Block, part: np.ndarray, parts: int, gradients: np.ndarray) -> list[Summary]:
+def _histograms(
+    block: Block, part: np.ndarray, parts: int, gradients: Callable[[slice], np.ndarray], steps: int
+) -> list[Summary]:
     """For each part of the block's rows: the keys, their rows and their sums of gradients."""
-    (features, codes), by_code, by_key = block, {}, []
-    for column, keys, places in features:
-        if column not in by_code:
-            size = len(keys if places is None else places)
-            cells = part * size + codes[column] if parts > 1 else codes[column].astype(np.intp)
-            rows = np.bincount(cells, minlength=parts * size)
-            by_code[column] = rows, _totals(cells, gradients, parts * size)
+    by_code, by_key = _by_code(block, part, parts, gradients, steps), []
+    for column, keys, places in block[0]:
         figures = by_code[column]
         if places is not None:
             cells = np.add.outer(np.arange(parts) * len(keys), places).ravel()
             figures = [_totals(cells, each, parts * len(keys)) for each in figures]
         by_key.append([each.reshape(parts, -1) for each in figures])
-    keys = np.concatenate([keys for _, keys, _ in features])
+    keys = np.concatenate([keys for _, keys, _ in block[0]])
     return [_occupied(keys, *figures) for figures in zip(*map(np.hstack, zip(*by_key)))]
 
 
+def _by_code(
+    block: Block, part: np.ndarray, parts: int, gradients: Callable[[slice], np.ndarray], steps: int
+) -> list[np.ndarray]:
+    """For each column: the rows, and the sums of gradients, of every part and code.
+
+    A row counts as the complex number 1 + i * gradient, so that one addition serves both figures.
+    They are carried over into integers before a sum could outgrow the 53 exact bits of a double.
+    """
+    features, codes = block
+    sizes = {column: len(keys if places is None else places) for column, keys, places in features}
+    ends = np.cumsum([parts * sizes[column] for column in range(len(codes))])
+    running, totals = np.zeros(ends[-1], complex), np.zeros(2 * ends[-1], np.int64)
+    tables, spans = np.split(running, ends[:-1]), stretches(len(part))
+    if parts > 1:
+        widths = [np.min_scalar_type(len(table)).type(len(table) // parts) for table in tables]
+        codes = [part * width + column for width, column in zip(widths, codes)]
+    counted, first_open = np.ones(spans[0].stop if spans else 0, complex), 0
+    for rows in spans:
+        if (rows.stop - first_open) * steps > 2**53:
+            totals += running.view(np.float64).astype(np.int64)
+            running[:], first_open = 0, rows.start
+        counted = counted[: len(part) - rows.start]
+        counted.imag = gradients(rows)
+        for table, cells in zip(tables, codes):
+            np.add.at(table, cells[rows].astype(np.intp), counted)
+    totals += running.view(np.float64).astype(np.int64)
+    return np.split(totals.reshape(-1, 2).T, ends[:-1], axis=1)
+
+
 class BestSplits:
     """For some ``leaves`` of a growing tree: the split that most reduces the squared error.
 
@@ -103,19 +141,25 @@ class BestSplits:
         return len(self.leaves)
 
     def measure(self, block: Block, residuals: np.ndarray, trees: list) -> list[Summary]:
-        place = descend(block, self.splits)
+        part = place = descend(block, self.splits)
         if self.parts <= len(self.splits):
             asked = np.zeros(len(place), bool)
             for leaf in self.leaves:
                 asked |= place == leaf
             rows = np.flatnonzero(asked)
-            block, residuals = select(block, rows), residuals.take(rows)
-            place = np.searchsorted(self.leaves, range(len(self.splits) + 1)).take(place.take(rows))
-        scaled = subtract(block, residuals, trees).clip(-self.limit, self.limit)
-        scaled /= self.limit or 1
-        scaled *= self.steps
-        gradients = np.rint(scaled, out=scaled).astype(np.int64)
-        return _histograms(block, place.astype(np.intp, copy=False), self.parts, gradients)
+            block, residuals, place = select(block, rows), residuals.take(rows), place.take(rows)
+            part = np.zeros_like(place)
+            for leaf in self.leaves[1:]:
+                part += (place >= leaf).view(np.uint8)
+        residuals = subtract(block, residuals, trees)
+
+        def gradients(rows: slice) -> np.ndarray:
+            scaled = residuals[rows].clip(-self.limit, self.limit)
+            scaled /= self.limit or 1
+            scaled *= self.steps
+            return np.rint(scaled, out=scaled)
+
+        return _histograms(block, part, self.parts, gradients, self.steps)
 
     def conclude(self, summary: Summary) -> tuple[list[int], float, Summary | None]:
         """The split, its gain and, unless it is too large to hand on, the histogram."""
@@ -148,53 +192,61 @@ class BestSplits:
 class ResidualSlices:
     """The residuals of each leaf as ordered slices: leaf, rows, sum, least and greatest value.
 
-    ``cut`` lists slices by leaf, least and greatest value; the answer is then their finer parts.
+    The slices are narrow around the ``usual`` size of a residual, which only saves cuts. ``cut``
+    lists slices by leaf, least and greatest value; the answer is then their finer parts.
     """
 
     parts = 1
 
-    def __init__(self, splits: list, cut: Sequence[np.ndarray] = ()):
-        self.splits, self.cut = splits, cut
+    def __init__(self, splits: list, usual: float, cut: Sequence[np.ndarray] = ()):
+        self.splits, self.usual, self.cut = splits, usual, cut
 
     def measure(self, block: Block, residuals: np.ndarray, trees: list) -> list[Summary]:
         place, residuals = descend(block, self.splits), subtract(block, residuals, trees)
-        return [self._finer(place, residuals) if self.cut else _first_slices(place, residuals)]
-
-    def _finer(self, place: np.ndarray, residuals: np.ndarray) -> Summary:
+        slices = (len(self.splits) + 1) * 2 * _SLICES_PER_SIGN
+        return [(self._finer if self.cut else self._first)(place, residuals, slices)]
+
+    def _slice_keys(self, leaves: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+        shift, magnitude = 64 - _LEADING_BITS, 2 ** (_LEADING_BITS - 1) - 1
+        keys = (residuals.view(np.int64) >> shift).astype(np.int32)
+        keys &= magnitude
+        keys -= (int(np.float64(self.usual or 1).view(np.int64)) >> shift) - _SLICES_BELOW_USUAL
+        keys = keys.clip(0, _SLICES_PER_SIGN - 1)
+        keys += (leaves.astype(np.uint16) * 2 + (residuals < 0)) * np.int32(_SLICES_PER_SIGN)
+        return keys.astype(np.intp)
+
+    def _first(self, place: np.ndarray, residuals: np.ndarray, slices: int) -> Summary:
+        # An unpickled array has its own copy of the dtype, for which ufunc.at is ten times slower.
+        residuals, totals = residuals.view(np.float64), np.zeros(slices, complex)
+        lows, highs = np.full(slices, np.inf), np.full(slices, -np.inf)
+        for rows in stretches(len(place)):
+            keys = self._slice_keys(place[rows], residuals[rows])
+            np.add.at(totals, keys, residuals[rows] + 1j)
+            np.minimum.at(lows, keys, residuals[rows])
+            np.maximum.at(highs, keys, residuals[rows])
+        at = np.flatnonzero(totals.imag > 0)
+        return [at, totals.imag[at].astype(np.int64), totals.real[at], lows[at], highs[at]]
+
+    def _finer(self, place: np.ndarray, residuals: np.ndarray, slices: int) -> Summary:
         leaves, lows, highs = self.cut
-        holds_a_cut = np.zeros((len(self.splits) + 1) << _SLICE_BITS, bool)
-        holds_a_cut[_slice_keys(leaves, lows)] = True
-        near = np.flatnonzero(holds_a_cut.take(_slice_keys(place, residuals)))
+        holds_a_cut, is_near = np.zeros(slices, bool), np.empty(len(place), bool)
+        holds_a_cut[self._slice_keys(leaves, lows)] = True
+        for rows in stretches(len(place)):
+            is_near[rows] = holds_a_cut.take(self._slice_keys(place[rows], residuals[rows]))
+        near = np.flatnonzero(is_near)
         place, residuals = place[near], residuals[near]
         # Complex numbers sort by their real part first, here the leaf.
         at = np.searchsorted((leaves + 1j * highs)[:-1], place + 1j * residuals)
         inside = (leaves[at] == place) & (lows[at] <= residuals) & (residuals <= highs[at])
         groups, residuals = at[inside], residuals[inside]
         pieces = (residuals - lows[groups]) / (highs - lows)[groups] * _PIECES_PER_CUT
-        keys = (groups << _SLICE_BITS) + pieces.astype(np.int64)
+        keys = (groups << _PIECE_BITS) + pieces.astype(np.int64)
         return _by_key(keys, np.ones_like(keys), residuals, residuals, residuals)
 
     def conclude(self, summary: Summary) -> Summary:
-        groups = summary[0] >> _SLICE_BITS
-        return [self.cut[0][groups] if self.cut else groups, *summary[1:]]
-
-
-def _slice_keys(leaves: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    bits = (residuals + 0.0).view(np.uint64)
-    bits >>= 64 - _SLICE_BITS
-    bits += leaves.astype(np.uint32) << _SLICE_BITS
-    return bits.view(np.int64)
-
-
-def _first_slices(place: np.ndarray, residuals: np.ndarray) -> Summary:
-    order = np.argsort(place, kind="stable")
-    place, residuals = place.take(order), residuals.take(order)
-    for of_one_leaf in np.split(residuals, np.flatnonzero(place[1:] != place[:-1]) + 1):
-        of_one_leaf.sort()
-    keys = _slice_keys(place, residuals)
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    rows, sums = np.diff(starts, append=len(keys)), np.add.reduceat(residuals, starts)
-    return _by_key(keys[starts], rows, sums, residuals[starts], residuals[starts + rows - 1])
+        keys, *figures = summary
+        leaves = self.cut[0][keys >> _PIECE_BITS] if self.cut else keys // (2 * _SLICES_PER_SIGN)
+        return [leaves, *figures]
 
 
 Question = BestSplits | ResidualSlices

@@ -80,7 +80,7 @@ def _finish_tree(
     splits: list, limit: float, learning_rate: float, huber_quantile: float | None
 ) -> Generator[Question, list, tuple[list[float], float]]:
     """The leaf values, and the limit that the residuals left by them set for the next tree."""
-    (columns,) = yield ResidualSlices(splits)
+    (columns,) = yield ResidualSlices(splits, limit)
     threshold = math.inf if huber_quantile is None else limit
     grain = math.ldexp(1, max(math.frexp(limit)[1] - _MEAN_BITS, -1000))
     while True:
@@ -92,7 +92,7 @@ def _finish_tree(
         if not cut.any():
             return values.tolist(), next_limit
         (finer,) = yield ResidualSlices(
-            splits, [slices.leaves[cut], slices.lows[cut], slices.highs[cut]]
+            splits, limit, [slices.leaves[cut], slices.lows[cut], slices.highs[cut]]
         )
         columns = [np.concatenate([old[~cut], new]) for old, new in zip(slices.columns, finer)]
 
